@@ -1,0 +1,56 @@
+"""Rebuilding batch folders from a table of archive lines."""
+
+import os
+import uuid
+from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
+
+import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from moodwire.sources import archive, folders
+
+
+def add_batches(lines: DataFrame, path: str, many_small_batches: bool = False) -> None:
+    """Write each ``line`` into the folder of its ``batch_time`` in the archive at ``path``."""
+    spark = lines.sparkSession
+    folders.create(spark, path)
+    # To JSON a tab is the same as a line break: fine between values, an error inside a string.
+    batches = lines.select(
+        F.unix_millis("batch_time").alias("batch"),
+        archive.as_one_line(F.col("line"), "\t").alias("line"),
+    )
+    mounted = folders.mounted_path(spark, path)
+    if mounted and many_small_batches:
+        _write_to_mounted_disk(batches, os.path.join(mounted, archive.BATCH_PREFIX))
+    else:
+        batches.write.mode("append").partitionBy("batch").text(path)
+
+
+def _write_to_mounted_disk(batches: DataFrame, prefix: str) -> None:
+    """Let the tasks write the files themselves.
+
+    On a mounted disk Hadoop starts several ``chmod`` processes per file, which takes far longer
+    than writing a small batch. A task that is run again overwrites its own files.
+    """
+    run = uuid.uuid4().hex
+
+    def write(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task = TaskContext.get()
+        rows = (row for chunk in chunks for row in zip(*chunk.to_pydict().values()))
+        for batch, batch_rows in groupby(rows, key=itemgetter(0)):
+            folder = f"{prefix}{batch}"
+            os.makedirs(folder, exist_ok=True)
+            draft = f"{folder}/_attempt-{task.taskAttemptId()}-{run}"
+            with open(draft, "w", encoding="utf-8") as file:
+                file.writelines(f"{line}\n" for _, line in batch_rows)
+            os.replace(draft, f"{folder}/part-{task.partitionId():05d}-{run}")
+        yield from ()
+
+    tasks = batches.sparkSession.sparkContext.defaultParallelism
+    # Including the input partition in the key spreads a huge batch over many tasks.
+    spread = batches.repartition(tasks, "batch", F.spark_partition_id())
+    spread.sortWithinPartitions("batch").mapInArrow(write, "batch bigint").count()

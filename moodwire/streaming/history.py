@@ -1,0 +1,35 @@
+"""Finding the stored rows that a micro-batch can affect.
+
+A watermark would bound a job's memory by dropping late rows. Jobs in which every row must count
+keep their past in a table instead, and read back only the stretch of time that a batch touches.
+"""
+
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from moodwire.functions.times import micros
+
+
+class TimeRange:
+    """The span from the earliest to the latest value of a time column in one batch."""
+
+    def __init__(self, batch: DataFrame, column: str) -> None:
+        instant = F.unix_micros(column)
+        self._column = column
+        self._first, self._last = batch.agg(F.min(instant), F.max(instant)).first()
+
+    def covers(self, before: timedelta = timedelta(), after: timedelta = timedelta()) -> Column:
+        """Whether the same column of other rows lies in the span, widened as given."""
+        if self._first is None:
+            return F.lit(False)
+        bounds = (self._first - micros(before), self._last + micros(after))
+        return F.col(self._column).between(*(F.timestamp_micros(F.lit(end)) for end in bounds))
+
+
+def around(
+    stored: DataFrame, batch: DataFrame, column: str, margin: timedelta = timedelta()
+) -> DataFrame:
+    """The ``stored`` rows whose time is within ``margin`` of the span that ``batch`` covers."""
+    return stored.where(TimeRange(batch, column).covers(margin, margin))
