@@ -1,28 +1,27 @@
 """Typed access to JSON that never coerces: a value of another type reads as null.
 
-``from_json`` would turn the number 1 into the string "1", so documents are parsed as variants.
-Paths are dotted member names; the empty path is the document itself.
+``from_json`` would turn the number 1 into the string "1", so JSON is parsed as a variant. The
+readers take it from the column :data:`DOCUMENT`. Paths are dotted member names, and the empty path
+is the document itself.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+DOCUMENT = "_document"
+
 _END_MARK = "end of document"
 
 
-def parse(text: Column) -> Column:
-    """``text`` as a variant, or null if it is malformed or repeats a member name.
+def parse(column: str) -> Column:
+    """The document for the JSON in ``column``; null if it is malformed or repeats a member name.
 
     Spark's parser ignores whatever follows the first value. Parsing the text as the first of two
     array elements reveals such leftovers, because they displace the second element.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
-
-    def unwrap(pair: Column) -> Column:
-        intact = F.try_variant_get(pair, "$[1]", "string") == _END_MARK
-        return F.when(intact, F.try_variant_get(pair, "$[0]", "variant"))
-
-    return F.transform(F.array(wrapped), unwrap)[0]
+    pair = f"""try_parse_json('[' || `{column}` || ',"{_END_MARK}"]')"""
+    is_intact = f"try_variant_get(pair, '$[1]', 'string') = '{_END_MARK}'"
+    return F.expr(f"get(filter(array({pair}), pair -> {is_intact}), 0)")
 
 
 def is_blank(text: Column) -> Column:
@@ -30,45 +29,49 @@ def is_blank(text: Column) -> Column:
     return text.isNull() | text.rlike(r"\A\s*+\z")
 
 
-def string(document: Column, path: str) -> Column:
+def string(path: str) -> Column:
     """The string at ``path``. Of all JSON values, only strings can be cast to binary."""
-    return _get(document, path, "binary").cast("string")
+    return F.expr(f"CAST({_get(path, 'binary')} AS string)")
 
 
-def strings(document: Column, path: str) -> Column:
+def strings(path: str) -> Column:
     """The array at ``path``, with null in place of each element that is no string."""
-    return _get(document, path, "array<binary>").cast("array<string>")
+    return F.expr(f"CAST({_get(path, 'array<binary>')} AS array<string>)")
 
 
-def member_strings(document: Column, path: str, member: str) -> Column:
+def member_strings(path: str, member: str) -> Column:
     """The string ``member`` of each element of the array at ``path``, null where there is none."""
-    return _get(document, path, f"array<struct<{member}:binary>>")[member].cast("array<string>")
+    elements = _get(path, f"array<struct<{member}:binary>>")
+    return F.expr(f"CAST({elements}.{member} AS array<string>)")
 
 
-def integer(document: Column, path: str) -> Column:
+def integer(path: str) -> Column:
     """The 64-bit integer at ``path``."""
-    return _exactly(document, path, "BIGINT")
+    return _exactly(path, "BIGINT")
 
 
-def boolean(document: Column, path: str) -> Column:
+def boolean(path: str) -> Column:
     """The boolean at ``path``."""
-    return _exactly(document, path, "BOOLEAN")
+    return _exactly(path, "BOOLEAN")
 
 
-def is_object(document: Column, path: str = "") -> Column:
+def is_object(path: str = "") -> Column:
     """Whether there is an object at ``path``, even an empty one."""
-    return _get(document, path, "struct<>").isNotNull()
+    return F.expr(f"{_get(path, 'struct<>')} IS NOT NULL")
 
 
-def is_set(document: Column, path: str) -> Column:
+def is_set(path: str) -> Column:
     """Whether ``path`` is present and holds anything but null."""
-    return F.coalesce(F.to_json(_get(document, path, "variant")) != "null", F.lit(False))
+    value = _get(path)
+    # Objects are tested first because that is much cheaper than extracting them.
+    return is_object(path) | F.expr(f"{value} IS NOT NULL AND NOT is_variant_null({value})")
 
 
-def _exactly(document: Column, path: str, sql_type: str) -> Column:
-    has_type = F.schema_of_variant(_get(document, path, "variant")) == sql_type
-    return F.when(has_type, _get(document, path, sql_type))
+def _exactly(path: str, sql_type: str) -> Column:
+    has_type = f"schema_of_variant({_get(path)}) = '{sql_type}'"
+    return F.expr(f"if({has_type}, {_get(path, sql_type)}, NULL)")
 
 
-def _get(document: Column, path: str, sql_type: str) -> Column:
-    return F.try_variant_get(document, f"$.{path}" if path else "$", sql_type)
+def _get(path: str, sql_type: str = "variant") -> str:
+    location = f"$[0].{path}" if path else "$[0]"
+    return f"try_variant_get({DOCUMENT}, '{location}', '{sql_type}')"

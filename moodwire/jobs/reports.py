@@ -5,7 +5,6 @@ from dataclasses import dataclass
 from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from moodwire import workspace
 from moodwire.jobs import indexing

@@ -45,7 +45,8 @@ def cluster(rows: DataFrame, count: int, seed: int = 0) -> DataFrame:
     attempts = (_lloyd(points, np.array(weights), count, random) for _ in range(RESTARTS))
     _, labels = min(attempts, key=lambda attempt: attempt[0])
     cluster_of_cell = F.map_from_arrays(F.lit(list(cells)), F.lit(labels.tolist()))
-    return in_cells.withColumn("cluster_no", cluster_of_cell[F.col("cell")]).drop("features", "cell")
+    clustered = in_cells.withColumn("cluster_no", cluster_of_cell[F.col("cell")])
+    return clustered.drop("features", "cell")
 
 
 def _lloyd(
@@ -62,7 +63,8 @@ def _lloyd(
         odds = weights * distances(centres).min(axis=1)
     labels = None
     for _ in range(_MAX_LLOYD_STEPS):
-        before, labels = labels, np.unique(distances(centres).argmin(axis=1), return_inverse=True)[1]
+        nearest = distances(centres).argmin(axis=1)
+        before, labels = labels, np.unique(nearest, return_inverse=True)[1]
         if np.array_equal(before, labels):
             break
         members = (labels == label for label in range(labels.max() + 1))

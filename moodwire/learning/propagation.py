@@ -1,10 +1,10 @@
 """Suggesting scores for unlisted words by spreading known scores through the posts they share."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodwire import workspace
-from moodwire.operators import joins
+from moodwire.learning import bags
 from moodwire.operators.scoring import Scorer
 
 
@@ -16,42 +16,22 @@ def suggest_scores(
     Listed words keep their scores and unlisted ones start at 0. In each iteration every post takes
     the mean of its distinct words, and then every unlisted word the mean of its posts.
     """
-    links = _unlisted_words_of_posts(posts, scorer)
-    of_post = Window.partitionBy("post_no")
-    unlisted_total = F.sum("suggested_score").over(of_post)
-
-    values = workspace.checkpoint(_mean_over_posts(links, unlisted_total=F.lit(0.0)))
-    # Kept in this order, the links need no shuffle while the values fit a broadcast.
-    by_post = links.repartition("post_no").sortWithinPartitions("post_no")
-    with joins.repeated_join(by_post, ["word"], values) as with_values:
-        for _ in range(iterations - 1):
-            valued = with_values(values.select("word", "suggested_score"))
-            values = workspace.checkpoint(_mean_over_posts(valued, unlisted_total))
-    return values.where(F.col("posts") >= min_posts)
-
-
-def _unlisted_words_of_posts(posts: DataFrame, scorer: Scorer) -> DataFrame:
-    """One row per post and unlisted word. Listed words never change, so only their sum is kept."""
-
-    def add_score(total: Column, word: Column) -> Column:
-        return total + F.coalesce(word["score"], F.lit(0))
-
-    distinct = scorer.word_by_word(posts).select(F.array_distinct("scored_words").alias("words"))
-    numbered = workspace.materialize(
-        distinct.select(
-            F.monotonically_increasing_id().alias("post_no"),
-            F.size("words").alias("word_count"),
-            F.aggregate("words", F.lit(0.0), add_score).alias("listed_total"),
-            F.filter("words", lambda word: word["score"].isNull())["word"].alias("unlisted"),
+    # Listed words never change, so a bag holds only their total beside the unlisted words.
+    unlisted = bags.store(
+        scorer.word_by_word(posts)
+        .select(F.array_distinct("scored_words").alias("distinct_words"))
+        .selectExpr(
+            "size(distinct_words) AS word_count",
+            "aggregate(distinct_words, 0L, (sum, word) -> sum + nvl(word.score, 0)) AS listed",
+            "filter(distinct_words, word -> word.score IS NULL).word AS words",
         )
     )
-    return numbered.withColumn("word", F.explode("unlisted")).drop("unlisted")
-
+    post_value = (F.col("listed") + F.col("suggested_score")) / F.col("word_count")
+    over_posts = [F.count("*").alias("posts"), F.avg(post_value).alias("suggested_score")]
 
-def _mean_over_posts(links: DataFrame, unlisted_total: Column) -> DataFrame:
-    post_value = (F.col("listed_total") + unlisted_total) / F.col("word_count")
-    return (
-        links.withColumn("post_value", post_value)
-        .groupBy("word")
-        .agg(F.count("*").alias("posts"), F.avg("post_value").alias("suggested_score"))
-    )
+    at_start = unlisted.withColumn("suggested_score", F.lit(0.0))
+    values = workspace.checkpoint(bags.per_word(at_start, *over_posts))
+    with bags.repeated_sums(unlisted, values) as sum_up:
+        for _ in range(iterations - 1):
+            values = workspace.checkpoint(bags.per_word(sum_up(values.drop("posts")), *over_posts))
+    return values.where(F.col("posts") >= min_posts)

@@ -62,15 +62,14 @@ class _WordWeights(ABC):
             return F.aggregate("_weights", F.lit(0.0), lambda so_far, word: so_far + word[column])
 
         return (
-            self._lookup.translate(rows, F.array_prepend(terms, CONSTANT), "_weights")
-            .withColumn("_weights", F.array_compact("_weights"))
+            self._lookup.matches(rows, F.array_prepend(terms, CONSTANT), "_weights")
             .withColumn("_sums", F.array(*map(total, self._weight_columns())))
             .drop("_weights")
         )
 
     @cached_property
     def _lookup(self) -> WordLookup:
-        return WordLookup(self.weights.withColumn("value", F.struct(*self._weight_columns())))
+        return WordLookup(self.weights.select("word", *self._weight_columns()))
 
 
 class RatingModel(_WordWeights):

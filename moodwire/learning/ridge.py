@@ -1,20 +1,20 @@
 """Ridge regression of ratings on word counts."""
 
-from collections.abc import Callable
-
 import pyarrow as pa
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodwire import workspace
+from moodwire.learning import bags
 from moodwire.operators import joins
 
 # No text contains the empty word, so it can stand for a model's constant term.
 CONSTANT = ""
 
 _MAX_ITERATIONS = 1000
+_MLLIB_TOLERANCE = 1e-4
 # Conjugate gradients stop once the loss can fall by no more than about this fraction.
 _LOSS_TOLERANCE = 0.002
 
@@ -29,9 +29,9 @@ def fit(examples: DataFrame, min_examples: int, penalty: float) -> DataFrame:
     MLlib sends the whole model to every task, so it is used only for a vocabulary that fits a
     broadcast. A larger model stays in a DataFrame throughout.
     """
-    examples = workspace.materialize(examples.withColumn("row_no", F.monotonically_increasing_id()))
+    examples = bags.store(examples.withColumn("words", F.array_append("words", CONSTANT)))
     vocabulary = workspace.checkpoint(
-        examples.select(F.explode(F.array_distinct(_terms())).alias("word"))
+        examples.select(F.explode(F.array_distinct("words")).alias("word"))
         .groupBy("word")
         .agg(F.count("*").alias("ratings"))
         .where((F.col("ratings") >= min_examples) | (F.col("word") == CONSTANT))
@@ -46,10 +46,6 @@ def fit(examples: DataFrame, min_examples: int, penalty: float) -> DataFrame:
     return _fit_by_conjugate_gradients(examples, vocabulary, penalty)
 
 
-def _terms() -> Column:
-    return F.array_append("words", CONSTANT)
-
-
 def _fit_with_mllib(examples: DataFrame, vocabulary: DataFrame, reg_param: float) -> DataFrame:
     ratings = dict(sorted(vocabulary.collect()))
     words = [word for word in ratings if word != CONSTANT]
@@ -60,8 +56,10 @@ def _fit_with_mllib(examples: DataFrame, vocabulary: DataFrame, reg_param: float
         standardization=False,
         solver="l-bfgs",
         maxIter=_MAX_ITERATIONS,
+        tol=_MLLIB_TOLERANCE,
     )
-    model = regression.fit(vectorizer.transform(examples))
+    with workspace.cached(vectorizer.transform(examples).select("features", "rating")) as features:
+        model = regression.fit(features)
     weights = {CONSTANT: model.intercept, **dict(zip(words, model.coefficients.toArray().tolist()))}
     table = {
         "word": list(weights),
@@ -75,29 +73,26 @@ def _fit_by_conjugate_gradients(
     examples: DataFrame, vocabulary: DataFrame, penalty: float
 ) -> DataFrame:
     """Solve the normal equations with a diagonal preconditioner, one pass over the data a step."""
-    occurrences = examples.select("row_no", "rating", F.explode(_terms()).alias("word"))
-    cells = workspace.materialize(
-        joins.salted_join(occurrences, vocabulary, ["word"])
-        .groupBy("row_no", "rating", "word")
-        .count()
-    )
     count, residual, direction = F.col("count"), F.col("residual"), F.col("direction")
     ridge = F.when(F.col("word") == CONSTANT, 0.0).otherwise(penalty)
     scaled_residual = residual / F.col("diagonal")
     state = (
-        cells.groupBy("word")
+        examples.withColumn("word", F.explode("words"))
+        .groupBy("bag_no", "rating", "word")
+        .count()
+        .groupBy("word")
         .agg(
-            F.count("*").alias("ratings"),
             F.sum(count * F.col("rating")).cast("double").alias("residual"),
             (F.sum(count * count) + ridge).alias("diagonal"),
         )
+        .join(vocabulary, "word")
         .withColumns({"weight": F.lit(0.0), "direction": scaled_residual})
     )
     loss = examples.agg(F.sum(F.col("rating") ** 2)).first()[0]
     store = workspace.IterationStore()
-    with joins.repeated_join(cells.drop("rating"), ["word"], vocabulary) as with_directions:
+    with bags.repeated_sums(examples, vocabulary) as sum_up:
         for _ in range(_MAX_ITERATIONS):
-            state = store.save(_with_response(state, with_directions, ridge))
+            state = store.save(_with_response(state, sum_up, ridge))
             descent, curvature = _totals(
                 state, residual * scaled_residual, direction * F.col("response")
             )
@@ -117,20 +112,12 @@ def _fit_by_conjugate_gradients(
     raise RuntimeError("Ridge regression did not converge")
 
 
-def _with_response(
-    state: DataFrame, with_directions: Callable[[DataFrame], DataFrame], ridge: Column
-) -> DataFrame:
+def _with_response(state: DataFrame, sum_up: bags.BagSums, ridge: Column) -> DataFrame:
     """Add ``response``: the matrix of the normal equations times the search direction."""
-    count, direction = F.col("count"), F.col("direction")
-    prediction = F.sum(count * direction).over(Window.partitionBy("row_no"))
-    from_rows = (
-        with_directions(state.select("word", "direction"))
-        .withColumn("share", count * prediction)
-        .groupBy("word")
-        .agg(F.sum("share").alias("response"))
-    )
-    response = F.col("response") + ridge * direction
-    return state.join(from_rows, "word").withColumn("response", response)
+    predictions = sum_up(state.select("word", "direction"))
+    from_examples = bags.per_word(predictions, F.sum("direction").alias("response"))
+    response = F.col("response") + ridge * F.col("direction")
+    return state.join(from_examples, "word").withColumn("response", response)
 
 
 def _totals(rows: DataFrame, *terms: Column) -> tuple[float, ...]:

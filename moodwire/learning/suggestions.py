@@ -66,7 +66,7 @@ def _scan(candidates: DataFrame, block: list[Row], count: int) -> DataFrame:
         seed_words, seed_vectors = shared.value
         best = np.full((len(seed_words), count), -np.inf)
         best_words = np.full(best.shape, "", dtype=object)
-        chunks = (frame[at : at + stride] for frame in frames for at in range(0, len(frame), stride))
+        chunks = (frame[i : i + stride] for frame in frames for i in range(0, len(frame), stride))
         for chunk in chunks:
             scores = np.hstack([best, seed_vectors @ np.stack(chunk["vector"].to_numpy()).T])
             kept = np.argpartition(-scores, count, axis=1)[:, :count]
@@ -78,7 +78,8 @@ def _scan(candidates: DataFrame, block: list[Row], count: int) -> DataFrame:
         matches = pd.DataFrame({"word": pd.Series(seed_words).repeat(count).to_numpy(), **columns})
         yield matches[np.isfinite(best.ravel())]
 
-    matches = workspace.checkpoint(candidates.select("word", "vector").mapInPandas(keep_best, _MATCH))
+    scanned = candidates.select("word", "vector").mapInPandas(keep_best, _MATCH)
+    matches = workspace.checkpoint(scanned)
     shared.unpersist()
     return matches
 

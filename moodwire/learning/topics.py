@@ -28,12 +28,11 @@ def topic_words(posts: DataFrame, count: int = 12, seed: int = 0) -> DataFrame:
 
 def assign_topics(posts: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Add the ``topic_no`` that a post's words vote for most strongly; null without known words."""
-    vote = F.struct("topic_no", (F.col("strength") ** 2).alias("vote"))
-    lookup = WordLookup(vocabulary.withColumn("value", vote))
-    voted = lookup.translate(posts, word_vectors.content_words(), "_votes")
+    votes = vocabulary.select("word", "topic_no", (F.col("strength") ** 2).alias("vote"))
+    voted = WordLookup(votes).matches(posts, word_vectors.content_words(), "_votes")
     nothing = F.struct(F.lit(0.0).alias("vote"), F.lit(None).cast("int").alias("topic_no"))
     start = F.struct(nothing.alias("current"), nothing.alias("best"))
-    tally = F.aggregate(F.sort_array(F.array_compact("_votes")), start, _count_vote)
+    tally = F.aggregate(F.sort_array("_votes"), start, _count_vote)
     return voted.withColumn("topic_no", tally["best"]["topic_no"]).drop("_votes")
 
 

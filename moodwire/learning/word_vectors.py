@@ -6,12 +6,12 @@ Accurate Network Embeddings via Very Sparse Random Projection" (2019). It needs
 and never forms pairs of words.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodwire import workspace
 from moodwire.functions.text import words
-from moodwire.operators import joins
+from moodwire.learning import bags
 
 # Links, mentions and HTML entities, which say nothing about a post's subject.
 _MARKUP = r"https?://\S+|@\w+|&\w+;"
@@ -33,24 +33,16 @@ def learn(
     that occurs everywhere alike, and grows the more the word keeps to one kind of post.
     """
     axes = [f"axis_{number}" for number in range(dimensions)]
-    texts = workspace.materialize(
-        posts.select(content_words().alias("words"))
-        .distinct()
-        .withColumn("post_no", F.monotonically_increasing_id())
-    )
-    by_post = texts.repartition("post_no").sortWithinPartitions("post_no")
+    texts = bags.store(posts.select(content_words().alias("words")).distinct())
     coordinates = workspace.checkpoint(
-        texts.select(F.explode("words").alias("word"))
-        .groupBy("word")
-        .agg(F.count("*").alias("posts"))
+        bags.per_word(texts, F.count("*").alias("posts"))
         .where(F.col("posts") >= min_posts)
         .withColumns({axis: _random_coordinate(axis, seed) for axis in axes})
     )
-    links = by_post.select("post_no", F.explode("words").alias("word"))
-    with joins.repeated_join(links, ["word"], coordinates) as with_coordinates:
+    store = workspace.IterationStore()
+    with bags.repeated_sums(texts, coordinates) as sum_up:
         for _ in range(passes):
-            placed = with_coordinates(_centred(coordinates, axes))
-            coordinates = workspace.checkpoint(_mean_of_other_words(placed, axes))
+            coordinates = store.save(_mean_context(_centred(coordinates, axes), sum_up, axes))
     unit = F.transform("vector", lambda coordinate: F.try_divide(coordinate, "strength"))
     vectors = (
         _centred(coordinates, axes)
@@ -68,20 +60,23 @@ def dot(one: Column | str, other: Column | str) -> Column:
 
 
 def _random_coordinate(axis: str, seed: int) -> Column:
-    sign = F.signum(F.xxhash64("word", F.lit(axis), F.lit(seed)))
-    return sign / F.sqrt(F.col("posts") + _SHRINKAGE_POSTS)
+    return F.expr(f"signum(xxhash64(word, '{axis}', {seed})) / sqrt(posts + {_SHRINKAGE_POSTS})")
 
 
 def _centred(coordinates: DataFrame, axes: list[str]) -> DataFrame:
     """Remove what all posts have in common, which would otherwise drown the differences."""
-    means = (F.sum(F.col(axis) * F.col("posts")) / F.sum("posts") for axis in axes)
-    centre = coordinates.agg(*means).first()
+    centre = coordinates.selectExpr(*(f"sum({axis} * posts) / sum(posts)" for axis in axes)).first()
     return coordinates.withColumns({axis: F.col(axis) - mean for axis, mean in zip(axes, centre)})
 
 
-def _mean_of_other_words(placed: DataFrame, axes: list[str]) -> DataFrame:
-    post = Window.partitionBy("post_no")
-    others = F.greatest(F.count("*").over(post) - 1, F.lit(1))
-    contexts = {axis: (F.sum(axis).over(post) - F.col(axis)) / others for axis in axes}
-    means = ((F.sum(axis) / (F.col("posts") + _SHRINKAGE_POSTS)).alias(axis) for axis in axes)
-    return placed.withColumns(contexts).groupBy("word", "posts").agg(*means)
+def _mean_context(coordinates: DataFrame, sum_up: bags.BagSums, axes: list[str]) -> DataFrame:
+    """Add up the sums of a word's posts, and then take the word's own part out of them again."""
+    part = 1 / F.greatest(F.col("known") - 1, F.lit(1))
+    shared = sum_up(coordinates.drop("posts")).withColumn("part", part)
+    totals = (F.expr(f"sum({axis} * part) AS total_{axis}") for axis in axes)
+    contexts = bags.per_word(shared, F.sum("part").alias("own_part"), *totals)
+    means = (
+        f"(total_{axis} - own_part * {axis}) / (posts + {_SHRINKAGE_POSTS}) AS {axis}"
+        for axis in axes
+    )
+    return coordinates.join(contexts, "word").selectExpr("word", "posts", *means)

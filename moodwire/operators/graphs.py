@@ -5,6 +5,7 @@ Lineage is cut in the shared folder, and hub nodes are handled by the joins in `
 """
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -54,23 +55,23 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 0.001)
     nodes = workspace.checkpoint(
         edges.groupBy("node").agg(F.count("*").alias("neighbours"), F.sum("weight").alias("degree"))
     )
+    node_count, mean_degree = nodes.agg(F.count("*"), F.avg("degree")).first()
     # Ranks are scaled to a mean of 1 until the end, which makes the base rank a constant.
     base = 1 - damping
-    # A node's weightless link to itself carries its state through the step's only join.
-    loops = nodes.select("node", F.col("node").alias("neighbour"), F.lit(0).alias("weight"))
-    state = nodes.withColumn("rank", F.lit(1.0))
+    first_guess = base + damping * F.col("degree") / mean_degree
+    state = nodes.withColumn("next_rank", first_guess)
+    steps = [_page_rank_step(damping, size) for size in _chebyshev_step_sizes(damping)]
+    # A node's weightless link to itself carries its state through each step's only join.
+    loops = nodes.select("node", "node", F.lit(0))
     with joins.repeated_join(edges.union(loops), ["node"], state) as along_edges:
         for _ in range(_MAX_CYCLES):
-            for step_size in _chebyshev_step_sizes(damping):
-                checked = _with_residual(along_edges(state), damping)
-                moved = F.col("rank") + step_size * F.col("residual")
-                state = checked.withColumn("rank", moved).drop("residual")
-            checked = workspace.checkpoint(_with_residual(along_edges(state), damping))
-            state = checked.drop("residual")
+            for step in steps:
+                state = step(along_edges(state))
+            state = workspace.checkpoint(state)
             # Ranks depend on the base ranks through non-negative factors. Residuals within a
             # fraction of the base rank thus leave every rank within that fraction of its own.
-            if checked.where(F.abs("residual") > tolerance * base).isEmpty():
-                rank = F.col("rank") / nodes.count()
+            if state.where(F.abs("residual") > tolerance * base).isEmpty():
+                rank = F.col("rank") / node_count
                 return state.select("node", "neighbours", rank.alias("rank"))
     raise RuntimeError(f"PageRank did not reach the tolerance {tolerance}")
 
@@ -128,17 +129,25 @@ def _are_stars(edges: DataFrame) -> bool:
     )
 
 
-def _with_residual(flows: DataFrame, damping: float) -> DataFrame:
-    """Each node's state, and how far the PageRank rule would move its rank."""
+def _page_rank_step(damping: float, step_size: float) -> Callable[[DataFrame], DataFrame]:
+    """From edges with the state of their sending nodes to the new state of the receiving nodes.
+
+    ``residual`` is how far the PageRank rule would move ``rank``; ``next_rank`` follows it.
+    """
     is_loop = F.col("node") == F.col("neighbour")
-    own = {name: F.max(F.when(is_loop, F.col(name))) for name in ("neighbours", "degree", "rank")}
-    inflow = F.sum(F.col("rank") * F.col("weight") / F.col("degree"))
-    residual = (1 - damping) + damping * inflow - own["rank"]
-    return (
-        flows.groupBy("neighbour")
-        .agg(*(value.alias(name) for name, value in own.items()), residual.alias("residual"))
-        .withColumnRenamed("neighbour", "node")
+    neighbours, degree, rank = (
+        F.max(F.when(is_loop, F.col(name))) for name in ("neighbours", "degree", "next_rank")
     )
+    residual = (1 - damping) + damping * F.expr("sum(next_rank * weight / degree)") - rank
+    receiver = F.col("neighbour").alias("node")
+    state = [
+        neighbours.alias("neighbours"),
+        degree.alias("degree"),
+        rank.alias("rank"),
+        residual.alias("residual"),
+        (rank + step_size * residual).alias("next_rank"),
+    ]
+    return lambda edges: edges.groupBy(receiver).agg(*state)
 
 
 def _chebyshev_step_sizes(damping: float) -> list[float]:

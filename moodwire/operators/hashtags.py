@@ -188,5 +188,5 @@ def _block_pairs(tag_sets: DataFrame, measures: Sequence[str]) -> DataFrame:
         .withColumn("start_b", starts_from(F.col("start_a")))
         .withColumns({"block_a": block("start_a"), "block_b": block("start_b")})
         .select(*address, *measures, "block_a", "block_b")
-        .repartition(*address)
+        .repartition(workspace.task_count(tag_sets.sparkSession), *address)
     )

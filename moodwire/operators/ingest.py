@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from moodwire.functions import json_values, places
 from moodwire.functions.text import distinct_strings
-from moodwire.operators.parsing import DOCUMENT, OnMalformed, compute_once, with_document
+from moodwire.operators.parsing import OnMalformed, compute_once, with_document
 from moodwire.schemas import POST_COLUMNS
 
 # The columns that describe a place, by the member of a status that holds them.
@@ -26,38 +26,35 @@ def read_payloads(deliveries: DataFrame, on_malformed: OnMalformed = "drop") ->
     Each delivery stays, whatever its payload. A member that is absent or has the wrong type gives
     null. Spark extracts only the columns that a job goes on to use.
     """
-    document = F.col(DOCUMENT)
-    written = F.regexp_substr(
-        json_values.string(document, "timestamp_ms"), F.lit(r"\A[0-9]{1,13}\z")
-    )
+    written = F.regexp_substr(json_values.string("timestamp_ms"), F.lit(r"\A[0-9]{1,13}\z"))
     parsed = compute_once(
         with_document(deliveries, "payload", on_malformed),
         {
-            "status_id": json_values.integer(document, "id"),
-            "text": json_values.string(document, "text"),
+            "status_id": json_values.integer("id"),
+            "text": json_values.string("text"),
         },
     )
     members = {
-        "is_json": document.isNotNull(),
+        "is_json": F.isnotnull(json_values.DOCUMENT),
         "is_status": F.col("status_id").isNotNull() & F.col("text").isNotNull(),
-        "is_delete": json_values.is_object(document, "delete"),
-        "is_limit": json_values.is_object(document, "limit"),
-        "deleted_id": json_values.string(document, "delete.status.id_str"),
-        "id_str": json_values.string(document, "id_str"),
-        "author_id": json_values.integer(document, "user.id"),
+        "is_delete": json_values.is_object("delete"),
+        "is_limit": json_values.is_object("limit"),
+        "deleted_id": json_values.string("delete.status.id_str"),
+        "id_str": json_values.string("id_str"),
+        "author_id": json_values.integer("user.id"),
         "written_at": F.timestamp_millis(written.cast("bigint")),
-        "reply_to": json_values.integer(document, "in_reply_to_status_id"),
-        "retweeted": json_values.boolean(document, "retweeted"),
-        "has_original": json_values.is_set(document, "retweeted_status"),
-        "original_id": json_values.integer(document, "retweeted_status.id"),
-        "hashtag_texts": json_values.member_strings(document, "entities.hashtags", "text"),
-        "has_place": json_values.is_object(document, "place"),
-        "place_country": json_values.string(document, "place.country"),
-        "place_country_code": json_values.string(document, "place.country_code"),
-        **{name: json_values.string(document, path) for name, path in PLACE_PATHS.items()},
+        "reply_to": json_values.integer("in_reply_to_status_id"),
+        "retweeted": json_values.boolean("retweeted"),
+        "has_original": json_values.is_set("retweeted_status"),
+        "original_id": json_values.integer("retweeted_status.id"),
+        "hashtag_texts": json_values.member_strings("entities.hashtags", "text"),
+        "has_place": json_values.is_object("place"),
+        "place_country": json_values.string("place.country"),
+        "place_country_code": json_values.string("place.country_code"),
+        **{name: json_values.string(path) for name, path in PLACE_PATHS.items()},
     }
     location = places.city_and_state(*(_or_empty(name) for name in PLACE_PATHS))
-    return parsed.withColumns(members).drop(DOCUMENT).withColumns(location)
+    return parsed.withColumns(members).drop(json_values.DOCUMENT).withColumns(location)
 
 
 def statuses(deliveries: DataFrame) -> DataFrame:

@@ -9,22 +9,28 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from moodwire import workspace
 
-BROADCAST_BYTES = 32 * 1024 * 1024
+BROADCAST_BYTES = 48 * 1024 * 1024
 ROWS_PER_SALT = 100_000
 MAX_SALTS = 2_000
 # A key outside the heaviest 2,000 holds under 0.05% of the rows, and is joined without a salt.
 MAX_HOT_KEYS = 2_000
 
+_SLOT_BYTES = 8
+
 Join = Callable[..., DataFrame]
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure ``rows`` and tell whether they are small enough to send to every executor."""
-    size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-    return (size or 0) <= BROADCAST_BYTES
+    row_bytes = F.lit(_SLOT_BYTES * (len(rows.columns) + 1))
+    for field in rows.schema:
+        if not isinstance(field.dataType, NumericType):
+            row_bytes += F.zeroifnull(F.octet_length(F.col(field.name).cast("string")))
+    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES
 
 
 def choose_join(largest_lookup: DataFrame) -> Join:

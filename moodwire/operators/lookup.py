@@ -1,46 +1,70 @@
 """Looking up every word of a text in a table, such as a word list or tracked keywords."""
 
+import json
+import zlib
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StringType
+from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
 from moodwire.operators import joins
 
-MAX_INLINE_ENTRIES = 50_000
-MAX_INLINE_ENTRY_BYTES = 2_000
+MAX_INLINE_WORDS = 50_000
+MAX_INLINE_ROW_BYTES = 2_000
 MAX_INLINE_BYTES = 4 * 1024 * 1024
-_ENTRIES_PER_BUCKET = 3
+_WORDS_PER_BUCKET = 3
 
 
 class WordLookup:
-    """A table with one ``value`` per ``word``, ready to translate arrays of words.
+    """A table with one row per ``word``, ready to look up whole arrays of words.
 
-    A table within the size limits becomes a constant in the plan, so translating needs no shuffle
-    and works on streams. A larger one is joined, with the same result.
+    A table within the size limits becomes a constant in the plan, so a lookup needs no shuffle and
+    works on streams. A larger one is joined, with the same result.
     """
 
     def __init__(self, table: DataFrame) -> None:
-        self._table = table.select("word", "value")
-        self._buckets = _json_buckets(self._table)
+        self._table = table
+        self._values = StructType([field for field in table.schema if field.name != "word"])
+        self._inline_rows = _fetch_if_small(table)
 
     @property
     def is_inline(self) -> bool:
-        """Whether :meth:`translate` is a plain projection."""
-        return self._buckets is not None
-
-    def translate(self, rows: DataFrame, words: Column, name: str) -> DataFrame:
-        """Add the array ``name``: the value of each element of ``words``, null if it has none."""
-        if self._buckets is None:
-            return self._translate_by_join(rows, words, name)
-        # Spark searches a map linearly, so the word's hash first selects one of many tiny maps.
-        bucket_type = MapType(StringType(), self._table.schema["value"].dataType)
-        buckets = F.from_json(F.lit(f"[{','.join(self._buckets)}]"), ArrayType(bucket_type))
-        count = F.lit(len(self._buckets))
-        values = F.transform(words, lambda word: buckets[F.pmod(F.hash(word), count)][word])
-        return rows.withColumn(name, values)
-
-    def _translate_by_join(self, rows: DataFrame, words: Column, name: str) -> DataFrame:
+        """Whether a lookup is a plain projection."""
+        return self._inline_rows is not None
+
+    def translate(
+        self, rows: DataFrame, words: Column, name: str, field: str | None = None
+    ) -> DataFrame:
+        """Add the array ``name`` with a value for each element of ``words``, null if it is unknown.
+
+        The value is the table's column ``field``, or by default a struct of all but ``word``.
+        """
+        if not self.is_inline:
+            return self._translate_by_join(rows, words, name, field)
+        return rows.withColumn(name, self._translate_inline(words, field))
+
+    def matches(
+        self, rows: DataFrame, words: Column, name: str, field: str | None = None
+    ) -> DataFrame:
+        """Like :meth:`translate`, but unknown words are left out."""
+        return self.translate(rows, words, name, field).withColumn(name, F.array_compact(name))
+
+    def _translate_inline(self, words: Column, field: str | None) -> Column:
+        """Spark searches a map linearly, so a word's checksum first picks one of many tiny maps."""
+        count = len(self._inline_rows) // _WORDS_PER_BUCKET + 1
+        buckets: list[dict] = [{} for _ in range(count)]
+        for word, values in self._inline_rows.items():
+            buckets[zlib.crc32(word.encode()) % count][word] = values[field] if field else values
+        value_type = self._values[field].dataType if field else self._values
+        maps = F.from_json(F.lit(json.dumps(buckets)), ArrayType(MapType(StringType(), value_type)))
+        return F.transform(words, lambda word: maps[F.crc32(word) % count][word])
+
+    def _translate_by_join(
+        self, rows: DataFrame, words: Column, name: str, field: str | None
+    ) -> DataFrame:
         """Translate each distinct array once. No group is larger than the array it came from."""
+        value = F.col(field) if field else F.struct(*self._values.names)
+        values = self._table.select("word", value.alias("value"))
         keyed = rows.withColumn("_words", words).withColumn(
             "_digest", F.unhex(F.sha2(F.to_json("_words"), 256))
         )
@@ -51,7 +75,7 @@ class WordLookup:
         )
         in_order = F.sort_array(F.collect_list(F.struct("position", "value")))["value"]
         translated = (
-            joins.lookup_join(occurrences, self._table, ["word"], "left")
+            joins.lookup_join(occurrences, values, ["word"], "left")
             .groupBy("_digest")
             .agg(in_order.alias(name))
         )
@@ -59,16 +83,11 @@ class WordLookup:
         return joined.select(*rows.columns, F.coalesce(name, F.array()).alias(name))
 
 
-def _json_buckets(table: DataFrame) -> list[str] | None:
-    """The table as one JSON object per hash bucket, or None if it exceeds the size limits."""
-    entry = F.to_json(F.create_map("word", "value"))
-    bounded = F.when(F.octet_length(entry) <= MAX_INLINE_ENTRY_BYTES, entry)
-    entries = table.select(F.hash("word"), bounded).take(MAX_INLINE_ENTRIES + 1)
-    if len(entries) > MAX_INLINE_ENTRIES or any(text is None for _, text in entries):
-        return None
-    if sum(len(text) for _, text in entries) > MAX_INLINE_BYTES:
+def _fetch_if_small(table: DataFrame) -> dict[str, dict] | None:
+    """The table's other columns by word, or None if it exceeds one of the size limits."""
+    row = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
+    bounded = F.when(F.octet_length(row) <= MAX_INLINE_ROW_BYTES, row)
+    texts = [text for (text,) in table.select(bounded).take(MAX_INLINE_WORDS + 1)]
+    if len(texts) > MAX_INLINE_WORDS or None in texts or sum(map(len, texts)) > MAX_INLINE_BYTES:
         return None
-    buckets: list[list[str]] = [[] for _ in range(len(entries) // _ENTRIES_PER_BUCKET + 1)]
-    for word_hash, text in entries:
-        buckets[word_hash % len(buckets)].append(text[1:-1])
-    return ["{" + ",".join(members) + "}" for members in buckets]
+    return {values.pop("word"): values for values in json.loads(f"[{','.join(texts)}]")}

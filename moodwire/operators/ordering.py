@@ -41,14 +41,19 @@ def top_per_group(rows: DataFrame, groups: Sequence[str], order: Order, count: i
     return rows.withColumn("rank_no", rank).where(F.col("rank_no") <= count)
 
 
-def number_rows(rows: DataFrame, order: Order, name: str, groups: Sequence[str] = ()) -> DataFrame:
+def number_rows(
+    rows: DataFrame, order: Order, name: str, groups: Sequence[str] = (), at_most: int | None = None
+) -> DataFrame:
     """Number all rows of each group from 1, in the 64-bit column ``name``.
 
     Up to ``ROWS_PER_SORT`` rows take a plain window. More are cut into ordered slices that are
-    numbered side by side, each starting where the slices before it end.
+    numbered side by side, each starting where the slices before it end. The rows are counted
+    first, unless the caller knows that there are ``at_most`` so many.
     """
-    rows = workspace.checkpoint(rows)
-    if rows.count() <= ROWS_PER_SORT:
+    if at_most is None:
+        rows = workspace.checkpoint(rows)
+        at_most = rows.count()
+    if at_most <= ROWS_PER_SORT:
         position = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
         return rows.withColumn(name, position.cast("bigint"))
 

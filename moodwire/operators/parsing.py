@@ -9,8 +9,6 @@ from moodwire.functions import json_values
 
 OnMalformed = Literal["fail", "drop"]
 
-DOCUMENT = "_document"
-
 
 def compute_once(rows: DataFrame, columns: dict[str, Column]) -> DataFrame:
     """Add costly columns in a way that keeps later filters from computing them again.
@@ -23,7 +21,7 @@ def compute_once(rows: DataFrame, columns: dict[str, Column]) -> DataFrame:
 
 
 def with_document(rows: DataFrame, source: str, on_malformed: OnMalformed = "drop") -> DataFrame:
-    """Add the column :data:`DOCUMENT`, the JSON in ``source`` as a variant.
+    """Parse the JSON in ``source``, so that the readers in ``json_values`` can be applied.
 
     Malformed JSON fails the job under ``"fail"``. Under ``"drop"`` its document is null, so every
     check of a member rejects it. A null source is a missing record and never an error.
@@ -31,8 +29,8 @@ def with_document(rows: DataFrame, source: str, on_malformed: OnMalformed = "dro
     if on_malformed not in ("fail", "drop"):
         raise ValueError(f"on_malformed must be 'fail' or 'drop', not {on_malformed!r}")
     text = F.col(source)
-    document = json_values.parse(text)
+    document = json_values.parse(source)
     if on_malformed == "fail":
         failure = F.raise_error(F.concat(F.lit(f"Malformed JSON in {source}: "), text))
         document = F.when(text.isNotNull(), F.coalesce(document, failure))
-    return compute_once(rows, {DOCUMENT: document})
+    return compute_once(rows, {json_values.DOCUMENT: document})

@@ -16,19 +16,21 @@ def score_with_phrases(posts: DataFrame, entries: DataFrame) -> DataFrame:
     sequences = entries.withColumn("parts", words("word")).where(F.size("parts") > 0)
     longest_first = F.sort_array(F.collect_set(F.size("parts")), asc=False)
     lengths_by_first_word = WordLookup(
-        sequences.groupBy(F.col("parts")[0].alias("word")).agg(longest_first.alias("value"))
+        sequences.groupBy(F.col("parts")[0].alias("word")).agg(longest_first.alias("lengths"))
     )
     scores_by_sequence = WordLookup(
         sequences.groupBy(F.array_join("parts", " ").alias("word")).agg(
-            F.max_by("score", "line_no").cast("bigint").alias("value")
+            F.max_by("score", "line_no").cast("bigint").alias("score")
         )
     )
 
     split = posts.withColumn("_tokens", words())
-    spans = lengths_by_first_word.translate(split, F.col("_tokens"), "_lengths").withColumn(
+    spans = lengths_by_first_word.translate(split, F.col("_tokens"), "_lengths", "lengths")
+    spans = spans.withColumn(
         "_spans", F.flatten(F.array_compact(F.transform("_lengths", _spans_starting_at)))
     )
-    scored = scores_by_sequence.translate(spans, F.transform("_spans", _span_text), "_scores")
+    span_texts = F.transform("_spans", _span_text)
+    scored = scores_by_sequence.translate(spans, span_texts, "_scores", "score")
 
     zero = F.lit(0).cast("bigint")
     candidates = F.arrays_zip("_spans", "_scores")

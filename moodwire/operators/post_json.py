@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from moodwire.functions import json_values
 from moodwire.functions.text import distinct_strings, no_strings
-from moodwire.operators.parsing import DOCUMENT, OnMalformed, compute_once, with_document
+from moodwire.operators.parsing import OnMalformed, compute_once, with_document
 from moodwire.schemas import POST_COLUMNS, POST_MEMBERS
 
-MemberReader = Callable[[Column, str], Column]
+MemberReader = Callable[[str], Column]
 
 _NON_STRING_READERS = {"hashtags": json_values.strings, "retweet": json_values.boolean}
 
@@ -46,9 +46,9 @@ def decode(
     All seven members must be present with the right type. Well-formed JSON of any other shape is
     dropped. ``extra_members`` maps optional members to their readers in ``json_values``.
     """
-    extras = {name: read(F.col(DOCUMENT), name) for name, read in (extra_members or {}).items()}
+    extras = {name: read(name) for name, read in (extra_members or {}).items()}
     typed = compute_once(with_document(rows, source, on_malformed), _members() | extras)
-    return complete_posts(typed.drop(DOCUMENT))
+    return complete_posts(typed.drop(json_values.DOCUMENT))
 
 
 def decode_scored(messages: DataFrame, *carried: Column | str) -> DataFrame:
@@ -59,21 +59,18 @@ def decode_scored(messages: DataFrame, *carried: Column | str) -> DataFrame:
 
 def complete_posts(rows: DataFrame) -> DataFrame:
     """Keep the rows without nulls in their post columns, and make their hashtags distinct."""
-    complete = F.lit(True)
-    for name in POST_COLUMNS:
-        complete &= ~_is_faulty(name)
-    return rows.where(complete).withColumn("hashtags", F.array_distinct("hashtags"))
+    complete = rows.dropna(subset=POST_COLUMNS).where(~_is_faulty("hashtags"))
+    return complete.withColumn("hashtags", F.array_distinct("hashtags"))
 
 
 def rejects(rows: DataFrame, source: str) -> DataFrame:
     """The rows that :func:`decode` does not keep, with their ``reason`` and ``bad_members``."""
-    document = F.col(DOCUMENT)
-    is_object = json_values.is_object(document)
+    is_object = json_values.is_object()
     faults = [F.when(_is_faulty(name), member) for name, member in POST_MEMBERS.items()]
     bad_members = F.when(is_object, F.array_compact(F.array(*faults))).otherwise(no_strings())
     reason = (
         F.when(json_values.is_blank(F.col(source)), "blank")
-        .when(document.isNull(), "malformed")
+        .when(F.isnull(json_values.DOCUMENT), "malformed")
         .when(~is_object, "not_object")
         .when(F.size("bad_members") > 0, "bad_member")
     )
@@ -87,7 +84,7 @@ def rejects(rows: DataFrame, source: str) -> DataFrame:
 
 def _members() -> dict[str, Column]:
     return {
-        name: _NON_STRING_READERS.get(name, json_values.string)(F.col(DOCUMENT), member)
+        name: _NON_STRING_READERS.get(name, json_values.string)(member)
         for name, member in POST_MEMBERS.items()
     }
 

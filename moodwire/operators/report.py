@@ -1,9 +1,10 @@
 """The five rankings: states by passion and by sentiment, and the most extreme posts.
 
-Each ranking is a *section*. A *leader* is a row with ``section``, ``item``, ``text`` and
-``score`` that may make it into its section; :func:`rank` turns leaders into the report.
+Each ranking is a *section*. An *entrant* is a row with ``section``, ``item``, ``text`` and
+``score`` that may make it into its section; :func:`rank` turns entrants into the report.
 """
 
+from collections.abc import Sequence
 from functools import reduce
 from typing import NamedTuple
 
@@ -55,12 +56,10 @@ def build(
     """
     pooled = scoring.is_pooled(mode)
     needed = ["id", "text", "state_code", "sentiment", "passion", "pool_share"]
-    with workspace.cached(scorer.in_detail(posts).select(*needed)) as scored:
-        leaders = [
-            state_leaders(regions.emotion_by_state(scored), state_count),
-            post_leaders(scored, post_count, pooled),
-        ]
-        return workspace.checkpoint(rank(_union(leaders), state_count, post_count))
+    with workspace.temporary_table(scorer.in_detail(posts).select(*needed)) as scored:
+        states = state_entrants(regions.emotion_by_state(scored))
+        entrants = states.union(post_entrants(scored, post_count, pooled))
+        return workspace.checkpoint(rank(entrants, state_count, post_count))
 
 
 def top_states(states: DataFrame, section: Section, count: int = TOP_STATES) -> DataFrame:
@@ -77,58 +76,64 @@ def top_posts(scored: DataFrame, section: Section, count: int = TOP_POSTS) -> Da
 
 def top_posts_by_state(scored: DataFrame, count: int = TOP_POSTS) -> DataFrame:
     """The three rankings of posts within each state."""
-    scores = {section.name: F.col(section.measure) for section in POST_SECTIONS}
-    entrants = scored.withColumns(scores).unpivot(
-        ["state_code", "id", "text"], list(scores), "section", "score"
-    )
+    entrants = _per_section(scored, POST_SECTIONS, "state_code", "id", "text")
     order = _post_order(_best_score_first())
     ranked = ordering.top_per_group(entrants, ["state_code", "section"], order, count)
     return ranked.select("state_code", "section", "rank_no", "id", "text", "score")
 
 
-def state_leaders(states: DataFrame, count: int = TOP_STATES) -> DataFrame:
-    """The leaders of both state sections, from mean scores per state."""
-    entrants = states.withColumn("text", F.lit(None).cast("string"))
-    return _union([_leaders(entrants, "state_code", section, count) for section in STATE_SECTIONS])
+def state_entrants(states: DataFrame) -> DataFrame:
+    """The entrants of both state sections, from mean scores per state."""
+    no_text = F.lit(None).cast("string")
+    return _as_entrants(_per_section(states, STATE_SECTIONS, "state_code"), "state_code", no_text)
 
 
-def post_leaders(scored: DataFrame, count: int = TOP_POSTS, pooled: bool = False) -> DataFrame:
-    """The leaders of the three post sections."""
-    leaders = [_leaders(scored, "id", TOP_PASSIONATE, count)]
-    for section in (TOP_POSITIVE, TOP_NEGATIVE):
-        entrants = _posts_of_best_pools(scored, section, count) if pooled else scored
-        leaders.append(_leaders(entrants, "id", section, count))
-    return _union(leaders)
+def post_entrants(scored: DataFrame, count: int = TOP_POSTS, pooled: bool = False) -> DataFrame:
+    """The posts that can be among the best ``count`` of the three post sections."""
+    if not pooled:
+        return _union([_best_posts(scored, section, count) for section in POST_SECTIONS])
+    return _best_posts(scored, TOP_PASSIONATE, count).union(_posts_of_best_pools(scored, count))
 
 
 def rank(
-    leaders: DataFrame, state_count: int = TOP_STATES, post_count: int = TOP_POSTS
+    entrants: DataFrame, state_count: int = TOP_STATES, post_count: int = TOP_POSTS
 ) -> DataFrame:
-    """Number the leaders of each section and keep as many as the section shows."""
+    """Number the entrants of each section and keep as many as the section shows."""
     order = [_best_score_first(), "item", F.asc_nulls_last("text")]
     ranks_states = F.col("section").isin([section.name for section in STATE_SECTIONS])
     return (
-        ordering.top_per_group(leaders, ["section"], order, max(state_count, post_count))
+        ordering.top_per_group(entrants, ["section"], order, max(state_count, post_count))
         .where(F.col("rank_no") <= F.when(ranks_states, state_count).otherwise(post_count))
         .select("section", "rank_no", "item", "text", "score")
     )
 
 
-def _posts_of_best_pools(detailed: DataFrame, section: Section, count: int) -> DataFrame:
+def _best_posts(scored: DataFrame, section: Section, count: int) -> DataFrame:
+    best = scored.orderBy(*_post_order(section.order)).limit(count)
+    return _as_entrants(_per_section(best, [section], "id", "text"), "id", F.col("text"))
+
+
+def _posts_of_best_pools(detailed: DataFrame, count: int) -> DataFrame:
     """The best ``count`` posts lie in the best ``count`` pools, so only those are joined back."""
     pools = scoring.pool_totals(detailed).dropna(subset="sentiment")
-    best = pools.orderBy(section.order, "id").limit(count)
-    return detailed.select("id", "text").join(F.broadcast(best), "id")
+    best = _union(
+        [
+            _per_section(pools.orderBy(section.order, "id").limit(count), [section], "id")
+            for section in (TOP_POSITIVE, TOP_NEGATIVE)
+        ]
+    )
+    return _as_entrants(detailed.join(F.broadcast(best), "id"), "id", F.col("text"))
 
 
-def _leaders(entrants: DataFrame, item: str, section: Section, count: int) -> DataFrame:
-    best = entrants.orderBy(section.order, item, F.asc_nulls_last("text")).limit(count)
-    return best.select(
-        F.lit(section.name).alias("section"),
-        F.col(item).alias("item"),
-        "text",
-        F.col(section.measure).cast("double").alias("score"),
-    )
+def _per_section(rows: DataFrame, sections: Sequence[Section], *kept: str) -> DataFrame:
+    """One row per row and ``section``, with the section's measure as ``score``."""
+    pairs = (part for name, measure, _ in sections for part in (F.lit(name), measure))
+    return rows.select(*kept, F.stack(F.lit(len(sections)), *pairs).alias("section", "score"))
+
+
+def _as_entrants(rows: DataFrame, item: str, text: Column) -> DataFrame:
+    score = F.col("score").cast("double")
+    return rows.select("section", F.col(item).alias("item"), text.alias("text"), score)
 
 
 def _post_order(by_score: Column) -> list[Column]:

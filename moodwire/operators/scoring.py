@@ -9,7 +9,7 @@ There are two modes, and they give different rows:
     listed word are dropped.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from typing import Literal, get_args
 
 from pyspark.sql import Column, DataFrame
@@ -36,8 +36,7 @@ class Scorer:
 
     def __init__(self, entries: DataFrame) -> None:
         resolved = lexicon.resolve(entries.where(is_word("word")))
-        listing = F.struct("score", "total", "entries")
-        self._lookup = WordLookup(resolved.withColumn("value", listing))
+        self._lookup = WordLookup(resolved.select("word", "score", "total", "entries"))
 
     @property
     def is_inline(self) -> bool:
@@ -46,7 +45,9 @@ class Scorer:
 
     def per_post(self, posts: DataFrame) -> DataFrame:
         """Add ``sentiment`` and ``passion`` to every row."""
-        return self.in_detail(posts).drop("pool_share", "repeated_entry")
+        matched = self._lookup.matches(posts, words(), "_matches", "score")
+        scores = {"sentiment": _add_up("match"), "passion": _add_up("abs(bigint(match))")}
+        return matched.withColumns(scores).drop("_matches")
 
     def in_detail(self, posts: DataFrame) -> DataFrame:
         """Add all that both modes need, splitting each text only once.
@@ -55,24 +56,20 @@ class Scorer:
         pooled total (null without a listed word), and ``repeated_entry``, whether one of its
         words is listed more than once.
         """
-        looked_up = self._lookup.translate(posts, words(), "_listings")
-        matched = looked_up.withColumn("_listings", F.array_compact("_listings"))
-        pool_share = _add_up(lambda listing: listing["total"])
         scores = {
-            "sentiment": _add_up(lambda listing: listing["score"]),
-            "passion": _add_up(lambda listing: F.abs(listing["score"].cast("bigint"))),
-            "pool_share": F.when(F.size("_listings") > 0, pool_share),
-            "repeated_entry": F.exists("_listings", lambda listing: listing["entries"] > 1),
+            "sentiment": _add_up("match.score"),
+            "passion": _add_up("abs(bigint(match.score))"),
+            "pool_share": F.when(F.size("_matches") > 0, _add_up("match.total")),
+            "repeated_entry": F.expr("exists(_matches, match -> match.entries > 1)"),
         }
-        return matched.withColumns(scores).drop("_listings")
+        return self._lookup.matches(posts, words(), "_matches").withColumns(scores).drop("_matches")
 
     def word_by_word(self, posts: DataFrame) -> DataFrame:
         """Add ``scored_words``: each ``word`` in order with its ``score``, null if unlisted."""
         split = posts.withColumn("_tokens", words())
-        looked_up = self._lookup.translate(split, F.col("_tokens"), "_listings")
-        pairs = F.arrays_zip("_tokens", "_listings.score")
-        scored_words = pairs.cast("array<struct<word:string,score:int>>")
-        return looked_up.select(*posts.columns, scored_words.alias("scored_words"))
+        looked_up = self._lookup.translate(split, F.col("_tokens"), "_scores", "score")
+        pairs = F.arrays_zip("_tokens", "_scores").cast("array<struct<word:string,score:int>>")
+        return looked_up.select(*posts.columns, pairs.alias("scored_words"))
 
     def pooled(self, posts: DataFrame, by: Sequence[str] = ("id",)) -> DataFrame:
         """Add the ``sentiment`` and ``pool_size`` of each row's pool, the rows equal in ``by``.
@@ -115,6 +112,5 @@ def word_matches(posts: DataFrame, entries: DataFrame) -> DataFrame:
     return matches.select("id", "word_no", "word", "line_no", "score")
 
 
-def _add_up(term: Callable[[Column], Column]) -> Column:
-    zero = F.lit(0).cast("bigint")
-    return F.aggregate("_listings", zero, lambda total, listing: total + term(listing))
+def _add_up(term: str) -> Column:
+    return F.expr(f"aggregate(_matches, 0L, (so_far, match) -> so_far + {term})")

@@ -15,9 +15,9 @@ class TrackMatcher:
     """
 
     def __init__(self, track_terms: DataFrame) -> None:
+        keyword = F.col("word").alias("keyword")
         tracks = F.sort_array(F.collect_set("track_name")).alias("tracks")
-        by_keyword = keywords(track_terms).groupBy("word").agg(tracks)
-        self._lookup = WordLookup(by_keyword.withColumn("value", F.struct("word", "tracks")))
+        self._lookup = WordLookup(keywords(track_terms).groupBy("word").agg(keyword, tracks))
 
     @property
     def is_inline(self) -> bool:
@@ -35,17 +35,14 @@ class TrackMatcher:
             return F.array_contains(hit["tracks"], F.col("track_name"))
 
         routed = self._with_hits(posts).withColumn("track_name", F.explode_outer("tracks"))
-        matched = F.sort_array(F.filter("_hits", is_of_track)["word"])
+        matched = F.sort_array(F.filter("_hits", is_of_track)["keyword"])
         return routed.dropna(subset="track_name").select(
             *posts.columns, "track_name", matched.alias("keywords")
         )
 
     def _with_hits(self, posts: DataFrame) -> DataFrame:
-        return (
-            self._lookup.translate(posts, F.array_distinct(words()), "_hits")
-            .withColumn("_hits", F.array_compact("_hits"))
-            .withColumn("tracks", F.array_distinct(F.flatten("_hits.tracks")))
-        )
+        hits = self._lookup.matches(posts, F.array_distinct(words()), "_hits")
+        return hits.withColumn("tracks", F.array_distinct(F.flatten("_hits.tracks")))
 
 
 def keywords(track_terms: DataFrame) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from moodwire.functions.times import DAY
 from moodwire.jobs import exports
 from moodwire.jobs.state_totals import StateTotals
 from moodwire.plans import shared_sql as sql
@@ -24,7 +23,7 @@ ARCHIVE_SCAN_SQL = f"SELECT batch_time, {sql.POST_COLUMNS} FROM {sql.ARCHIVED_PO
 def archive_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine table of lines that reading would drop or fail on, with the reasons."""
     capture = Capture(spark, data_dir)
-    return exports.quarantine_rejects(capture.table("archive_lines"), capture.output("quarantine"))
+    return exports.quarantine_rejects(capture.texts("archive_lines"), capture.output("quarantine"))
 
 
 _FAULTS = ", ".join(f"if({name} IS NULL, '{key}', NULL)" for name, key in POST_MEMBERS.items())
@@ -56,7 +55,7 @@ ARCHIVE_COMPACTION_SQL = f"""
 def scored_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive's posts, exported with their pooled sentiment and read back."""
     capture = Capture(spark, data_dir)
-    posts = archive.read_posts(spark, capture.restore_archive(DAY), on_malformed="drop")
+    posts = archive.read_posts(spark, capture.restore_archive(), on_malformed="drop")
     return exports.export_scored(posts, capture.scorer(), capture.output("export"))
 
 
@@ -68,7 +67,7 @@ def state_totals_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     capture = Capture(spark, data_dir)
     totals, scorer = StateTotals(spark, capture.output("totals")), capture.scorer()
     _, later_batches = capture.halves("archive_lines", "batch_time")
-    all_batches = capture.table("archive_lines")
+    all_batches = capture.texts("archive_lines")
     for arrived in (later_batches, all_batches, all_batches):
         totals.merge_new_batches(arrived, scorer, on_malformed="drop")
     return totals.totals()

@@ -45,11 +45,6 @@ class Plan(NamedTuple):
     run: Callable[[SparkSession, str], DataFrame]
     sql: str | None
 
-    @property
-    def summary(self) -> str:
-        """What the query returns, in one line."""
-        return inspect.getdoc(self.run).splitlines()[0]
-
 
 def all_plans() -> dict[str, Plan]:
     """Every public function of the plan modules."""

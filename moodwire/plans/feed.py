@@ -18,7 +18,7 @@ _FIRST_DELIVERIES = sql.scored(
 
 def ingest_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statuses flattened to posts as the live feed does it, tolerating incomplete places."""
-    return ingest.lenient_posts(Capture(spark, data_dir).table("raw_statuses")).drop("received_at")
+    return ingest.lenient_posts(Capture(spark, data_dir).texts("raw_statuses")).drop("received_at")
 
 
 INGEST_LENIENT_SQL = f"SELECT delivery_id, {sql.POST_COLUMNS} FROM {sql.FEED_POSTS}"
@@ -26,7 +26,7 @@ INGEST_LENIENT_SQL = f"SELECT delivery_id, {sql.POST_COLUMNS} FROM {sql.FEED_POS
 
 def ingest_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statuses flattened to posts, keeping only those with every required member."""
-    deliveries = Capture(spark, data_dir).table("raw_statuses")
+    deliveries = Capture(spark, data_dir).texts("raw_statuses")
     return ingest.strict_posts(deliveries, on_malformed="drop").drop("received_at")
 
 
@@ -42,7 +42,7 @@ INGEST_STRICT_SQL = f"""
 
 def extract_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct hashtag texts of every delivered status."""
-    statuses = ingest.statuses(Capture(spark, data_dir).table("raw_statuses"))
+    statuses = ingest.statuses(Capture(spark, data_dir).texts("raw_statuses"))
     return statuses.select("delivery_id", distinct_strings("hashtag_texts").alias("hashtags"))
 
 
@@ -52,7 +52,7 @@ EXTRACT_HASHTAGS_SQL = f"""
 
 def ingest_path_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the strict and the lenient reading of the feed disagree."""
-    return feed_audit.reading_differences(Capture(spark, data_dir).table("raw_statuses"))
+    return feed_audit.reading_differences(Capture(spark, data_dir).texts("raw_statuses"))
 
 
 _UNEQUAL_COLUMNS = ", ".join(f"if(s.{name} <> l.{name}, '{name}', NULL)" for name in POST_COLUMNS)
@@ -68,7 +68,7 @@ INGEST_PATH_DIFF_SQL = f"""
 
 def feed_health_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Everything the feed delivered per hour, by why it is or is not scored."""
-    return feed_audit.hourly_health(Capture(spark, data_dir).table("raw_statuses"))
+    return feed_audit.hourly_health(Capture(spark, data_dir).texts("raw_statuses"))
 
 
 FEED_HEALTH_HOURLY_SQL = rf"""
@@ -119,4 +119,4 @@ REPLY_THREAD_EMOTION_SQL = f"""
 
 
 def _scored_statuses(capture: Capture) -> DataFrame:
-    return capture.scorer().per_post(ingest.statuses(capture.table("raw_statuses")))
+    return capture.scorer().per_post(ingest.statuses(capture.texts("raw_statuses")))

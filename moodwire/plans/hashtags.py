@@ -19,7 +19,7 @@ _CO_USE = f"""(
 def track_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posts routed to every keyword list that they match."""
     capture = Capture(spark, data_dir)
-    routed = capture.track_matcher().route(capture.table("posts"))
+    routed = capture.track_matcher().route(capture.texts("posts"))
     return routed.select("track_name", "id", "text", "retweet", "keywords")
 
 

@@ -15,20 +15,20 @@ from moodwire.streaming.runner import DRAIN
 def learn_mood_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """A mood classifier learned from ratings, with its answer for every rating."""
     capture = Capture(spark, data_dir)
-    return training.train_mood_classifier(capture.table("rated_posts"), capture.output("model"))
+    return training.train_mood_classifier(capture.texts("rated_posts"), capture.output("model"))
 
 
 def learn_word_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word weights whose sums predict people's ratings, also written as a word list."""
     capture = Capture(spark, data_dir)
-    return training.learn_word_list(capture.table("rated_posts"), capture.output("word_list"))
+    return training.learn_word_list(capture.texts("rated_posts"), capture.output("word_list"))
 
 
 def stream_learned_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streamed posts with the rating that a trained model predicts, beside their sentiment."""
     capture = Capture(spark, data_dir)
     model_path = capture.output("model")
-    RatingModel.fit(capture.table("rated_posts"), min_ratings=2, penalty=4.0).save(model_path)
+    RatingModel.fit(capture.texts("rated_posts"), min_ratings=2, penalty=4.0).save(model_path)
     return post_scoring.score_with_model(
         capture.stream("posts"), capture.scorer(), model_path, capture.output("job"), DRAIN
     )
@@ -37,7 +37,7 @@ def stream_learned_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 def word_score_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggested scores for unlisted words, from the listed words they appear with."""
     capture = Capture(spark, data_dir)
-    return propagation.suggest_scores(capture.table("posts"), capture.scorer())
+    return propagation.suggest_scores(capture.texts("posts"), capture.scorer())
 
 
 def post_topic_emotion(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,5 +50,5 @@ def similar_word_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     capture = Capture(spark, data_dir)
     keywords = tracks.keywords(capture.table("track_terms")).select(F.lit("keyword"), "word")
     entries = capture.table("lexicon").select(F.lit("word_list"), "word")
-    vectors = word_vectors.learn(capture.table("posts"))
+    vectors = word_vectors.learn(capture.texts("posts"))
     return suggestions.suggest(vectors, keywords.union(entries).toDF("source", "word"))

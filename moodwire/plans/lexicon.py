@@ -88,7 +88,7 @@ LEXICON_RESOLVE_SQL = f"""
 def lexicon_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which entries are used by real posts, unused, overridden or unable to match."""
     capture = Capture(spark, data_dir)
-    return lexicon_review.usage(capture.table("posts"), capture.table("lexicon"))
+    return lexicon_review.usage(capture.texts("posts"), capture.table("lexicon"))
 
 
 LEXICON_USAGE_SQL = f"""
@@ -107,7 +107,7 @@ def lexicon_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """What adopting the proposed word list would change in each state."""
     capture = Capture(spark, data_dir)
     proposed = Scorer(capture.proposed_entries())
-    return lexicon_review.change_impact(capture.table("posts"), capture.scorer(), proposed)
+    return lexicon_review.change_impact(capture.texts("posts"), capture.scorer(), proposed)
 
 
 _SCORED_BEFORE = f"(SELECT state_code, text, sentiment AS was FROM {sql.SCORED_POSTS})"
@@ -124,7 +124,7 @@ LEXICON_CHANGE_IMPACT_SQL = f"""
 def lexicon_vs_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well word list sentiment agrees with people's ratings."""
     capture = Capture(spark, data_dir)
-    return lexicon_review.agreement_with_ratings(capture.table("rated_posts"), capture.scorer())
+    return lexicon_review.agreement_with_ratings(capture.texts("rated_posts"), capture.scorer())
 
 
 LEXICON_VS_RATINGS_SQL = f"""
@@ -141,4 +141,4 @@ LEXICON_VS_RATINGS_SQL = f"""
 def rating_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten random posts from every state and mood, for people to check the scores against."""
     capture = Capture(spark, data_dir)
-    return lexicon_review.rating_sample(capture.table("posts"), capture.scorer())
+    return lexicon_review.rating_sample(capture.texts("posts"), capture.scorer())

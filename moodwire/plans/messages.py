@@ -40,7 +40,7 @@ ENCODE_SCORED_SQL = _messages_sql(sql.SCORED_POSTS, ", 'sentiment', sentiment::V
 
 def decode_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid posts among the topic's messages."""
-    messages = Capture(spark, data_dir).table("topic_messages")
+    messages = Capture(spark, data_dir).texts("topic_messages")
     return post_json.decode(messages, "msg_value", on_malformed="drop").select(*POST_COLUMNS)
 
 
@@ -152,7 +152,8 @@ TOPIC_OFFSET_GAPS_SQL = """
 def sink_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The posts that are missing, repeated or different across topic, archive and index."""
     capture = Capture(spark, data_dir)
-    return stores.reconcile(*map(capture.table, ("topic_messages", "archive_lines", "index_docs")))
+    messages, lines = capture.table("topic_messages"), capture.texts("archive_lines")
+    return stores.reconcile(messages, lines, capture.table("index_docs"))
 
 
 _DISTINCT_TOPIC_POSTS = sql.valid_posts("(SELECT DISTINCT * FROM topic_messages)", "msg_value")

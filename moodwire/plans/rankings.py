@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodwire.functions.times import DAY
 from moodwire.jobs.reports import ReportJob
 from moodwire.operators import regions, report
 from moodwire.plans import shared_sql as sql
@@ -87,7 +86,7 @@ TOP_POSTS_BY_STATE_SQL = f"""
 def batch_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The batch job on the archive's files, in its default pooled mode."""
     capture = Capture(spark, data_dir)
-    job = ReportJob(capture.restore_archive(DAY), capture.restore_word_list(), on_malformed="drop")
+    job = ReportJob(capture.restore_archive(), capture.restore_word_list(), on_malformed="drop")
     return job.run(spark)
 
 
@@ -99,7 +98,7 @@ def batch_report_indexed(spark: SparkSession, data_dir: str) -> DataFrame:
     capture = Capture(spark, data_dir)
     index = capture.restore_index()
     job = ReportJob(
-        capture.restore_archive(DAY),
+        capture.restore_archive(),
         capture.restore_word_list(),
         mode="per_post",
         index=index,

@@ -59,7 +59,7 @@ STATE_SENTIMENT_SPREAD_SQL = f"""
 def state_word_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten words that raise each state's sentiment most, and the ten that lower it most."""
     capture = Capture(spark, data_dir)
-    return regions.word_contributions(capture.scorer().word_by_word(capture.table("posts")))
+    return regions.word_contributions(capture.scorer().word_by_word(capture.texts("posts")))
 
 
 STATE_WORD_CONTRIBUTIONS_SQL = f"""
@@ -97,7 +97,7 @@ STATE_DAILY_TREND_SQL = f"""
 
 def resolve_places(spark: SparkSession, data_dir: str) -> DataFrame:
     """City and state of every distinct place in the feed, and how often it occurs."""
-    return regions.place_counts(Capture(spark, data_dir).table("raw_statuses"))
+    return regions.place_counts(Capture(spark, data_dir).texts("raw_statuses"))
 
 
 RESOLVE_PLACES_SQL = f"""
@@ -109,7 +109,7 @@ RESOLVE_PLACES_SQL = f"""
 def country_code_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posts with country names replaced by the codes that the feed pairs them with."""
     capture = Capture(spark, data_dir)
-    codes = regions.country_codes(capture.table("raw_statuses"))
+    codes = regions.country_codes(capture.texts("raw_statuses"))
     repaired = regions.repair_country_codes(capture.table("posts"), codes)
     return repaired.select("id", "state_code", "old_country", "country_code", "repaired")
 

@@ -29,7 +29,7 @@ DROP_RETWEETS_SQL = f"SELECT {sql.POST_COLUMNS} FROM posts WHERE NOT retweet"
 
 def tokenize_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each post's words, in order."""
-    return Capture(spark, data_dir).table("posts").select("id", words().alias("words"))
+    return Capture(spark, data_dir).texts("posts").select("id", words().alias("words"))
 
 
 TOKENIZE_POSTS_SQL = f"SELECT id, {sql.words()} AS words FROM posts"
@@ -37,7 +37,7 @@ TOKENIZE_POSTS_SQL = f"SELECT id, {sql.words()} AS words FROM posts"
 
 def explode_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per word occurrence in a post."""
-    return scoring.word_occurrences(Capture(spark, data_dir).table("posts"))
+    return scoring.word_occurrences(Capture(spark, data_dir).texts("posts"))
 
 
 EXPLODE_WORDS_SQL = f"""
@@ -48,7 +48,7 @@ EXPLODE_WORDS_SQL = f"""
 def word_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every word occurrence that equals an entry of the word list, to explain scores."""
     capture = Capture(spark, data_dir)
-    return scoring.word_matches(capture.table("posts"), capture.table("lexicon"))
+    return scoring.word_matches(capture.texts("posts"), capture.table("lexicon"))
 
 
 WORD_MATCHES_SQL = f"""
@@ -94,7 +94,7 @@ POST_EMOTION_SQL = f"""
 def sentiment_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pooled sentiment of each post id that has a listed word."""
     capture = Capture(spark, data_dir)
-    pools = scoring.pool_totals(capture.scorer().in_detail(capture.table("posts")))
+    pools = scoring.pool_totals(capture.scorer().in_detail(capture.texts("posts")))
     return pools.select("id", "sentiment").dropna()
 
 
@@ -105,7 +105,7 @@ SENTIMENT_BY_ID_SQL = f"""
 def score_sentiment_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posts with the sentiment pooled over their id; ids without a listed word are dropped."""
     capture = Capture(spark, data_dir)
-    pooled = capture.scorer().pooled(capture.table("posts"))
+    pooled = capture.scorer().pooled(capture.texts("posts"))
     return pooled.select("id", "text", "state_code", "sentiment")
 
 
@@ -115,7 +115,7 @@ SCORE_SENTIMENT_JOIN_SQL = f"SELECT id, text, state_code, sentiment FROM {sql.po
 def scoring_mode_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The posts on which per-post and pooled scoring disagree, with the causes."""
     capture = Capture(spark, data_dir)
-    return scoring.mode_differences(capture.table("posts"), capture.scorer())
+    return scoring.mode_differences(capture.texts("posts"), capture.scorer())
 
 
 SCORING_MODE_DIFF_SQL = f"""
@@ -131,5 +131,5 @@ SCORING_MODE_DIFF_SQL = f"""
 def phrase_aware_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each post scored so that phrases and hyphenated entries count too."""
     capture = Capture(spark, data_dir)
-    scored = phrases.score_with_phrases(capture.table("posts"), capture.table("lexicon"))
+    scored = phrases.score_with_phrases(capture.texts("posts"), capture.table("lexicon"))
     return scored.select("id", "sentiment", "passion", "phrases")

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from moodwire.functions.times import DAY
 from moodwire.jobs import indexing
 from moodwire.jobs.reports import ReportJob
 from moodwire.operators import post_json
@@ -35,7 +34,7 @@ def _found_sql(documents: str) -> str:
 def index_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The index after loading the archive into it, with what happened to each document."""
     capture = Capture(spark, data_dir)
-    archived = post_json.decode(capture.table("archive_lines"), "line", on_malformed="drop")
+    archived = post_json.decode(capture.texts("archive_lines"), "line", on_malformed="drop")
     return indexing.load_and_audit(archived, capture.restore_index())
 
 
@@ -70,7 +69,7 @@ def index_search_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The batch job's index path: load the archive, search the index, rank what is found."""
     capture = Capture(spark, data_dir)
     job = ReportJob(
-        capture.restore_archive(DAY),
+        capture.restore_archive(),
         capture.restore_word_list(),
         index=capture.restore_index(),
         search=EXAMPLE_QUERY,
@@ -86,10 +85,10 @@ def index_apply_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The index after honouring the feed's delete notices."""
     capture = Capture(spark, data_dir)
     index = capture.restore_index()
-    indexing.apply_deletes(capture.table("raw_statuses"), index)
+    indexing.apply_deletes(capture.texts("raw_statuses"), index)
     return index.documents()
 
 
 INDEX_APPLY_DELETES_SQL = f"""
-    FROM index_docs
-    ANTI JOIN (SELECT {sql.string_at('delete.status.id_str')} AS id FROM {sql.PAYLOADS}) USING (id)"""
+    FROM index_docs ANTI JOIN
+        (SELECT {sql.string_at('delete.status.id_str')} AS id FROM {sql.PAYLOADS}) USING (id)"""

@@ -2,42 +2,45 @@
 
 A batch folder's name ends in the batch's time in epoch milliseconds. This library writes
 ``<archive>/batch=<milliseconds>`` and reads any name of that kind.
+
+Loading history that way would create 8,640 tiny folders per day. It is therefore written as one
+*bundle* per day, ``<archive>/batches=<date>``, in which each line starts with the milliseconds of
+its batch and a tab. Readers treat both kinds of folder alike.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moodwire.functions.times import utc_date
 from moodwire.operators import post_json
 from moodwire.operators.parsing import OnMalformed
 from moodwire.sources import folders
 
-BATCH_PREFIX = "batch="
-
 _LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def all_batches(archive: str) -> str:
-    """The pattern that matches every batch folder this library wrote to ``archive``."""
-    return f"{archive}/{BATCH_PREFIX}*"
+    """The pattern that matches every folder this library wrote to ``archive``."""
+    return f"{archive}/batch*"
 
 
 def read_lines(spark: SparkSession, pattern: str) -> DataFrame:
-    """Every ``line`` in the batch folders matching ``pattern``, with its origin."""
-    return read_folders(spark, [pattern] if folders.matches_any(spark, pattern) else [])
-
-
-def read_folders(spark: SparkSession, batch_folders: Sequence[str]) -> DataFrame:
-    """Every ``line`` in the given folders, with its ``batch_time`` and ``file_name``."""
+    """Every ``line`` in the folders matching ``pattern``, with ``batch_time`` and ``file_name``."""
+    patterns = [pattern] if folders.matches_any(spark, pattern) else []
     with _few_listing_tasks(spark):
-        files = spark.read.text(list(batch_folders), recursiveFileLookup=True)
-    millis = F.regexp_extract("_metadata.file_path", r"(\d++)/[^/]*+\z", 1).try_cast("bigint")
+        files = spark.read.text(patterns, recursiveFileLookup=True)
+    folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
+    is_bundle = folder.startswith("batches=")
+    stamp = F.substring_index("value", "\t", 1)
+    millis = F.when(is_bundle, stamp).otherwise(F.regexp_extract(folder, r"\d+\z", 0))
+    line = F.when(is_bundle, F.substr("value", F.length(stamp) + 2)).otherwise(F.col("value"))
     return files.select(
-        F.timestamp_millis(millis).alias("batch_time"),
+        F.timestamp_millis(millis.try_cast("bigint")).alias("batch_time"),
         F.col("_metadata.file_name").alias("file_name"),
-        F.col("value").alias("line"),
+        line.alias("line"),
     )
 
 
@@ -51,13 +54,20 @@ def write_batch(values: DataFrame, archive: str, batch_millis: int) -> None:
 
     A batch that is already in the archive stays as it is, so writing it again is harmless.
     """
-    lines = values.dropna().select(as_one_line(values[0], " "))
-    folder = f"{archive}/{BATCH_PREFIX}{batch_millis}"
+    lines = values.dropna().select(_as_one_line(values[0], " "))
+    folder = f"{archive}/batch={batch_millis}"
     folders.publish(values.sparkSession, folder, lines.write.text)
 
 
-def as_one_line(text: Column, filler: str) -> Column:
-    """``text`` with ``filler`` in place of each carriage return and line feed."""
+def write_history(lines: DataFrame, archive: str) -> None:
+    """Add many batches at once, as bundles, from rows with ``batch_time`` and ``line``."""
+    # To JSON a tab is the same as a line break: fine between values, an error inside a string.
+    stamped = F.concat_ws("\t", F.unix_millis("batch_time"), _as_one_line(F.col("line"), "\t"))
+    bundles = lines.select(utc_date("batch_time").alias("batches"), stamped)
+    bundles.write.mode("append").partitionBy("batches").text(archive)
+
+
+def _as_one_line(text: Column, filler: str) -> Column:
     return F.replace(F.replace(text, F.lit("\r"), F.lit(filler)), F.lit("\n"), F.lit(filler))
 
 

@@ -4,18 +4,16 @@ Analyses read a capture's tables directly. Jobs that work on live stores can be
 too, for a backfill or a rehearsal, by restoring the stores into the shared folder.
 """
 
-from datetime import timedelta
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodwire import schemas, workspace
-from moodwire.functions.times import floor_time
 from moodwire.operators import lexicon
 from moodwire.operators.scoring import Scorer
 from moodwire.operators.tracks import TrackMatcher
-from moodwire.sources import archive, archive_restore, word_lists
+from moodwire.sources import archive, folders, word_lists
 from moodwire.sources.search_index import TableIndex
 from moodwire.sources.topics import TableTopic
 
@@ -31,6 +29,9 @@ TABLES = {
     "track_terms": schemas.TRACK_TERM,
 }
 
+_TRIVIAL_BYTES = 512 * 1024
+_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
+
 
 class Capture:
     """The tables ``<path>/<name>.parquet``, each a file or a folder. They are never changed."""
@@ -41,17 +42,21 @@ class Capture:
 
     def table(self, name: str) -> DataFrame:
         """One of :data:`TABLES`."""
-        return self.spark.read.schema(TABLES[name]).parquet(f"{self.path}/{name}.parquet")
+        return self.spark.read.schema(TABLES[name]).parquet(self._location(name))
+
+    def texts(self, name: str) -> DataFrame:
+        """Like :meth:`table`, for a job that will parse or split the text of every row."""
+        return self._spread_if_small(self.table(name), name)
 
     def stream(self, name: str) -> DataFrame:
-        """One of :data:`TABLES` as a stream."""
+        """Like :meth:`texts`, as a stream."""
         # A file stream takes a folder or a pattern; the braces make a pattern of a single file.
-        pattern = f"{self.path}/{{{name}.parquet}}"
-        return self.spark.readStream.schema(TABLES[name]).parquet(pattern)
+        rows = self.spark.readStream.schema(TABLES[name]).parquet(self._location(f"{{{name}}}"))
+        return self._spread_if_small(rows, name)
 
     def halves(self, name: str, time: str) -> tuple[DataFrame, DataFrame]:
         """A table's rows up to their mean ``time``, and those after it, to replay in two steps."""
-        rows, second = self.table(name), F.unix_seconds(time)
+        rows, second = self.texts(name), F.unix_seconds(time)
         is_early = second <= rows.agg(F.avg(second)).first()[0]
         return rows.where(is_early), rows.where(~is_early)
 
@@ -65,7 +70,7 @@ class Capture:
 
     def scored_posts(self) -> DataFrame:
         """The posts, each with its own sentiment and passion."""
-        return self.scorer().per_post(self.table("posts"))
+        return self.scorer().per_post(self.texts("posts"))
 
     def track_matcher(self) -> TrackMatcher:
         """A matcher for the tracked keyword lists."""
@@ -101,18 +106,22 @@ class Capture:
         word_lists.write_lines(self.table("lexicon_lines"), path)
         return path
 
-    def restore_archive(self, batch_span: timedelta | None = None) -> str:
-        """Write the archive as batch folders and return the pattern that matches them.
-
-        A job that ignores batch times can save on folders by asking for longer batches.
-        """
-        lines = self.table("archive_lines")
-        if batch_span:
-            lines = lines.withColumn("batch_time", floor_time("batch_time", batch_span))
+    def restore_archive(self) -> str:
+        """Write the archive as text files and return the pattern that matches their folders."""
         path = self.output("archive")
-        archive_restore.add_batches(lines, path, many_small_batches=batch_span is None)
+        archive.write_history(self.table("archive_lines"), path)
         return archive.all_batches(path)
 
+    def _location(self, name: str) -> str:
+        return f"{self.path}/{name}.parquet"
+
+    def _spread_if_small(self, rows: DataFrame, name: str) -> DataFrame:
+        """Deal out a table that is too small to give most cores a split. Large ones never move."""
+        cores = self.spark.sparkContext.defaultParallelism
+        size = folders.size(self.spark, self._location(name))
+        leaves_cores_idle = _TRIVIAL_BYTES < size <= _SMALLEST_SPLIT_BYTES * cores / 2
+        return rows.repartition(cores) if leaves_cores_idle else rows
+
     @cached_property
     def _output_folder(self) -> str:
         return workspace.new_folder(self.spark, "run")

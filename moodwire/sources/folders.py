@@ -29,11 +29,10 @@ def children(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
-def mounted_path(spark: SparkSession, path: str) -> str | None:
-    """The operating system's name for ``path``, or None if it is not on a mounted disk."""
+def size(spark: SparkSession, path: str) -> int:
+    """The number of bytes in a file, or in all files below a folder."""
     file_system, location = _resolve(spark, path)
-    uri = file_system.makeQualified(location).toUri()
-    return uri.getPath() if uri.getScheme() == "file" else None
+    return file_system.getContentSummary(location).getLength()
 
 
 def publish(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
@@ -46,9 +45,11 @@ def publish(spark: SparkSession, path: str, write: Callable[[str], None]) -> Non
     if file_system.exists(location):
         return
     staging = f"{location.getParent().toString()}/_staging-{uuid.uuid4().hex}"
+    # Two hidden levels keep the files even from readers whose pattern matches the first.
+    draft = f"{staging}/_draft"
     try:
-        write(staging)
-        if file_system.exists(location) or not file_system.rename(_path(spark, staging), location):
+        write(draft)
+        if file_system.exists(location) or not file_system.rename(_path(spark, draft), location):
             raise OSError(f"Could not publish {path}; is another job writing there?")
     finally:
         remove(spark, staging)

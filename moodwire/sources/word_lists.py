@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodwire.operators import lexicon, ordering
-from moodwire.sources import editions
+from moodwire.sources import editions, folders
 
 
 def read_lines(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
@@ -12,14 +12,16 @@ def read_lines(spark: SparkSession, path: str, line_end: str | None = None) -> D
 
     Lines end at ``line_end``; by default, at any of the usual line breaks.
     """
-    lines = spark.read.text(editions.current(spark, path), lineSep=line_end).select(
+    path = editions.current(spark, path)
+    lines = spark.read.text(path, lineSep=line_end).select(
         F.col("value").alias("line"),
         "_metadata.file_path",
         "_metadata.file_block_start",
         F.monotonically_increasing_id().alias("read_order"),
     )
     file_order = ["file_path", "file_block_start", "read_order"]
-    return ordering.number_rows(lines, file_order, "line_no").select("line_no", "line")
+    numbered = ordering.number_rows(lines, file_order, "line_no", at_most=folders.size(spark, path))
+    return numbered.select("line_no", "line")
 
 
 def read(

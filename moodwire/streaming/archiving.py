@@ -20,6 +20,6 @@ def with_batch_clock(stream: DataFrame) -> DataFrame:
 def archive_batch(batch: DataFrame, line: Column, path: str) -> None:
     """Write one ``line`` per row into the batch's own folder. An empty batch leaves no folder."""
     folders.create(batch.sparkSession, path)
-    clock = batch.select(_CLOCK).first()
-    if clock:
-        archive.write_batch(batch.select(line), path, clock[0])
+    (batch_millis,) = batch.agg(F.max(_CLOCK)).first()
+    if batch_millis is not None:
+        archive.write_batch(batch.select(line), path, batch_millis)

@@ -48,7 +48,8 @@ class FeedJob:
 
     def run(self, deliveries: DataFrame, schedule: Schedule = Schedule()) -> None:
         """Process a stream of raw deliveries."""
-        self.run_on_posts(filters.tracked(ingest.lenient_posts(deliveries), self.keywords), schedule)
+        posts = filters.tracked(ingest.lenient_posts(deliveries), self.keywords)
+        self.run_on_posts(posts, schedule)
 
     def run_on_posts(self, posts: DataFrame, schedule: Schedule = Schedule()) -> None:
         """Process a source that already yields the wanted posts, so no keywords are applied.
@@ -121,7 +122,7 @@ def with_delivery(messages: DataFrame) -> DataFrame:
 
 
 def final_pooled_messages(messages: DataFrame) -> DataFrame:
-    """Of the messages sent in pooled mode, each delivery's last word: the one of the largest pool."""
+    """Of the messages sent in pooled mode, each delivery's final one: that of the largest pool."""
     sized = with_delivery(messages).withColumn("pool_size", _header("pool_size"))
     narrow = sized.select("delivery_id", "received_at", "pool_size", "msg_key", "msg_value")
     return ordering.last_per_key(narrow, ["delivery_id"], ["pool_size"])

@@ -15,7 +15,9 @@ class LiveReport:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._checkpoint = f"{folder}/checkpoint"
-        self._states = summing_table(spark, f"{folder}/states", schemas.STATE_TOTALS, ["state_code"])
+        self._states = summing_table(
+            spark, f"{folder}/states", schemas.STATE_TOTALS, ["state_code"]
+        )
         self._leaders = StoredTable(spark, f"{folder}/leaders", schemas.REPORT, report.rank)
         self._rankings = StoredTable(spark, f"{folder}/rankings", schemas.REPORT)
 
@@ -29,9 +31,9 @@ class LiveReport:
         def refresh(batch: DataFrame, key: str) -> None:
             with workspace.cached(scorer.per_post(batch)) as scored:
                 self._states.append(scored.groupBy("state_code").agg(*emotion.totals()), key)
-                self._leaders.append(report.rank(report.post_leaders(scored)), key)
+                self._leaders.append(report.rank(report.post_entrants(scored)), key)
             states = self._states.read().select("*", *emotion.mean_scores())
-            state_rankings = report.rank(report.state_leaders(states))
+            state_rankings = report.rank(report.state_entrants(states))
             self._rankings.replace(state_rankings.unionByName(self._leaders.read()))
 
         needed = posts.select("id", "text", "state_code")

@@ -5,7 +5,6 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from moodwire import workspace
 from moodwire.functions import emotion
 from moodwire.functions.times import micros
 from moodwire.operators.scoring import Scorer
@@ -18,7 +17,9 @@ MIN_BASELINE_POSTS = 10
 
 _EXACT = "decimal(38,0)"
 _KEY = ["state_code", "hour_start"]
-_HOURS = f"state_code string, hour_start timestamp, posts bigint, sentiment bigint, squares {_EXACT}"
+_HOURS = (
+    f"state_code string, hour_start timestamp, posts bigint, sentiment bigint, squares {_EXACT}"
+)
 _SHIFTS = (
     "state_code string, hour_start timestamp, posts bigint, sentiment_score double, "
     "baseline_posts bigint, shift double"
@@ -61,12 +62,11 @@ class MoodShifts:
             .agg(F.count("*").alias("posts"), *emotion.sums("sentiment", "squares"))
             .withColumn("hour_start", F.col("window.start"))
         )
-        runner.each_batch("hours", hours, self._update, "update").run(schedule)
+        runner.each_update("hours", hours, self._update).run(schedule)
 
     def _update(self, changed_hours: DataFrame, key: str) -> None:
-        with workspace.cached(changed_hours):
-            self._hours.upsert(changed_hours, key)
-            changed = TimeRange(changed_hours, "hour_start")
+        self._hours.upsert(changed_hours, key)
+        changed = TimeRange(changed_hours, "hour_start")
         affected = changed.covers(after=BASELINE)
         shifts = _shifts(self._hours.read().where(changed.covers(BASELINE, BASELINE)))
         raised = shifts.where(affected & (F.abs("shift") >= self._threshold))

@@ -4,10 +4,12 @@ import time
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from moodwire import workspace
 from moodwire.sources import folders
 
 # Receives a micro-batch and its key. A batch that is replayed after a restart has the same key.
@@ -39,19 +41,23 @@ class StreamRunner:
         self._checkpoint = checkpoint
         self._writers: list[DataStreamWriter] = []
 
-    def each_batch(
-        self, name: str, stream: DataFrame, handle: BatchHandler, output_mode: str = "append"
-    ) -> "StreamRunner":
+    def each_batch(self, name: str, stream: DataFrame, handle: BatchHandler) -> Self:
         """Add a query that passes every micro-batch to ``handle``."""
+        return self._add(name, stream.writeStream.foreachBatch(_with_keys(handle)))
 
-        def with_key(batch: DataFrame, batch_id: int) -> None:
-            # Batch ids start at 0 in every checkpoint. The query id tells checkpoints apart.
-            query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-            handle(batch, f"{query_id}-{batch_id}")
+    def each_update(self, name: str, aggregation: DataFrame, handle: BatchHandler) -> Self:
+        """Add a query that passes the changed rows of a streaming aggregation to ``handle``."""
 
-        return self._add(name, stream.writeStream.outputMode(output_mode).foreachBatch(with_key))
+        def commit_state_first(changed: DataFrame, key: str) -> None:
+            # Spark commits state only as the rows are computed, and a handler may skip a replay.
+            with workspace.cached(changed):
+                changed.count()
+                handle(changed, key)
 
-    def append_to(self, name: str, stream: DataFrame, path: str) -> "StreamRunner":
+        writer = aggregation.writeStream.outputMode("update")
+        return self._add(name, writer.foreachBatch(_with_keys(commit_state_first)))
+
+    def append_to(self, name: str, stream: DataFrame, path: str) -> Self:
         """Add a query that appends every row to a Parquet table exactly once."""
         return self._add(name, stream.writeStream.format("parquet").option("path", path))
 
@@ -90,11 +96,21 @@ class StreamRunner:
             ]
             _await_any(queries, schedule.timeout_seconds)
 
-    def _add(self, name: str, writer: DataStreamWriter) -> "StreamRunner":
+    def _add(self, name: str, writer: DataStreamWriter) -> Self:
         self._writers.append(writer.option("checkpointLocation", f"{self._checkpoint}/{name}"))
         return self
 
 
+def _with_keys(handle: BatchHandler) -> Callable[[DataFrame, int], None]:
+    """Batch ids start at 0 in every checkpoint, so a key includes the checkpoint's query id."""
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        handle(batch, f"{query_id}-{batch_id}")
+
+    return on_batch
+
+
 @contextmanager
 def _running(writer: DataStreamWriter) -> Iterator[StreamingQuery]:
     query = writer.start()

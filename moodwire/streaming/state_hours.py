@@ -13,6 +13,7 @@ from moodwire.operators.scoring import Scorer
 from moodwire.sources.tables import StoredTable, summing_table
 from moodwire.streaming.runner import FOREVER, Schedule, StreamRunner
 
+_KEY = ["hour_start", "state_code"]
 _TOTALS = f"hour_start timestamp, {schemas.STATE_TOTALS}"
 _SET_ASIDE = (
     f"delivery_id bigint, received_at timestamp, written_at timestamp, {schemas.POST}, "
@@ -26,7 +27,7 @@ class StateHours:
     def __init__(self, spark: SparkSession, folder: str, max_delay: timedelta = HOUR) -> None:
         self._checkpoint = f"{folder}/checkpoint"
         self._max_delay = max_delay
-        self._totals = summing_table(spark, f"{folder}/totals", _TOTALS, ["hour_start", "state_code"])
+        self._totals = summing_table(spark, f"{folder}/totals", _TOTALS, _KEY)
         self._set_aside = StoredTable(spark, f"{folder}/set_aside", _SET_ASIDE)
 
     def totals(self) -> DataFrame:

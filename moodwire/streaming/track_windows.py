@@ -13,6 +13,7 @@ from moodwire.streaming.runner import FOREVER, Schedule, StreamRunner
 WINDOW_LENGTH = "1 hour"
 WINDOW_SLIDE = "15 minutes"
 
+_KEY = ["track_name", "window_start"]
 _WINDOWS = "track_name string, window_start timestamp, posts bigint, sentiment bigint"
 
 
@@ -26,7 +27,7 @@ class TrackWindows:
     def __init__(self, spark: SparkSession, folder: str, watermark: str | None = None) -> None:
         self._checkpoint = f"{folder}/checkpoint"
         self._watermark = watermark
-        self._table = KeyedTable(spark, f"{folder}/windows", _WINDOWS, ["track_name", "window_start"])
+        self._table = KeyedTable(spark, f"{folder}/windows", _WINDOWS, _KEY)
 
     def windows(self) -> DataFrame:
         """Original posts and their sentiment per track and window, open windows included."""
@@ -52,4 +53,4 @@ class TrackWindows:
             .agg(F.count("*").alias("posts"), *emotion.sums("sentiment"))
             .withColumn("window_start", F.col("window.start"))
         )
-        runner.each_batch("windows", windows, self._table.upsert, "update").run(schedule)
+        runner.each_update("windows", windows, self._table.upsert).run(schedule)

@@ -33,6 +33,12 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/moodwire/{purpose}-{uuid.uuid4().hex}"
 
 
+def task_count(spark: SparkSession) -> int:
+    """How many tasks should share a step that costs much more than its input's size suggests."""
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(configured, spark.sparkContext.defaultParallelism)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` during a block that uses them several times. Lost parts are recomputed."""
@@ -54,6 +60,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return IterationStore().save(rows)
 
 
+@contextmanager
+def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, but the table is removed when the block ends."""
+    store = IterationStore()
+    try:
+        yield store.save(rows)
+    finally:
+        store.clear(rows.sparkSession)
+
+
 class IterationStore:
     """Holds the newest state of an iterative job as a table and removes the states before it.
 
@@ -69,7 +85,12 @@ class IterationStore:
         spark = state.sparkSession
         folder = new_folder(spark, "intermediate")
         state.write.parquet(folder)
-        if self._folder:
-            folders.remove(spark, self._folder)
+        self.clear(spark)
         self._folder = folder
         return spark.read.schema(state.schema).parquet(folder)
+
+    def clear(self, spark: SparkSession) -> None:
+        """Remove the stored state."""
+        if self._folder:
+            folders.remove(spark, self._folder)
+        self._folder = None
