@@ -110,8 +110,8 @@ def _quarantine(spark: SparkSession, options: Namespace) -> None:
 
 def _update_totals(spark: SparkSession, options: Namespace) -> None:
     """Merge the archive's new batches into the stored totals per state."""
-    lines = archive.read_lines(spark, options.batches)
     totals = StateTotals(spark, options.output)
+    lines = archive.read_unseen_lines(spark, options.batches, totals.merged_batches())
     merged = totals.merge_new_batches(lines, _scorer(spark, options), options.on_malformed)
     print(f"Merged {merged} new batches")
 

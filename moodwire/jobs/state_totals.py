@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from moodwire import schemas, workspace
 from moodwire.functions import emotion
-from moodwire.operators import joins, post_json
+from moodwire.operators import history, joins, post_json
 from moodwire.operators.parsing import OnMalformed
 from moodwire.operators.scoring import Scorer
 from moodwire.sources.tables import summing_table
@@ -38,7 +38,8 @@ class StateTotals:
         new = workspace.checkpoint(present.join(self.merged_batches(), "batch_time", "left_anti"))
         count = new.count()
         if count:
-            lines = joins.lookup_join(archive_lines, new, ["batch_time"], "left_semi")
+            nearby = history.around(archive_lines, new, "batch_time")
+            lines = joins.lookup_join(nearby, new, ["batch_time"], "left_semi")
             scored = scorer.per_post(post_json.decode(lines, "line", on_malformed))
             added = scored.groupBy("state_code").agg(*emotion.totals())
             self._table.append(new.unionByName(added, allowMissingColumns=True))

@@ -28,8 +28,7 @@ def per_word(bags: DataFrame, *aggregates: Column) -> DataFrame:
 @contextmanager
 def repeated_sums(bags: DataFrame, largest_table: DataFrame) -> Iterator[BagSums]:
     """Prepare bags for many tables of values. While these fit a broadcast, the bags never move."""
-    tasks = workspace.task_count(bags.sparkSession)
-    settled = bags.repartition(tasks, "bag_no").sortWithinPartitions("bag_no")
+    settled = workspace.spread(bags, "bag_no").sortWithinPartitions("bag_no")
     occurrences = settled.select("bag_no", F.explode("words").alias("word"))
     with (
         workspace.cached(settled),

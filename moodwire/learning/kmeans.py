@@ -34,6 +34,8 @@ def cluster(rows: DataFrame, count: int, seed: int = 0) -> DataFrame:
         initSteps=_SEEDING_STEPS,
         maxIter=_CELL_ITERATIONS,
         seed=seed,
+        # The block solver fails when there are fewer distinct points than cells.
+        solver="row",
     ).fit(rows)
     in_cells = model.transform(rows)
     centre = Summarizer.mean(F.col("features"), F.col("weight").cast("double"))

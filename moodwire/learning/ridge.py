@@ -1,7 +1,7 @@
 """Ridge regression of ratings on word counts."""
 
 import pyarrow as pa
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,19 +37,24 @@ def fit(examples: DataFrame, min_examples: int, penalty: float) -> DataFrame:
         .where((F.col("ratings") >= min_examples) | (F.col("word") == CONSTANT))
     )
     count, mean, spread = examples.agg(F.count("*"), F.avg("rating"), F.stddev("rating")).first()
-    if not spread or vocabulary.count() == 1:
+    word_count = vocabulary.where(F.col("word") != CONSTANT).count()
+    if not spread or not word_count:
         weight = F.when(F.col("word") == CONSTANT, mean).otherwise(0.0)
         return vocabulary.withColumn("weight", weight)
     if joins.fits_broadcast(vocabulary):
         # MLlib averages the errors and divides the penalty by the label's standard deviation.
-        return _fit_with_mllib(examples, vocabulary, penalty * spread / count)
+        return _fit_with_mllib(examples, vocabulary, word_count, penalty * spread / count)
     return _fit_by_conjugate_gradients(examples, vocabulary, penalty)
 
 
-def _fit_with_mllib(examples: DataFrame, vocabulary: DataFrame, reg_param: float) -> DataFrame:
-    ratings = dict(sorted(vocabulary.collect()))
-    words = [word for word in ratings if word != CONSTANT]
-    vectorizer = CountVectorizerModel.from_vocabulary(words, "words", "features")
+def _fit_with_mllib(
+    examples: DataFrame, vocabulary: DataFrame, word_count: int, reg_param: float
+) -> DataFrame:
+    texts = examples.withColumn("words", F.array_remove("words", CONSTANT))
+    # By distinct words, the most frequent ones are exactly those of the vocabulary.
+    vectorizer = CountVectorizer(inputCol="words", outputCol="features", vocabSize=word_count).fit(
+        texts.withColumn("words", F.array_distinct("words"))
+    )
     regression = LinearRegression(
         labelCol="rating",
         regParam=reg_param,
@@ -58,15 +63,13 @@ def _fit_with_mllib(examples: DataFrame, vocabulary: DataFrame, reg_param: float
         maxIter=_MAX_ITERATIONS,
         tol=_MLLIB_TOLERANCE,
     )
-    with workspace.cached(vectorizer.transform(examples).select("features", "rating")) as features:
+    with workspace.cached(vectorizer.transform(texts).select("features", "rating")) as features:
         model = regression.fit(features)
-    weights = {CONSTANT: model.intercept, **dict(zip(words, model.coefficients.toArray().tolist()))}
-    table = {
-        "word": list(weights),
-        "ratings": [ratings[word] for word in weights],
-        "weight": list(weights.values()),
+    weights = {
+        "word": [CONSTANT, *vectorizer.vocabulary],
+        "weight": [model.intercept, *model.coefficients.toArray()],
     }
-    return examples.sparkSession.createDataFrame(pa.table(table))
+    return vocabulary.join(examples.sparkSession.createDataFrame(pa.table(weights)), "word")
 
 
 def _fit_by_conjugate_gradients(

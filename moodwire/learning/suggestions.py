@@ -9,11 +9,15 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from moodwire import workspace
+from moodwire.learning.word_vectors import dot
 from moodwire.operators import joins, ordering
 
 SEEDS_PER_PASS = 5_000
 
 _CANDIDATES_PER_PRODUCT = 2_000
+# Most short words are one letter away from some unrelated word.
+_MIN_RESPELLED_LENGTH = 7
+_MAX_RESPELLED_DISTANCE = 0.9
 _MATCH = "word string, suggestion string, similarity double"
 
 
@@ -23,17 +27,19 @@ def suggest(
     """Up to ``count`` unknown words of each ``kind`` for every known word that has a vector.
 
     ``vectors`` comes from ``word_vectors.learn``; ``known`` has a ``source`` and a ``word``. Kind
-    ``usage`` holds the words used most alike. Kind ``spelling`` holds those that are also written
-    almost alike.
+    ``usage`` holds the words used most alike. Kind ``spelling`` holds those that are written almost
+    alike, unless they are clearly used differently.
     """
     sources = known.select("source", "word").distinct()
     seeds = workspace.checkpoint(vectors.join(sources, "word", "left_semi"))
     candidates = workspace.checkpoint(vectors.join(sources, "word", "left_anti"))
+    # No similarity exceeds the length of either vector, so shorter ones need no comparing.
+    may_match = dot("vector", "vector") >= min_similarity**2
     matches = (
-        _nearest(seeds, candidates, count)
+        _nearest(seeds.where(may_match), candidates.where(may_match), count)
+        .where(F.col("similarity") >= min_similarity)
         .withColumn("kind", F.lit("usage"))
         .union(_spelled_alike(seeds, candidates).withColumn("kind", F.lit("spelling")))
-        .where(F.col("similarity") >= min_similarity)
     )
     best = ordering.top_per_group(
         matches, ["word", "kind"], [F.desc("similarity"), "suggestion"], count
@@ -89,11 +95,13 @@ def _spelled_alike(seeds: DataFrame, candidates: DataFrame) -> DataFrame:
     offered = candidates.select(
         F.col("word").alias("suggestion"), F.col("vector").alias("other"), _spelling_keys()
     )
-    wanted = seeds.select("word", "vector", _spelling_keys())
-    products = F.zip_with("vector", "other", lambda one, other: one * other)
-    similarity = F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+    long_seeds = seeds.where(F.length("word") >= _MIN_RESPELLED_LENGTH)
+    wanted = long_seeds.select("word", "vector", _spelling_keys())
+    similarity = dot("vector", "other")
+    squared_distance = dot("vector", "vector") + dot("other", "other") - 2 * similarity
     return (
         joins.lookup_join(offered, wanted, ["key"])
+        .where(squared_distance <= _MAX_RESPELLED_DISTANCE**2)
         .select("word", "suggestion", similarity.alias("similarity"))
         .distinct()
     )

@@ -16,7 +16,8 @@ def topic_words(posts: DataFrame, count: int = 12, seed: int = 0) -> DataFrame:
 
     The weight favours words that are both frequent and specific, so filler words shape no topic.
     """
-    points = word_vectors.learn(posts, seed=seed).select(
+    telling = word_vectors.learn(posts, seed=seed).where(F.col("strength") > 0)
+    points = telling.select(
         "word",
         "strength",
         F.col("vector").alias("point"),
@@ -27,7 +28,7 @@ def topic_words(posts: DataFrame, count: int = 12, seed: int = 0) -> DataFrame:
 
 
 def assign_topics(posts: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Add the ``topic_no`` that a post's words vote for most strongly; null without known words."""
+    """Add the ``topic_no`` that a post's words vote for most strongly; null without such words."""
     votes = vocabulary.select("word", "topic_no", (F.col("strength") ** 2).alias("vote"))
     voted = WordLookup(votes).matches(posts, word_vectors.content_words(), "_votes")
     nothing = F.struct(F.lit(0.0).alias("vote"), F.lit(None).cast("int").alias("topic_no"))
@@ -39,7 +40,7 @@ def assign_topics(posts: DataFrame, vocabulary: DataFrame) -> DataFrame:
 def topic_emotion(scored: DataFrame, count: int = 12, words: int = 10, seed: int = 0) -> DataFrame:
     """Each topic's most telling words, its number of posts, and their emotion.
 
-    Every post counts once. Those without any known word form a last row with a null topic.
+    Every post counts once. Those without any telling word form one row with a null topic.
     """
     vocabulary = topic_words(scored, count, seed)
     in_order = F.sort_array(F.collect_list(F.struct("rank_no", "word")))["word"]

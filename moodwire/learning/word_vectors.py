@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodwire import workspace
+from moodwire.functions import emotion
 from moodwire.functions.text import words
 from moodwire.learning import bags
 
@@ -17,6 +18,8 @@ from moodwire.learning import bags
 _MARKUP = r"https?://\S+|@\w+|&\w+;"
 # Every word gets this many imagined posts at the origin, which keeps rare words from standing out.
 _SHRINKAGE_POSTS = 20
+# One pass leaves much noise; more than two blur the weaker themes.
+_PASSES = 2
 
 
 def content_words(text: Column | str = "text") -> Column:
@@ -25,36 +28,43 @@ def content_words(text: Column | str = "text") -> Column:
 
 
 def learn(
-    posts: DataFrame, dimensions: int = 24, passes: int = 2, min_posts: int = 5, seed: int = 0
+    posts: DataFrame,
+    word_scores: DataFrame | None = None,
+    dimensions: int = 24,
+    min_posts: int = 5,
+    seed: int = 0,
 ) -> DataFrame:
-    """One row per ``word`` of at least ``min_posts`` different texts.
+    """One row per ``word`` of at least ``min_posts`` different texts, which ``posts`` counts.
 
-    ``posts`` counts those texts and ``vector`` has length 1. ``strength`` is near 0 for a word
-    that occurs everywhere alike, and grows the more the word keeps to one kind of post.
+    The length of ``vector`` runs from 0, if chance explains the word's company, to 1, if it clearly
+    does not. ``strength`` grows the more the word keeps to one kind of post. With ``word_scores``,
+    a resolved word list, one dimension follows feeling rather than subject.
     """
     axes = [f"axis_{number}" for number in range(dimensions)]
     texts = bags.store(posts.select(content_words().alias("words")).distinct())
-    coordinates = workspace.checkpoint(
+    store = workspace.IterationStore()
+    coordinates = store.save(
         bags.per_word(texts, F.count("*").alias("posts"))
         .where(F.col("posts") >= min_posts)
         .withColumns({axis: _random_coordinate(axis, seed) for axis in axes})
     )
-    store = workspace.IterationStore()
+    if word_scores is not None:
+        coordinates = store.save(_with_scores_on(axes[0], coordinates, word_scores))
     with bags.repeated_sums(texts, coordinates) as sum_up:
-        for _ in range(passes):
+        for _ in range(_PASSES):
             coordinates = store.save(_mean_context(_centred(coordinates, axes), sum_up, axes))
-    unit = F.transform("vector", lambda coordinate: F.try_divide(coordinate, "strength"))
-    vectors = (
+    return workspace.checkpoint(
         _centred(coordinates, axes)
-        .select("word", "posts", F.array(*axes).alias("vector"))
-        .withColumn("strength", F.sqrt(dot("vector", "vector")))
-        .withColumn("vector", unit)
+        .select("word", "posts", "noise", F.array(*axes).alias("vector"))
+        .withColumn("energy", dot("vector", "vector"))
+        .withColumn("strength", F.expr("sqrt(greatest(energy - noise, 0))"))
+        .withColumn("scale", F.expr("nvl(try_divide(strength, energy), 0)"))
+        .selectExpr("word", "posts", "strength", "transform(vector, x -> x * scale) AS vector")
     )
-    return workspace.checkpoint(vectors).where(F.col("strength") > 0)
 
 
 def dot(one: Column | str, other: Column | str) -> Column:
-    """The dot product of two vectors, which for word vectors is their cosine similarity."""
+    """The dot product, which for word vectors is their cosine discounted for uncertainty."""
     products = F.zip_with(one, other, lambda left, right: left * right)
     return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
 
@@ -63,6 +73,14 @@ def _random_coordinate(axis: str, seed: int) -> Column:
     return F.expr(f"signum(xxhash64(word, '{axis}', {seed})) / sqrt(posts + {_SHRINKAGE_POSTS})")
 
 
+def _with_scores_on(axis: str, coordinates: DataFrame, word_scores: DataFrame) -> DataFrame:
+    """Put the scores in place of one random axis, scaled to weigh twice as much as it did."""
+    scored = coordinates.join(word_scores.select("word", "score"), "word", "left")
+    ratio = f"try_divide(sum(posts * pow({axis}, 2)), sum(posts * pow(score, 2)))"
+    (scale,) = scored.selectExpr(f"sqrt(2 * {ratio})").first()
+    return scored.withColumn(axis, F.zeroifnull(F.col("score") * scale)).drop("score")
+
+
 def _centred(coordinates: DataFrame, axes: list[str]) -> DataFrame:
     """Remove what all posts have in common, which would otherwise drown the differences."""
     centre = coordinates.selectExpr(*(f"sum({axis} * posts) / sum(posts)" for axis in axes)).first()
@@ -70,13 +88,19 @@ def _centred(coordinates: DataFrame, axes: list[str]) -> DataFrame:
 
 
 def _mean_context(coordinates: DataFrame, sum_up: bags.BagSums, axes: list[str]) -> DataFrame:
-    """Add up the sums of a word's posts, and then take the word's own part out of them again."""
+    """Add up the sums of a word's posts, and then take the word's own part out of them again.
+
+    ``noise`` is the squared length to expect if those posts had nothing in common.
+    """
     part = 1 / F.greatest(F.col("known") - 1, F.lit(1))
-    shared = sum_up(coordinates.drop("posts")).withColumn("part", part)
-    totals = (F.expr(f"sum({axis} * part) AS total_{axis}") for axis in axes)
-    contexts = bags.per_word(shared, F.sum("part").alias("own_part"), *totals)
-    means = (
-        f"(total_{axis} - own_part * {axis}) / (posts + {_SHRINKAGE_POSTS}) AS {axis}"
-        for axis in axes
+    shared = sum_up(coordinates.select("word", *axes)).withColumn("part", part)
+    squared_length = " + ".join(f"{axis} * {axis}" for axis in axes)
+    contexts = bags.per_word(
+        shared.withColumn("squares", F.expr(f"({squared_length}) * part * part")),
+        *emotion.sums("part", "squares"),
+        *(F.expr(f"sum({axis} * part) AS total_{axis}") for axis in axes),
     )
-    return coordinates.join(contexts, "word").selectExpr("word", "posts", *means)
+    weight = f"(posts + {_SHRINKAGE_POSTS})"
+    means = (f"(total_{axis} - part * {axis}) / {weight} AS {axis}" for axis in axes)
+    noise = f"squares / pow({weight}, 2) AS noise"
+    return coordinates.join(contexts, "word").selectExpr("word", "posts", noise, *means)

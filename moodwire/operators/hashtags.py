@@ -183,10 +183,10 @@ def _block_pairs(tag_sets: DataFrame, measures: Sequence[str]) -> DataFrame:
         return F.slice("members", F.col(start), TAGS_PER_BLOCK)
 
     address = ["set_id", "start_a", "start_b"]
-    return (
+    block_pairs = (
         tag_sets.withColumn("start_a", starts_from(F.lit(1)))
         .withColumn("start_b", starts_from(F.col("start_a")))
         .withColumns({"block_a": block("start_a"), "block_b": block("start_b")})
         .select(*address, *measures, "block_a", "block_b")
-        .repartition(workspace.task_count(tag_sets.sparkSession), *address)
     )
+    return workspace.spread(block_pairs, *address)

@@ -1,4 +1,4 @@
-"""Finding the stored rows that a micro-batch can affect.
+"""Finding the stored rows that a new batch can affect.
 
 A watermark would bound a job's memory by dropping late rows. Jobs in which every row must count
 keep their past in a table instead, and read back only the stretch of time that a batch touches.

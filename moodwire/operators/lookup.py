@@ -9,16 +9,18 @@ from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
 from moodwire.operators import joins
 
-MAX_INLINE_WORDS = 50_000
-MAX_INLINE_ROW_BYTES = 2_000
-MAX_INLINE_BYTES = 4 * 1024 * 1024
+# Measured as JSON. This is room for a word list of about 200,000 words.
+MAX_INLINE_BYTES = 12 * 1024 * 1024
+
+_PROBE_ROWS = 10_000
+_PROBE_ROW_BYTES = 1_000
 _WORDS_PER_BUCKET = 3
 
 
 class WordLookup:
     """A table with one row per ``word``, ready to look up whole arrays of words.
 
-    A table within the size limits becomes a constant in the plan, so a lookup needs no shuffle and
+    A table within the size limit becomes a constant in the plan, so a lookup needs no shuffle and
     works on streams. A larger one is joined, with the same result.
     """
 
@@ -84,10 +86,17 @@ class WordLookup:
 
 
 def _fetch_if_small(table: DataFrame) -> dict[str, dict] | None:
-    """The table's other columns by word, or None if it exceeds one of the size limits."""
+    """The table's other columns by word, or None if it is over the size limit.
+
+    A probe of bounded size gets a typical table whole. Any other is measured before it is fetched.
+    """
     row = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
-    bounded = F.when(F.octet_length(row) <= MAX_INLINE_ROW_BYTES, row)
-    texts = [text for (text,) in table.select(bounded).take(MAX_INLINE_WORDS + 1)]
-    if len(texts) > MAX_INLINE_WORDS or None in texts or sum(map(len, texts)) > MAX_INLINE_BYTES:
+    if_short = F.when(F.octet_length(row) <= _PROBE_ROW_BYTES, row)
+    texts = [text for (text,) in table.select(if_short).take(_PROBE_ROWS + 1)]
+    is_whole = len(texts) <= _PROBE_ROWS and None not in texts
+    size = sum(map(len, texts)) if is_whole else table.agg(F.sum(F.octet_length(row))).first()[0]
+    if size > MAX_INLINE_BYTES:
         return None
+    if not is_whole:
+        texts = [text for (text,) in table.select(row).collect()]
     return {values.pop("word"): values for values in json.loads(f"[{','.join(texts)}]")}

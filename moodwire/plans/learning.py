@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from moodwire.jobs import training
 from moodwire.learning import propagation, suggestions, topics, word_vectors
 from moodwire.learning.ratings import RatingModel
-from moodwire.operators import tracks
+from moodwire.operators import lexicon, tracks
 from moodwire.sources.capture import Capture
 from moodwire.streaming import post_scoring
 from moodwire.streaming.runner import DRAIN
@@ -49,6 +49,7 @@ def similar_word_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words used or spelled like the tracked keywords and the word list's entries."""
     capture = Capture(spark, data_dir)
     keywords = tracks.keywords(capture.table("track_terms")).select(F.lit("keyword"), "word")
-    entries = capture.table("lexicon").select(F.lit("word_list"), "word")
-    vectors = word_vectors.learn(capture.texts("posts"))
+    resolved = lexicon.resolve(capture.table("lexicon"))
+    entries = resolved.select(F.lit("word_list"), "word")
+    vectors = word_vectors.learn(capture.texts("posts"), resolved)
     return suggestions.suggest(vectors, keywords.union(entries).toDF("source", "word"))

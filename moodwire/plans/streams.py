@@ -47,11 +47,12 @@ def stream_lexicon_swap(
     capture = Capture(spark, data_dir)
     return post_scoring.score_across_swap(
         capture.stream("posts"),
-        capture.table("lexicon"),
-        capture.proposed_entries(),
+        capture.scorer(),
+        capture.table("lexicon_lines"),
         swap_at,
         capture.output("job"),
         DRAIN,
+        on_invalid="skip",
     )
 
 

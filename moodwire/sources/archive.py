@@ -8,9 +8,6 @@ Loading history that way would create 8,640 tiny folders per day. It is therefor
 its batch and a tab. Readers treat both kinds of folder alike.
 """
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,19 +26,18 @@ def all_batches(archive: str) -> str:
 
 def read_lines(spark: SparkSession, pattern: str) -> DataFrame:
     """Every ``line`` in the folders matching ``pattern``, with ``batch_time`` and ``file_name``."""
+    return _lines_of(spark, [pattern] if folders.matches_any(spark, pattern) else [])
+
+
+def read_unseen_lines(spark: SparkSession, pattern: str, seen: DataFrame) -> DataFrame:
+    """Like :func:`read_lines`, without opening the folders whose ``batch_time`` is in ``seen``.
+
+    Bundles are always read, since their names do not tell which batches they hold.
+    """
     patterns = [pattern] if folders.matches_any(spark, pattern) else []
-    with _few_listing_tasks(spark):
-        files = spark.read.text(patterns, recursiveFileLookup=True)
-    folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
-    is_bundle = folder.startswith("batches=")
-    stamp = F.substring_index("value", "\t", 1)
-    millis = F.when(is_bundle, stamp).otherwise(F.regexp_extract(folder, r"\d+\z", 0))
-    line = F.when(is_bundle, F.substr("value", F.length(stamp) + 2)).otherwise(F.col("value"))
-    return files.select(
-        F.timestamp_millis(millis.try_cast("bigint")).alias("batch_time"),
-        F.col("_metadata.file_name").alias("file_name"),
-        line.alias("line"),
-    )
+    files = _load(spark, patterns, "binaryFile").select("path", _folder_time().alias("batch_time"))
+    unseen = files.join(seen, "batch_time", "left_anti").select("path")
+    return _lines_of(spark, [path for (path,) in unseen.toLocalIterator()])
 
 
 def read_posts(spark: SparkSession, pattern: str, on_malformed: OnMalformed = "fail") -> DataFrame:
@@ -71,13 +67,32 @@ def _as_one_line(text: Column, filler: str) -> Column:
     return F.replace(F.replace(text, F.lit("\r"), F.lit(filler)), F.lit("\n"), F.lit(filler))
 
 
-@contextmanager
-def _few_listing_tasks(spark: SparkSession) -> Iterator[None]:
+def _lines_of(spark: SparkSession, paths: list[str]) -> DataFrame:
+    is_bundle = _folder_name().startswith("batches=")
+    stamp = F.substring_index("value", "\t", 1)
+    time = F.when(is_bundle, F.timestamp_millis(stamp.cast("bigint"))).otherwise(_folder_time())
+    line = F.when(is_bundle, F.substr("value", F.length(stamp) + 2)).otherwise(F.col("value"))
+    return _load(spark, paths, "text").select(
+        time.alias("batch_time"), "_metadata.file_name", line.alias("line")
+    )
+
+
+def _folder_name() -> Column:
+    return F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
+
+
+def _folder_time() -> Column:
+    """The time in a batch folder's name; null for a bundle."""
+    millis = F.regexp_extract(_folder_name(), r"\A(?!batches=).*?(\d+)\z", 1)
+    return F.timestamp_millis(millis.try_cast("bigint"))
+
+
+def _load(spark: SparkSession, paths: list[str], file_format: str) -> DataFrame:
     """By default Spark lists each folder in a task of its own, which is slow for tiny batches."""
     before = spark.conf.get(_LISTING_TASKS_SETTING)
     tasks = min(int(before), 2 * spark.sparkContext.defaultParallelism)
     spark.conf.set(_LISTING_TASKS_SETTING, tasks)
     try:
-        yield
+        return spark.read.load(paths, file_format, recursiveFileLookup=True)
     finally:
         spark.conf.set(_LISTING_TASKS_SETTING, before)

@@ -17,7 +17,8 @@ _EDITION_NAME = re.compile(r"edition-(\d+)")
 def replace(spark: SparkSession, path: str, write: Callable[[str], None]) -> str:
     """Let ``write`` fill a folder, make that the current edition, and return its path."""
     folder = _folder(path, _latest_number(spark, path) + 1)
-    folders.publish(spark, folder, write)
+    if not folders.publish(spark, folder, write):
+        raise FileExistsError(f"Another job is writing to {path}")
     return folder
 
 

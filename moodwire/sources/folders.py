@@ -18,7 +18,8 @@ def matches_any(spark: SparkSession, pattern: str) -> bool:
 def create(spark: SparkSession, path: str) -> None:
     """Make a folder and its parents, unless they exist."""
     file_system, location = _resolve(spark, path)
-    file_system.mkdirs(location)
+    if not file_system.exists(location):
+        file_system.mkdirs(location)
 
 
 def children(spark: SparkSession, path: str) -> list[str]:
@@ -35,15 +36,15 @@ def size(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
-def publish(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
-    """Make a new folder appear whole or not at all. An existing folder is left as it is.
+def publish(spark: SparkSession, path: str, write: Callable[[str], None]) -> bool:
+    """Make a new folder appear whole or not at all. If it exists, leave it and return False.
 
     ``write`` fills a hidden sibling, which is then renamed. This relies on atomic renames, as
     Spark's own streaming checkpoints do.
     """
     file_system, location = _resolve(spark, path)
     if file_system.exists(location):
-        return
+        return False
     staging = f"{location.getParent().toString()}/_staging-{uuid.uuid4().hex}"
     # Two hidden levels keep the files even from readers whose pattern matches the first.
     draft = f"{staging}/_draft"
@@ -53,6 +54,7 @@ def publish(spark: SparkSession, path: str, write: Callable[[str], None]) -> Non
             raise OSError(f"Could not publish {path}; is another job writing there?")
     finally:
         remove(spark, staging)
+    return True
 
 
 def remove(spark: SparkSession, own_folder: str) -> None:

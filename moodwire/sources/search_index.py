@@ -56,8 +56,7 @@ class TableIndex:
         self.table = KeyedTable(spark, path, schemas.POST, ["id"])
 
     def documents(self, query: TermQuery | None = None) -> DataFrame:
-        documents = self.table.read()
-        return documents.where(query.matches()) if query else documents
+        return self.table.read_where(query.matches()) if query else self.table.read()
 
     def upsert(
         self, posts: DataFrame, version: Sequence[Column], batch_key: str | None = None

@@ -1,9 +1,9 @@
 """Result tables on plain files that tolerate failed writes and replayed batches.
 
-Every write adds one numbered folder, a *part*, and never changes an earlier one. A part named
-``<first>-<last>`` stands for all writes in that range and supersedes the parts inside it. Readers
-therefore see a table as it was before a write or after it, never in between. A table takes one
-writer at a time.
+Every write adds one numbered Parquet folder, a *part*, and never changes an earlier one. A part
+named ``<first>-<last>`` stands for all writes in that range and supersedes the parts inside it.
+Readers therefore see a table as it was before a write or after it, never in between. A table takes
+one writer at a time.
 """
 
 import re
@@ -23,7 +23,9 @@ from moodwire.sources import folders
 # stream thus leaves few parts to read, and each row is rewritten only a few times.
 MERGE_FACTOR = 16
 # How long running queries may go on reading a superseded part.
-GRACE_SECONDS = 3600
+GRACE_SECONDS = 1800
+
+Transform = Callable[[DataFrame], DataFrame]
 
 _PART_NAME = re.compile(r"(\d+)-(\d+)(?:-(.+))?")
 
@@ -35,51 +37,51 @@ class _Part(NamedTuple):
     path: str
 
 
+def _unchanged(rows: DataFrame) -> DataFrame:
+    return rows
+
+
 class StoredTable:
     """A table that is appended to or replaced.
 
-    ``combine``, if given, reduces rows to fewer rows of the same schema, for example by summing
-    them per key. It must not matter how the rows are split between calls. Appending then costs
-    only as much as the new rows, and reading combines all parts.
+    ``combine`` reduces rows to fewer rows of the same schema, for example by summing them per key.
+    It must not matter how the rows are split between calls. Appending then costs only as much as
+    the new rows, and reading combines all parts.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        combine: Callable[[DataFrame], DataFrame] | None = None,
+        self, spark: SparkSession, path: str, schema: str, combine: Transform = _unchanged
     ) -> None:
         self._spark = spark
         self._path = path
         self._schema = schema
-        self._combine = combine or (lambda rows: rows)
+        self._combine = combine
         self._own_parts: set[str] = set()
         self._superseded_at: dict[str, float] = {}
 
     def writes(self) -> int:
         """How often the table has been written to."""
-        return max((part.last for part in self._parts()), default=0)
+        return _last_write(self._parts())
 
     def has_batch(self, batch_key: str) -> bool:
         """Whether the batch with this key has been appended."""
         return any(part.batch_key == batch_key for part in self._parts())
 
-    def read(self) -> DataFrame:
+    def read(self, before_combining: Transform = _unchanged) -> DataFrame:
         """The rows as they are now; later writes do not show in the result."""
-        live = self._live_parts()
-        rows = self._load(live)
+        live = _live(self._parts())
+        rows = before_combining(self._load(live))
         return self._combine(rows) if len(live) > 1 else rows
 
     def append(self, rows: DataFrame, batch_key: str | None = None) -> None:
         """Add rows, unless a batch with the same key was added before."""
-        if batch_key is not None and self.has_batch(batch_key):
+        parts = self._parts()
+        if batch_key and any(part.batch_key == batch_key for part in parts):
             return
-        number = self.writes() + 1
-        span = 1
+        number, span = _last_write(parts) + 1, 1
         while number % (span * MERGE_FACTOR) == 0:
             span *= MERGE_FACTOR
-        absorbed = [part for part in self._live_parts() if part.last > number - span]
+        absorbed = [part for part in _live(parts) if part.last > number - span]
         if absorbed:
             rows = self._load(absorbed).unionByName(rows)
         first = min((part.first for part in absorbed), default=number)
@@ -91,14 +93,24 @@ class StoredTable:
 
     def superseded_folders(self) -> list[str]:
         """Parts that new readers no longer use. Those of earlier runs are left for their owner."""
-        return sorted(part.path for part in set(self._parts()) - set(self._live_parts()))
+        parts = self._parts()
+        return sorted(part.path for part in set(parts) - set(_live(parts)))
+
+    def _parts(self) -> list[_Part]:
+        names = map(_PART_NAME.fullmatch, folders.children(self._spark, self._path))
+        return [
+            _Part(int(name[1]), int(name[2]), name[3], f"{self._path}/{name[0]}")
+            for name in names
+            if name
+        ]
 
     def _load(self, parts: Sequence[_Part]) -> DataFrame:
         return self._spark.read.schema(self._schema).parquet(*(part.path for part in parts))
 
     def _add_part(self, rows: DataFrame, first: int, last: int, batch_key: str | None) -> None:
         folder = f"{self._path}/{first:010d}-{last:010d}" + (f"-{batch_key}" if batch_key else "")
-        folders.publish(self._spark, folder, rows.write.parquet)
+        if not folders.publish(self._spark, folder, rows.write.parquet):
+            raise FileExistsError(f"Another job is writing to {self._path}")
         self._own_parts.add(folder)
         if first < last:
             self._remove_own_superseded_parts()
@@ -111,21 +123,6 @@ class StoredTable:
                 self._own_parts.remove(folder)
                 del self._superseded_at[folder]
 
-    def _parts(self) -> list[_Part]:
-        names = map(_PART_NAME.fullmatch, folders.children(self._spark, self._path))
-        return [
-            _Part(int(name[1]), int(name[2]), name[3], f"{self._path}/{name[0]}")
-            for name in names
-            if name
-        ]
-
-    def _live_parts(self) -> list[_Part]:
-        live: list[_Part] = []
-        for part in sorted(self._parts(), key=lambda part: part.last, reverse=True):
-            if not live or part.last < live[-1].first:
-                live.append(part)
-        return live
-
 
 def summing_table(spark: SparkSession, path: str, schema: str, keys: Sequence[str]) -> StoredTable:
     """A table that sums all its other columns per key."""
@@ -144,7 +141,7 @@ class KeyedTable:
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]) -> None:
-        self._fields = StructType.fromDDL(schema).fields
+        self._schema = StructType.fromDDL(schema)
         self._keys = list(keys)
         self._changes = StoredTable(
             spark,
@@ -153,40 +150,51 @@ class KeyedTable:
             lambda changes: ordering.last_per_key(changes, keys, ["_version", "_write_no"]),
         )
 
-    def writes(self) -> int:
-        """How often the table has been written to."""
-        return self._changes.writes()
-
     def read(self) -> DataFrame:
         """The current row of each key."""
-        current = self._changes.read().where(~F.col("_removed"))
-        return current.select(*(field.name for field in self._fields))
+        return self._rows_of(self._changes.read())
+
+    def read_where(self, condition: Column) -> DataFrame:
+        """The current rows that meet ``condition``. Of all others only the keys are shuffled."""
+        values = [name for name in self._schema.names if name not in self._keys]
+
+        def blank_out_others(changes: DataFrame) -> DataFrame:
+            is_wanted = ~F.col("_removed") & condition.eqNullSafe(True)
+            marked = changes.withColumn("_removed", ~is_wanted)
+            return marked.withColumns(
+                {name: F.when(~F.col("_removed"), F.col(name)) for name in values}
+            )
+
+        return self._rows_of(self._changes.read(blank_out_others))
 
     def upsert(
         self, rows: DataFrame, batch_key: str | None = None, version: Sequence[Column] = ()
     ) -> None:
         """Add ``rows``, each replacing the row of its key."""
-        self._changes.append(self._as_changes(rows, False, version), batch_key)
+        self._changes.append(self._as_changes(rows, version), batch_key)
 
     def remove(self, keys: DataFrame, version: Sequence[Column] = ()) -> None:
         """Remove the rows with these keys, if there are any."""
-        self._changes.append(self._as_changes(keys, True, version))
+        self._changes.append(self._as_changes(keys, version, removed=True))
 
     def revise(self, rows: DataFrame, removed_keys: DataFrame, batch_key: str) -> None:
         """Upsert some keys and remove others in a single write."""
-        changes = self._as_changes(rows, False).union(self._as_changes(removed_keys, True))
+        changes = self._as_changes(rows).union(self._as_changes(removed_keys, removed=True))
         self._changes.append(changes, batch_key)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows``, whose keys must be unique, the whole table."""
-        self._changes.replace(self._as_changes(rows, False))
+        self._changes.replace(self._as_changes(rows))
 
     def compact(self) -> None:
         """Merge all parts into one, after which reading needs no shuffle."""
         self._changes.replace(self._changes.read())
 
+    def _rows_of(self, changes: DataFrame) -> DataFrame:
+        return changes.where(~F.col("_removed")).select(*self._schema.names)
+
     def _as_changes(
-        self, rows: DataFrame, removed: bool, version: Sequence[Column] = ()
+        self, rows: DataFrame, version: Sequence[Column] = (), removed: bool = False
     ) -> DataFrame:
         def value(field: StructField) -> Column:
             is_known = field.name in self._keys or not removed
@@ -194,8 +202,20 @@ class KeyedTable:
             return source.cast(field.dataType).alias(field.name)
 
         return rows.select(
-            *map(value, self._fields),
+            *map(value, self._schema),
             F.lit(removed).alias("_removed"),
             F.array(*version).cast("array<bigint>").alias("_version"),
-            F.lit(self.writes() + 1).cast("bigint").alias("_write_no"),
+            F.lit(self._changes.writes() + 1).cast("bigint").alias("_write_no"),
         )
+
+
+def _last_write(parts: Sequence[_Part]) -> int:
+    return max((part.last for part in parts), default=0)
+
+
+def _live(parts: Sequence[_Part]) -> list[_Part]:
+    live: list[_Part] = []
+    for part in sorted(parts, key=lambda part: part.last, reverse=True):
+        if not live or part.last < live[-1].first:
+            live.append(part)
+    return live

@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 
 from moodwire import schemas, workspace
 from moodwire.functions.times import floor_time
-from moodwire.operators import filters, ingest, joins, ordering, post_json, scoring
+from moodwire.operators import filters, history, ingest, joins, ordering, post_json, scoring
 from moodwire.operators.scoring import Mode, Scorer
 from moodwire.sources.search_index import SearchIndex
 from moodwire.sources.tables import StoredTable
 from moodwire.sources.topics import Topic
-from moodwire.streaming import archiving, history
+from moodwire.streaming import archiving
 from moodwire.streaming.runner import FOREVER, Schedule, StreamRunner
 
 # In pooled mode, the copies of a post that arrive within one such period share a total.

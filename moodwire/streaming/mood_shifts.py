@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from moodwire.functions import emotion
 from moodwire.functions.times import micros
+from moodwire.operators.history import TimeRange
 from moodwire.operators.scoring import Scorer
 from moodwire.sources.tables import KeyedTable
-from moodwire.streaming.history import TimeRange
 from moodwire.streaming.runner import FOREVER, Schedule, StreamRunner
 
 BASELINE = timedelta(hours=168)

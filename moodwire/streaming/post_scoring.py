@@ -2,11 +2,13 @@
 
 from collections.abc import Callable
 from datetime import datetime
+from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodwire.learning.ratings import RatingModel
+from moodwire.operators import lexicon
 from moodwire.operators.scoring import Scorer
 from moodwire.streaming.runner import FOREVER, Schedule, StreamRunner
 
@@ -35,17 +37,19 @@ def score_pooled(
 
 def score_across_swap(
     posts: DataFrame,
-    current: DataFrame,
-    upcoming: DataFrame,
+    current: Scorer,
+    next_lines: DataFrame,
     swap_at: datetime,
     folder: str,
     schedule: Schedule = FOREVER,
+    on_invalid: Literal["fail", "skip"] = "fail",
 ) -> DataFrame:
-    """Score posts from ``swap_at`` on with the ``upcoming`` word list, and record the ``edition``.
+    """Score posts from ``swap_at`` on with the word list in ``next_lines``; record the ``edition``.
 
-    A post's batch time decides, so a late post is still scored with the list of its time.
+    The new list is validated before the stream starts, not when its time comes. A post's batch
+    time decides, so a late post is still scored with the list of its time.
     """
-    editions = {"current": Scorer(current), "next": Scorer(upcoming)}
+    editions = {"current": current, "next": Scorer(lexicon.parse_lines(next_lines, on_invalid))}
     edition = F.when(F.col("batch_time") < F.lit(swap_at), "current").otherwise("next")
 
     def score(rows: DataFrame) -> DataFrame:

@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from moodwire import schemas, workspace
 from moodwire.functions.times import floor_time, is_later_by_more_than
-from moodwire.operators import ingest, ordering
+from moodwire.operators import history, ingest, ordering
 from moodwire.sources.tables import KeyedTable, StoredTable
-from moodwire.streaming import history
 from moodwire.streaming.runner import FOREVER, Schedule, StreamRunner
 
 _PASSED = f"delivery_id bigint, received_at timestamp, {schemas.POST}"

@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from moodwire import workspace
 from moodwire.functions.times import HOUR
-from moodwire.operators import conversations, ingest
+from moodwire.operators import conversations, history, ingest
 from moodwire.operators.scoring import Scorer
 from moodwire.sources.tables import StoredTable
-from moodwire.streaming import history
 from moodwire.streaming.runner import FOREVER, Schedule, StreamRunner
 
 _SEEN = (

@@ -33,10 +33,13 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/moodwire/{purpose}-{uuid.uuid4().hex}"
 
 
-def task_count(spark: SparkSession) -> int:
-    """How many tasks should share a step that costs much more than its input's size suggests."""
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(configured, spark.sparkContext.defaultParallelism)
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition rows from a stored table for a step that costs more than their size suggests.
+
+    Left to itself, Spark would merge such small partitions into a few tasks.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(cores, len(rows.inputFiles())), *keys)
 
 
 @contextmanager

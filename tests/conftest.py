@@ -61,7 +61,7 @@ def scorer(spark: SparkSession) -> Scorer:
 @pytest.fixture
 def tiny_limits(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
     """Shrink every size limit, so that a few rows take the paths meant for huge inputs."""
-    monkeypatch.setattr(lookup, "MAX_INLINE_WORDS", 1)
+    monkeypatch.setattr(lookup, "MAX_INLINE_BYTES", 1)
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 1)
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 2)
     monkeypatch.setattr(joins, "MAX_SALTS", 4)

@@ -13,15 +13,17 @@ from moodwire import schemas
 from moodwire.jobs import training
 from moodwire.learning import kmeans, suggestions, topics, word_vectors
 from moodwire.learning.ratings import MoodModel, RatingModel
+from moodwire.operators import lexicon
 from moodwire.plans import learning
 from moodwire.plans import shared_sql as sql
 from moodwire.plans.regions import city_mood_clusters
 from moodwire.sources import word_lists
+from moodwire.sources.capture import Capture
 from tests.builders import frame, numbered, post, posts, read_table, split_words
 from tests.comparison import assert_rows, rows_of, run_sql
 
 THEMES = {
-    "good": "goal match coach league striker gooaal".split(),
+    "good": "goal match coach league striker strikaaar".split(),
     "grim": "storm flood thunder forecast hail frost".split(),
     "meh": "oven recipe flour butter dough spice".split(),
 }
@@ -213,7 +215,7 @@ def test_topics_account_for_every_post(spark, any_capture):
 
 def test_suggestions_are_the_nearest_words_of_the_same_theme(spark, themed_posts, monkeypatch):
     monkeypatch.setattr(suggestions, "SEEDS_PER_PASS", 2)
-    seeds = {"goal": "good", "storm": "grim", "oven": "meh"}
+    seeds = {"striker": "good", "storm": "grim", "oven": "meh"}
     known = frame(spark, "source string, word string", product(["list"], [*seeds, "unseen"]))
     learned = word_vectors.learn(themed_posts)
     vectors = {row.word: np.array(row.vector) for row in learned.collect()}
@@ -221,7 +223,7 @@ def test_suggestions_are_the_nearest_words_of_the_same_theme(spark, themed_posts
     for row in suggestions.suggest(learned, known, count=3).orderBy("rank_no").collect():
         found[row.word, row.kind].append(row.suggestion)
 
-    assert found.pop(("goal", "spelling")) == ["gooaal"]
+    assert found.pop(("striker", "spelling")) == ["strikaaar"]
     assert set(found) == {(seed, "usage") for seed in seeds}
     for seed, theme in seeds.items():
         nearest = sorted(vectors.keys() - seeds, key=lambda word: -vectors[word] @ vectors[seed])
@@ -235,3 +237,14 @@ def test_suggestions_offer_only_new_words_for_known_ones(spark, sample_capture):
     rows = learning.similar_word_suggestions(spark, sample_capture).collect()
     assert {row.source for row in rows} == {"keyword", "word_list"}
     assert all(row.word in known and row.suggestion not in known for row in rows)
+
+
+def test_words_hidden_from_the_list_are_suggested_for_entries_of_their_sign(spark, sample_capture):
+    capture = Capture(spark, sample_capture)
+    resolved = lexicon.resolve(capture.table("lexicon"))
+    scores = dict(resolved.select("word", "score").collect())
+    shown = resolved.where("xxhash64(word) > 0").withColumn("source", F.lit("list"))
+    rows = suggestions.suggest(word_vectors.learn(capture.table("posts"), shown), shown).collect()
+    hidden = [row for row in rows if row.kind == "usage" and scores.get(row.suggestion)]
+    assert len(hidden) >= 20
+    assert fmean(scores[row.word] * scores[row.suggestion] > 0 for row in hidden) >= 0.8

@@ -3,7 +3,7 @@
 import pytest
 
 from moodwire.functions.text import words
-from moodwire.operators import filters, phrases, report
+from moodwire.operators import filters, lookup, phrases, report
 from moodwire.operators.scoring import Scorer
 from moodwire.plans.scoring import phrase_aware_scoring
 from tests import builders
@@ -60,11 +60,14 @@ def test_extreme_scores_do_not_overflow(spark):
     assert_rows(scored.select("sentiment", "passion"), [(-(2**32), 2**32)])
 
 
-def test_an_oversized_entry_moves_the_word_list_out_of_the_plan(spark):
-    word = "a" * 5000
-    scorer = Scorer(builders.entries(spark, [(word, 2)]))
-    assert not scorer.is_inline
-    assert scorer.per_post(posts(spark, [post(1, word)])).first().sentiment == 2
+@pytest.mark.parametrize("listed", [["a" * 5000], [f"w{number}" for number in range(12_000)]])
+@pytest.mark.parametrize("limit, is_inline", [(4000, False), (10**6, True)])
+def test_long_word_lists_are_measured_and_used_whole(spark, monkeypatch, listed, limit, is_inline):
+    monkeypatch.setattr(lookup, "MAX_INLINE_BYTES", limit)
+    scorer = Scorer(builders.entries(spark, [(word, 1) for word in listed]))
+    assert scorer.is_inline == is_inline
+    scored = scorer.per_post(posts(spark, [post(1, " ".join(listed))]))
+    assert scored.first().sentiment == len(listed)
 
 
 @pytest.mark.parametrize(

@@ -111,6 +111,16 @@ def test_archive_reads_own_batches_bundles_and_other_writers_folders(spark, tmp_
     )
 
 
+def test_folders_of_seen_batches_are_not_opened(spark, tmp_path):
+    for second in (0, 10):
+        millis = int(at(seconds=second).timestamp() * 1000)
+        archive.write_batch(spark.sql(f"SELECT 'at {second}'"), str(tmp_path), millis)
+    seen = frame(spark, "batch_time timestamp", [(START,)])
+    unseen = archive.read_unseen_lines(spark, archive.all_batches(str(tmp_path)), seen)
+    assert len(unseen.inputFiles()) == 1
+    assert_rows(unseen.select("batch_time", "line"), [(at(seconds=10), "at 10")])
+
+
 def test_an_unfinished_batch_is_never_read(spark, tmp_path):
     def write(draft):
         spark.sql("SELECT 'line'").write.text(draft)

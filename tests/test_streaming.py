@@ -8,7 +8,7 @@ from random import Random
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import SparkRuntimeException, StreamingQueryException
 
 from moodwire.operators import post_json
 from moodwire.plans import feed_job as feed_plans
@@ -172,14 +172,21 @@ def test_archive_consumer(spark, capture, folder, rough_ride):
 
 
 def test_word_list_swap(capture, folder, rough_ride):
-    word_lists = capture.table("lexicon"), capture.proposed_entries()
+    word_lists = capture.scorer(), capture.table("lexicon_lines")
     for stream in rough_ride("posts"):
         scored = post_scoring.score_across_swap(
-            stream, *word_lists, streams.PLANNED_SWAP, folder, DRAIN
+            stream, *word_lists, streams.PLANNED_SWAP, folder, DRAIN, on_invalid="skip"
         )
     assert_matches_sql(scored, streams.STREAM_LEXICON_SWAP_SQL, capture.path)
 
 
+def test_a_faulty_new_word_list_keeps_the_stream_from_starting(capture, scorer, folder):
+    posts, lines = capture.stream("posts"), capture.table("lexicon_lines")
+    with pytest.raises(SparkRuntimeException, match="no integer score"):
+        post_scoring.score_across_swap(posts, scorer, lines, at(days=900), folder, DRAIN)
+    assert not Path(folder).exists()
+
+
 def test_live_report(spark, capture, folder, rough_ride):
     for stream in rough_ride("posts"):
         LiveReport(spark, folder).run(stream, capture.scorer(), DRAIN)
