@@ -5,12 +5,18 @@ readers take it from the column :data:`DOCUMENT`. Paths are dotted member names,
 is the document itself.
 """
 
+from collections.abc import Iterable
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 DOCUMENT = "_document"
 
 _END_MARK = "end of document"
+# ASCII, and the two other characters whose lower case has an ASCII letter: Kelvin and dotted I.
+_WORD_CHARACTER_ESCAPES = (r"\u00", r"\u212a", r"\u0130")
 
 
 def parse(column: str) -> Column:
@@ -29,6 +35,16 @@ def is_blank(text: Column) -> Column:
     return text.isNull() | text.rlike(r"\A\s*+\z")
 
 
+def may_contain(text: Column, words: Iterable[str]) -> Column:
+    """A cheap test on unparsed JSON: false only if no string in it has one of ``words``, any case.
+
+    Escapes that could stand for a letter of a word always pass.
+    """
+    clues = [*(word.lower() for word in words), *_WORD_CHARACTER_ESCAPES]
+    # Wrapping the text in an array has it lower-cased once rather than once per clue.
+    return F.exists(F.array(F.lower(text)), lambda lower: reduce(or_, map(lower.contains, clues)))
+
+
 def string(path: str) -> Column:
     """The string at ``path``. Of all JSON values, only strings can be cast to binary."""
     return F.expr(f"CAST({_get(path, 'binary')} AS string)")

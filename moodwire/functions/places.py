@@ -3,8 +3,10 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_TRIMMED_PART = r"[^,]*[^,\s]"
+_EMPTY_PARTS = r"\s*+,[\s,]*+\z"
 # Two comma-separated parts, ignoring white space around commas and empty parts at the end.
-CITY_COMMA_STATE = r"\A([^,]*?)\s*+,\s*+([^,]+?)(?:\s*+,[\s,]*+)?\z"
+CITY_COMMA_STATE = rf"\A({_TRIMMED_PART}|)\s*+,\s*+([^,]++\z|{_TRIMMED_PART}(?={_EMPTY_PARTS}))"
 
 
 def city_and_state(place_type: Column, name: Column, full_name: Column) -> dict[str, Column]:

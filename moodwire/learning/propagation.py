@@ -18,12 +18,10 @@ def suggest_scores(
     """
     # Listed words never change, so a bag holds only their total beside the unlisted words.
     unlisted = bags.store(
-        scorer.word_by_word(posts)
-        .select(F.array_distinct("scored_words").alias("distinct_words"))
-        .selectExpr(
-            "size(distinct_words) AS word_count",
-            "aggregate(distinct_words, 0L, (sum, word) -> sum + nvl(word.score, 0)) AS listed",
-            "filter(distinct_words, word -> word.score IS NULL).word AS words",
+        scorer.word_by_word(posts, repeats=False).selectExpr(
+            "size(scored_words) AS word_count",
+            "aggregate(scored_words, 0L, (sum, word) -> sum + nvl(word.score, 0)) AS listed",
+            "filter(scored_words, word -> word.score IS NULL).word AS words",
         )
     )
     post_value = (F.col("listed") + F.col("suggested_score")) / F.col("word_count")

@@ -13,10 +13,11 @@ from moodwire.operators import joins
 # No text contains the empty word, so it can stand for a model's constant term.
 CONSTANT = ""
 
-_MAX_ITERATIONS = 1000
+MAX_MLLIB_ITERATIONS = 200
 _MLLIB_TOLERANCE = 1e-4
+_MAX_GRADIENT_STEPS = 2000
 # Conjugate gradients stop once the loss can fall by no more than about this fraction.
-_LOSS_TOLERANCE = 0.002
+_LOSS_TOLERANCE = 0.005
 
 
 def fit(examples: DataFrame, min_examples: int, penalty: float) -> DataFrame:
@@ -26,15 +27,15 @@ def fit(examples: DataFrame, min_examples: int, penalty: float) -> DataFrame:
     of at least ``min_examples`` examples and one for :data:`CONSTANT`, with the number of
     ``ratings`` behind it and its ``weight``.
 
-    MLlib sends the whole model to every task, so it is used only for a vocabulary that fits a
-    broadcast. A larger model stays in a DataFrame throughout.
+    MLlib is the quickest way, but it sends the whole model to every task, and a few very long texts
+    can stall it. For a vocabulary too large to broadcast, or if it does not converge, the model is
+    solved for in a DataFrame instead.
     """
     examples = bags.store(examples.withColumn("words", F.array_append("words", CONSTANT)))
     vocabulary = workspace.checkpoint(
-        examples.select(F.explode(F.array_distinct("words")).alias("word"))
-        .groupBy("word")
-        .agg(F.count("*").alias("ratings"))
-        .where((F.col("ratings") >= min_examples) | (F.col("word") == CONSTANT))
+        bags.per_word(_without_repeats(examples), F.count("*").alias("ratings")).where(
+            (F.col("ratings") >= min_examples) | (F.col("word") == CONSTANT)
+        )
     )
     count, mean, spread = examples.agg(F.count("*"), F.avg("rating"), F.stddev("rating")).first()
     word_count = vocabulary.where(F.col("word") != CONSTANT).count()
@@ -43,70 +44,61 @@ def fit(examples: DataFrame, min_examples: int, penalty: float) -> DataFrame:
         return vocabulary.withColumn("weight", weight)
     if joins.fits_broadcast(vocabulary):
         # MLlib averages the errors and divides the penalty by the label's standard deviation.
-        return _fit_with_mllib(examples, vocabulary, word_count, penalty * spread / count)
+        weights = _fit_with_mllib(examples, word_count, reg_param=penalty * spread / count)
+        if weights is not None:
+            return vocabulary.join(weights, "word")
     return _fit_by_conjugate_gradients(examples, vocabulary, penalty)
 
 
-def _fit_with_mllib(
-    examples: DataFrame, vocabulary: DataFrame, word_count: int, reg_param: float
-) -> DataFrame:
+def _fit_with_mllib(examples: DataFrame, word_count: int, reg_param: float) -> DataFrame | None:
+    """Weights for the ``word_count`` most widely used words, or None without convergence."""
     texts = examples.withColumn("words", F.array_remove("words", CONSTANT))
-    # By distinct words, the most frequent ones are exactly those of the vocabulary.
-    vectorizer = CountVectorizer(inputCol="words", outputCol="features", vocabSize=word_count).fit(
-        texts.withColumn("words", F.array_distinct("words"))
-    )
+    counter = CountVectorizer(inputCol="words", outputCol="features", vocabSize=word_count)
+    vectorizer = counter.fit(_without_repeats(texts))
     regression = LinearRegression(
         labelCol="rating",
         regParam=reg_param,
         standardization=False,
         solver="l-bfgs",
-        maxIter=_MAX_ITERATIONS,
+        maxIter=MAX_MLLIB_ITERATIONS,
         tol=_MLLIB_TOLERANCE,
     )
     with workspace.cached(vectorizer.transform(texts).select("features", "rating")) as features:
         model = regression.fit(features)
+    if model.summary.totalIterations >= MAX_MLLIB_ITERATIONS:
+        return None
     weights = {
         "word": [CONSTANT, *vectorizer.vocabulary],
         "weight": [model.intercept, *model.coefficients.toArray()],
     }
-    return vocabulary.join(examples.sparkSession.createDataFrame(pa.table(weights)), "word")
+    return examples.sparkSession.createDataFrame(pa.table(weights))
 
 
 def _fit_by_conjugate_gradients(
     examples: DataFrame, vocabulary: DataFrame, penalty: float
 ) -> DataFrame:
-    """Solve the normal equations with a diagonal preconditioner, one pass over the data a step."""
-    count, residual, direction = F.col("count"), F.col("residual"), F.col("direction")
+    """Solve the normal equations, preconditioned by word frequency, in one pass per step."""
+    residual, direction, response = map(F.col, ("residual", "direction", "response"))
     ridge = F.when(F.col("word") == CONSTANT, 0.0).otherwise(penalty)
-    scaled_residual = residual / F.col("diagonal")
+    scaled_residual = residual / (F.col("ratings") + ridge)
     state = (
-        examples.withColumn("word", F.explode("words"))
-        .groupBy("bag_no", "rating", "word")
-        .count()
-        .groupBy("word")
-        .agg(
-            F.sum(count * F.col("rating")).cast("double").alias("residual"),
-            (F.sum(count * count) + ridge).alias("diagonal"),
-        )
+        bags.per_word(examples, F.sum("rating").cast("double").alias("residual"))
         .join(vocabulary, "word")
         .withColumns({"weight": F.lit(0.0), "direction": scaled_residual})
     )
-    loss = examples.agg(F.sum(F.col("rating") ** 2)).first()[0]
+    (loss,) = _totals(examples, F.col("rating") ** 2)
     store = workspace.IterationStore()
     with bags.repeated_sums(examples, vocabulary) as sum_up:
-        for _ in range(_MAX_ITERATIONS):
+        for _ in range(_MAX_GRADIENT_STEPS):
             state = store.save(_with_response(state, sum_up, ridge))
-            descent, curvature = _totals(
-                state, residual * scaled_residual, direction * F.col("response")
-            )
+            descent, curvature = _totals(state, residual * scaled_residual, direction * response)
             step = descent / curvature if descent else 0.0
             loss -= step * descent
-            state = state.withColumns(
-                {
-                    "weight": F.col("weight") + step * direction,
-                    "residual": residual - step * F.col("response"),
-                }
-            ).drop("response")
+            moved = {
+                "weight": F.col("weight") + step * direction,
+                "residual": residual - step * response,
+            }
+            state = state.withColumns(moved).drop("response")
             next_descent, remaining = _totals(state, residual * scaled_residual, residual**2)
             if remaining <= _LOSS_TOLERANCE * penalty * loss:
                 return state.select("word", "ratings", "weight")
@@ -123,5 +115,9 @@ def _with_response(state: DataFrame, sum_up: bags.BagSums, ridge: Column) -> Dat
     return state.join(from_examples, "word").withColumn("response", response)
 
 
+def _without_repeats(examples: DataFrame) -> DataFrame:
+    return examples.withColumn("words", F.array_distinct("words"))
+
+
 def _totals(rows: DataFrame, *terms: Column) -> tuple[float, ...]:
     return tuple(rows.agg(*map(F.sum, terms)).first())

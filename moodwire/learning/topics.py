@@ -43,16 +43,11 @@ def topic_emotion(scored: DataFrame, count: int = 12, words: int = 10, seed: int
     Every post counts once. Those without any telling word form one row with a null topic.
     """
     vocabulary = topic_words(scored, count, seed)
-    in_order = F.sort_array(F.collect_list(F.struct("rank_no", "word")))["word"]
-    descriptions = (
-        ordering.top_per_group(vocabulary, ["topic_no"], [F.desc("weight"), "word"], words)
-        .groupBy("topic_no")
-        .agg(in_order.alias("top_words"))
-    )
+    best = ordering.top_list(vocabulary, "topic_no", [F.desc("weight"), "word"], "word", words)
     totals = assign_topics(scored, vocabulary).groupBy("topic_no").agg(*emotion.totals())
-    return totals.join(descriptions, "topic_no", "left").select(
+    return totals.join(best, "topic_no", "left").select(
         "topic_no",
-        F.coalesce("top_words", no_strings()).alias("top_words"),
+        F.coalesce("word", no_strings()).alias("top_words"),
         *emotion.TOTALS,
         *emotion.mean_scores(),
     )

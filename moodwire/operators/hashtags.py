@@ -1,18 +1,12 @@
-"""Emotion, trends and co-use of hashtags. A post counts once under each of its tags."""
+"""Emotion and trends of hashtags. A post counts once under each of its tags."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from moodwire import workspace
 from moodwire.functions import emotion
 from moodwire.functions.text import tags
 from moodwire.functions.times import utc_date
-from moodwire.operators import communities, graphs, joins, ordering
-
-# Tag lists are paired in blocks of this length, so that a very long list is shared among tasks.
-TAGS_PER_BLOCK = 64
+from moodwire.operators import ordering
 
 
 def by_tag(posts: DataFrame) -> DataFrame:
@@ -47,146 +41,3 @@ def trending(scored: DataFrame, count: int = 10) -> DataFrame:
     return ranked.select(
         "post_day", "rank_no", "tag", "posts", "gain", emotion.mean_score("sentiment")
     )
-
-
-def co_use(posts: DataFrame, min_posts: int = 1, summed: Sequence[str] = ()) -> DataFrame:
-    """The pairs ``tag_a`` < ``tag_b`` that at least ``min_posts`` posts have together.
-
-    ``posts`` counts those posts and the ``summed`` columns are totalled over them. ``posts_a`` and
-    ``posts_b`` count the posts that have each tag at all.
-
-    Only the tags of one post are ever paired, never the posts of a tag. Before that, posts with
-    equal tags are collapsed, and tags too rare to reach ``min_posts`` are left out.
-    """
-    measures = ["posts", *summed]
-    members = _tag_set_members(posts, summed)
-    frequent = (
-        members.groupBy("tag")
-        .agg(F.sum("posts").alias("tag_posts"))
-        .where(F.col("tag_posts") >= min_posts)
-    )
-    pruned_sets = (
-        joins.salted_join(members.where(F.col("size") > 1), frequent, ["tag"])
-        .groupBy("set_id", *measures)
-        .agg(F.sort_array(F.collect_list(F.struct("tag", "tag_posts"))).alias("members"))
-        .where(F.size("members") > 1)
-    )
-    return (
-        _block_pairs(pruned_sets, measures)
-        .select("*", F.inline("block_a").alias("tag_a", "posts_a"))
-        .select("*", F.inline("block_b").alias("tag_b", "posts_b"))
-        .where(F.col("tag_a") < F.col("tag_b"))
-        .groupBy("tag_a", "tag_b", "posts_a", "posts_b")
-        .agg(*emotion.sums(*measures))
-        .where(F.col("posts") >= min_posts)
-    )
-
-
-def pairs(scored: DataFrame, min_posts: int = 2) -> DataFrame:
-    """Tags used together, with their mean sentiment and ``lift`` over what chance would give."""
-    expected = F.col("posts_a").cast("double") * F.col("posts_b") / scored.count()
-    return co_use(scored, min_posts, ["sentiment"]).select(
-        "tag_a",
-        "tag_b",
-        "posts",
-        (F.col("posts") / expected).alias("lift"),
-        emotion.mean_score("sentiment"),
-    )
-
-
-def clusters(posts: DataFrame, min_posts: int = 2, min_overlap_percent: int = 5) -> DataFrame:
-    """Campaigns: tags joined by chains of tight links, each named by its lowest tag.
-
-    Two tags are tightly linked if ``min_posts`` posts have both, and these are at least
-    ``min_overlap_percent`` of the posts that have either.
-    """
-    either = F.col("posts_a") + F.col("posts_b") - F.col("posts")
-    links = workspace.materialize(
-        co_use(posts, min_posts).where(F.col("posts") * 100 >= either * min_overlap_percent)
-    )
-    linked_tags = (
-        links.select("tag_a", "posts_a").union(links.select("tag_b", "posts_b")).distinct()
-    )
-    members = graphs.connected_components(links.select("tag_a", "tag_b")).toDF("tag", "cluster_tag")
-    sizes = members.groupBy("cluster_tag").agg(F.count("*").alias("cluster_size"))
-    return (
-        joins.salted_join(members, sizes, ["cluster_tag"])
-        .join(linked_tags.toDF("tag", "posts"), "tag")
-        .select("tag", "cluster_tag", "cluster_size", "posts")
-    )
-
-
-def centrality(posts: DataFrame) -> DataFrame:
-    """The PageRank of each tag in the network of co-use, weighted by shared posts."""
-    links = co_use(posts).select("tag_a", "tag_b", "posts")
-    return graphs.page_rank(links).toDF("tag", "neighbours", "centrality")
-
-
-def community_members(posts: DataFrame) -> DataFrame:
-    """Each ``tag`` that is used with another, and its ``community``.
-
-    A post gives each of its tags one unit of weight to share among the others, so that a post
-    stuffed with tags does not weld them together. Weights are whole millionths, which add up to
-    the same total in any order.
-    """
-    share = F.ceil(1_000_000 / F.greatest(F.size(tags()) - 1, F.lit(1)))
-    links = co_use(posts.withColumn("share", share), summed=["share"])
-    return communities.detect(links.select("tag_a", "tag_b", "share")).toDF("tag", "community")
-
-
-def community_emotion(scored: DataFrame, top_tags: int = 10) -> DataFrame:
-    """Size, most used tags and emotion of each community, named by its most used tag.
-
-    A post counts once in every community that one of its tags belongs to.
-    """
-    members = _tag_set_members(scored, ["sentiment", "passion"])
-    placed = joins.lookup_join(members, community_members(scored), ["tag"])
-    totals = (
-        placed.select("community", "set_id", *emotion.TOTALS)
-        .distinct()
-        .groupBy("community")
-        .agg(*emotion.sums(*emotion.TOTALS))
-    )
-    use = placed.groupBy("community", "tag").agg(*emotion.sums("posts"))
-    sizes = use.groupBy("community").agg(F.count("*").alias("tags"))
-    leading = (
-        ordering.top_per_group(use, ["community"], [F.desc("posts"), "tag"], top_tags)
-        .groupBy("community")
-        .agg(F.sort_array(F.collect_list(F.struct("rank_no", "tag")))["tag"].alias("top_tags"))
-    )
-    name = F.col("top_tags")[0].alias("community_tag")
-    return (
-        totals.join(sizes, "community")
-        .join(leading, "community")
-        .select(name, "tags", "top_tags", *emotion.TOTALS, *emotion.mean_scores())
-    )
-
-
-def _tag_set_members(posts: DataFrame, summed: Sequence[str]) -> DataFrame:
-    """Collapse posts with equal tags into sets; one row per set and ``tag``, with its totals."""
-    tag_sets = workspace.materialize(
-        posts.where(F.size("hashtags") > 0)
-        .groupBy(F.sort_array(tags()).alias("tags"))
-        .agg(F.count("*").alias("posts"), *emotion.sums(*summed))
-        .withColumns({"set_id": F.monotonically_increasing_id(), "size": F.size("tags")})
-    )
-    return tag_sets.withColumn("tag", F.explode("tags")).drop("tags")
-
-
-def _block_pairs(tag_sets: DataFrame, measures: Sequence[str]) -> DataFrame:
-    """Cut each set's sorted members into blocks, and deal out the pairs of blocks to tasks."""
-
-    def starts_from(first: Column) -> Column:
-        return F.explode(F.sequence(first, F.size("members"), F.lit(TAGS_PER_BLOCK)))
-
-    def block(start: str) -> Column:
-        return F.slice("members", F.col(start), TAGS_PER_BLOCK)
-
-    address = ["set_id", "start_a", "start_b"]
-    block_pairs = (
-        tag_sets.withColumn("start_a", starts_from(F.lit(1)))
-        .withColumn("start_b", starts_from(F.col("start_a")))
-        .withColumns({"block_a": block("start_a"), "block_b": block("start_b")})
-        .select(*address, *measures, "block_a", "block_b")
-    )
-    return workspace.spread(block_pairs, *address)

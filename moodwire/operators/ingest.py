@@ -4,11 +4,14 @@ The input has a JSON column ``payload``; its other columns are carried along. Al
 stateless, so they serve batches and streams alike.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodwire.functions import json_values, places
 from moodwire.functions.text import distinct_strings
+from moodwire.operators import filters
 from moodwire.operators.parsing import OnMalformed, compute_once, with_document
 from moodwire.schemas import POST_COLUMNS
 
@@ -73,6 +76,13 @@ def lenient_posts(deliveries: DataFrame, *members: str) -> DataFrame:
     return read_payloads(deliveries).where(accepted).select(*carried, *_named(post))
 
 
+def tracked_posts(deliveries: DataFrame, keywords: Sequence[str]) -> DataFrame:
+    """The :func:`lenient_posts` that mention a keyword. Most other payloads are never parsed."""
+    if keywords:
+        deliveries = deliveries.where(json_values.may_contain(F.col("payload"), keywords))
+    return filters.tracked(lenient_posts(deliveries), keywords)
+
+
 def strict_posts(deliveries: DataFrame, on_malformed: OnMalformed = "fail") -> DataFrame:
     """One post per delivered status whose seven required members all have the right type."""
     accepted, post = strict_reading()
@@ -82,7 +92,8 @@ def strict_posts(deliveries: DataFrame, on_malformed: OnMalformed = "fail") -> D
 
 def deleted_ids(deliveries: DataFrame) -> DataFrame:
     """The distinct post ids that the feed's delete notices name."""
-    return read_payloads(deliveries).select(F.col("deleted_id").alias("id")).dropna().distinct()
+    notices = deliveries.where(json_values.may_contain(F.col("payload"), ["delete"]))
+    return read_payloads(notices).select(F.col("deleted_id").alias("id")).dropna().distinct()
 
 
 def lenient_reading() -> tuple[Column, dict[str, Column]]:

@@ -41,6 +41,12 @@ def top_per_group(rows: DataFrame, groups: Sequence[str], order: Order, count: i
     return rows.withColumn("rank_no", rank).where(F.col("rank_no") <= count)
 
 
+def top_list(rows: DataFrame, group: str, order: Order, value: str, count: int) -> DataFrame:
+    """Each ``group`` with the ``value`` of its first ``count`` rows as an ordered array."""
+    in_order = F.sort_array(F.collect_list(F.struct("rank_no", value)))[value]
+    return top_per_group(rows, [group], order, count).groupBy(group).agg(in_order.alias(value))
+
+
 def number_rows(
     rows: DataFrame, order: Order, name: str, groups: Sequence[str] = (), at_most: int | None = None
 ) -> DataFrame:

@@ -64,9 +64,9 @@ class Scorer:
         }
         return self._lookup.matches(posts, words(), "_matches").withColumns(scores).drop("_matches")
 
-    def word_by_word(self, posts: DataFrame) -> DataFrame:
+    def word_by_word(self, posts: DataFrame, repeats: bool = True) -> DataFrame:
         """Add ``scored_words``: each ``word`` in order with its ``score``, null if unlisted."""
-        split = posts.withColumn("_tokens", words())
+        split = posts.withColumn("_tokens", words() if repeats else F.array_distinct(words()))
         looked_up = self._lookup.translate(split, F.col("_tokens"), "_scores", "score")
         pairs = F.arrays_zip("_tokens", "_scores").cast("array<struct<word:string,score:int>>")
         return looked_up.select(*posts.columns, pairs.alias("scored_words"))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from moodwire.operators import filters, hashtags, tracks
+from moodwire.operators import filters, hashtags, tag_network, tracks
 from moodwire.plans import shared_sql as sql
 from moodwire.sources.capture import Capture
 
@@ -73,7 +73,7 @@ TRENDING_HASHTAGS_SQL = f"""
 
 def hashtag_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hashtags that are used together, how strongly, and the sentiment of their shared posts."""
-    return hashtags.pairs(Capture(spark, data_dir).scored_posts())
+    return tag_network.pairs(Capture(spark, data_dir).scored_posts())
 
 
 HASHTAG_PAIRS_SQL = f"""
@@ -84,7 +84,7 @@ HASHTAG_PAIRS_SQL = f"""
 
 def hashtag_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tightly linked hashtags grouped into campaigns."""
-    return hashtags.clusters(Capture(spark, data_dir).table("posts"))
+    return tag_network.clusters(Capture(spark, data_dir).table("posts"))
 
 
 HASHTAG_CLUSTERS_SQL = f"""
@@ -99,9 +99,9 @@ HASHTAG_CLUSTERS_SQL = f"""
 
 def hashtag_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hashtags with how central they are to the conversation, to choose new keywords."""
-    return hashtags.centrality(Capture(spark, data_dir).table("posts"))
+    return tag_network.centrality(Capture(spark, data_dir).table("posts"))
 
 
 def hashtag_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loose communities of interest in the network of co-used hashtags, with their emotion."""
-    return hashtags.community_emotion(Capture(spark, data_dir).scored_posts())
+    return tag_network.community_emotion(Capture(spark, data_dir).scored_posts())

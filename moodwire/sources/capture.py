@@ -14,6 +14,7 @@ from moodwire.operators import lexicon
 from moodwire.operators.scoring import Scorer
 from moodwire.operators.tracks import TrackMatcher
 from moodwire.sources import archive, folders, word_lists
+from moodwire.sources.file_streams import open_stream
 from moodwire.sources.search_index import TableIndex
 from moodwire.sources.topics import TableTopic
 
@@ -51,7 +52,7 @@ class Capture:
     def stream(self, name: str) -> DataFrame:
         """Like :meth:`texts`, as a stream."""
         # A file stream takes a folder or a pattern; the braces make a pattern of a single file.
-        rows = self.spark.readStream.schema(TABLES[name]).parquet(self._location(f"{{{name}}}"))
+        rows = open_stream(self.spark, self._location(f"{{{name}}}"), TABLES[name])
         return self._spread_if_small(rows, name)
 
     def halves(self, name: str, time: str) -> tuple[DataFrame, DataFrame]:

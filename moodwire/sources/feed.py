@@ -9,6 +9,7 @@ from typing import Literal
 from pyspark.sql import DataFrame, SparkSession
 
 from moodwire import schemas
+from moodwire.sources.file_streams import open_stream
 
 FileFormat = Literal["parquet", "json"]
 
@@ -18,14 +19,6 @@ def read(spark: SparkSession, path: str, file_format: FileFormat = "parquet") ->
     return spark.read.load(path, file_format, schemas.DELIVERY)
 
 
-def read_stream(
-    spark: SparkSession,
-    path: str,
-    file_format: FileFormat = "parquet",
-    files_per_batch: int | None = None,
-) -> DataFrame:
+def read_stream(spark: SparkSession, path: str, file_format: FileFormat = "parquet") -> DataFrame:
     """Deliveries from the files that are in a folder or appear there."""
-    reader = spark.readStream.format(file_format).schema(schemas.DELIVERY)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.load(path)
+    return open_stream(spark, path, schemas.DELIVERY, file_format)

@@ -7,17 +7,18 @@ and ``headers``, a map of strings. To publish, only ``msg_value`` is required.
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from moodwire import schemas
 from moodwire.sources import folders
+from moodwire.sources.file_streams import open_stream
 
 DEFAULT_BROKERS = "127.0.0.1:9092"
 COMPRESSION = "gzip"
 
 _HEADERS_TYPE = "map<string,string>"
+_STORED_MESSAGE = f"{schemas.MESSAGE}, headers {_HEADERS_TYPE}"
 
 
 class Topic(Protocol):
@@ -73,7 +74,7 @@ class KafkaTopic:
 
 @dataclass(frozen=True)
 class TableTopic:
-    """A topic kept as a Parquet folder, for running without a broker.
+    """A topic kept as a Parquet folder, for running without a broker. Its first use creates it.
 
     Offsets order the messages of one ``publish`` call, and ``sent_at`` orders the calls.
     """
@@ -83,10 +84,12 @@ class TableTopic:
     partitions: int = 8
 
     def read(self) -> DataFrame:
-        return self._load(self.spark.read)
+        folders.create(self.spark, self.path)
+        return self.spark.read.schema(_STORED_MESSAGE).parquet(self.path)
 
     def read_stream(self) -> DataFrame:
-        return self._load(self.spark.readStream)
+        folders.create(self.spark, self.path)
+        return open_stream(self.spark, self.path, _STORED_MESSAGE)
 
     def publish(self, messages: DataFrame) -> None:
         key = _optional(messages, "msg_key", "string")
@@ -102,10 +105,6 @@ class TableTopic:
         )
         records.write.parquet(self.path, mode="append", compression=COMPRESSION)
 
-    def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-        folders.create(self.spark, self.path)
-        return reader.schema(f"{schemas.MESSAGE}, headers {_HEADERS_TYPE}").parquet(self.path)
-
 
 def open_topic(spark: SparkSession, address: str) -> Topic:
     """The topic at ``kafka://<brokers>/<name>``, or else the stand-in in the folder ``address``."""

@@ -48,8 +48,7 @@ class FeedJob:
 
     def run(self, deliveries: DataFrame, schedule: Schedule = Schedule()) -> None:
         """Process a stream of raw deliveries."""
-        posts = filters.tracked(ingest.lenient_posts(deliveries), self.keywords)
-        self.run_on_posts(posts, schedule)
+        self.run_on_posts(ingest.tracked_posts(deliveries, self.keywords), schedule)
 
     def run_on_posts(self, posts: DataFrame, schedule: Schedule = Schedule()) -> None:
         """Process a source that already yields the wanted posts, so no keywords are applied.
@@ -148,7 +147,7 @@ def view_feed(
         if record_in:
             record_in.append(batch, key)
 
-    posts = filters.tracked(ingest.lenient_posts(deliveries), keywords).drop("received_at")
+    posts = ingest.tracked_posts(deliveries, keywords).drop("received_at")
     StreamRunner(checkpoint).each_batch("view", posts, display).run(schedule)
 
 

@@ -19,6 +19,7 @@ def spark() -> Iterator[SparkSession]:
         .config("spark.driver.memory", "4g")
         # Far from UTC and off the full hour, so that any reliance on the session's zone shows.
         .config("spark.sql.session.timeZone", "Asia/Kathmandu")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")

@@ -7,7 +7,7 @@ from random import Random
 import numpy as np
 import pytest
 
-from moodwire.operators import graphs, hashtags
+from moodwire.operators import graphs, tag_network
 from moodwire.plans.hashtags import hashtag_centrality
 from moodwire.sources.capture import Capture
 from tests.builders import frame, post, posts, read_table
@@ -69,9 +69,9 @@ def test_roots_of_a_deep_chain_leave_out_cycles(spark):
 
 
 def test_long_tag_lists_are_paired_in_full(spark):
-    tags = [f"t{number:03d}" for number in range(2 * hashtags.TAGS_PER_BLOCK + 5)]
+    tags = [f"t{number:03d}" for number in range(2 * tag_network.TAGS_PER_BLOCK + 5)]
     rows = posts(spark, [post(1, hashtags=tags), post(2, hashtags=[*reversed(tags), "rare"])])
-    pairs = hashtags.co_use(rows, min_posts=2).select("tag_a", "tag_b", "posts")
+    pairs = tag_network.frequent_pairs(rows, min_posts=2).select("tag_a", "tag_b", "posts")
     assert_rows(pairs, [(*pair, 2) for pair in combinations(tags, 2)])
 
 
@@ -80,7 +80,7 @@ def test_communities_recover_groups_that_single_posts_connect(spark, scorer, any
     rows = [post(1, "good", hashtags=list(pair)) for pair in combinations(sport, 2)]
     rows += [post(2, "grim", hashtags=list(pair)) for pair in combinations(food, 2)]
     rows += [post(3, None, hashtags=["SPORT1", "food2", None]), post(4, hashtags=["alone", ""])]
-    result = hashtags.community_emotion(scorer.per_post(posts(spark, rows)), top_tags=2)
+    result = tag_network.community_emotion(scorer.per_post(posts(spark, rows)), top_tags=2)
     assert_rows(
         result.select("community_tag", "tags", "top_tags", "posts", "sentiment"),
         [("sport1", 5, ["sport1", "sport0"], 11, 30), ("food2", 5, ["food2", "food0"], 11, -20)],
@@ -88,8 +88,8 @@ def test_communities_recover_groups_that_single_posts_connect(spark, scorer, any
 
 
 def test_communities_of_the_sample_have_high_modularity(spark, sample_capture):
-    members = hashtags.community_members(Capture(spark, sample_capture).table("posts"))
-    community = dict(members.collect())
+    sets = tag_network.tag_sets(Capture(spark, sample_capture).table("posts"))
+    community = dict(tag_network.community_members(sets).collect())
     inside, volumes = 0.0, Counter()
     for tags in tag_sets(sample_capture):
         for one, other in permutations(tags, 2):

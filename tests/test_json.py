@@ -1,6 +1,8 @@
 """Reading statuses and post JSON."""
 
 import json
+import re
+from itertools import product
 
 import pytest
 from hypothesis import given, settings
@@ -44,6 +46,20 @@ def test_city_and_state_come_from_two_part_names(spark):
     )
 
 
+def test_place_pattern_agrees_with_splitting_on_all_short_names(spark):
+    names = ["".join(name) for size in range(7) for name in product("a ,", repeat=size)]
+    payloads = [status(text=name, place=place(name="a", full_name=name)) for name in names]
+
+    def state(name):
+        parts = re.split(r"\s*,\s*", name)
+        while parts and not parts[-1]:
+            parts.pop()
+        return parts[1] if len(parts) == 2 and parts[0] == "a" else ""
+
+    located = ingest.lenient_posts(deliveries(spark, payloads)).select("text", "state_code")
+    assert_rows(located, [(name, state(name)) for name in names])
+
+
 def test_the_two_readings_take_their_columns_from_different_members(spark):
     hashtags = {"hashtags": [{"text": text} for text in ("a", "", "a", "A", 5)]}
     payload = status(2**63 - 1, "hi", id_str="other", retweeted_status={}, entities=hashtags)
@@ -73,6 +89,20 @@ def test_the_two_readings_accept_different_statuses(spark):
     assert_rows(ingest.strict_posts(feed).select("delivery_id"), zip([1, 5]))
 
 
+def test_keywords_and_notices_are_found_behind_escapes(spark):
+    payloads = [
+        status(text="TEXAS"),
+        status(text="texas").replace("texas", r"t\u0065xas"),
+        status(text="o\u212a"),
+        status(text="texan", place=place(name="Texas")),
+        r'{"\u0064elete": {"status": {"id_str": "5"}}}',
+    ]
+    feed = deliveries(spark, payloads)
+    tracked = ingest.tracked_posts(feed, ["texas", "ok", "(two words"])
+    assert_rows(tracked.select("delivery_id"), zip([1, 2, 3]))
+    assert_rows(ingest.deleted_ids(feed), [("5",)])
+
+
 # The broken JSON in the following tests is made up for them.
 @pytest.mark.parametrize("broken", ["", '{"id":', post_line() + " x"])
 def test_malformed_json_stops_a_job_unless_it_is_to_be_dropped(spark, broken):

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from moodwire import schemas
 from moodwire.jobs import training
-from moodwire.learning import kmeans, suggestions, topics, word_vectors
+from moodwire.learning import kmeans, ridge, suggestions, topics, word_vectors
 from moodwire.learning.ratings import MoodModel, RatingModel
 from moodwire.operators import lexicon
 from moodwire.plans import learning
@@ -97,6 +97,12 @@ def test_ridge_for_a_vocabulary_too_large_to_broadcast(spark, tiny_limits):
     assert_nearly_optimal_ridge(RatingModel.fit(ratings(spark, rated)).weights, rated)
 
 
+def test_ridge_recovers_when_a_very_long_text_stalls_mllib(spark, monkeypatch):
+    monkeypatch.setattr(ridge, "MAX_MLLIB_ITERATIONS", 2)
+    rated = [("up", 3), ("down so", -2), ("so", 0)] * 6 + [("up down so " * 5000, 1)]
+    assert_nearly_optimal_ridge(RatingModel.fit(ratings(spark, rated)).weights, rated)
+
+
 def test_learned_word_list_has_whole_scores_on_the_rating_scale(spark, tmp_path):
     rated = [("superb", 5)] * 50 + [("", -5)] * 50 + [("okay", -3)] * 50
     training.learn_word_list(ratings(spark, rated), str(tmp_path))
