@@ -15,6 +15,7 @@ from moodwire.sources.search_index import TermQuery, open_index, search
 from moodwire.sources.topics import open_topic
 from moodwire.streaming import consumers
 from moodwire.streaming.feed_job import FeedJob, view_feed
+from moodwire.streaming.monitors import MONITORS, run_monitor
 from moodwire.streaming.runner import DRAIN, FOREVER, Schedule
 
 Command = Callable[[SparkSession, Namespace], None]
@@ -80,6 +81,39 @@ def _score_topic(spark: SparkSession, options: Namespace) -> None:
     )
 
 
+def _index_topic(spark: SparkSession, options: Namespace) -> None:
+    """Keep the index current from a topic of posts, until interrupted."""
+    messages = open_topic(spark, options.input_topic).read_stream()
+    index = open_index(spark, options.index)
+    consumers.index_messages(messages, index, options.checkpoint, _schedule(options, FOREVER))
+
+
+def _archive_topic(spark: SparkSession, options: Namespace) -> None:
+    """Archive the values of a topic, until interrupted."""
+    messages = open_topic(spark, options.input_topic).read_stream()
+    schedule = _schedule(options, FOREVER)
+    consumers.archive_messages(messages, options.archive, options.checkpoint, schedule)
+
+
+def _replay(spark: SparkSession, options: Namespace) -> None:
+    """Publish the archive's lines to a topic, without keys."""
+    lines = archive.read_lines(spark, options.batches)
+    open_topic(spark, options.input_topic).publish(lines.select("line").toDF("msg_value"))
+
+
+def _monitor(spark: SparkSession, options: Namespace) -> None:
+    """Keep one analysis of the feed current; print its first rows when the run ends."""
+    result = run_monitor(
+        options.job,
+        feed.read_stream(spark, options.feed, options.format),
+        _scorer(spark, options),
+        options.keywords or DEFAULT_KEYWORDS,
+        options.output,
+        _schedule(options, FOREVER),
+    )
+    result.show(options.show, truncate=False)
+
+
 def _search(spark: SparkSession, options: Namespace) -> None:
     """Print the index's complete documents that match a query."""
     search(open_index(spark, options.index), options.search).show(options.show, truncate=False)
@@ -155,6 +189,7 @@ _OPTIONS = {
     "index": dict(help="es://<nodes>/<index>, or a folder"),
     "input-topic": dict(help=f"topic of unscored posts: {_TOPIC_HELP}"),
     "interval": dict(type=float, default=Schedule().interval_seconds, help="seconds per batch"),
+    "job": dict(choices=MONITORS, help="the analysis to run"),
     "keywords": dict(nargs="*", help="words to follow; give none to keep every post"),
     "mode": dict(choices=MODES, help="default: pooled for reports, per_post for streams"),
     "name": dict(choices=sorted(all_plans()), metavar="NAME", help="one of: %(choices)s"),
@@ -168,6 +203,9 @@ _OPTIONS = {
     "word-list": dict(help="file of word<TAB>score lines"),
 }
 
+_SCHEDULE = "interval timeout drain"
+_STORES = "input-topic scored-topic index archive"
+
 # Each command with its required and its optional options.
 _COMMANDS: list[tuple[str, Command, str, str]] = [
     ("report", _report, "batches word-list", "mode index search on-malformed"),
@@ -176,15 +214,19 @@ _COMMANDS: list[tuple[str, Command, str, str]] = [
         "stream",
         _stream,
         "feed word-list checkpoint",
-        "format keywords mode input-topic scored-topic index archive show interval timeout drain",
+        f"format keywords mode {_STORES} show {_SCHEDULE}",
     ),
-    ("view-feed", _view_feed, "feed checkpoint", "format keywords show interval timeout drain"),
+    ("view-feed", _view_feed, "feed checkpoint", f"format keywords show {_SCHEDULE}"),
+    ("monitor", _monitor, "job feed word-list output", f"format keywords show {_SCHEDULE}"),
     (
         "score-topic",
         _score_topic,
         "input-topic scored-topic word-list checkpoint",
-        "on-malformed interval timeout drain",
+        f"on-malformed {_SCHEDULE}",
     ),
+    ("index-topic", _index_topic, "input-topic index checkpoint", _SCHEDULE),
+    ("archive-topic", _archive_topic, "input-topic archive checkpoint", _SCHEDULE),
+    ("replay", _replay, "batches input-topic", ""),
     ("search", _search, "index", "search show"),
     ("apply-deletes", _apply_deletes, "feed index", "format"),
     ("export", _export, "batches word-list output", "on-malformed"),

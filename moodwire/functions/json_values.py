@@ -1,8 +1,8 @@
 """Typed access to JSON that never coerces: a value of another type reads as null.
 
 ``from_json`` would turn the number 1 into the string "1", so JSON is parsed as a variant. The
-readers take it from the column :data:`DOCUMENT`. Paths are dotted member names, and the empty path
-is the document itself.
+readers expect the fields of :func:`parse` as columns. Paths are dotted member names, and the empty
+path is the document itself.
 """
 
 from collections.abc import Iterable
@@ -13,6 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 DOCUMENT = "_document"
+SOURCE = "_source"
 
 _END_MARK = "end of document"
 # ASCII, and the two other characters whose lower case has an ASCII letter: Kelvin and dotted I.
@@ -20,14 +21,25 @@ _WORD_CHARACTER_ESCAPES = (r"\u00", r"\u212a", r"\u0130")
 
 
 def parse(column: str) -> Column:
-    """The document for the JSON in ``column``; null if it is malformed or repeats a member name.
+    """A struct of :data:`DOCUMENT` and :data:`SOURCE` for the JSON in ``column``.
 
-    Spark's parser ignores whatever follows the first value. Parsing the text as the first of two
-    array elements reveals such leftovers, because they displace the second element.
+    It is null if the JSON is malformed or repeats a member name.
+
+    The text is parsed as the first of two array elements. The second, a known string, guards
+    against two habits of Spark's variants:
+
+    * The parser ignores whatever follows the first value. Such leftovers displace the mark.
+    * Strings are decoded in the JVM's default character set. Where that is not UTF-8 the mark's
+      accent is garbled, and :data:`SOURCE` keeps the text so that strings can be read from there.
     """
-    pair = f"""try_parse_json('[' || `{column}` || ',"{_END_MARK}"]')"""
-    is_intact = f"try_variant_get(pair, '$[1]', 'string') = '{_END_MARK}'"
-    return F.expr(f"get(filter(array({pair}), pair -> {is_intact}), 0)")
+    return F.expr(f"""
+        transform(array(try_parse_json('[' || `{column}` || ',"{_END_MARK} é"]')), pair -> CASE
+            WHEN try_variant_get(pair, '$[1]', 'string') = '{_END_MARK} é'
+                THEN named_struct('{DOCUMENT}', pair, '{SOURCE}', string(NULL))
+            WHEN startswith(try_variant_get(pair, '$[1]', 'string'), '{_END_MARK}')
+                THEN named_struct('{DOCUMENT}', pair, '{SOURCE}', `{column}`)
+        END)[0]
+    """)
 
 
 def is_blank(text: Column) -> Column:
@@ -47,18 +59,18 @@ def may_contain(text: Column, words: Iterable[str]) -> Column:
 
 def string(path: str) -> Column:
     """The string at ``path``. Of all JSON values, only strings can be cast to binary."""
-    return F.expr(f"CAST({_get(path, 'binary')} AS string)")
+    return F.expr(_as_text(_get(path, "binary"), f"'$.{path}'"))
 
 
 def strings(path: str) -> Column:
     """The array at ``path``, with null in place of each element that is no string."""
-    return F.expr(f"CAST({_get(path, 'array<binary>')} AS array<string>)")
+    return _as_texts(_get(path, "array<binary>"), f"$.{path}[%d]")
 
 
 def member_strings(path: str, member: str) -> Column:
     """The string ``member`` of each element of the array at ``path``, null where there is none."""
     elements = _get(path, f"array<struct<{member}:binary>>")
-    return F.expr(f"CAST({elements}.{member} AS array<string>)")
+    return _as_texts(f"{elements}.{member}", f"$.{path}[%d].{member}")
 
 
 def integer(path: str) -> Column:
@@ -88,6 +100,16 @@ def _exactly(path: str, sql_type: str) -> Column:
     return F.expr(f"if({has_type}, {_get(path, sql_type)}, NULL)")
 
 
+def _as_text(value: str, location: str) -> str:
+    return f"""CASE WHEN {SOURCE} IS NULL THEN string({value})
+        WHEN {value} IS NOT NULL THEN get_json_object({SOURCE}, {location}) END"""
+
+
+def _as_texts(values: str, location_format: str) -> Column:
+    element = _as_text("element", f"format_string('{location_format}', position)")
+    return F.expr(f"transform({values}, (element, position) -> {element})")
+
+
 def _get(path: str, sql_type: str = "variant") -> str:
     location = f"$[0].{path}" if path else "$[0]"
     return f"try_variant_get({DOCUMENT}, '{location}', '{sql_type}')"

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from moodwire.functions import json_values, places
 from moodwire.functions.text import distinct_strings
 from moodwire.operators import filters
-from moodwire.operators.parsing import OnMalformed, compute_once, with_document
+from moodwire.operators.parsing import OnMalformed, compute_once, with_document, without_document
 from moodwire.schemas import POST_COLUMNS
 
 # The columns that describe a place, by the member of a status that holds them.
@@ -57,7 +57,7 @@ def read_payloads(deliveries: DataFrame, on_malformed: OnMalformed = "drop") ->
         **{name: json_values.string(path) for name, path in PLACE_PATHS.items()},
     }
     location = places.city_and_state(*(_or_empty(name) for name in PLACE_PATHS))
-    return parsed.withColumns(members).drop(json_values.DOCUMENT).withColumns(location)
+    return without_document(parsed.withColumns(members)).withColumns(location)
 
 
 def statuses(deliveries: DataFrame) -> DataFrame:

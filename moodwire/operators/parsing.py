@@ -16,8 +16,7 @@ def compute_once(rows: DataFrame, columns: dict[str, Column]) -> DataFrame:
     The optimizer copies a projected expression into every filter that uses it. It does not copy
     from a generator, so the columns are emitted by one that yields exactly one row.
     """
-    record = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return rows.select("*", F.inline(F.array(record)))
+    return _emit(rows, F.struct(*(column.alias(name) for name, column in columns.items())))
 
 
 def with_document(rows: DataFrame, source: str, on_malformed: OnMalformed = "drop") -> DataFrame:
@@ -33,4 +32,13 @@ def with_document(rows: DataFrame, source: str, on_malformed: OnMalformed = "dro
     if on_malformed == "fail":
         failure = F.raise_error(F.concat(F.lit(f"Malformed JSON in {source}: "), text))
         document = F.when(text.isNotNull(), F.coalesce(document, failure))
-    return compute_once(rows, {json_values.DOCUMENT: document})
+    return _emit(rows, document)
+
+
+def without_document(rows: DataFrame) -> DataFrame:
+    """Remove what :func:`with_document` added."""
+    return rows.drop(json_values.DOCUMENT, json_values.SOURCE)
+
+
+def _emit(rows: DataFrame, record: Column) -> DataFrame:
+    return rows.select("*", F.inline(F.array(record)))

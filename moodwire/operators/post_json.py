@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from moodwire.functions import json_values
 from moodwire.functions.text import distinct_strings, no_strings
-from moodwire.operators.parsing import OnMalformed, compute_once, with_document
+from moodwire.operators.parsing import OnMalformed, compute_once, with_document, without_document
 from moodwire.schemas import POST_COLUMNS, POST_MEMBERS
 
 MemberReader = Callable[[str], Column]
@@ -48,7 +48,7 @@ def decode(
     """
     extras = {name: read(name) for name, read in (extra_members or {}).items()}
     typed = compute_once(with_document(rows, source, on_malformed), _members() | extras)
-    return complete_posts(typed.drop(json_values.DOCUMENT))
+    return complete_posts(without_document(typed))
 
 
 def decode_scored(messages: DataFrame, *carried: Column | str) -> DataFrame:

@@ -4,13 +4,14 @@ A batch folder's name ends in the batch's time in epoch milliseconds. This libra
 ``<archive>/batch=<milliseconds>`` and reads any name of that kind.
 
 Loading history that way would create 8,640 tiny folders per day. It is therefore written as one
-*bundle* per day, ``<archive>/batches=<date>``, in which each line starts with the milliseconds of
+*bundle* per day, ``<archive>/batches=<date>``, in which each line starts with the microseconds of
 its batch and a tab. Readers treat both kinds of folder alike.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moodwire import settings
 from moodwire.functions.times import utc_date
 from moodwire.operators import post_json
 from moodwire.operators.parsing import OnMalformed
@@ -58,7 +59,7 @@ def write_batch(values: DataFrame, archive: str, batch_millis: int) -> None:
 def write_history(lines: DataFrame, archive: str) -> None:
     """Add many batches at once, as bundles, from rows with ``batch_time`` and ``line``."""
     # To JSON a tab is the same as a line break: fine between values, an error inside a string.
-    stamped = F.concat_ws("\t", F.unix_millis("batch_time"), _as_one_line(F.col("line"), "\t"))
+    stamped = F.concat_ws("\t", F.unix_micros("batch_time"), _as_one_line(F.col("line"), "\t"))
     bundles = lines.select(utc_date("batch_time").alias("batches"), stamped)
     bundles.write.mode("append").partitionBy("batches").text(archive)
 
@@ -70,7 +71,7 @@ def _as_one_line(text: Column, filler: str) -> Column:
 def _lines_of(spark: SparkSession, paths: list[str]) -> DataFrame:
     is_bundle = _folder_name().startswith("batches=")
     stamp = F.substring_index("value", "\t", 1)
-    time = F.when(is_bundle, F.timestamp_millis(stamp.cast("bigint"))).otherwise(_folder_time())
+    time = F.when(is_bundle, F.timestamp_micros(stamp.cast("bigint"))).otherwise(_folder_time())
     line = F.when(is_bundle, F.substr("value", F.length(stamp) + 2)).otherwise(F.col("value"))
     return _load(spark, paths, "text").select(
         time.alias("batch_time"), "_metadata.file_name", line.alias("line")
@@ -89,10 +90,6 @@ def _folder_time() -> Column:
 
 def _load(spark: SparkSession, paths: list[str], file_format: str) -> DataFrame:
     """By default Spark lists each folder in a task of its own, which is slow for tiny batches."""
-    before = spark.conf.get(_LISTING_TASKS_SETTING)
-    tasks = min(int(before), 2 * spark.sparkContext.defaultParallelism)
-    spark.conf.set(_LISTING_TASKS_SETTING, tasks)
-    try:
+    tasks = 2 * spark.sparkContext.defaultParallelism
+    with settings.overridden(spark, _LISTING_TASKS_SETTING, tasks):
         return spark.read.load(paths, file_format, recursiveFileLookup=True)
-    finally:
-        spark.conf.set(_LISTING_TASKS_SETTING, before)

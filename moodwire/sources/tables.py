@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from moodwire import settings
 from moodwire.functions.emotion import sums
 from moodwire.operators import ordering
 from moodwire.sources import folders
@@ -27,6 +28,7 @@ GRACE_SECONDS = 1800
 
 Transform = Callable[[DataFrame], DataFrame]
 
+_TIME_ENCODING_SETTING = "spark.sql.parquet.outputTimestampType"
 _PART_NAME = re.compile(r"(\d+)-(\d+)(?:-(.+))?")
 
 
@@ -109,8 +111,10 @@ class StoredTable:
 
     def _add_part(self, rows: DataFrame, first: int, last: int, batch_key: str | None) -> None:
         folder = f"{self._path}/{first:010d}-{last:010d}" + (f"-{batch_key}" if batch_key else "")
-        if not folders.publish(self._spark, folder, rows.write.parquet):
-            raise FileExistsError(f"Another job is writing to {self._path}")
+        # Spark's default encoding of times has no statistics by which readers could skip files.
+        with settings.overridden(rows.sparkSession, _TIME_ENCODING_SETTING, "TIMESTAMP_MICROS"):
+            if not folders.publish(self._spark, folder, rows.write.parquet):
+                raise FileExistsError(f"Another job is writing to {self._path}")
         self._own_parts.add(folder)
         if first < last:
             self._remove_own_superseded_parts()

@@ -7,7 +7,7 @@ import pytest
 
 from moodwire import cli
 from moodwire.jobs import exports
-from moodwire.sources import editions
+from moodwire.sources import archive, editions
 from moodwire.sources.topics import TableTopic
 from tests.builders import START, place, status
 from tests.comparison import assert_rows
@@ -96,6 +96,33 @@ def test_scoring_the_input_topic_again_gives_the_same_messages(spark, home, run)
     assert_rows(second.select("msg_value"), first.select("msg_value").collect())
 
 
+def test_a_replayed_archive_can_fill_a_new_index_and_archive(spark, home, run):
+    run("replay --batches '@/archive/*' --input-topic @/replay")
+    run("index-topic --input-topic @/replay --index @/index2 --checkpoint @/indexing --drain")
+    run("archive-topic --input-topic @/replay --archive @/archive2 --checkpoint @/copying --drain")
+    assert "vile" in run("search --index @/index2 --search state_code:OH")
+    original = archive.read_lines(spark, f"{home}/archive/*")
+    copy = archive.read_lines(spark, f"{home}/archive2/*")
+    assert_rows(copy.select("line"), original.select("line").collect())
+
+
+@pytest.mark.parametrize(
+    "job, printed",
+    [
+        ("live-report", "Texas is superb"),
+        ("mood-shifts", "baseline_posts"),
+        ("hashtag-bursts", "first_time"),
+        ("keyword-windows", "america"),
+        ("state-hours", "hour_start"),
+        ("reply-pairs", "parent_sentiment"),
+        ("first-deliveries", "not tracked"),
+    ],
+)
+def test_monitors_run_on_the_feed(run, job, printed):
+    inputs = "--feed @/feed --format json --word-list @/words.tsv"
+    assert printed in run(f"monitor --job {job} {inputs} --output @/{job} --show 30 --drain")
+
+
 def test_archive_maintenance(spark, home, run):
     batches = "--batches '@/archive/*'"
     run(f"export {batches} --word-list @/words.tsv --output @/export")

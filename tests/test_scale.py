@@ -1,10 +1,13 @@
 """The properties that let jobs scale: what is shuffled, what is read, and how hot keys spread."""
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from moodwire.operators import joins, ordering
+from moodwire.operators import history, joins, ordering
 from moodwire.plans.catalog import all_plans
+from moodwire.sources.tables import KeyedTable
+from tests.builders import at, frame
 from tests.comparison import assert_rows, rows_of
 
 
@@ -61,6 +64,18 @@ def test_groups_are_trimmed_before_the_shuffle(physical_plan, name):
     assert ", Partial\n" in physical_plan(name)
 
 
+def test_history_is_pruned_by_time_in_the_files(spark, tmp_path, capsys):
+    table = KeyedTable(spark, str(tmp_path), "time timestamp, n int", ["time"])
+    for day in (0, 5):
+        batch = frame(spark, "time timestamp, n int", [(at(days=day), day)])
+        table.upsert(batch)
+    history.around(table.read(), batch, "time").explain("formatted")
+    assert "GreaterThanOrEqual(time," in capsys.readouterr().out
+    footers = [pq.read_metadata(file) for file in tmp_path.glob("*/*.parquet")]
+    statistics = [footer.row_group(0).column(0).statistics for footer in footers if footer.num_rows]
+    assert sorted(column.min for column in statistics) == [at(days=0), at(days=5)]
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salting_does_not_change_a_join(spark, skewed, tiny_limits, how):
     lookup = spark.range(0, 300).select(F.col("id").alias("key"), F.col("id").alias("right"))

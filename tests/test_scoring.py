@@ -32,7 +32,7 @@ def examples(spark):
 
 
 def test_words_are_lower_cased_ascii_runs(spark):
-    split = posts(spark, [post(1, "It's #Ok_2 naïve K\U0001f335x")]).select(words())
+    split = posts(spark, [post(1, "It's #Ok_2 naïve \u212a\U0001f335x")]).select(words())
     assert split.first()[0] == ["it", "s", "ok_2", "na", "ve", "k", "x"]
 
 
