@@ -1,15 +1,21 @@
 """Every plan against its DuckDB statement, on ordinary, awkward and empty captures."""
 
+from concurrent.futures import ThreadPoolExecutor
+
+import pyarrow.parquet as pq
 import pytest
 
 from moodwire.plans.catalog import all_plans
+from moodwire.sources import file_streams
+from moodwire.sources.capture import TABLES
+from tests import builders, odd_rows
 from tests.comparison import assert_matches_sql, run_sql
 
 PLANS = all_plans()
 WITH_SQL = [name for name, plan in PLANS.items() if plan.sql]
 WITHOUT_SQL = [name for name, plan in PLANS.items() if not plan.sql]
 
-# Between them, these plans reach every branch that depends on a size limit.
+# Between them, these plans reach every kind of join, lookup and numbering that has a size limit.
 SIZE_DEPENDENT = [
     "score_posts",
     "score_sentiment_join",
@@ -27,11 +33,26 @@ SIZE_DEPENDENT = [
 ]
 
 
+def compare(spark, name, data_dir):
+    assert_matches_sql(PLANS[name].run(spark, data_dir), PLANS[name].sql, data_dir)
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """The outcome of each selected comparison. Tiny jobs mostly wait, so several run at once."""
+    tests = (test for test in request.session.items if "comparisons" in test.fixturenames)
+    cases = [(test.callspec.params["capture"], test.callspec.params["name"]) for test in tests]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return {
+            (capture, name): pool.submit(compare, spark, name, request.getfixturevalue(capture))
+            for capture, name in cases
+        }
+
+
 @pytest.mark.parametrize("name", WITH_SQL)
 @pytest.mark.parametrize("capture", ["sample_capture", "odd_capture", "empty_capture"])
-def test_plan_matches_its_sql(spark, request, capture, name):
-    data_dir = request.getfixturevalue(capture)
-    assert_matches_sql(PLANS[name].run(spark, data_dir), PLANS[name].sql, data_dir)
+def test_plan_matches_its_sql(comparisons, capture, name):
+    comparisons[capture, name].result()
 
 
 def test_captures_give_every_statement_some_rows(any_capture):
@@ -40,7 +61,19 @@ def test_captures_give_every_statement_some_rows(any_capture):
 
 @pytest.mark.parametrize("name", SIZE_DEPENDENT)
 def test_paths_for_huge_inputs_give_the_same_result(spark, odd_capture, tiny_limits, name):
-    assert_matches_sql(PLANS[name].run(spark, odd_capture), PLANS[name].sql, odd_capture)
+    compare(spark, name, odd_capture)
+
+
+@pytest.mark.parametrize("name", ["stream_feed_all_sinks", "stream_topic_scoring", "batch_report"])
+def test_tables_of_several_files_and_streams_of_several_batches(spark, tmp_path, monkeypatch, name):
+    monkeypatch.setattr(file_streams, "BATCH_BYTES_PER_CORE", 1)
+    for table, rows in odd_rows.tables().items():
+        folder = tmp_path / f"{table}.parquet"
+        folder.mkdir()
+        for part in range(3):
+            third = builders.arrow_table(TABLES[table], rows[part::3])
+            pq.write_table(third, folder / f"{part}.parquet")
+    compare(spark, name, str(tmp_path))
 
 
 @pytest.mark.parametrize("name", WITHOUT_SQL)
