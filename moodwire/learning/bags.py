@@ -1,7 +1,7 @@
 """Summing values per word over bags of words, as the inner step of an iterative job."""
 
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,9 +15,9 @@ from moodwire.operators import joins
 BagSums = Callable[[DataFrame], DataFrame]
 
 
-def store(rows: DataFrame) -> DataFrame:
-    """Turn rows that have an array ``words`` into bags: numbered, and computed only once."""
-    return workspace.materialize(rows.withColumn("bag_no", F.monotonically_increasing_id()))
+def stored(rows: DataFrame) -> AbstractContextManager[DataFrame]:
+    """Rows that have an array ``words`` as bags: numbered, and kept for the length of a block."""
+    return workspace.temporary_table(rows.withColumn("bag_no", F.monotonically_increasing_id()))
 
 
 def per_word(bags: DataFrame, *aggregates: Column) -> DataFrame:

@@ -17,19 +17,19 @@ def suggest_scores(
     the mean of its distinct words, and then every unlisted word the mean of its posts.
     """
     # Listed words never change, so a bag holds only their total beside the unlisted words.
-    unlisted = bags.store(
-        scorer.word_by_word(posts, repeats=False).selectExpr(
-            "size(scored_words) AS word_count",
-            "aggregate(scored_words, 0L, (sum, word) -> sum + nvl(word.score, 0)) AS listed",
-            "filter(scored_words, word -> word.score IS NULL).word AS words",
-        )
+    reduced = scorer.word_by_word(posts, repeats=False).selectExpr(
+        "size(scored_words) AS word_count",
+        "aggregate(scored_words, 0L, (sum, word) -> sum + nvl(word.score, 0)) AS listed",
+        "filter(scored_words, word -> word.score IS NULL).word AS words",
     )
     post_value = (F.col("listed") + F.col("suggested_score")) / F.col("word_count")
     over_posts = [F.count("*").alias("posts"), F.avg(post_value).alias("suggested_score")]
 
-    at_start = unlisted.withColumn("suggested_score", F.lit(0.0))
-    values = workspace.checkpoint(bags.per_word(at_start, *over_posts))
-    with bags.repeated_sums(unlisted, values) as sum_up:
-        for _ in range(iterations - 1):
-            values = workspace.checkpoint(bags.per_word(sum_up(values.drop("posts")), *over_posts))
+    with bags.stored(reduced) as unlisted:
+        at_start = unlisted.withColumn("suggested_score", F.lit(0.0))
+        values = workspace.checkpoint(bags.per_word(at_start, *over_posts))
+        with bags.repeated_sums(unlisted, values) as sum_up:
+            for _ in range(iterations - 1):
+                summed = sum_up(values.drop("posts"))
+                values = workspace.checkpoint(bags.per_word(summed, *over_posts))
     return values.where(F.col("posts") >= min_posts)

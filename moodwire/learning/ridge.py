@@ -26,12 +26,16 @@ def fit(examples: DataFrame, min_examples: int, penalty: float) -> DataFrame:
     ``examples`` has the columns ``words`` and ``rating``. The result has a row for each ``word``
     of at least ``min_examples`` examples and one for :data:`CONSTANT`, with the number of
     ``ratings`` behind it and its ``weight``.
+    """
+    with bags.stored(examples.withColumn("words", F.array_append("words", CONSTANT))) as stored:
+        return _solve(stored, min_examples, penalty)
+
+
+def _solve(examples: DataFrame, min_examples: int, penalty: float) -> DataFrame:
+    """Use MLlib, the quickest way, where it works; otherwise keep the model in a DataFrame.
 
-    MLlib is the quickest way, but it sends the whole model to every task, and a few very long texts
-    can stall it. For a vocabulary too large to broadcast, or if it does not converge, the model is
-    solved for in a DataFrame instead.
+    MLlib sends the whole model to every task, and a few very long texts can stall it.
     """
-    examples = bags.store(examples.withColumn("words", F.array_append("words", CONSTANT)))
     vocabulary = workspace.checkpoint(
         bags.per_word(_without_repeats(examples), F.count("*").alias("ratings")).where(
             (F.col("ratings") >= min_examples) | (F.col("word") == CONSTANT)

@@ -41,18 +41,18 @@ def learn(
     a resolved word list, one dimension follows feeling rather than subject.
     """
     axes = [f"axis_{number}" for number in range(dimensions)]
-    texts = bags.store(posts.select(content_words().alias("words")).distinct())
     store = workspace.IterationStore()
-    coordinates = store.save(
-        bags.per_word(texts, F.count("*").alias("posts"))
-        .where(F.col("posts") >= min_posts)
-        .withColumns({axis: _random_coordinate(axis, seed) for axis in axes})
-    )
-    if word_scores is not None:
-        coordinates = store.save(_with_scores_on(axes[0], coordinates, word_scores))
-    with bags.repeated_sums(texts, coordinates) as sum_up:
-        for _ in range(_PASSES):
-            coordinates = store.save(_mean_context(_centred(coordinates, axes), sum_up, axes))
+    with bags.stored(posts.select(content_words().alias("words")).distinct()) as texts:
+        coordinates = store.save(
+            bags.per_word(texts, F.count("*").alias("posts"))
+            .where(F.col("posts") >= min_posts)
+            .withColumns({axis: _random_coordinate(axis, seed) for axis in axes})
+        )
+        if word_scores is not None:
+            coordinates = store.save(_with_scores_on(axes[0], coordinates, word_scores))
+        with bags.repeated_sums(texts, coordinates) as sum_up:
+            for _ in range(_PASSES):
+                coordinates = store.save(_mean_context(_centred(coordinates, axes), sum_up, axes))
     return workspace.checkpoint(
         _centred(coordinates, axes)
         .select("word", "posts", "noise", F.array(*axes).alias("vector"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from moodwire import workspace
 from moodwire.functions import emotion
-from moodwire.functions.text import is_word
+from moodwire.functions.text import is_word, words
 from moodwire.operators import ordering
 from moodwire.operators.scoring import Scorer
 
@@ -41,10 +41,11 @@ def usage(posts: DataFrame, entries: DataFrame) -> DataFrame:
 
 def change_impact(posts: DataFrame, old: Scorer, new: Scorer) -> DataFrame:
     """Per state, how many posts a new word list rescores or flips, and how the ranking moves."""
-    with_old = old.per_post(posts).withColumnRenamed("sentiment", "old_sentiment")
+    split = posts.select("state_code", words().alias("words"))
+    with_old = old.per_post(split, "words").withColumnRenamed("sentiment", "old_sentiment")
     before, after = F.col("old_sentiment"), F.col("sentiment")
     states = (
-        new.per_post(with_old)
+        new.per_post(with_old, "words")
         .groupBy("state_code")
         .agg(
             F.count("*").alias("posts"),

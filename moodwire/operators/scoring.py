@@ -43,9 +43,10 @@ class Scorer:
         """Whether scoring per post is a plain projection, which a stream can run as it is."""
         return self._lookup.is_inline
 
-    def per_post(self, posts: DataFrame) -> DataFrame:
-        """Add ``sentiment`` and ``passion`` to every row."""
-        matched = self._lookup.matches(posts, words(), "_matches", "score")
+    def per_post(self, posts: DataFrame, words_column: str | None = None) -> DataFrame:
+        """Add ``sentiment`` and ``passion``. If the texts are split already, name the column."""
+        split = F.col(words_column) if words_column else words()
+        matched = self._lookup.matches(posts, split, "_matches", "score")
         scores = {"sentiment": _add_up("match"), "passion": _add_up("abs(bigint(match))")}
         return matched.withColumns(scores).drop("_matches")
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from moodwire.functions import emotion
 from moodwire.functions.text import is_word, words
 from moodwire.operators.lookup import WordLookup
+from moodwire.operators.scoring import Scorer
 
 
 class TrackMatcher:
@@ -24,9 +25,10 @@ class TrackMatcher:
         """Whether matching is a plain projection, which a stream can run as it is."""
         return self._lookup.is_inline
 
-    def with_tracks(self, posts: DataFrame) -> DataFrame:
+    def with_tracks(self, posts: DataFrame, words_column: str | None = None) -> DataFrame:
         """Add ``tracks``, the distinct names of the tracks that each row belongs to."""
-        return self._with_hits(posts).drop("_hits")
+        split = F.col(words_column) if words_column else words()
+        return self._with_hits(posts, split).drop("_hits")
 
     def route(self, posts: DataFrame) -> DataFrame:
         """One row per post and track it belongs to, with the sorted ``keywords`` that matched."""
@@ -34,14 +36,14 @@ class TrackMatcher:
         def is_of_track(hit: Column) -> Column:
             return F.array_contains(hit["tracks"], F.col("track_name"))
 
-        routed = self._with_hits(posts).withColumn("track_name", F.explode_outer("tracks"))
+        routed = self._with_hits(posts, words()).withColumn("track_name", F.explode_outer("tracks"))
         matched = F.sort_array(F.filter("_hits", is_of_track)["keyword"])
         return routed.dropna(subset="track_name").select(
             *posts.columns, "track_name", matched.alias("keywords")
         )
 
-    def _with_hits(self, posts: DataFrame) -> DataFrame:
-        hits = self._lookup.matches(posts, F.array_distinct(words()), "_hits")
+    def _with_hits(self, posts: DataFrame, split: Column) -> DataFrame:
+        hits = self._lookup.matches(posts, F.array_distinct(split), "_hits")
         return hits.withColumn("tracks", F.array_distinct(F.flatten("_hits.tracks")))
 
 
@@ -50,12 +52,18 @@ def keywords(track_terms: DataFrame) -> DataFrame:
     return track_terms.select("track_name", F.lower("keyword").alias("word")).where(is_word("word"))
 
 
-def emotion_by_track(scored: DataFrame, matcher: TrackMatcher) -> DataFrame:
+def score_and_match(posts: DataFrame, scorer: Scorer, matcher: TrackMatcher) -> DataFrame:
+    """Add ``sentiment``, ``passion`` and ``tracks``, splitting each text only once."""
+    scored = scorer.per_post(posts.withColumn("_split", words()), "_split")
+    return matcher.with_tracks(scored, "_split").drop("_split")
+
+
+def emotion_by_track(posts: DataFrame, scorer: Scorer, matcher: TrackMatcher) -> DataFrame:
     """Emotion per track and state, with the ``share`` of the state's posts that the track has."""
     # Every post also counts under a null track, which gives the state's size in the same pass.
     tracks_and_all = F.array_append("tracks", F.lit(None).cast("string"))
     totals = (
-        matcher.with_tracks(scored)
+        score_and_match(posts, scorer, matcher)
         .withColumn("track_name", F.explode(tracks_and_all))
         .groupBy("track_name", "state_code")
         .agg(*emotion.totals())

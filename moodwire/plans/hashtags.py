@@ -29,8 +29,8 @@ TRACK_FILTER_SQL = f"SELECT track_name, id, text, retweet, keywords FROM {sql.by
 def emotion_by_track(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each state feels about each tracked topic, leaving out retweets."""
     capture = Capture(spark, data_dir)
-    originals = filters.originals(capture.scored_posts())
-    return tracks.emotion_by_track(originals, capture.track_matcher())
+    originals = filters.originals(capture.texts("posts"))
+    return tracks.emotion_by_track(originals, capture.scorer(), capture.track_matcher())
 
 
 EMOTION_BY_TRACK_SQL = f"""

@@ -57,8 +57,9 @@ WORD_MATCHES_SQL = f"""
 
 def score_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each post with its words, sentiment and passion."""
-    scored = Capture(spark, data_dir).scored_posts()
-    return scored.select("id", "state_code", words().alias("words"), "sentiment", "passion")
+    capture = Capture(spark, data_dir)
+    split = capture.texts("posts").select("id", "state_code", words().alias("words"))
+    return capture.scorer().per_post(split, "words")
 
 
 SCORE_POSTS_SQL = f"""

@@ -57,11 +57,12 @@ class RedeliveryFilter:
 
     def _revise(self, new: DataFrame, key: str) -> None:
         nearby = history.around(self._sightings.read(), new, "period", self._silence)
-        known = workspace.checkpoint(nearby.join(new, "id", "left_semi"))
-        together = new.withColumn("is_new", F.lit(True)).unionByName(known, True)
-        passing = self._after_silence(_merge_sightings(together))
-        withdrawn = self._after_silence(known).join(passing, "delivery_id", "left_anti")
-        self._passed.revise(passing.where("is_new"), withdrawn.select("delivery_id"), key)
+        with workspace.temporary_table(nearby.join(new, "id", "left_semi")) as known:
+            marked = new.withColumn("is_new", F.lit(True))
+            together = marked.unionByName(known, allowMissingColumns=True)
+            passing = self._after_silence(_merge_sightings(together))
+            withdrawn = self._after_silence(known).join(passing, "delivery_id", "left_anti")
+            self._passed.revise(passing.where("is_new"), withdrawn.select("delivery_id"), key)
 
     def _after_silence(self, sightings: DataFrame) -> DataFrame:
         seen_before = F.lag("last_seen").over(Window.partitionBy("id").orderBy("period"))

@@ -39,9 +39,9 @@ class ReplyPairs:
         def pair(batch: DataFrame, key: str) -> None:
             if self._seen.has_batch(key):
                 return
-            new = workspace.checkpoint(scorer.per_post(batch).drop("text", "passion"))
-            self._pairs.append(self._pairs_involving(new), key)
-            self._seen.append(new, key)
+            with workspace.temporary_table(scorer.per_post(batch).drop("text", "passion")) as new:
+                self._pairs.append(self._pairs_involving(new), key)
+                self._seen.append(new, key)
 
         statuses = ingest.statuses(deliveries).select(
             "delivery_id", "received_at", "status_id", "reply_to", "text"

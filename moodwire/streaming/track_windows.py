@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from moodwire.functions import emotion
 from moodwire.operators import filters
 from moodwire.operators.scoring import Scorer
-from moodwire.operators.tracks import TrackMatcher
+from moodwire.operators.tracks import TrackMatcher, score_and_match
 from moodwire.sources.tables import KeyedTable
 from moodwire.streaming.runner import FOREVER, Schedule, StreamRunner
 
@@ -39,7 +39,7 @@ class TrackWindows:
         """Update the windows from a stream of posts."""
 
         def score_by_track(rows: DataFrame) -> DataFrame:
-            matched = matcher.with_tracks(scorer.per_post(filters.originals(rows)))
+            matched = score_and_match(filters.originals(rows), scorer, matcher)
             track = F.explode_outer("tracks").alias("track_name")
             return matched.select("batch_time", "sentiment", track).dropna(subset="track_name")
 

@@ -42,7 +42,14 @@ def test_json_is_parsed_once(physical_plan, name):
 
 @pytest.mark.parametrize(
     "name",
-    ["emotion_by_state", "top_posts_by_state", "state_word_contributions", "lexicon_usage"],
+    [
+        "score_posts",
+        "emotion_by_state",
+        "emotion_by_track",
+        "top_posts_by_state",
+        "state_word_contributions",
+        "lexicon_usage",
+    ],
 )
 def test_text_is_split_once(physical_plan, name):
     assert physical_plan(name).count("regexp_extract_all") == 1
