@@ -15,7 +15,7 @@ from moodwire.plans import feed_job as feed_plans
 from moodwire.plans import messages, search_index, streams
 from moodwire.plans import shared_sql as sql
 from moodwire.schemas import POST, POST_COLUMNS
-from moodwire.sources import archive
+from moodwire.sources import archive, tables
 from moodwire.sources.capture import TABLES, Capture
 from moodwire.sources.topics import TableTopic
 from moodwire.streaming import consumers, feed_job, post_scoring
@@ -57,11 +57,13 @@ def deliver(spark, tmp_path):
 
 
 @pytest.fixture
-def rough_ride(deliver, folder):
+def rough_ride(deliver, folder, monkeypatch):
     """Yield a stream three times, each with another random third of an odd table.
 
-    After each run the job loses the record of its last batch, and so must replay it.
+    After each run the job loses the record of its last batch, and so must replay it. Its tables
+    merge their parts as early as the second batch.
     """
+    monkeypatch.setattr(tables, "MERGE_FACTOR", 2)
 
     def streams_of(table):
         rows = odd_rows.tables()[table]
