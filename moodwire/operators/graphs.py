@@ -27,17 +27,17 @@ def both_directions(links: DataFrame) -> DataFrame:
     return links.select(F.inline(F.array(*directions)), *rest)
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, join: joins.Join | None = None) -> DataFrame:
     """Each linked ``node`` with its ``component``, which is the component's lowest node.
 
     Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
     MapReduce and Beyond" (2014). Long chains need only logarithmically many passes, and the number
-    of links never grows.
+    of links never grows. Unless a ``join`` is given, one is chosen by the size of the graph.
     """
     store = workspace.IterationStore()
     ends = links.columns[:2]
     edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("neighbour"))
-    join = joins.choose_join(both_directions(edges))
+    join = join or joins.choose_join(both_directions(edges))
     while True:
         edges = store.save(_small_star(_large_star(edges, join), join))
         if _are_stars(edges):

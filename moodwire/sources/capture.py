@@ -13,7 +13,7 @@ from moodwire import schemas, workspace
 from moodwire.operators import lexicon
 from moodwire.operators.scoring import Scorer
 from moodwire.operators.tracks import TrackMatcher
-from moodwire.sources import archive, folders, word_lists
+from moodwire.sources import archive, word_lists
 from moodwire.sources.file_streams import open_stream
 from moodwire.sources.search_index import TableIndex
 from moodwire.sources.topics import TableTopic
@@ -30,9 +30,6 @@ TABLES = {
     "track_terms": schemas.TRACK_TERM,
 }
 
-_TRIVIAL_BYTES = 512 * 1024
-_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
-
 
 class Capture:
     """The tables ``<path>/<name>.parquet``, each a file or a folder. They are never changed."""
@@ -47,13 +44,13 @@ class Capture:
 
     def texts(self, name: str) -> DataFrame:
         """Like :meth:`table`, for a job that will parse or split the text of every row."""
-        return self._spread_if_small(self.table(name), name)
+        return workspace.spread_if_small(self.table(name), self._location(name))
 
     def stream(self, name: str) -> DataFrame:
         """Like :meth:`texts`, as a stream."""
         # A file stream takes a folder or a pattern; the braces make a pattern of a single file.
         rows = open_stream(self.spark, self._location(f"{{{name}}}"), TABLES[name])
-        return self._spread_if_small(rows, name)
+        return workspace.spread_if_small(rows, self._location(name))
 
     def halves(self, name: str, time: str) -> tuple[DataFrame, DataFrame]:
         """A table's rows up to their mean ``time``, and those after it, to replay in two steps."""
@@ -116,13 +113,6 @@ class Capture:
     def _location(self, name: str) -> str:
         return f"{self.path}/{name}.parquet"
 
-    def _spread_if_small(self, rows: DataFrame, name: str) -> DataFrame:
-        """Deal out a table that is too small to give most cores a split. Large ones never move."""
-        cores = self.spark.sparkContext.defaultParallelism
-        size = folders.size(self.spark, self._location(name))
-        leaves_cores_idle = _TRIVIAL_BYTES < size <= _SMALLEST_SPLIT_BYTES * cores / 2
-        return rows.repartition(cores) if leaves_cores_idle else rows
-
     @cached_property
     def _output_folder(self) -> str:
         return workspace.new_folder(self.spark, "run")

@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Callable
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -57,12 +58,25 @@ def publish(spark: SparkSession, path: str, write: Callable[[str], None]) -> boo
     return True
 
 
+def write_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small new file."""
+    file_system, location = _resolve(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(content)
+
+
 def remove(spark: SparkSession, own_folder: str) -> None:
     """Delete a folder that the caller itself made earlier in this run."""
     file_system, location = _resolve(spark, own_folder)
     file_system.delete(location, True)
 
 
+def remove_at_exit(spark: SparkSession, own_folder: str) -> None:
+    """Like :func:`remove`, but only when the application ends."""
+    file_system, location = _resolve(spark, own_folder)
+    file_system.deleteOnExit(location)
+
+
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = _path(spark, path)
     return location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), location

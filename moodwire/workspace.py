@@ -11,6 +11,9 @@ from moodwire.sources import folders
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_TRIVIAL_BYTES = 512 * 1024
+_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that every executor can reach.
@@ -42,6 +45,15 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(max(cores, len(rows.inputFiles())), *keys)
 
 
+def spread_if_small(rows: DataFrame, path: str) -> DataFrame:
+    """Deal out the table at ``path`` if it is too small to give most cores a split."""
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    size = folders.size(spark, path)
+    leaves_cores_idle = _TRIVIAL_BYTES < size <= _SMALLEST_SPLIT_BYTES * cores / 2
+    return rows.repartition(cores) if leaves_cores_idle else rows
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` during a block that uses them several times. Lost parts are recomputed."""
@@ -59,7 +71,10 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` now into a Parquet table, which later steps can prune and size."""
+    """Compute ``rows`` now into a Parquet table, which later steps can prune and size.
+
+    The table is removed when the application ends.
+    """
     return IterationStore().save(rows)
 
 
@@ -88,6 +103,7 @@ class IterationStore:
         spark = state.sparkSession
         folder = new_folder(spark, "intermediate")
         state.write.parquet(folder)
+        folders.remove_at_exit(spark, folder)
         self.clear(spark)
         self._folder = folder
         return spark.read.schema(state.schema).parquet(folder)
