@@ -50,6 +50,19 @@ class BytePairTokenizer:
         tokens = self._tokens
         return workers.apply(lambda lists: _decode(lists, tokens.value), _id_list(ids), "binary")
 
+    def round_trip(self, text: Column | str) -> Column:
+        """A struct of a text's ``ids`` and the bytes ``decoded`` from them.
+
+        It equals :meth:`decode` after :meth:`encode`, with one Python worker per task, not two.
+        """
+        encoder, tokens = self._encoder, self._tokens
+
+        def there_and_back(texts: pa.Array) -> pa.Array:
+            ids = encoder.value.cache.encode(texts)
+            return pa.StructArray.from_arrays([ids, _decode(ids, tokens.value)], ["ids", "decoded"])
+
+        return workers.apply(there_and_back, whole_text(text), "ids array<int>, decoded binary")
+
     def reencode(self, old_ids: Column | str, text: Column | str) -> Column:
         """The same as ``encode(text)``, given what :meth:`encode` made of an earlier version.
 

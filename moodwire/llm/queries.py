@@ -147,12 +147,12 @@ def packed_pieces(spark: SparkSession, corpus: str, tokenizers: str | None = Non
 def token_round_trip(spark: SparkSession, corpus: str, tokenizers: str | None = None) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of what they decode to."""
     bpe = BytePairTokenizer(spark, Vocabulary.read(tokenizer_file(BYTE_VOCABULARY, tokenizers)))
-    encoded = table(spark, corpus, "documents").select("doc_id", bpe.encode("text").alias("ids"))
-    return encoded.select(
+    docs = table(spark, corpus, "documents").select("doc_id", bpe.round_trip("text").alias("trip"))
+    return docs.select("doc_id", "trip.*").select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(bpe.decode("ids"), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

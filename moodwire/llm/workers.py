@@ -16,9 +16,11 @@ from pyspark.sql import functions as F
 from moodwire import workspace
 from moodwire.sources import folders
 
-SLICE_BYTES = 6 * 1024 * 1024
+BATCH_BYTES = 6 * 1024 * 1024
+SLICE_BYTES = 8 * 1024 * 1024
 SLICE_ROWS = 2_500
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _PACKAGE = "moodwire"
 _supplied: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 
@@ -26,10 +28,13 @@ _supplied: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 def apply(compute: Callable[[pa.Array], pa.Array], values: Column, return_type: str) -> Column:
     """A column made by ``compute``, which maps an Arrow array to one of the same length.
 
-    It sees at most ``SLICE_BYTES`` at once, or one larger value, so its working memory does not
-    depend on the session's batch size.
+    It sees at most ``SLICE_BYTES`` at once, or one larger value. The batches in transit live
+    outside the JVM's heap too, so a session that sets no size for them is given ``BATCH_BYTES``.
     """
-    ship_package(SparkSession.active())
+    spark = SparkSession.active()
+    ship_package(spark)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, BATCH_BYTES)
 
     def by_slice(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:

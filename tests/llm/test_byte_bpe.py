@@ -92,10 +92,10 @@ def test_the_query_digests_the_library_ids_and_the_original_bytes(spark, corpus,
 def test_odd_rows_make_the_round_trip(spark, tokenizer):
     docs = with_columns(documents(spark, odd_rows()), "ids")
     encoded = docs.withColumn("ids", tokenizer.encode("text"))
-    assert_rows(
-        encoded.select("doc_id", "ids", tokenizer.decode("ids")),
-        [(i, library(vocabulary())(t or ""), (t or "").encode()) for i, t in odd_rows()],
-    )
+    expected = [(i, library(vocabulary())(t or ""), (t or "").encode()) for i, t in odd_rows()]
+    assert_rows(encoded.select("doc_id", "ids", tokenizer.decode("ids")), expected)
+    at_once = docs.withColumn("trip", tokenizer.round_trip("text"))
+    assert_rows(at_once.select("doc_id", "trip.*"), expected)
     assert documents(spark, []).select(tokenizer.encode("text")).isEmpty()
 
 
