@@ -1,13 +1,15 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows.
 
 A side that has been measured as small is broadcast. Otherwise the rows of each hot key are dealt
-out over several salts, and the other side's rows for that key are repeated once per salt.
+out over several salts, and the other side's rows for that key are repeated once per salt. Without
+hot keys that is a plain join.
 """
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from itertools import starmap
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -45,21 +47,30 @@ def lookup_join(
     return choose_join(lookup)(rows, lookup, on, how)
 
 
+def summary_join(rows: DataFrame, summary: DataFrame, on: Sequence[str], size: str) -> DataFrame:
+    """An inner :func:`lookup_join` with a summary whose column ``size`` counts each key's rows.
+
+    The hot keys can be read off that column, so the rows are not counted again.
+    """
+    if fits_broadcast(summary):
+        return _broadcast_join(rows, summary, on)
+    return _Salting(summary.select(*on, F.col(size).alias("count"))).join(rows, summary, "inner")
+
+
 def salted_join(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """An inner, left, semi or anti join in which ``rows`` may have hot keys."""
-    hot = _hot_keys(rows, on)
-    joined = _deal(rows, hot, "_salt").join(_repeat(lookup, hot, "_salt"), [*on, "_salt"], how)
-    return joined.drop("_salt")
+    return _Salting(rows.groupBy(*on).count()).join(rows, lookup, how)
 
 
 def doubly_salted_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     """An inner join in which either side may have hot keys."""
-    hot_left, hot_right = _hot_keys(left, on), _hot_keys(right, on)
-    left = _repeat(_deal(left, hot_left, "_left_salt"), hot_right, "_right_salt")
-    right = _repeat(_deal(right, hot_right, "_right_salt"), hot_left, "_left_salt")
-    return left.join(right, [*on, "_left_salt", "_right_salt"]).drop("_left_salt", "_right_salt")
+    of_left = _Salting(left.groupBy(*on).count(), "_left_salt")
+    of_right = _Salting(right.groupBy(*on).count(), "_right_salt")
+    left, right = of_right.repeat(of_left.deal(left)), of_left.repeat(of_right.deal(right))
+    salts = [*of_left.columns, *of_right.columns]
+    return left.join(right, [*on, *salts]).drop(*salts)
 
 
 @contextmanager
@@ -74,11 +85,11 @@ def repeated_join(
         with workspace.cached(rows):
             yield lambda lookup: _broadcast_join(rows, lookup, on)
         return
-    hot = workspace.checkpoint(_hot_keys(rows, on))
-    keys = [*on, "_salt"]
-    dealt = _deal(rows, hot, "_salt").repartition(*keys).sortWithinPartitions(*keys)
+    salting = _Salting(rows.groupBy(*on).count())
+    keys = [*on, *salting.columns]
+    dealt = salting.deal(rows).repartition(*keys).sortWithinPartitions(*keys)
     with workspace.cached(dealt):
-        yield lambda lookup: dealt.join(_repeat(lookup, hot, "_salt"), keys).drop("_salt")
+        yield lambda lookup: dealt.join(salting.repeat(lookup), keys).drop(*salting.columns)
 
 
 def _broadcast_join(
@@ -87,29 +98,53 @@ def _broadcast_join(
     return rows.join(F.broadcast(lookup), list(on), how)
 
 
-def _hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
-    """At most ``MAX_HOT_KEYS`` keys, each with the number of salts that it needs."""
-    salts = F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(MAX_SALTS))
-    return (
-        rows.groupBy(*on)
-        .count()
-        .where(F.col("count") > ROWS_PER_SALT)
-        .orderBy(F.desc("count"), *on)
-        .limit(MAX_HOT_KEYS)
-        .select(*on, salts.cast("int").alias("_salts"))
-    )
-
+def _row_hash(rows: DataFrame) -> Column:
+    def hashable(name: str, kind: str) -> Column:
+        column = F.col(f"`{name.replace('`', '``')}`")
+        return column.cast("string") if "map<" in kind or "variant" in kind else column
 
-def _with_salts(rows: DataFrame, hot: DataFrame) -> DataFrame:
-    return _broadcast_join(rows, hot, hot.drop("_salts").columns, "left").fillna({"_salts": 1})
+    return F.xxhash64(*starmap(hashable, rows.dtypes))
 
 
-def _deal(rows: DataFrame, hot: DataFrame, salt: str) -> DataFrame:
-    """Salt by input partition, which separates exact copies and is the same when a task reruns."""
-    dealt = F.pmod(F.spark_partition_id(), "_salts")
-    return _with_salts(rows, hot).withColumn(salt, dealt).drop("_salts")
+class _Salting:
+    """The salts of at most ``MAX_HOT_KEYS`` keys, picked from keys and their ``count`` of rows.
 
+    ``columns`` are what :meth:`deal` and :meth:`repeat` add: the salt, or nothing if no key is hot.
+    """
 
-def _repeat(rows: DataFrame, hot: DataFrame, salt: str) -> DataFrame:
-    every_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
-    return _with_salts(rows, hot).withColumn(salt, every_salt).drop("_salts")
+    def __init__(self, counts: DataFrame, salt: str = "_salt") -> None:
+        self._on, self._salt = counts.drop("count").columns, salt
+        salts = F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(MAX_SALTS))
+        hot = (
+            counts.where(F.col("count") > ROWS_PER_SALT)
+            .orderBy(F.desc("count"), *self._on)
+            .limit(MAX_HOT_KEYS)
+            .select(*self._on, salts.cast("int").alias("_salts"))
+            .toArrow()
+        )
+        self.columns = [salt] if len(hot) else []
+        self._hot = counts.sparkSession.createDataFrame(hot) if len(hot) else None
+
+    def join(self, rows: DataFrame, lookup: DataFrame, how: str) -> DataFrame:
+        joined = self.deal(rows).join(self.repeat(lookup), [*self._on, *self.columns], how)
+        return joined.drop(*self.columns)
+
+    def deal(self, rows: DataFrame) -> DataFrame:
+        """Give rows their key's salts in turn, which parts even exact copies in one partition.
+
+        Each partition is first put in an order of its own, so that a rerun task deals alike.
+        """
+        if not self.columns:
+            return rows
+        turn = F.monotonically_increasing_id() + F.spark_partition_id()
+        ordered = self._with_salts(rows).sortWithinPartitions(_row_hash(rows))
+        return ordered.withColumn(self._salt, F.pmod(turn, "_salts").cast("int")).drop("_salts")
+
+    def repeat(self, rows: DataFrame) -> DataFrame:
+        if not self.columns:
+            return rows
+        every_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
+        return self._with_salts(rows).withColumn(self._salt, every_salt).drop("_salts")
+
+    def _with_salts(self, rows: DataFrame) -> DataFrame:
+        return _broadcast_join(rows, self._hot, self._on, "left").fillna({"_salts": 1})
