@@ -2,13 +2,15 @@
 
 A line on a large share of one host's pages is that site's furniture, such as a menu or a footer.
 The same line on a site that rarely has it is content, and stays. Lines are counted as 64-bit
-hashes, and the texts themselves are shuffled at most once, by page.
+hashes, and each site's few frequent ones are then sent to its pages. The texts stay where they are,
+unless there are too many sites to broadcast; then they are shuffled once, with hot sites split.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodwire import workspace
+from moodwire.llm import bisection
 from moodwire.llm.texts import WHITE_SPACE, unused_name, with_text
 from moodwire.operators import joins
 
@@ -40,21 +42,22 @@ def drop_frequent_lines(
     host are one site. All rows and columns are kept: a null text stays null, and a page of nothing
     but boilerplate becomes empty.
     """
-    # Hashes are never null, and the pair spreads even the copies of one text over all tasks.
-    page_key = [F.xxhash64("doc_id"), F.xxhash64(F.xxhash64(host), "text")]
-    hashed = pages.select(*page_key, F.xxhash64(host), F.transform(_lines(), _line_hash))
-    with workspace.temporary_table(hashed.toDF("name", "content", "site", "lines")) as hashed:
-        counted = hashed.dropDuplicates(["site", "content"]) if count_copies_once else hashed
-        with workspace.temporary_table(_page_counts(counted, min_pages)) as counts:
-            cuts = workspace.materialize(_cuts(hashed, _boilerplate(counts, max_ratio)))
-
-    name, content, cut = (unused_name(pages, f"_{column}") for column in cuts.columns)
-    is_same_page = (page_key[0] == F.col(name)) & (page_key[1] == F.col(content))
-    joined = pages.join(cuts.toDF(name, content, cut), is_same_page, "left")
-    cleaned = with_text(joined, _without(F.col(cut)))
+    site, frequent, verdict = (unused_name(pages, n) for n in ("_site", "_frequent", "_verdict"))
+    pages = pages.withColumn(site, F.xxhash64(host))
+    hashed = pages.select(site, F.xxhash64("text"), F.transform(_lines(), _line_hash))
+    hashed = hashed.toDF("site", "content", "lines")
+    counted = hashed.distinct() if count_copies_once else hashed
+    with workspace.temporary_table(_page_counts(counted, min_pages)) as counts:
+        by_site = workspace.materialize(_boilerplate(counts, max_ratio))
+
+    joined = joins.lookup_join(pages, by_site.toDF(site, frequent), [site], "left")
+    judged = joined.withColumn(verdict, _judge(F.col(frequent)))
+    kept, dropped = F.col(verdict)["kept"], F.zeroifnull(F.col(verdict)["dropped"])
+    shortened = F.when(dropped > 0, F.array_join(kept, "\n")).otherwise(F.col("text"))
+    cleaned = with_text(judged, shortened)
     if count_column:
-        cleaned = cleaned.withColumn(count_column, F.zeroifnull(F.array_size(cut)).cast("bigint"))
-    return cleaned.drop(name, content, cut)
+        cleaned = cleaned.withColumn(count_column, dropped.cast("bigint"))
+    return cleaned.drop(site, frequent, verdict)
 
 
 def _lines() -> Column:
@@ -73,24 +76,33 @@ def _page_counts(hashed: DataFrame, min_pages: int) -> DataFrame:
 
 
 def _boilerplate(counts: DataFrame, max_ratio: float) -> DataFrame:
+    """Each site's frequent lines, sorted.
+
+    However large a site is, they are fewer than the lines of ``1 / max_ratio`` average pages.
+    """
     is_blank = F.col("line") == _line_hash(F.lit(""))
     totals = counts.where(is_blank).select("site", F.col("count").alias("total"))
-    shares = joins.lookup_join(counts.where(~is_blank), totals, ["site"])
-    return shares.where(F.col("count") / F.col("total") > max_ratio).select("site", "line")
+    return (
+        joins.lookup_join(counts.where(~is_blank), totals, ["site"])
+        .where(F.col("count") / F.col("total") > max_ratio)
+        .groupBy("site")
+        .agg(F.sort_array(F.collect_list("line")).alias("frequent"))
+    )
+
 
+def _judge(frequent: Column) -> Column:
+    """A page's ``kept`` lines and the number ``dropped``; null if its site has no boilerplate."""
 
-def _cuts(hashed: DataFrame, boilerplate: DataFrame) -> DataFrame:
-    """The positions of the lines to remove, for each page that has any."""
-    lines = hashed.select("name", "content", "site", F.posexplode("lines").alias("place", "line"))
-    frequent = joins.lookup_join(lines, boilerplate, ["site", "line"], "left_semi")
-    return frequent.groupBy("name", "content").agg(F.collect_set("place").alias("cut"))
+    def unless_frequent(line: Column, line_hash: Column) -> Column:
+        return F.when(~bisection.contains(frequent, line_hash), line)
 
+    def blanked(lines: Column) -> Column:
+        return F.zip_with(lines, F.transform(lines, _line_hash), unless_frequent)
 
-def _without(cut: Column) -> Column:
-    def rebuilt(lines: Column) -> Column:
-        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), cut)
-        return F.array_join(F.transform(kept, lambda place: lines[place]), "\n")
+    def summed_up(lines: Column) -> Column:
+        dropped = F.size(F.filter(lines, F.isnull))
+        return F.struct(F.filter(lines, F.isnotnull).alias("kept"), dropped.alias("dropped"))
 
-    # As the argument of a function the text is split once, and not again for each kept line.
-    shortened = F.transform(F.array(_lines()), rebuilt)[0]
-    return F.when(cut.isNull(), F.col("text")).otherwise(shortened)
+    # Passing an array's only element to a function has each step computed once.
+    steps = F.transform(F.transform(F.array(_lines()), blanked), summed_up)
+    return F.when(frequent.isNotNull(), steps[0])

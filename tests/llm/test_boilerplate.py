@@ -24,11 +24,11 @@ def test_frequency_is_relative_to_each_host(spark, any_limits):
         (None, "Footer\nb", "b", 1),
     ]
     docs = documents(spark, [(None, text, host) for host, text, *_ in pages])
-    docs = with_columns(docs, "site", "line", "cut", "_cut", "_name", "dropped")
+    docs = with_columns(docs, "site", "line", "frequent", "_site", "_verdict", "dropped")
     result = boilerplate.drop_frequent_lines(docs, "source", 0.5, 2, count_column="dropped")
     assert result.columns == docs.columns
     assert_rows(
-        result.select("source", "text", "n_chars", "dropped", "_cut"),
+        result.select("source", "text", "n_chars", "dropped", "_site"),
         [(host, t, None if t is None else len(t), n, "mine") for host, _, t, n in pages],
     )
 
@@ -50,3 +50,10 @@ def test_odd_rows_pass_and_a_page_of_very_many_lines_is_cleaned(spark):
     cleaned = [(99, "\n".join(numbers)), *((n, "") for n in range(100, 105))]
     assert_rows(result.select("doc_id", "text"), [*odd_rows(), *cleaned])
     assert boilerplate.drop_frequent_lines(documents(spark, [])).isEmpty()
+
+
+def test_a_site_with_very_much_boilerplate_is_cleaned(spark):
+    menu = "\n".join(map(str, range(50_000)))
+    docs = documents(spark, [(n, f"{menu}\npage {n}\n{menu}") for n in range(5)])
+    cleaned = boilerplate.drop_frequent_lines(docs).select("doc_id", "text")
+    assert_rows(cleaned, [(n, f"page {n}") for n in range(5)])
