@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from moodwire import workspace
-from moodwire.llm import curve, workers
+from moodwire.llm import bisection, curve, workers
 from moodwire.llm.texts import as_bytes, offsets_of, whole_text
 from moodwire.llm.word_cache import WordCache
 
@@ -65,8 +65,9 @@ def pack(
 
     first_keys, first_places = _ranges(stored.select("key", "size"), tokens_per_range)
     cut = partial(_cut_ranges, first_places, encoder.stored_type, sequence_length)
+    range_starts = F.from_json(F.lit(str(first_keys)), "array<bigint>")
     return (
-        stored.withColumn("range", _range_of(F.col("key"), first_keys))
+        stored.withColumn("range", bisection.floor_index(range_starts, F.col("key")))
         .repartitionById(len(first_places), "range")
         .sortWithinPartitions("key", "doc_id", "ids")
         .mapInArrow(cut, ", ".join([*(f"{name} bigint" for name in _PIECE), "ids binary"]))
@@ -142,17 +143,6 @@ def _ranges(sizes: DataFrame, tokens_per_range: int) -> tuple[list[int], np.ndar
     return list(first_keys), offsets_of(tokens)[:-1]
 
 
-def _range_of(key: Column, first_keys: list[int]) -> Column:
-    """The last range that starts at or before ``key``, found by bisection."""
-    starts = F.from_json(F.lit(str(first_keys)), "array<bigint>")
-    strides = [1 << bit for bit in reversed(range(len(first_keys).bit_length()))]
-
-    def advance(found: Column, stride: Column) -> Column:
-        return F.when(F.get(starts, found + stride) <= key, found + stride).otherwise(found)
-
-    return F.aggregate(F.lit(strides), F.lit(0), advance)
-
-
 def _cut_ranges(
     first_places: np.ndarray, stored_type: np.dtype, length: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
