@@ -5,17 +5,19 @@ readers expect the fields of :func:`parse` as columns. Paths are dotted member n
 path is the document itself.
 """
 
+import secrets
 from collections.abc import Iterable
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 DOCUMENT = "_document"
 SOURCE = "_source"
 
-_END_MARK = "end of document"
+# Random, so that no text can bring its own.
+_END_MARK = secrets.token_hex(8)
 # ASCII, and the two other characters whose lower case has an ASCII letter: Kelvin and dotted I.
 _WORD_CHARACTER_ESCAPES = (r"\u00", r"\u212a", r"\u0130")
 
@@ -23,7 +25,7 @@ _WORD_CHARACTER_ESCAPES = (r"\u00", r"\u212a", r"\u0130")
 def parse(column: str) -> Column:
     """A struct of :data:`DOCUMENT` and :data:`SOURCE` for the JSON in ``column``.
 
-    It is null if the JSON is malformed or repeats a member name.
+    It is null if the JSON is malformed. See also :func:`allow_repeated_members`.
 
     The text is parsed as the first of two array elements. The second, a known string, guards
     against two habits of Spark's variants:
@@ -42,6 +44,14 @@ def parse(column: str) -> Column:
     """)
 
 
+def allow_repeated_members(spark: SparkSession) -> None:
+    """Let a session parse objects that repeat a member name, as JSON permits.
+
+    Spark reads the setting whenever it plans a query, so it has to stay on.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def is_blank(text: Column) -> Column:
     """Whether ``text`` is null, empty or nothing but ASCII white space."""
     return text.isNull() | text.rlike(r"\A\s*+\z")

@@ -27,6 +27,7 @@ def with_document(rows: DataFrame, source: str, on_malformed: OnMalformed = "dro
     """
     if on_malformed not in ("fail", "drop"):
         raise ValueError(f"on_malformed must be 'fail' or 'drop', not {on_malformed!r}")
+    json_values.allow_repeated_members(rows.sparkSession)
     text = F.col(source)
     document = json_values.parse(source)
     if on_malformed == "fail":

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import SparkRuntimeException
 
-from moodwire.operators import ingest, post_json
+from moodwire.operators import feed_audit, ingest, post_json
 from moodwire.schemas import POST, POST_COLUMNS
 from tests.builders import ABSENT, deliveries, frame, place, post, post_line, posts, status
 from tests.comparison import assert_rows
@@ -113,6 +113,16 @@ def test_malformed_json_stops_a_job_unless_it_is_to_be_dropped(spark, broken):
     assert post_json.decode(lines(spark, [broken, post_line()]), "line", "drop").count() == 1
 
 
+def test_a_repeated_member_is_valid_and_a_forged_ending_is_not(spark):
+    repeating = status(user="?").replace('"?"', '{"x": 1, "x": 1}')
+    endings = (',"end of documents"] junk', ',"end of document é"] junk', "] junk")
+    feed = deliveries(spark, [repeating, *(status() + ending for ending in endings)])
+    assert_rows(ingest.lenient_posts(feed).select("delivery_id"), [(1,)])
+    assert_rows(ingest.strict_posts(feed, "drop").select("delivery_id"), [(1,)])
+    health = feed_audit.hourly_health(feed).select("kind", "deliveries")
+    assert_rows(health, [("kept", 1), ("malformed", 3)])
+
+
 def test_missing_values_and_wrong_shapes_never_stop_a_job(spark):
     assert post_json.decode(lines(spark, [None, "null", "[1]", post_line(id=1)]), "line").isEmpty()
 
