@@ -1,6 +1,8 @@
 """Communities of a weighted graph, by a parallel form of the Louvain method.
 
-See Blondel et al., "Fast unfolding of communities in large networks" (2008).
+See Blondel et al., "Fast unfolding of communities in large networks" (2008). Each connected
+component, a *network*, is judged by its own weight and its own modularity, so its communities do
+not depend on what else is in the graph.
 """
 
 from pyspark.sql import DataFrame
@@ -10,35 +12,34 @@ from moodwire import workspace
 from moodwire.functions.emotion import sums
 from moodwire.operators import graphs, joins
 
-_SWEEPS_PER_LEVEL = 2
-# Merging stops once a level leaves more than this share of its nodes.
-_STOP_AT_SHARE = 0.75
+# A level ends when a sweep raises modularity by less than this. Its communities then merge on.
+_MIN_SWEEP_GAIN = 0.005
 
 
-def detect(links: DataFrame) -> DataFrame:
+def detect(links: DataFrame, resolution: float = 1.0) -> DataFrame:
     """Each linked ``node`` with its ``community``, which is named by one of the graph's nodes.
 
-    ``links`` has two nodes and a positive weight. At each level nodes move to the neighbouring
-    community that raises modularity most, and each community becomes a node of the next level.
+    ``links`` has two nodes and a positive whole weight. At each level nodes move to the
+    neighbouring community that raises modularity most, and each community becomes a node of the
+    next level, until modularity rises no more. A higher ``resolution`` gives smaller communities.
     """
-    edge_store, member_store = workspace.IterationStore(), workspace.IterationStore()
-    edges = edge_store.save(_with_loops(graphs.both_directions(links.toDF("a", "b", "weight"))))
+    edge_store, member_store, node_store = (workspace.IterationStore() for _ in range(3))
+    with workspace.temporary_table(links.toDF("a", "b", "weight")) as links:
+        networks = graphs.connected_components(links).toDF("node", "network")
+        edges = _with_loops(graphs.both_directions(links))
+        edges = edge_store.save(joins.lookup_join(edges, networks, ["node"]))
     members = None
     while True:
-        store = workspace.IterationStore()
-        nodes = store.save(_each_alone(edges))
-        node_count, total_weight = nodes.agg(F.count("*"), F.sum("degree")).first()
+        nodes = node_store.save(_each_alone(edges))
         join = joins.choose_join(nodes)
-        for _ in range(_SWEEPS_PER_LEVEL):
-            nodes = store.save(_sweep(edges, nodes, total_weight, join))
-        merges = nodes.select("node", "community")
+        merges = _settle(edges, nodes, resolution, join, node_store).select("node", "community")
         members = member_store.save(
             merges if members is None else _rename(members, "community", merges, join)
         )
-        if merges.select("community").distinct().count() >= _STOP_AT_SHARE * node_count:
+        if merges.where("node != community").isEmpty():
             return members
         merged = _rename(_rename(edges, "node", merges, join), "neighbour", merges, join)
-        edges = edge_store.save(merged.groupBy("node", "neighbour").agg(*sums("weight")))
+        edges = edge_store.save(merged.groupBy("network", "node", "neighbour").agg(*sums("weight")))
 
 
 def _with_loops(edges: DataFrame) -> DataFrame:
@@ -47,16 +48,48 @@ def _with_loops(edges: DataFrame) -> DataFrame:
 
 
 def _each_alone(edges: DataFrame) -> DataFrame:
-    degrees = edges.groupBy("node").agg(F.sum("weight").alias("degree"))
-    return degrees.withColumn("community", F.col("node"))
+    degrees = edges.groupBy("network", "node").agg(F.sum("weight").alias("degree"))
+    totals = edges.groupBy("network").agg(F.sum("weight").alias("total"))
+    alone = {"community": F.col("node"), "trial": F.col("node"), "merit": -F.col("total")}
+    return joins.lookup_join(degrees, totals, ["network"]).withColumns(alone)
 
 
-def _sweep(edges: DataFrame, nodes: DataFrame, total_weight: float, join: joins.Join) -> DataFrame:
-    """Move all nodes at once, but only to heavier communities, so that no two swap places."""
-    volumes = nodes.groupBy("community").agg(F.sum("degree").alias("volume"))
-    placed = join(nodes, volumes, ["community"]).select(
-        "node", "degree", F.struct("volume", "community").alias("home")
-    )
+def _settle(
+    edges: DataFrame,
+    nodes: DataFrame,
+    resolution: float,
+    join: joins.Join,
+    store: workspace.IterationStore,
+) -> DataFrame:
+    """Sweep until no network gains enough. ``merit`` is its modularity times its total weight.
+
+    Simultaneous moves can do harm, so each set of them is a ``trial`` that a network adopts as its
+    ``community`` assignment only if the next sweep finds it better.
+    """
+    rise = F.col("trial_merit") - F.col("merit")
+    adopted = F.when(rise > 0, F.col("trial")).otherwise(F.col("community"))
+    goes_on = rise >= _MIN_SWEEP_GAIN * F.col("total")
+    outcome = {
+        "community": adopted,
+        "trial": F.when(goes_on, F.col("choice")).otherwise(adopted),
+        "merit": F.greatest("merit", "trial_merit"),
+    }
+    while True:
+        with workspace.temporary_table(_sweep(edges, nodes, resolution, join)) as swept:
+            merits = swept.groupBy("network").agg(F.sum("own_merit").alias("trial_merit"))
+            judged = join(swept, merits, ["network"]).withColumns(outcome)
+            nodes = store.save(judged.select(nodes.columns))
+        if nodes.where("trial != community").isEmpty():
+            return nodes
+
+
+def _sweep(edges: DataFrame, nodes: DataFrame, resolution: float, join: joins.Join) -> DataFrame:
+    """Add each node's share in the merit of its ``trial`` community, and its next ``choice``.
+
+    All nodes choose at once, but only heavier communities, so that no two swap places.
+    """
+    volumes = nodes.groupBy("trial").agg(F.sum("degree").alias("volume"))
+    placed = join(nodes, volumes, ["trial"]).withColumn("home", F.struct("volume", "trial"))
     targets = placed.select(F.col("node").alias("neighbour"), F.col("home").alias("target"))
     to_others = F.when(F.col("node") != F.col("neighbour"), F.col("weight")).otherwise(0)
     options = (
@@ -66,13 +99,14 @@ def _sweep(edges: DataFrame, nodes: DataFrame, total_weight: float, join: joins.
     )
     degree, home, target = F.col("degree"), F.col("home"), F.col("target")
     volume_of_others = target["volume"] - F.when(target == home, degree).otherwise(0)
-    gain = F.col("attachment") - degree * (volume_of_others / total_weight)
-    choice = F.greatest(F.max_by(target, F.struct(gain, target)), home)
+    gain = F.col("attachment") - resolution * degree * (volume_of_others / F.col("total"))
+    choice = F.greatest(F.max_by(target, F.struct(gain, target)), home)["trial"]
+    # Whole numbers add up to the same merit in any order.
+    own_merit = F.max(F.when(target == home, gain.cast("bigint")))
     return (
         join(options, placed, ["node"])
-        .groupBy("node", "degree", "home")
-        .agg(choice["community"].alias("community"))
-        .drop("home")
+        .groupBy(*nodes.columns, "home")
+        .agg(choice.alias("choice"), own_merit.alias("own_merit"))
     )
 
 

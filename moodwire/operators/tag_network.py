@@ -94,7 +94,7 @@ def centrality(posts: DataFrame) -> DataFrame:
     return graphs.page_rank(links).toDF("tag", "neighbours", "centrality")
 
 
-def community_members(sets: DataFrame) -> DataFrame:
+def community_members(sets: DataFrame, resolution: float = 1.0) -> DataFrame:
     """Each ``tag`` of the :func:`tag_sets` that is used with another, and its ``community``.
 
     A post gives each of its tags one unit of weight to share among the others, so that a post
@@ -103,16 +103,17 @@ def community_members(sets: DataFrame) -> DataFrame:
     """
     share = F.ceil(1_000_000 / F.greatest(F.size("tags") - 1, F.lit(1)))
     links = _co_use(sets.withColumn("weight", F.col("posts") * share), ["weight"])
-    return communities.detect(links).toDF("tag", "community")
+    return communities.detect(links, resolution).toDF("tag", "community")
 
 
-def community_emotion(scored: DataFrame, top_tags: int = 10) -> DataFrame:
+def community_emotion(scored: DataFrame, top_tags: int = 10, resolution: float = 1.0) -> DataFrame:
     """Size, most used tags and emotion of each community, named by its most used tag.
 
-    A post counts once in every community that one of its tags belongs to.
+    A post counts once in every community that one of its tags belongs to. A higher ``resolution``
+    gives smaller communities.
     """
     sets = tag_sets(scored, ["sentiment", "passion"])
-    placed = joins.lookup_join(_members(sets), community_members(sets), ["tag"])
+    placed = joins.lookup_join(_members(sets), community_members(sets, resolution), ["tag"])
     totals = (
         placed.select("community", "set_id", *emotion.TOTALS)
         .distinct()

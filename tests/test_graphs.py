@@ -7,7 +7,7 @@ from random import Random
 import numpy as np
 import pytest
 
-from moodwire.operators import graphs, tag_network
+from moodwire.operators import communities, graphs, tag_network
 from moodwire.plans.hashtags import hashtag_centrality
 from moodwire.sources.capture import Capture
 from tests.builders import frame, post, posts, read_table
@@ -87,9 +87,11 @@ def test_communities_recover_groups_that_single_posts_connect(spark, scorer, any
     )
 
 
-def test_communities_of_the_sample_have_high_modularity(spark, sample_capture):
-    sets = tag_network.tag_sets(Capture(spark, sample_capture).table("posts"))
+def test_the_sample_keeps_a_high_modularity_among_unrelated_tags(spark, sample_capture):
+    unrelated = posts(spark, [post(n, hashtags=[f"one {n}", f"other {n}"]) for n in range(5_000)])
+    sets = tag_network.tag_sets(Capture(spark, sample_capture).table("posts").union(unrelated))
     community = dict(tag_network.community_members(sets).collect())
+    assert community["one 7"] == community["other 7"] != community["one 8"]
     inside, volumes = 0.0, Counter()
     for tags in tag_sets(sample_capture):
         for one, other in permutations(tags, 2):
@@ -97,3 +99,10 @@ def test_communities_of_the_sample_have_high_modularity(spark, sample_capture):
             inside += (community[one] == community[other]) / (len(tags) - 1)
     total = volumes.total()
     assert inside / total - sum((volume / total) ** 2 for volume in volumes.values()) > 0.5
+
+
+@pytest.mark.parametrize("resolution, count", [(0.1, 1), (10, 6)])
+def test_resolution_sets_the_size_of_communities(spark, resolution, count):
+    pairs = [*combinations(range(3), 2), *combinations(range(3, 6), 2), (2, 3)]
+    links = frame(spark, "a int, b int, weight bigint", [(*pair, 1_000) for pair in pairs])
+    assert communities.detect(links, resolution).select("community").distinct().count() == count
