@@ -1,10 +1,13 @@
 """K-means with many restarts for the price of one run over the data."""
 
+import json
+import math
+
 import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodwire import workspace
@@ -14,7 +17,8 @@ RESTARTS = 50
 
 _CELL_ITERATIONS = 5
 _SEEDING_STEPS = 4
-_MAX_LLOYD_STEPS = 100
+# Refining has converged when a step lowers the cost by no more than this fraction.
+_TOLERANCE = 1e-4
 
 
 def cluster(rows: DataFrame, count: int, seed: int = 0) -> DataFrame:
@@ -22,7 +26,8 @@ def cluster(rows: DataFrame, count: int, seed: int = 0) -> DataFrame:
 
     A single k-means run often ends in a poor local optimum. So MLlib first cuts the points into
     several times more cells than there are clusters, and only these few cells are then grouped
-    over and over. All ``count`` clusters are used if there are that many distinct points.
+    over and over. The best grouping is refined on the points themselves until it converges. All
+    ``count`` clusters are used if there are that many distinct points.
     """
     rows = workspace.checkpoint(rows.withColumn("features", array_to_vector("point")))
     if rows.isEmpty():
@@ -37,24 +42,47 @@ def cluster(rows: DataFrame, count: int, seed: int = 0) -> DataFrame:
         # The block solver fails when there are fewer distinct points than cells.
         solver="row",
     ).fit(rows)
-    in_cells = model.transform(rows)
-    centre = Summarizer.mean(F.col("features"), F.col("weight").cast("double"))
-    cells, centres, weights = zip(
-        *sorted(in_cells.groupBy("cell").agg(centre, F.sum("weight")).collect())
-    )
+    cells = model.transform(rows).groupBy("cell").agg(_centre(), F.sum("weight"))
+    _, centres, weights = zip(*sorted(cells.collect()))
     points = np.array([centre.toArray() for centre in centres])
     random = np.random.default_rng(seed)
     attempts = (_lloyd(points, np.array(weights), count, random) for _ in range(RESTARTS))
-    _, labels = min(attempts, key=lambda attempt: attempt[0])
-    cluster_of_cell = F.map_from_arrays(F.lit(list(cells)), F.lit(labels.tolist()))
-    clustered = in_cells.withColumn("cluster_no", cluster_of_cell[F.col("cell")])
-    return clustered.drop("features", "cell")
+    _, centres = min(attempts, key=lambda attempt: attempt[0])
+    return _refined(rows, [centre.tolist() for centre in centres]).drop("features")
+
+
+def _refined(rows: DataFrame, centres: list[list[float]]) -> DataFrame:
+    """Take Lloyd steps over all rows while they lower the cost and leave no cluster empty."""
+    best, lowest_cost = None, math.inf
+    while True:
+        listed = F.from_json(F.lit(json.dumps(centres)), "array<array<double>>")
+        placed = rows.withColumn("_nearest", F.array_min(F.transform(listed, _distance_to)))
+        clusters = placed.groupBy("_nearest.cluster_no").agg(
+            _centre(), F.sum(F.col("weight") * F.col("_nearest.distance"))
+        )
+        _, means, costs = zip(*sorted(clusters.collect()))
+        if best is not None and len(means) < len(centres):
+            return best
+        best = placed.select(*rows.columns, "_nearest.cluster_no")
+        if sum(costs) >= (1 - _TOLERANCE) * lowest_cost:
+            return best
+        centres, lowest_cost = [mean.toArray().tolist() for mean in means], sum(costs)
+
+
+def _centre() -> Column:
+    return Summarizer.mean(F.col("features"), F.col("weight").cast("double"))
+
+
+def _distance_to(centre: Column, number: Column) -> Column:
+    squares = F.zip_with("point", centre, lambda own, other: (own - other) * (own - other))
+    distance = F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
+    return F.struct(distance.alias("distance"), number.alias("cluster_no"))
 
 
 def _lloyd(
     points: np.ndarray, weights: np.ndarray, count: int, random: np.random.Generator
-) -> tuple[float, np.ndarray]:
-    """The cost and the labels, numbered from 0 without gaps, of one weighted k-means++ run."""
+) -> tuple[float, list[np.ndarray]]:
+    """The cost and the centres that one weighted k-means++ run converges to."""
 
     def distances(centres: list[np.ndarray]) -> np.ndarray:
         return ((points[:, None, :] - np.array(centres)) ** 2).sum(axis=2)
@@ -63,12 +91,9 @@ def _lloyd(
     while len(centres) < count and odds.any():
         centres.append(points[random.choice(len(points), p=odds / odds.sum())])
         odds = weights * distances(centres).min(axis=1)
-    labels = None
-    for _ in range(_MAX_LLOYD_STEPS):
-        nearest = distances(centres).argmin(axis=1)
-        before, labels = labels, np.unique(nearest, return_inverse=True)[1]
-        if np.array_equal(before, labels):
-            break
-        members = (labels == label for label in range(labels.max() + 1))
+    lowest_cost = math.inf
+    while (cost := weights @ (to_centres := distances(centres)).min(axis=1)) < lowest_cost:
+        lowest_cost, nearest = cost, to_centres.argmin(axis=1)
+        members = (nearest == label for label in np.unique(nearest))
         centres = [np.average(points[own], axis=0, weights=weights[own]) for own in members]
-    return float(weights @ distances(centres).min(axis=1)), labels
+    return float(cost), centres

@@ -1,5 +1,7 @@
 """Ridge regression of ratings on word counts."""
 
+import math
+
 import pyarrow as pa
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.regression import LinearRegression
@@ -13,10 +15,11 @@ from moodwire.operators import joins
 # No text contains the empty word, so it can stand for a model's constant term.
 CONSTANT = ""
 
+MAX_DIRECTLY_SOLVED_WORDS = 2_000
 MAX_MLLIB_ITERATIONS = 200
-_MLLIB_TOLERANCE = 1e-4
+_MLLIB_TOLERANCE = 1e-7
 _MAX_GRADIENT_STEPS = 2000
-# Conjugate gradients stop once the loss can fall by no more than about this fraction.
+# The fit is done once the loss can fall by no more than about this fraction.
 _LOSS_TOLERANCE = 0.005
 
 
@@ -32,9 +35,10 @@ def fit(examples: DataFrame, min_examples: int, penalty: float) -> DataFrame:
 
 
 def _solve(examples: DataFrame, min_examples: int, penalty: float) -> DataFrame:
-    """Use MLlib, the quickest way, where it works; otherwise keep the model in a DataFrame.
+    """Run conjugate gradients, which keep the model in a DataFrame, until they converge.
 
-    MLlib sends the whole model to every task, and a few very long texts can stall it.
+    A model small enough to send to every task gets a first guess from MLlib. That is much quicker
+    and usually passes the same test of convergence at once.
     """
     vocabulary = workspace.checkpoint(
         bags.per_word(_without_repeats(examples), F.count("*").alias("ratings")).where(
@@ -46,16 +50,16 @@ def _solve(examples: DataFrame, min_examples: int, penalty: float) -> DataFrame:
     if not spread or not word_count:
         weight = F.when(F.col("word") == CONSTANT, mean).otherwise(0.0)
         return vocabulary.withColumn("weight", weight)
+    start = vocabulary.withColumn("weight", F.lit(0.0))
     if joins.fits_broadcast(vocabulary):
         # MLlib averages the errors and divides the penalty by the label's standard deviation.
-        weights = _fit_with_mllib(examples, word_count, reg_param=penalty * spread / count)
-        if weights is not None:
-            return vocabulary.join(weights, "word")
-    return _fit_by_conjugate_gradients(examples, vocabulary, penalty)
+        guess = _fit_with_mllib(examples, word_count, reg_param=penalty * spread / count)
+        start = workspace.checkpoint(vocabulary.join(guess, "word"))
+    return _fit_by_conjugate_gradients(examples, start, penalty)
 
 
-def _fit_with_mllib(examples: DataFrame, word_count: int, reg_param: float) -> DataFrame | None:
-    """Weights for the ``word_count`` most widely used words, or None without convergence."""
+def _fit_with_mllib(examples: DataFrame, word_count: int, reg_param: float) -> DataFrame:
+    """Weights for the ``word_count`` most widely used words."""
     texts = examples.withColumn("words", F.array_remove("words", CONSTANT))
     counter = CountVectorizer(inputCol="words", outputCol="features", vocabSize=word_count)
     vectorizer = counter.fit(_without_repeats(texts))
@@ -63,14 +67,12 @@ def _fit_with_mllib(examples: DataFrame, word_count: int, reg_param: float) -> D
         labelCol="rating",
         regParam=reg_param,
         standardization=False,
-        solver="l-bfgs",
+        solver="normal" if word_count <= MAX_DIRECTLY_SOLVED_WORDS else "l-bfgs",
         maxIter=MAX_MLLIB_ITERATIONS,
         tol=_MLLIB_TOLERANCE,
     )
     with workspace.cached(vectorizer.transform(texts).select("features", "rating")) as features:
         model = regression.fit(features)
-    if model.summary.totalIterations >= MAX_MLLIB_ITERATIONS:
-        return None
     weights = {
         "word": [CONSTANT, *vectorizer.vocabulary],
         "weight": [model.intercept, *model.coefficients.toArray()],
@@ -78,36 +80,37 @@ def _fit_with_mllib(examples: DataFrame, word_count: int, reg_param: float) -> D
     return examples.sparkSession.createDataFrame(pa.table(weights))
 
 
-def _fit_by_conjugate_gradients(
-    examples: DataFrame, vocabulary: DataFrame, penalty: float
-) -> DataFrame:
-    """Solve the normal equations, preconditioned by word frequency, in one pass per step."""
+def _fit_by_conjugate_gradients(examples: DataFrame, start: DataFrame, penalty: float) -> DataFrame:
+    """Solve the normal equations, preconditioned by word frequency, in one pass per step.
+
+    The first step goes from zero along the weights of ``start``.
+    """
     residual, direction, response = map(F.col, ("residual", "direction", "response"))
     ridge = F.when(F.col("word") == CONSTANT, 0.0).otherwise(penalty)
     scaled_residual = residual / (F.col("ratings") + ridge)
     state = (
         bags.per_word(examples, F.sum("rating").cast("double").alias("residual"))
-        .join(vocabulary, "word")
-        .withColumns({"weight": F.lit(0.0), "direction": scaled_residual})
+        .join(start.withColumnRenamed("weight", "direction"), "word")
+        .withColumn("weight", F.lit(0.0))
     )
     (loss,) = _totals(examples, F.col("rating") ** 2)
-    store = workspace.IterationStore()
-    with bags.repeated_sums(examples, vocabulary) as sum_up:
+    store, last_descent = workspace.IterationStore(), math.inf
+    with bags.repeated_sums(examples, start) as sum_up:
         for _ in range(_MAX_GRADIENT_STEPS):
             state = store.save(_with_response(state, sum_up, ridge))
-            descent, curvature = _totals(state, residual * scaled_residual, direction * response)
-            step = descent / curvature if descent else 0.0
-            loss -= step * descent
+            slope, curvature = _totals(state, direction * residual, direction * response)
+            step = slope / curvature if curvature else 0.0
+            loss -= step * slope
             moved = {
                 "weight": F.col("weight") + step * direction,
                 "residual": residual - step * response,
             }
             state = state.withColumns(moved).drop("response")
-            next_descent, remaining = _totals(state, residual * scaled_residual, residual**2)
+            descent, remaining = _totals(state, residual * scaled_residual, residual**2)
             if remaining <= _LOSS_TOLERANCE * penalty * loss:
                 return state.select("word", "ratings", "weight")
-            turned = scaled_residual + next_descent / descent * direction
-            state = state.withColumn("direction", turned)
+            turned = scaled_residual + descent / last_descent * direction
+            state, last_descent = state.withColumn("direction", turned), descent
     raise RuntimeError("Ridge regression did not converge")
 
 

@@ -1,118 +1,112 @@
-"""Suggesting new keywords and word list entries from how words are used."""
+"""Suggesting new keywords and word list entries from how words are used and spelled."""
 
-from collections.abc import Iterator
-from functools import reduce
+import json
+import math
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodwire import workspace
 from moodwire.learning.word_vectors import dot
 from moodwire.operators import joins, ordering
 
-SEEDS_PER_PASS = 5_000
+WORDS_PER_BUCKET = 64
+HASH_TABLES = 16
 
-_CANDIDATES_PER_PRODUCT = 2_000
-# Most short words are one letter away from some unrelated word.
-_MIN_RESPELLED_LENGTH = 7
-_MAX_RESPELLED_DISTANCE = 0.9
-_MATCH = "word string, suggestion string, similarity double"
+# Most words shorter than this are one letter away from some unrelated word.
+_DISTINCTIVE_LENGTH = 7
+_MIN_SHORT_WORD_COSINE = 0.6
+# How far a respelling's similarity may fall short of what two words in equal use would reach.
+_MAX_SHORTFALL = 0.4
 
 
 def suggest(
     vectors: DataFrame, known: DataFrame, count: int = 5, min_similarity: float = 0.5
 ) -> DataFrame:
-    """Up to ``count`` unknown words of each ``kind`` for every known word that has a vector.
+    """Up to ``count`` unknown words of each ``kind`` for every known word.
 
     ``vectors`` comes from ``word_vectors.learn``; ``known`` has a ``source`` and a ``word``. Kind
     ``usage`` holds the words used most alike. Kind ``spelling`` holds those that are written almost
-    alike, unless they are clearly used differently.
+    alike, however rare they are, unless their use speaks against it.
     """
     sources = known.select("source", "word").distinct()
-    seeds = workspace.checkpoint(vectors.join(sources, "word", "left_semi"))
-    candidates = workspace.checkpoint(vectors.join(sources, "word", "left_anti"))
-    # No similarity exceeds the length of either vector, so shorter ones need no comparing.
-    may_match = dot("vector", "vector") >= min_similarity**2
-    matches = (
-        _nearest(seeds.where(may_match), candidates.where(may_match), count)
-        .where(F.col("similarity") >= min_similarity)
-        .withColumn("kind", F.lit("usage"))
-        .union(_spelled_alike(seeds, candidates).withColumn("kind", F.lit("spelling")))
-    )
-    best = ordering.top_per_group(
-        matches, ["word", "kind"], [F.desc("similarity"), "suggestion"], count
-    )
+    vectors = vectors.select("word", "vector", F.sqrt(dot("vector", "vector")).alias("length"))
+    seeds = workspace.checkpoint(sources.select("word").distinct().join(vectors, "word", "left"))
+    unknown = vectors.join(sources, "word", "left_anti")
+    candidates = workspace.checkpoint(unknown.toDF("suggestion", "other", "other_length"))
+    by_usage = _used_alike(seeds, candidates, min_similarity).withColumn("kind", F.lit("usage"))
+    by_spelling = _spelled_alike(seeds, candidates).withColumn("kind", F.lit("spelling"))
+    matches, order = by_usage.union(by_spelling).distinct(), [F.desc("similarity"), "suggestion"]
+    best = ordering.top_per_group(matches, ["word", "kind"], order, count)
     return best.join(sources, "word").select(
         "source", "word", "kind", "rank_no", "suggestion", "similarity"
     )
 
 
-def _nearest(seeds: DataFrame, candidates: DataFrame, count: int) -> DataFrame:
-    """A superset of each seed's exact nearest candidates, in one scan per block of seeds."""
-    numbered = workspace.checkpoint(ordering.number_rows(seeds, ["word"], "seed_no"))
-    blocks = (
-        numbered.where(F.col("seed_no").between(start + 1, start + SEEDS_PER_PASS)).collect()
-        for start in range(0, numbered.count(), SEEDS_PER_PASS)
-    )
-    scans = (_scan(candidates, block, count) for block in blocks)
-    no_matches = seeds.sparkSession.createDataFrame([], _MATCH).limit(0)
-    return reduce(DataFrame.union, scans, no_matches)
+def _used_alike(seeds: DataFrame, candidates: DataFrame, min_similarity: float) -> DataFrame:
+    """Similar pairs among the words that lie on the same side of some table's random hyperplanes.
+
+    A larger vocabulary gets more planes, so a seed meets about as many candidates at any size.
+    """
+    # No similarity exceeds the length of either vector, so shorter ones need no comparing.
+    seeds = seeds.where(F.col("length") >= min_similarity)
+    candidates = candidates.where(F.col("other_length") >= min_similarity)
+    words, dimensions = candidates.agg(F.count("*"), F.max(F.size("other"))).first()
+    bits = math.ceil(math.log2(max(words / WORDS_PER_BUCKET, 1)))
+    shape = (HASH_TABLES if bits else 1, bits, dimensions or 0)
+    normals = json.dumps(np.random.default_rng(0).normal(size=shape).tolist())
+    tables = F.from_json(F.lit(normals), "array<array<array<double>>>")
 
+    def in_buckets(rows: DataFrame, vector: str) -> DataFrame:
+        def add_side(sides: Column, plane: Column) -> Column:
+            return 2 * sides + (dot(vector, plane) > 0).cast("int")
 
-def _scan(candidates: DataFrame, block: list[Row], count: int) -> DataFrame:
-    """Each task keeps only the best ``count`` of its candidates for every seed of the block."""
-    shared = candidates.sparkSession.sparkContext.broadcast(
-        ([seed.word for seed in block], np.array([seed.vector for seed in block]))
+        def bucket(planes: Column, table_no: Column) -> Column:
+            return F.aggregate(planes, table_no.cast("bigint"), add_side)
+
+        return rows.withColumn("bucket", F.explode(F.transform(tables, bucket)))
+
+    offered, wanted = in_buckets(candidates, "other"), in_buckets(seeds, "vector")
+    products = (f"vector[{axis}] * other[{axis}]" for axis in range(dimensions or 1))
+    return (
+        joins.lookup_join(offered, wanted, ["bucket"])
+        .select("word", "suggestion", F.expr(" + ".join(products)).alias("similarity"))
+        .where(F.col("similarity") >= min_similarity)
     )
-    stride = _CANDIDATES_PER_PRODUCT
-
-    def keep_best(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seed_words, seed_vectors = shared.value
-        best = np.full((len(seed_words), count), -np.inf)
-        best_words = np.full(best.shape, "", dtype=object)
-        chunks = (frame[i : i + stride] for frame in frames for i in range(0, len(frame), stride))
-        for chunk in chunks:
-            scores = np.hstack([best, seed_vectors @ np.stack(chunk["vector"].to_numpy()).T])
-            kept = np.argpartition(-scores, count, axis=1)[:, :count]
-            best = np.take_along_axis(scores, kept, axis=1)
-            earlier = np.take_along_axis(best_words, kept.clip(max=count - 1), axis=1)
-            new = chunk["word"].to_numpy()[(kept - count).clip(min=0)]
-            best_words = np.where(kept < count, earlier, new)
-        columns = {"suggestion": best_words.ravel(), "similarity": best.ravel()}
-        matches = pd.DataFrame({"word": pd.Series(seed_words).repeat(count).to_numpy(), **columns})
-        yield matches[np.isfinite(best.ravel())]
-
-    scanned = candidates.select("word", "vector").mapInPandas(keep_best, _MATCH)
-    matches = workspace.checkpoint(scanned)
-    shared.unpersist()
-    return matches
 
 
 def _spelled_alike(seeds: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Pairs that become equal when letter runs are squeezed and each loses at most one letter."""
-    offered = candidates.select(
-        F.col("word").alias("suggestion"), F.col("vector").alias("other"), _spelling_keys()
-    )
-    long_seeds = seeds.where(F.length("word") >= _MIN_RESPELLED_LENGTH)
-    wanted = long_seeds.select("word", "vector", _spelling_keys())
-    similarity = dot("vector", "other")
-    squared_distance = dot("vector", "vector") + dot("other", "other") - 2 * similarity
+    """Pairs that become equal when letter runs are squeezed and each loses at most one letter.
+
+    A long or merely stretched word is believed unless it is clearly used differently. Any other
+    short one must be used alike.
+    """
+    (longest,) = seeds.agg(F.max(F.length("word"))).first()
+    offered = candidates.where(F.length(_squeezed("suggestion")) - 1 <= longest)
+    offered = offered.withColumn("key", _spelling_keys("suggestion"))
+    wanted = seeds.withColumn("key", _spelling_keys("word"))
+    similarity = F.zeroifnull(dot("vector", "other"))
+    if_equal = F.zeroifnull(F.col("length") * F.col("other_length"))
+    has_long_run = F.col("suggestion").rlike(r"(.)\1\1")
+    is_stretched = has_long_run & (_squeezed("word") == _squeezed("suggestion"))
+    is_distinctive = is_stretched | (F.length("word") >= _DISTINCTIVE_LENGTH)
     return (
         joins.lookup_join(offered, wanted, ["key"])
-        .where(squared_distance <= _MAX_RESPELLED_DISTANCE**2)
+        .where(if_equal - similarity <= _MAX_SHORTFALL)
+        .where(is_distinctive | (similarity > _MIN_SHORT_WORD_COSINE * if_equal))
         .select("word", "suggestion", similarity.alias("similarity"))
-        .distinct()
     )
 
 
-def _spelling_keys() -> Column:
-    squeezed = F.regexp_replace("word", r"(.)\1++", "$1")
+def _squeezed(word: str) -> Column:
+    return F.regexp_replace(word, r"(.)\1++", "$1")
+
 
+def _spelling_keys(word: str) -> Column:
     def without_letter(position: Column) -> Column:
-        return F.xxhash64(F.overlay(squeezed, F.lit(""), position, 1))
+        return F.xxhash64(F.overlay(_squeezed(word), F.lit(""), position, 1))
 
     # The position after the end removes nothing, which yields the squeezed word itself.
-    positions = F.sequence(F.lit(1), F.length(squeezed) + 1)
-    return F.explode(F.transform(positions, without_letter)).alias("key")
+    positions = F.sequence(F.lit(1), F.length(_squeezed(word)) + 1)
+    return F.explode(F.transform(positions, without_letter))

@@ -31,10 +31,9 @@ def learn(
     posts: DataFrame,
     word_scores: DataFrame | None = None,
     dimensions: int = 24,
-    min_posts: int = 5,
     seed: int = 0,
 ) -> DataFrame:
-    """One row per ``word`` of at least ``min_posts`` different texts, which ``posts`` counts.
+    """One row per ``word``, however rare, with the number of different ``posts`` that have it.
 
     The length of ``vector`` runs from 0, if chance explains the word's company, to 1, if it clearly
     does not. ``strength`` grows the more the word keeps to one kind of post. With ``word_scores``,
@@ -43,11 +42,9 @@ def learn(
     axes = [f"axis_{number}" for number in range(dimensions)]
     store = workspace.IterationStore()
     with bags.stored(posts.select(content_words().alias("words")).distinct()) as texts:
-        coordinates = store.save(
-            bags.per_word(texts, F.count("*").alias("posts"))
-            .where(F.col("posts") >= min_posts)
-            .withColumns({axis: _random_coordinate(axis, seed) for axis in axes})
-        )
+        start = {axis: _random_coordinate(axis, seed) for axis in axes}
+        counted = bags.per_word(texts, F.count("*").alias("posts"))
+        coordinates = store.save(counted.withColumns(start))
         if word_scores is not None:
             coordinates = store.save(_with_scores_on(axes[0], coordinates, word_scores))
         with bags.repeated_sums(texts, coordinates) as sum_up:

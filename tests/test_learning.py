@@ -98,6 +98,7 @@ def test_ridge_for_a_vocabulary_too_large_to_broadcast(spark, tiny_limits):
 
 
 def test_ridge_recovers_when_a_very_long_text_stalls_mllib(spark, monkeypatch):
+    monkeypatch.setattr(ridge, "MAX_DIRECTLY_SOLVED_WORDS", 0)
     monkeypatch.setattr(ridge, "MAX_MLLIB_ITERATIONS", 2)
     rated = [("up", 3), ("down so", -2), ("so", 0)] * 6 + [("up down so " * 5000, 1)]
     assert_nearly_optimal_ridge(RatingModel.fit(ratings(spark, rated)).weights, rated)
@@ -219,8 +220,7 @@ def test_topics_account_for_every_post(spark, any_capture):
     assert_rows(totals, rows_of(run_sql(statement, any_capture)))
 
 
-def test_suggestions_are_the_nearest_words_of_the_same_theme(spark, themed_posts, monkeypatch):
-    monkeypatch.setattr(suggestions, "SEEDS_PER_PASS", 2)
+def test_suggestions_are_the_nearest_words_of_the_same_theme(spark, themed_posts):
     seeds = {"striker": "good", "storm": "grim", "oven": "meh"}
     known = frame(spark, "source string, word string", product(["list"], [*seeds, "unseen"]))
     learned = word_vectors.learn(themed_posts)
@@ -237,6 +237,38 @@ def test_suggestions_are_the_nearest_words_of_the_same_theme(spark, themed_posts
         assert set(nearest[:3]) <= {theme, *THEMES[theme]}
 
 
+def test_short_and_rare_words_get_spelling_suggestions_if_their_use_allows(spark, themed_posts):
+    random = Random(1)
+    themes = {"texas": "good", "texs": "good", "texan": "meh"}
+    texts = [
+        " ".join([word, *random.sample(THEMES[theme], 3), f"filler{number}"])
+        for word, theme in themes.items()
+        for number in range(40)
+    ]
+    rows = posts(spark, [post(0, text) for text in [*texts, "texaaas", "unseeen", "x" * 50_000]])
+    known = frame(spark, "source string, word string", [("keyword", "texas"), ("list", "unseen")])
+    found = suggestions.suggest(word_vectors.learn(themed_posts.union(rows)), known)
+    assert_rows(
+        found.where("kind = 'spelling'").select("word", "suggestion"),
+        [("texas", "texaaas"), ("texas", "texs"), ("unseen", "unseeen")],
+    )
+
+
+def test_buckets_find_most_of_the_nearest_words_in_a_large_vocabulary(spark):
+    random = np.random.default_rng(0)
+    points = random.normal(size=(40, 24)).repeat(100, axis=0) + random.normal(0, 0.5, (4_000, 24))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    rows = [(str(number), point) for number, point in enumerate(points.tolist())]
+    vectors, seeds = frame(spark, "word string, vector array<double>", rows), range(0, 4_000, 50)
+    known = frame(spark, "source string, word string", [("list", str(seed)) for seed in seeds])
+    found = suggestions.suggest(vectors, known).where("kind = 'usage'").collect()
+    similarities = points @ points.T
+    similarities[:, seeds] = -1
+    nearest = {(seed, other) for seed in seeds for other in np.argsort(similarities[seed])[-5:]}
+    assert fmean((int(row.word), int(row.suggestion)) in nearest for row in found) >= 0.9
+    assert len(found) == len(nearest)
+
+
 def test_suggestions_offer_only_new_words_for_known_ones(spark, sample_capture):
     known = {entry["word"] for entry in read_table(sample_capture, "lexicon")}
     known |= {(term["keyword"] or "").lower() for term in read_table(sample_capture, "track_terms")}
