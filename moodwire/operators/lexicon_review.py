@@ -64,25 +64,31 @@ def change_impact(posts: DataFrame, old: Scorer, new: Scorer) -> DataFrame:
 def frequent_unlisted_words(posts: DataFrame, scorer: Scorer, one_in: int = 1000) -> DataFrame:
     """Per mood, the unlisted words that make up at least one in ``one_in`` unlisted occurrences.
 
-    The counts are exact, and ``total`` is the mood's number of unlisted occurrences.
+    The counts are exact, and ``total`` is the mood's number of unlisted occurrences. A mergeable
+    summary of bounded size first finds every word that can be so frequent. Only those are counted.
     """
 
     def add_score(total: Column, word: Column) -> Column:
         return total + F.coalesce(word["score"], F.lit(0))
 
     sentiment = F.aggregate("scored_words", F.lit(0).cast("bigint"), add_score)
-    counts = (
+    unlisted = (
         scorer.word_by_word(posts)
         .select(emotion.mood(sentiment).alias("mood"), "scored_words")
         .select("mood", F.inline_outer("scored_words"))
         .where(F.col("word").isNotNull() & F.col("score").isNull())
+    )
+    # So large a summary errs by under a third of the threshold, which keeps every frequent word
+    # among its leaders.
+    leaders = F.expr(f"approx_top_k(word, {2 * one_in}, {10 * one_in}).item").alias("leaders")
+    summaries = unlisted.groupBy("mood").agg(leaders, F.count("*").alias("total"))
+    candidates = summaries.select("mood", F.explode("leaders").alias("word"), "total")
+    return (
+        unlisted.join(F.broadcast(workspace.checkpoint(candidates)), ["mood", "word"])
         .groupBy("mood", "word")
-        .agg(F.count("*").alias("occurrences"))
+        .agg(F.count("*").alias("occurrences"), F.max("total").alias("total"))
+        .where(F.col("occurrences") * one_in >= F.col("total"))
     )
-    counts = workspace.checkpoint(counts)
-    mood_totals = counts.groupBy("mood").agg(F.sum("occurrences").alias("total"))
-    with_totals = counts.join(F.broadcast(mood_totals), "mood")
-    return with_totals.where(F.col("occurrences") * one_in >= F.col("total"))
 
 
 def agreement_with_ratings(rated: DataFrame, scorer: Scorer) -> DataFrame:
