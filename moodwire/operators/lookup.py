@@ -28,6 +28,7 @@ class WordLookup:
         self._table = table
         self._values = StructType([field for field in table.schema if field.name != "word"])
         self._inline_rows = _fetch_if_small(table)
+        self._constants: dict[str | None, Column] = {}
 
     @property
     def is_inline(self) -> bool:
@@ -54,12 +55,17 @@ class WordLookup:
     def _translate_inline(self, words: Column, field: str | None) -> Column:
         """Spark searches a map linearly, so a word's checksum first picks one of many tiny maps."""
         count = len(self._inline_rows) // _WORDS_PER_BUCKET + 1
+        if field not in self._constants:
+            self._constants[field] = self._bucket_maps(count, field)
+        maps = self._constants[field]
+        return F.transform(words, lambda word: maps[F.crc32(word) % count][word])
+
+    def _bucket_maps(self, count: int, field: str | None) -> Column:
         buckets: list[dict] = [{} for _ in range(count)]
         for word, values in self._inline_rows.items():
             buckets[zlib.crc32(word.encode()) % count][word] = values[field] if field else values
         value_type = self._values[field].dataType if field else self._values
-        maps = F.from_json(F.lit(json.dumps(buckets)), ArrayType(MapType(StringType(), value_type)))
-        return F.transform(words, lambda word: maps[F.crc32(word) % count][word])
+        return F.from_json(F.lit(json.dumps(buckets)), ArrayType(MapType(StringType(), value_type)))
 
     def _translate_by_join(
         self, rows: DataFrame, words: Column, name: str, field: str | None

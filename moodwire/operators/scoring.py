@@ -36,6 +36,7 @@ class Scorer:
 
     def __init__(self, entries: DataFrame) -> None:
         resolved = lexicon.resolve(entries.where(is_word("word")))
+        self._totals = resolved.select("word", "total")
         self._lookup = WordLookup(resolved.select("word", "score", "total", "entries"))
 
     @property
@@ -77,8 +78,20 @@ class Scorer:
 
         Pools without any listed word are dropped; those whose scores cancel out stay.
         """
-        totals = pool_totals(self.in_detail(posts), by).dropna(subset="sentiment")
-        return joins.salted_join(posts, totals, by)
+        return with_pools(posts, workspace.materialize(self.pools(posts, by)), by)
+
+    def pools(self, posts: DataFrame, by: Sequence[str] = ("id",)) -> DataFrame:
+        """One row per pool of :meth:`pooled`. A list too large for the plan is joined by word."""
+        if self.is_inline:
+            return pool_totals(self.in_detail(posts), by).dropna(subset="sentiment")
+        tokens = posts.select(*by, F.posexplode_outer(words()).alias("_word_no", "word"))
+        is_first = F.zeroifnull("_word_no") == 0
+        return (
+            joins.lookup_join(tokens, self._totals, ["word"], "left")
+            .groupBy(*by)
+            .agg(F.sum("total").alias("sentiment"), F.count_if(is_first).alias("pool_size"))
+            .dropna(subset="sentiment")
+        )
 
 
 def pool_totals(detailed: DataFrame, by: Sequence[str] = ("id",)) -> DataFrame:
@@ -88,14 +101,19 @@ def pool_totals(detailed: DataFrame, by: Sequence[str] = ("id",)) -> DataFrame:
     )
 
 
+def with_pools(posts: DataFrame, pools: DataFrame, by: Sequence[str] = ("id",)) -> DataFrame:
+    """Join posts to the stored totals of their pools, whose sizes tell which of them are hot."""
+    return joins.summary_join(posts, pools, by, "pool_size")
+
+
 def mode_differences(posts: DataFrame, scorer: Scorer) -> DataFrame:
     """The posts that the two modes treat differently, with the facts that explain why."""
     detailed = workspace.materialize(
         scorer.in_detail(posts).select("id", "sentiment", "pool_share", "repeated_entry")
     )
-    pools = pool_totals(detailed).toDF("id", "pooled_sentiment", "id_rows")
+    pools = workspace.materialize(pool_totals(detailed).toDF("id", "pooled_sentiment", "id_rows"))
     return (
-        joins.salted_join(detailed, pools, ["id"])
+        joins.summary_join(detailed, pools, ["id"], "id_rows")
         .where(~F.col("sentiment").eqNullSafe(F.col("pooled_sentiment")))
         .select("id", "sentiment", "pooled_sentiment", "id_rows", "repeated_entry")
     )

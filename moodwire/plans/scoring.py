@@ -95,8 +95,7 @@ POST_EMOTION_SQL = f"""
 def sentiment_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pooled sentiment of each post id that has a listed word."""
     capture = Capture(spark, data_dir)
-    pools = scoring.pool_totals(capture.scorer().in_detail(capture.texts("posts")))
-    return pools.select("id", "sentiment").dropna()
+    return capture.scorer().pools(capture.texts("posts")).select("id", "sentiment")
 
 
 SENTIMENT_BY_ID_SQL = f"""

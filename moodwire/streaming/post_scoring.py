@@ -7,8 +7,9 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from moodwire import workspace
 from moodwire.learning.ratings import RatingModel
-from moodwire.operators import lexicon
+from moodwire.operators import lexicon, scoring
 from moodwire.operators.scoring import Scorer
 from moodwire.streaming.runner import FOREVER, Schedule, StreamRunner
 
@@ -27,12 +28,18 @@ def score_per_post(
 def score_pooled(
     posts: DataFrame, scorer: Scorer, folder: str, schedule: Schedule = FOREVER
 ) -> DataFrame:
-    """Record sentiment pooled over the posts of one micro-batch with equal id and batch time."""
+    """Give each post the sentiment pooled over all posts of equal id and batch time.
+
+    The stream records each post's share, so it does not matter which micro-batch brings it.
+    """
+    pool = ["id", "batch_time"]
 
     def score(rows: DataFrame) -> DataFrame:
-        return scorer.pooled(rows, by=["id", "batch_time"]).select("id", "batch_time", "sentiment")
+        return scorer.in_detail(rows).select(*pool, "pool_share")
 
-    return _record(posts, score, False, folder, schedule)
+    shares = _record(posts, score, scorer.is_inline, folder, schedule)
+    totals = workspace.materialize(scoring.pool_totals(shares, pool).dropna(subset="sentiment"))
+    return scoring.with_pools(shares, totals, pool).select(*pool, "sentiment")
 
 
 def score_across_swap(

@@ -4,10 +4,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from moodwire import workspace
 from moodwire.operators import history, joins, ordering
+from moodwire.operators.scoring import Scorer
 from moodwire.plans.catalog import all_plans
 from moodwire.sources.tables import KeyedTable
-from tests.builders import at, frame
+from tests.builders import WORD_LIST, at, entries, frame, post, posts
 from tests.comparison import assert_rows, rows_of
 
 
@@ -78,7 +80,7 @@ def test_history_is_pruned_by_time_in_the_files(spark, tmp_path, capsys):
         table.upsert(batch)
     history.around(table.read(), batch, "time").explain("formatted")
     assert "GreaterThanOrEqual(time," in capsys.readouterr().out
-    footers = [pq.read_metadata(file) for file in tmp_path.glob("*/*.parquet")]
+    footers = [pq.read_metadata(file) for file in tmp_path.rglob("*.parquet")]
     statistics = [footer.row_group(0).column(0).statistics for footer in footers if footer.num_rows]
     assert sorted(column.min for column in statistics) == [at(days=0), at(days=5)]
 
@@ -90,11 +92,29 @@ def test_salting_does_not_change_a_join(spark, skewed, tiny_limits, how):
     assert_rows(joins.salted_join(skewed, lookup, ["key"], how), expected)
 
 
-def test_salting_spreads_exact_copies_over_tasks(spark, skewed, tiny_limits):
-    joined = joins.salted_join(skewed, spark.range(1).toDF("key"), ["key"])
+@pytest.mark.parametrize("partitions", [1, 8])
+def test_salting_spreads_exact_copies_over_tasks(spark, skewed, tiny_limits, partitions):
+    rows = workspace.materialize(skewed.coalesce(partitions))
+    joined = joins.salted_join(rows, spark.range(1).toDF("key"), ["key"])
     assert len({task for (task,) in joined.select(F.spark_partition_id()).collect()}) > 1
 
 
+def test_pooling_splits_a_hot_id_without_counting_ids_again(spark, tiny_limits, monkeypatch):
+    rows = posts(spark, [post(1, "good")] * 40 + [post(2, "bad"), post(2, None)])
+    rows, scorer = workspace.materialize(rows.coalesce(1)), Scorer(entries(spark, WORD_LIST))
+    groupings, group_by = [], type(rows).groupBy
+    monkeypatch.setattr(type(rows), "groupBy", lambda *a: groupings.append(a[1:]) or group_by(*a))
+    pooled = scorer.pooled(rows).select("id", "sentiment", "pool_size", F.spark_partition_id())
+    assert list(filter(None, groupings)) == [("word",), ("id",)]
+    placed = set(pooled.collect())
+    assert {row[:3] for row in placed} == {("1", 120, 40), ("2", -3, 2)} and len(placed) > 2
+
+
+def test_pooled_posts_meet_their_stored_totals_in_one_scan(physical_plan):
+    plan = physical_plan("score_sentiment_join")
+    assert plan.count("FileScan") == 2 and "Aggregate" not in plan
+
+
 def test_salting_both_sides_pairs_every_row_once(skewed, tiny_limits):
     other = skewed.withColumnRenamed("left", "right")
     expected = rows_of(skewed.join(other, "key"))
