@@ -2,20 +2,23 @@
 
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
+from datetime import timedelta
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from moodwire.jobs import exports, indexing, reports
+from moodwire.jobs.retention import KEEP_DAYS, ArchiveRetention
 from moodwire.jobs.state_totals import StateTotals
 from moodwire.operators.filters import DEFAULT_KEYWORDS
 from moodwire.operators.scoring import MODES, Scorer
 from moodwire.plans.catalog import all_plans
 from moodwire.sources import archive, feed, word_lists
-from moodwire.sources.search_index import TermQuery, open_index, search
-from moodwire.sources.topics import open_topic
+from moodwire.sources.search_index import SearchIndex, TableIndex, TermQuery, open_index, search
+from moodwire.sources.topics import Subscription, Topic, open_topic
 from moodwire.streaming import consumers
-from moodwire.streaming.feed_job import FeedJob, view_feed
-from moodwire.streaming.monitors import MONITORS, run_monitor
+from moodwire.streaming.feed_job import FeedJob, compact_history, view_feed
+from moodwire.streaming.handover import TopicScores
+from moodwire.streaming.monitors import MONITORS, compact_monitor, run_monitor
 from moodwire.streaming.runner import DRAIN, FOREVER, Schedule
 
 Command = Callable[[SparkSession, Namespace], None]
@@ -36,7 +39,7 @@ def _report(spark: SparkSession, options: Namespace) -> None:
         options.batches,
         options.word_list,
         mode=options.mode or "pooled",
-        index=options.index and open_index(spark, options.index),
+        index=options.index and _index(spark, options),
         search=options.search,
         on_malformed=options.on_malformed,
     ).run(spark)
@@ -54,11 +57,12 @@ def _stream(spark: SparkSession, options: Namespace) -> None:
         options.checkpoint,
         keywords=DEFAULT_KEYWORDS if options.keywords is None else options.keywords,
         mode=options.mode or "per_post",
-        input_topic=options.input_topic and open_topic(spark, options.input_topic),
-        scored_topic=options.scored_topic and open_topic(spark, options.scored_topic),
-        index=options.index and open_index(spark, options.index),
+        input_topic=options.input_topic and _topic(spark, options.input_topic, options),
+        scored_topic=options.scored_topic and _topic(spark, options.scored_topic, options),
+        index=options.index and _index(spark, options),
         archive=options.archive,
-        show=options.show,
+        show=not options.quiet,
+        subscription=_subscription(options),
     ).run(feed.read_stream(spark, options.feed, options.format), _schedule(options, Schedule()))
 
 
@@ -72,9 +76,9 @@ def _view_feed(spark: SparkSession, options: Namespace) -> None:
 def _score_topic(spark: SparkSession, options: Namespace) -> None:
     """Score the posts of one topic into another, until interrupted."""
     consumers.score_messages(
-        open_topic(spark, options.input_topic).read_stream(),
+        _messages(spark, options),
         _scorer(spark, options),
-        open_topic(spark, options.scored_topic),
+        _topic(spark, options.scored_topic, options),
         options.checkpoint,
         _schedule(options, FOREVER),
         options.on_malformed,
@@ -83,22 +87,32 @@ def _score_topic(spark: SparkSession, options: Namespace) -> None:
 
 def _index_topic(spark: SparkSession, options: Namespace) -> None:
     """Keep the index current from a topic of posts, until interrupted."""
-    messages = open_topic(spark, options.input_topic).read_stream()
-    index = open_index(spark, options.index)
+    messages = _messages(spark, options)
+    index = _index(spark, options)
     consumers.index_messages(messages, index, options.checkpoint, _schedule(options, FOREVER))
 
 
 def _archive_topic(spark: SparkSession, options: Namespace) -> None:
     """Archive the values of a topic, until interrupted."""
-    messages = open_topic(spark, options.input_topic).read_stream()
+    messages = _messages(spark, options)
     schedule = _schedule(options, FOREVER)
     consumers.archive_messages(messages, options.archive, options.checkpoint, schedule)
 
 
+def _follow_topic(spark: SparkSession, options: Namespace) -> None:
+    """Score a running topic into a table from its newest messages on, until interrupted."""
+    _topic_scores(spark, options).follow(_schedule(options, FOREVER))
+
+
+def _backfill_topic(spark: SparkSession, options: Namespace) -> None:
+    """Score into that table the messages from before follow-topic's first start."""
+    _topic_scores(spark, options).backfill()
+
+
 def _replay(spark: SparkSession, options: Namespace) -> None:
     """Publish the archive's lines to a topic, without keys."""
     lines = archive.read_lines(spark, options.batches)
-    open_topic(spark, options.input_topic).publish(lines.select("line").toDF("msg_value"))
+    _topic(spark, options.input_topic, options).publish(lines.select("line").toDF("msg_value"))
 
 
 def _monitor(spark: SparkSession, options: Namespace) -> None:
@@ -116,13 +130,18 @@ def _monitor(spark: SparkSession, options: Namespace) -> None:
 
 def _search(spark: SparkSession, options: Namespace) -> None:
     """Print the index's complete documents that match a query."""
-    search(open_index(spark, options.index), options.search).show(options.show, truncate=False)
+    search(_index(spark, options), options.search).show(options.show, truncate=False)
+
+
+def _score_index(spark: SparkSession, options: Namespace) -> None:
+    """Write sentiment and passion into the index's documents that match a query."""
+    indexing.score_documents(_index(spark, options), _scorer(spark, options), options.search)
 
 
 def _apply_deletes(spark: SparkSession, options: Namespace) -> None:
     """Remove the posts that the feed's delete notices name from the index."""
     deliveries = feed.read(spark, options.feed, options.format)
-    indexing.apply_deletes(deliveries, open_index(spark, options.index))
+    indexing.apply_deletes(deliveries, _index(spark, options))
 
 
 def _export(spark: SparkSession, options: Namespace) -> None:
@@ -150,6 +169,26 @@ def _update_totals(spark: SparkSession, options: Namespace) -> None:
     print(f"Merged {merged} new batches")
 
 
+def _expire(spark: SparkSession, options: Namespace) -> None:
+    """Fold old batches into daily totals, and print the archive folders that may now go."""
+    retention = ArchiveRetention(spark, options.batches, options.output, _scorer(spark, options))
+    for row in retention.expire(options.keep_days or KEEP_DAYS).toLocalIterator():
+        print(row.folder)
+
+
+def _compact_state(spark: SparkSession, options: Namespace) -> None:
+    """Merge the small files of an index folder, a stopped stream or a stopped monitor."""
+    keep = timedelta(days=options.keep_days) if options.keep_days else None
+    if bool(options.job) != bool(options.output):
+        raise SystemExit("--job and --output go together")
+    if options.index:
+        TableIndex(spark, options.index).table.compact()
+    if options.checkpoint:
+        compact_history(spark, options.checkpoint, keep)
+    if options.job:
+        compact_monitor(options.job, spark, options.output, keep)
+
+
 def _query(spark: SparkSession, options: Namespace) -> None:
     """Run a ready-made query on a capture; print its first rows, or write all as Parquet."""
     result = all_plans()[options.name].run(spark, options.capture)
@@ -163,6 +202,28 @@ def _scorer(spark: SparkSession, options: Namespace) -> Scorer:
     return Scorer(word_lists.read(spark, options.word_list))
 
 
+def _index(spark: SparkSession, options: Namespace) -> SearchIndex:
+    return open_index(spark, options.index, **dict(options.index_option))
+
+
+def _topic(spark: SparkSession, address: str, options: Namespace) -> Topic:
+    return open_topic(spark, address, **dict(options.kafka_option))
+
+
+def _messages(spark: SparkSession, options: Namespace) -> DataFrame:
+    return _topic(spark, options.input_topic, options).read_stream(_subscription(options))
+
+
+def _subscription(options: Namespace) -> Subscription:
+    return Subscription(options.start, options.batch_messages, record_in=options.checkpoint)
+
+
+def _topic_scores(spark: SparkSession, options: Namespace) -> TopicScores:
+    topic = _topic(spark, options.input_topic, options)
+    subscription = Subscription("latest", vars(options).get("batch_messages"))
+    return TopicScores(topic, options.output, _scorer(spark, options), subscription)
+
+
 def _schedule(options: Namespace, default: Schedule) -> Schedule:
     if options.drain:
         return DRAIN
@@ -177,9 +238,18 @@ def _term_query(text: str) -> TermQuery:
     return TermQuery(field, term)
 
 
+def _setting(text: str) -> tuple[str, str]:
+    name, equals, value = text.partition("=")
+    if not equals:
+        raise ArgumentTypeError("expected <name>=<value>")
+    return name, value
+
+
+_SETTINGS = dict(type=_setting, action="append", default=[], metavar="NAME=VALUE")
 _TOPIC_HELP = "kafka://<brokers>/<topic>, or a folder"
 _OPTIONS = {
     "archive": dict(help="folder that receives one folder of post JSON per batch"),
+    "batch-messages": dict(type=int, help="most messages to take from the topic per batch"),
     "batches": dict(help="pattern of the archive's batch folders, such as 'archive/batch=*'"),
     "capture": dict(help="folder of captured Parquet tables"),
     "checkpoint": dict(help="folder in which the job records its progress"),
@@ -187,52 +257,70 @@ _OPTIONS = {
     "feed": dict(help="folder in which the feed's deliveries land"),
     "format": dict(choices=["parquet", "json"], default="parquet", help="format of the feed"),
     "index": dict(help="es://<nodes>/<index>, or a folder"),
+    "index-option": dict(**_SETTINGS, help="passed on when writing to the index"),
     "input-topic": dict(help=f"topic of unscored posts: {_TOPIC_HELP}"),
     "interval": dict(type=float, default=Schedule().interval_seconds, help="seconds per batch"),
     "job": dict(choices=MONITORS, help="the analysis to run"),
+    "kafka-option": dict(**_SETTINGS, help="passed on to the Kafka connector"),
+    "keep-days": dict(type=int, help="how many of the newest days to keep in full"),
     "keywords": dict(nargs="*", help="words to follow; give none to keep every post"),
     "mode": dict(choices=MODES, help="default: pooled for reports, per_post for streams"),
     "name": dict(choices=sorted(all_plans()), metavar="NAME", help="one of: %(choices)s"),
     "on-invalid": dict(choices=["fail", "skip"], default="fail", help="for lines without a score"),
     "on-malformed": dict(choices=["fail", "drop"], default="fail", help="for broken JSON"),
     "output": dict(help="folder for the result"),
+    "query": dict(dest="search", help="like --search, in the index's own query language"),
+    "quiet": dict(action="store_true", help="do not print the scored messages"),
     "scored-topic": dict(help=f"topic of scored posts: {_TOPIC_HELP}"),
     "search": dict(type=_term_query, metavar="FIELD:WORD", help="use only matching documents"),
     "show": dict(type=int, default=10, help="how many rows to print"),
+    "start": dict(choices=["earliest", "latest"], default="earliest", help="for a first run"),
     "timeout": dict(type=float, help="seconds until the job stops, 0 for never"),
-    "word-list": dict(help="file of word<TAB>score lines"),
+    "word-list": dict(help="file of word<TAB>score lines; default: a small starter list"),
 }
 
 _SCHEDULE = "interval timeout drain"
-_STORES = "input-topic scored-topic index archive"
+_CONSUMER = f"start batch-messages kafka-option {_SCHEDULE}"
+_STORES = "input-topic scored-topic index index-option archive"
+_SEARCH = "search query index-option"
 
 # Each command with its required and its optional options.
 _COMMANDS: list[tuple[str, Command, str, str]] = [
-    ("report", _report, "batches word-list", "mode index search on-malformed"),
-    ("extreme-words", _extreme_words, "word-list", "on-invalid"),
+    ("report", _report, "batches", f"word-list mode index {_SEARCH} on-malformed"),
+    ("extreme-words", _extreme_words, "", "word-list on-invalid"),
     (
         "stream",
         _stream,
-        "feed word-list checkpoint",
-        f"format keywords mode {_STORES} show {_SCHEDULE}",
+        "feed checkpoint",
+        f"word-list format keywords mode {_STORES} quiet {_CONSUMER}",
     ),
     ("view-feed", _view_feed, "feed checkpoint", f"format keywords show {_SCHEDULE}"),
-    ("monitor", _monitor, "job feed word-list output", f"format keywords show {_SCHEDULE}"),
+    ("monitor", _monitor, "job feed output", f"word-list format keywords show {_SCHEDULE}"),
     (
         "score-topic",
         _score_topic,
-        "input-topic scored-topic word-list checkpoint",
-        f"on-malformed {_SCHEDULE}",
+        "input-topic scored-topic checkpoint",
+        f"word-list on-malformed {_CONSUMER}",
+    ),
+    ("index-topic", _index_topic, "input-topic index checkpoint", f"index-option {_CONSUMER}"),
+    ("archive-topic", _archive_topic, "input-topic archive checkpoint", _CONSUMER),
+    (
+        "follow-topic",
+        _follow_topic,
+        "input-topic output",
+        f"word-list batch-messages kafka-option {_SCHEDULE}",
     ),
-    ("index-topic", _index_topic, "input-topic index checkpoint", _SCHEDULE),
-    ("archive-topic", _archive_topic, "input-topic archive checkpoint", _SCHEDULE),
-    ("replay", _replay, "batches input-topic", ""),
-    ("search", _search, "index", "search show"),
-    ("apply-deletes", _apply_deletes, "feed index", "format"),
-    ("export", _export, "batches word-list output", "on-malformed"),
+    ("backfill-topic", _backfill_topic, "input-topic output", "word-list kafka-option"),
+    ("replay", _replay, "batches input-topic", "kafka-option"),
+    ("search", _search, "index", f"{_SEARCH} show"),
+    ("score-index", _score_index, "index", f"word-list {_SEARCH}"),
+    ("apply-deletes", _apply_deletes, "feed index", "format index-option"),
+    ("export", _export, "batches output", "word-list on-malformed"),
     ("compact", _compact, "batches output", "on-malformed"),
     ("quarantine", _quarantine, "batches output", ""),
-    ("update-totals", _update_totals, "batches word-list output", "on-malformed"),
+    ("update-totals", _update_totals, "batches output", "word-list on-malformed"),
+    ("expire", _expire, "batches output", "word-list keep-days"),
+    ("compact-state", _compact_state, "", "index checkpoint job output keep-days"),
     ("query", _query, "name capture", "output show"),
 ]
 

@@ -1,35 +1,27 @@
 """Batch jobs that change the search index."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from moodwire import workspace
 from moodwire.operators import ingest, stores
-from moodwire.schemas import POST_COLUMNS
-from moodwire.sources.search_index import SearchIndex
+from moodwire.operators.scoring import Scorer
+from moodwire.sources.search_index import Query, SearchIndex
 
 
 def load(archived: DataFrame, index: SearchIndex) -> None:
-    """Upsert the newest copy of each archived post. Loading again changes nothing."""
-    _upsert(stores.newest_archived(archived), index)
+    """Make the newest copy of each archived post its document. Loading again changes nothing."""
+    index.load(stores.newest_archived(archived))
 
 
 def load_and_audit(archived: DataFrame, index: SearchIndex) -> DataFrame:
     """Like :func:`load`; returns all documents with what the load did to them, ``action``."""
-    incoming = workspace.materialize(stores.newest_archived(archived))
-    stored = index.documents().select("id", F.lit("replaced").alias("action"))
-    actions = workspace.checkpoint(
-        incoming.select("id").join(stored, "id", "left").fillna({"action": "inserted"})
-    )
-    _upsert(incoming, index)
-    documents = index.documents().join(actions, "id", "left")
-    return documents.select(*POST_COLUMNS, "action").fillna({"action": "untouched"})
+    return index.load_and_audit(stores.newest_archived(archived))
+
+
+def score_documents(index: SearchIndex, scorer: Scorer, query: Query | None = None) -> None:
+    """Write sentiment and passion into the documents that ``query`` selects, or into all."""
+    index.update_scores(scorer.per_post(index.documents(query).select("id", "text")))
 
 
 def apply_deletes(deliveries: DataFrame, index: SearchIndex) -> None:
     """Remove the posts that the feed's delete notices name."""
     index.remove(ingest.deleted_ids(deliveries))
-
-
-def _upsert(newest: DataFrame, index: SearchIndex) -> None:
-    index.upsert(newest, version=[F.unix_micros("batch_time")])

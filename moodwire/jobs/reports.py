@@ -12,7 +12,7 @@ from moodwire.operators import lexicon, report
 from moodwire.operators.parsing import OnMalformed
 from moodwire.operators.scoring import Mode, Scorer
 from moodwire.sources import archive, search_index, word_lists
-from moodwire.sources.search_index import SearchIndex, TermQuery
+from moodwire.sources.search_index import Query, SearchIndex
 
 
 @dataclass(frozen=True)
@@ -24,10 +24,10 @@ class ReportJob:
     """
 
     archive_pattern: str
-    word_list: str
+    word_list: str | None = None
     mode: Mode = "pooled"
     index: SearchIndex | None = None
-    search: TermQuery | None = None
+    search: Query | None = None
     on_malformed: OnMalformed = "fail"
 
     def run(self, spark: SparkSession) -> DataFrame:
@@ -61,7 +61,7 @@ def print_rankings(rankings: DataFrame) -> None:
 
 def report_extreme_words(
     spark: SparkSession,
-    word_list: str,
+    word_list: str | None,
     on_invalid: lexicon.OnInvalid = "fail",
     line_end: str | None = None,
 ) -> DataFrame:

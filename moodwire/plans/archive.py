@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from moodwire.jobs import exports
+from moodwire.jobs.retention import KEEP_DAYS, ArchiveRetention
 from moodwire.jobs.state_totals import StateTotals
 from moodwire.plans import shared_sql as sql
 from moodwire.schemas import POST_COLUMNS, POST_MEMBERS
@@ -76,3 +77,22 @@ def state_totals_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
 STATE_TOTALS_INCREMENTAL_SQL = f"""
     SELECT state_code, {sql.TOTALS}, {sql.MEANS}
     FROM {sql.scored(sql.ARCHIVED_POSTS)} GROUP BY state_code"""
+
+
+def archive_retention(spark: SparkSession, data_dir: str, keep_days: int = KEEP_DAYS) -> DataFrame:
+    """Daily totals per state, after old batches of a restored archive were folded and removed."""
+    capture = Capture(spark, data_dir)
+    pattern, summary = capture.restore_archive(), capture.output("summary")
+    retention = ArchiveRetention(spark, pattern, summary, capture.scorer())
+    expired = retention.expire(keep_days)
+    capture.remove_restored_batches(row.folder for row in expired.toLocalIterator())
+    return retention.daily_totals()
+
+
+_DAY = sql.utc_date("batch_time")
+ARCHIVE_RETENTION_SQL = f"""
+    SELECT post_day, state_code,
+        if(post_day > newest - {KEEP_DAYS}, 'archive', 'summary') AS kept_in, {sql.TOTALS}
+    FROM (SELECT *, {_DAY} AS post_day FROM {sql.scored(sql.ARCHIVED_POSTS)}),
+        (SELECT max({_DAY}) AS newest FROM archive_lines)
+    GROUP BY ALL"""

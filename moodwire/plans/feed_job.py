@@ -37,7 +37,7 @@ FEED_STREAM_SQL = f"SELECT delivery_id, {sql.POST_COLUMNS} FROM {sql.FEED_POSTS}
 def stream_feed_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scored messages that the feed job emits with its default settings."""
     capture = Capture(spark, data_dir)
-    job = _publishing_job(capture)
+    job = replace(_publishing_job(capture), show=True)
     job.run(capture.stream("raw_statuses"), DRAIN)
     return post_json.decode_scored(job.scored_topic.read())
 
@@ -139,7 +139,7 @@ def feed_to_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """End to end: the feed job fills an archive, and the batch job ranks what is in it."""
     capture = Capture(spark, data_dir)
     path = capture.output("archive")
-    job = FeedJob(capture.scorer(), capture.output("checkpoint"), archive=path, show=0)
+    job = FeedJob(capture.scorer(), capture.output("checkpoint"), archive=path, show=False)
     job.run(capture.stream("raw_statuses"), DRAIN)
     return ReportJob(archive.all_batches(path), capture.restore_word_list()).run(spark)
 
@@ -155,7 +155,7 @@ class _StopsAfterPublishing(TableTopic):
 
 def _publishing_job(capture: Capture) -> FeedJob:
     scored = capture.new_topic("scored")
-    return FeedJob(capture.scorer(), capture.output("checkpoint"), scored_topic=scored)
+    return FeedJob(capture.scorer(), capture.output("checkpoint"), scored_topic=scored, show=False)
 
 
 def _storing_job(capture: Capture) -> FeedJob:

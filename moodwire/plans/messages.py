@@ -1,5 +1,7 @@
 """Encoding, publishing, consuming and auditing messages. Stored tables stand in for topics."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,8 +12,11 @@ from moodwire.schemas import MESSAGE, POST_COLUMNS
 from moodwire.sources import archive
 from moodwire.sources.capture import Capture
 from moodwire.streaming import consumers
+from moodwire.streaming.handover import TopicScores
 from moodwire.streaming.runner import DRAIN, StreamRunner
 
+PLANNED_HANDOVER = datetime(2024, 3, 11, tzinfo=UTC)
+
 
 def _messages_sql(rows: str, extra_members: str = "") -> str:
     return f"""
@@ -79,7 +84,7 @@ def topic_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic's messages, consumed as a stream into a table."""
     capture = Capture(spark, data_dir)
     runner, table = StreamRunner(capture.output("checkpoint")), capture.output("messages")
-    runner.append_to("dump", capture.stream("topic_messages"), table).run(DRAIN)
+    runner.append_to("dump", capture.restore_topic().read_stream(), table).run(DRAIN)
     return spark.read.schema(MESSAGE).parquet(table)
 
 
@@ -106,6 +111,30 @@ STREAM_TOPIC_SCORING_SQL = f"""
     FROM {sql.scored(sql.TOPIC_POSTS)}"""
 
 
+def topic_backfill_handover(
+    spark: SparkSession, data_dir: str, attached_at: datetime = PLANNED_HANDOVER
+) -> DataFrame:
+    """Scores from a consumer that joins a running topic, restarts, and then backfills the past."""
+    capture = Capture(spark, data_dir)
+    topic = capture.new_topic("posts")
+    job = TopicScores(topic, capture.output("job"), capture.scorer())
+    for arrived in capture.messages_around(attached_at):
+        topic.restore(arrived)
+        job.follow(DRAIN)
+    job.backfill()
+    return job.scores()
+
+
+_ROUTED_MESSAGES = f"""(
+    SELECT DISTINCT *, bool_or(sent_at >= TIMESTAMPTZ '{PLANNED_HANDOVER}')
+        OVER (PARTITION BY partition_no ORDER BY msg_offset) AS is_live
+    FROM topic_messages)"""
+TOPIC_BACKFILL_HANDOVER_SQL = f"""
+    SELECT partition_no, msg_offset, if(is_live, 'live', 'backfill') AS route,
+        id, state_code, sentiment
+    FROM {sql.scored(sql.valid_posts(_ROUTED_MESSAGES, 'msg_value'))}"""
+
+
 def archive_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct lines of an archive that a stream has filled from the topic."""
     capture = Capture(spark, data_dir)

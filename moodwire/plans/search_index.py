@@ -12,6 +12,7 @@ from moodwire.streaming import consumers
 from moodwire.streaming.runner import DRAIN
 
 EXAMPLE_QUERY = TermQuery(field="text", term="huh")
+TRACKED_ORIGINALS = r"NOT retweet AND lower(text) RLIKE r'(?<!\w)(a?merica|obama|texas)(?!\w)'"
 
 
 def _upserted_sql(posts: str, newest_first: str) -> str:
@@ -81,6 +82,22 @@ def index_search_report(spark: SparkSession, data_dir: str) -> DataFrame:
 INDEX_SEARCH_REPORT_SQL = sql.rankings(f"({_found_sql(f'({INDEX_UPSERT_SQL})')})", is_pooled=True)
 
 
+def index_score_update(
+    spark: SparkSession, data_dir: str, query: str | None = TRACKED_ORIGINALS
+) -> DataFrame:
+    """The index after the documents that a free-form query selects were given their scores."""
+    capture = Capture(spark, data_dir)
+    index = capture.restore_index()
+    indexing.score_documents(index, capture.scorer(), query)
+    return index.scored_documents()
+
+
+_SELECTED_DOCUMENTS = f"(FROM index_docs WHERE NOT retweet AND {sql.IS_TRACKED})"
+INDEX_SCORE_UPDATE_SQL = f"""
+    FROM index_docs
+    LEFT JOIN (SELECT id, sentiment, passion FROM {sql.scored(_SELECTED_DOCUMENTS)}) USING (id)"""
+
+
 def index_apply_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The index after honouring the feed's delete notices."""
     capture = Capture(spark, data_dir)

@@ -1,10 +1,12 @@
 """Spark settings that single reads and writes need but cannot take as options."""
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 @contextmanager
 def overridden(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
@@ -15,3 +17,8 @@ def overridden(spark: SparkSession, name: str, value: str | int) -> Iterator[Non
         yield
     finally:
         spark.conf.set(name, before)
+
+
+def listing_in_few_tasks(spark: SparkSession) -> AbstractContextManager[None]:
+    """By default Spark lists each folder in a task of its own, which is slow for tiny batches."""
+    return overridden(spark, _LISTING_TASKS, 2 * spark.sparkContext.defaultParallelism)

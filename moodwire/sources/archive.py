@@ -1,44 +1,55 @@
 """The archive: post JSON in text files, one folder per batch.
 
 A batch folder's name ends in the batch's time in epoch milliseconds. This library writes
-``<archive>/batch=<milliseconds>`` and reads any name of that kind.
-
-Loading history that way would create 8,640 tiny folders per day. It is therefore written as one
-*bundle* per day, ``<archive>/batches=<date>``, in which each line starts with the microseconds of
-its batch and a tab. Readers treat both kinds of folder alike.
+``<archive>/batch=<milliseconds>`` and reads any name of that kind. A filter on ``batch_time`` skips
+the other folders without opening their files.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import os
+import re
+import uuid
+from collections.abc import Iterable
+from itertools import groupby
+
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from moodwire import settings
-from moodwire.functions.times import utc_date
-from moodwire.operators import post_json
+from moodwire import settings, workspace
+from moodwire.operators import history, joins, post_json
 from moodwire.operators.parsing import OnMalformed
 from moodwire.sources import folders
 
-_LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_OWN_LAYOUT = re.compile(r"([^*?\[{]+)/batch=[^/]+")
+_BYTES_PER_TASK = 32 * 1024 * 1024
 
 
 def all_batches(archive: str) -> str:
     """The pattern that matches every folder this library wrote to ``archive``."""
-    return f"{archive}/batch*"
+    return f"{archive}/batch=*"
 
 
 def read_lines(spark: SparkSession, pattern: str) -> DataFrame:
     """Every ``line`` in the folders matching ``pattern``, with ``batch_time`` and ``file_name``."""
-    return _lines_of(spark, [pattern] if folders.matches_any(spark, pattern) else [])
+    return _load(spark, pattern, "text", "_metadata.file_name", F.col("value").alias("line"))
 
 
-def read_unseen_lines(spark: SparkSession, pattern: str, seen: DataFrame) -> DataFrame:
-    """Like :func:`read_lines`, without opening the folders whose ``batch_time`` is in ``seen``.
+def list_batches(spark: SparkSession, pattern: str) -> DataFrame:
+    """The ``batch_time`` and ``folder`` name of each batch that has lines. No file is opened."""
+    return _load(spark, pattern, "binaryFile", _folder_name().alias("folder")).distinct()
 
-    Bundles are always read, since their names do not tell which batches they hold.
-    """
-    patterns = [pattern] if folders.matches_any(spark, pattern) else []
-    files = _load(spark, patterns, "binaryFile").select("path", _folder_time().alias("batch_time"))
-    unseen = files.join(seen, "batch_time", "left_anti").select("path")
-    return _lines_of(spark, [path for (path,) in unseen.toLocalIterator()])
+
+def read_batches(spark: SparkSession, pattern: str, batches: DataFrame) -> DataFrame:
+    """Like :func:`read_lines`, opening only the folders whose ``batch_time`` is in ``batches``."""
+    # The span prunes when planning. On the listed side it also lets Spark prune inside the span.
+    in_span = history.TimeRange(batches, "batch_time").covers()
+    lines = read_lines(spark, pattern).where(in_span)
+    return joins.lookup_join(lines, batches.where(in_span), ["batch_time"], "left_semi")
+
+
+def read_unseen_lines(spark: SparkSession, pattern: str, seen: DataFrame) -> DataFrame:
+    """Like :func:`read_batches` for the batches whose ``batch_time`` is not in ``seen``."""
+    unseen = list_batches(spark, pattern).select("batch_time").subtract(seen.select("batch_time"))
+    return read_batches(spark, pattern, workspace.checkpoint(unseen))
 
 
 def read_posts(spark: SparkSession, pattern: str, on_malformed: OnMalformed = "fail") -> DataFrame:
@@ -57,39 +68,57 @@ def write_batch(values: DataFrame, archive: str, batch_millis: int) -> None:
 
 
 def write_history(lines: DataFrame, archive: str) -> None:
-    """Add many batches at once, as bundles, from rows with ``batch_time`` and ``line``."""
+    """Fill a new archive from rows with ``batch_time``, ``file_name`` and ``line``.
+
+    Each batch gets its folder, and its files are written side by side.
+    """
+    spark = lines.sparkSession
+    if folders.exists(spark, archive):
+        raise FileExistsError(f"There already is an archive at {archive}")
     # To JSON a tab is the same as a line break: fine between values, an error inside a string.
-    stamped = F.concat_ws("\t", F.unix_micros("batch_time"), _as_one_line(F.col("line"), "\t"))
-    bundles = lines.select(utc_date("batch_time").alias("batches"), stamped)
-    bundles.write.mode("append").partitionBy("batches").text(archive)
+    line = _as_one_line(F.col("line"), "\t").alias("line")
+    file = [F.unix_millis("batch_time").alias("batch"), F.crc32("file_name").alias("part")]
+    by_file = workspace.spread(lines.select(*file, line), "batch", "part")
+    by_file = by_file.sortWithinPartitions("batch", "part")
+    if mounted := folders.mounted_at(spark, archive):
+        folders.create(spark, archive)
+        _write_to_mounted_folder(by_file, mounted)
+    else:
+        by_file.drop("part").write.partitionBy("batch").text(archive)
 
 
-def _as_one_line(text: Column, filler: str) -> Column:
-    return F.replace(F.replace(text, F.lit("\r"), F.lit(filler)), F.lit("\n"), F.lit(filler))
+def _write_to_mounted_folder(by_file: DataFrame, root: str) -> None:
+    """Hadoop would start a process for each file and folder there, just to set its permissions."""
 
+    def write(rows: Iterable[Row]) -> None:
+        draft_name = f"_draft-{uuid.uuid4().hex}"
+        for (batch, part), own in groupby(rows, key=lambda row: row[:2]):
+            os.makedirs(folder := f"{root}/batch={batch}", exist_ok=True)
+            with open(draft := f"{folder}/{draft_name}", "w", encoding="utf-8") as file:
+                file.writelines(f"{row.line}\n" for row in own)
+            os.replace(draft, f"{folder}/part-{part}.txt")
 
-def _lines_of(spark: SparkSession, paths: list[str]) -> DataFrame:
-    is_bundle = _folder_name().startswith("batches=")
-    stamp = F.substring_index("value", "\t", 1)
-    time = F.when(is_bundle, F.timestamp_micros(stamp.cast("bigint"))).otherwise(_folder_time())
-    line = F.when(is_bundle, F.substr("value", F.length(stamp) + 2)).otherwise(F.col("value"))
-    return _load(spark, paths, "text").select(
-        time.alias("batch_time"), "_metadata.file_name", line.alias("line")
-    )
+    by_file.foreachPartition(write)
 
 
-def _folder_name() -> Column:
-    return F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
+def _as_one_line(text: Column, filler: str) -> Column:
+    return F.replace(F.replace(text, F.lit("\r"), F.lit(filler)), F.lit("\n"), F.lit(filler))
 
 
-def _folder_time() -> Column:
-    """The time in a batch folder's name; null for a bundle."""
-    millis = F.regexp_extract(_folder_name(), r"\A(?!batches=).*?(\d+)\z", 1)
-    return F.timestamp_millis(millis.try_cast("bigint"))
+def _folder_name() -> Column:
+    return F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
 
 
-def _load(spark: SparkSession, paths: list[str], file_format: str) -> DataFrame:
-    """By default Spark lists each folder in a task of its own, which is slow for tiny batches."""
-    tasks = 2 * spark.sparkContext.defaultParallelism
-    with settings.overridden(spark, _LISTING_TASKS_SETTING, tasks):
-        return spark.read.load(paths, file_format, recursiveFileLookup=True)
+def _load(spark: SparkSession, pattern: str, file_format: str, *columns: Column | str) -> DataFrame:
+    """``batch_time`` and ``columns``. In this library's layout the batch is a partition column."""
+    paths = [pattern] if folders.matches_any(spark, pattern) else []
+    own_layout = _OWN_LAYOUT.fullmatch(pattern)
+    options = {"basePath": own_layout[1]} if own_layout else {"recursiveFileLookup": True}
+    with settings.listing_in_few_tasks(spark):
+        files = spark.read.load(paths, file_format, **options)
+    in_name = F.regexp_extract(_folder_name(), r"(\d+)\z", 1)
+    millis = (F.col("batch") if "batch" in files.columns else in_name).try_cast("bigint")
+    # Spark reckons 4 MB for opening a file, and would so give every 32 tiny batches a task.
+    size = int(files._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    tasks = max(spark.sparkContext.defaultParallelism, size // _BYTES_PER_TASK)
+    return files.select(F.timestamp_millis(millis).alias("batch_time"), *columns).coalesce(tasks)

@@ -4,16 +4,18 @@ Analyses read a capture's tables directly. Jobs that work on live stores can be
 too, for a backfill or a rehearsal, by restoring the stores into the shared folder.
 """
 
+from collections.abc import Iterable
+from datetime import datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodwire import schemas, workspace
-from moodwire.operators import lexicon
+from moodwire.operators import joins, lexicon
 from moodwire.operators.scoring import Scorer
 from moodwire.operators.tracks import TrackMatcher
-from moodwire.sources import archive, word_lists
+from moodwire.sources import archive, folders, word_lists
 from moodwire.sources.file_streams import open_stream
 from moodwire.sources.search_index import TableIndex
 from moodwire.sources.topics import TableTopic
@@ -82,6 +84,24 @@ class Capture:
         """An empty topic."""
         return TableTopic(self.spark, self.output(name))
 
+    def restore_topic(self) -> TableTopic:
+        """A topic that holds the captured messages."""
+        topic = self.new_topic("restored")
+        topic.restore(self.table("topic_messages"))
+        return topic
+
+    def messages_around(self, moment: datetime) -> tuple[DataFrame, DataFrame]:
+        """What the topic held at ``moment``, and the rest, to replay in two steps.
+
+        A partition held the messages before the first one that was sent then or later.
+        """
+        messages = self.table("topic_messages")
+        sent_later = messages.where(F.col("sent_at") >= F.lit(moment))
+        ends = sent_later.groupBy("partition_no").agg(F.min("msg_offset").alias("end"))
+        marked = joins.lookup_join(messages, ends, ["partition_no"], "left")
+        is_later = (F.col("msg_offset") >= F.col("end")).eqNullSafe(True)
+        return marked.where(~is_later).drop("end"), marked.where(is_later).drop("end")
+
     def new_index(self) -> TableIndex:
         """An empty search index."""
         return TableIndex(self.spark, self.output("index"))
@@ -110,6 +130,10 @@ class Capture:
         archive.write_history(self.table("archive_lines"), path)
         return archive.all_batches(path)
 
+    def remove_restored_batches(self, names: Iterable[str]) -> None:
+        """Remove batch folders from the copy that :meth:`restore_archive` of this object wrote."""
+        folders.remove_children(self.spark, self.output("archive"), names)
+
     def _location(self, name: str) -> str:
         return f"{self.path}/{name}.parquet"
 

@@ -16,7 +16,7 @@ _EDITION_NAME = re.compile(r"edition-(\d+)")
 
 def replace(spark: SparkSession, path: str, write: Callable[[str], None]) -> str:
     """Let ``write`` fill a folder, make that the current edition, and return its path."""
-    folder = _folder(path, _latest_number(spark, path) + 1)
+    folder = numbered(path, latest_number(spark, path) + 1)
     if not folders.publish(spark, folder, write):
         raise FileExistsError(f"Another job is writing to {path}")
     return folder
@@ -24,14 +24,16 @@ def replace(spark: SparkSession, path: str, write: Callable[[str], None]) -> str
 
 def current(spark: SparkSession, path: str) -> str:
     """The folder of the current edition, or ``path`` itself if it holds no editions."""
-    number = _latest_number(spark, path)
-    return _folder(path, number) if number else path
+    number = latest_number(spark, path)
+    return numbered(path, number) if number else path
 
 
-def _latest_number(spark: SparkSession, path: str) -> int:
+def latest_number(spark: SparkSession, path: str) -> int:
+    """The number of the current edition, or 0 if there is none."""
     names = map(_EDITION_NAME.fullmatch, folders.children(spark, path))
     return max((int(name[1]) for name in names if name), default=0)
 
 
-def _folder(path: str, number: int) -> str:
+def numbered(path: str, number: int) -> str:
+    """The folder of one edition."""
     return f"{path}/edition-{number:06d}"

@@ -7,8 +7,15 @@ BATCH_BYTES_PER_CORE = 512 * 1024 * 1024
 
 
 def open_stream(
-    spark: SparkSession, path: str, schema: str, file_format: str = "parquet"
+    spark: SparkSession,
+    path: str,
+    schema: str,
+    file_format: str = "parquet",
+    batch_bytes: int | None = None,
+    **options: str,
 ) -> DataFrame:
     """The rows of the files that are in a folder, or match a pattern, and of those to come."""
-    batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    return spark.readStream.load(path, file_format, schema, maxBytesPerTrigger=batch_bytes)
+    if "maxFilesPerTrigger" not in options:
+        usual_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+        options = {"maxBytesPerTrigger": str(batch_bytes or usual_bytes), **options}
+    return spark.readStream.load(path, file_format, schema, **options)

@@ -1,13 +1,25 @@
 """Folder operations on any file system that the Spark session can reach."""
 
 import uuid
-from collections.abc import Callable
-from contextlib import closing
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import closing, contextmanager
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    file_system, location = _resolve(spark, path)
+    return file_system.exists(location)
+
+
+def count_matches(spark: SparkSession, pattern: str) -> int:
+    """How many files and folders a path pattern matches."""
+    file_system, location = _resolve(spark, pattern)
+    return len(file_system.globStatus(location) or ())
+
+
 def matches_any(spark: SparkSession, pattern: str) -> bool:
     """Whether a path pattern matches anything. The folder that it searches must exist."""
     file_system, location = _resolve(spark, pattern)
@@ -24,11 +36,13 @@ def create(spark: SparkSession, path: str) -> None:
 
 
 def children(spark: SparkSession, path: str) -> list[str]:
-    """The names inside a folder; none if it does not exist."""
+    """The names inside a folder; none if it does not exist. They leave the JVM in one call."""
     file_system, location = _resolve(spark, path)
     if not file_system.exists(location):
         return []
-    return [status.getPath().getName() for status in file_system.listStatus(location)]
+    paths = _hadoop(spark, "fs.FileUtil").stat2Paths(file_system.listStatus(location))
+    joined = getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+    return [child.rpartition("/")[2] for child in joined.split("\0") if child]
 
 
 def size(spark: SparkSession, path: str) -> int:
@@ -37,8 +51,29 @@ def size(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
+def mounted_at(spark: SparkSession, path: str) -> str | None:
+    """The operating system's name for ``path``, or None if only Hadoop can reach it."""
+    file_system, location = _resolve(spark, path)
+    address = file_system.makeQualified(location).toUri()
+    return address.getPath() if address.getScheme() == "file" else None
+
+
+def read_file(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
+    file_system, location = _resolve(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes())
+
+
+def write_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small new file."""
+    file_system, location = _resolve(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(content)
+
+
 def publish(spark: SparkSession, path: str, write: Callable[[str], None]) -> bool:
-    """Make a new folder appear whole or not at all. If it exists, leave it and return False.
+    """Make a new file or folder appear whole or not at all. If it exists, return False.
 
     ``write`` fills a hidden sibling, which is then renamed. This relies on atomic renames, as
     Spark's own streaming checkpoints do.
@@ -46,29 +81,43 @@ def publish(spark: SparkSession, path: str, write: Callable[[str], None]) -> boo
     file_system, location = _resolve(spark, path)
     if file_system.exists(location):
         return False
-    staging = f"{location.getParent().toString()}/_staging-{uuid.uuid4().hex}"
-    # Two hidden levels keep the files even from readers whose pattern matches the first.
-    draft = f"{staging}/_draft"
-    try:
+    with _draft(spark, location.getParent().toString()) as draft:
         write(draft)
-        if file_system.exists(location) or not file_system.rename(_path(spark, draft), location):
-            raise OSError(f"Could not publish {path}; is another job writing there?")
-    finally:
-        remove(spark, staging)
+        _move(file_system, _path(spark, draft), location)
     return True
 
 
-def write_file(spark: SparkSession, path: str, content: bytes) -> None:
-    """Write a small new file."""
-    file_system, location = _resolve(spark, path)
-    with closing(file_system.create(location, False)) as stream:
-        stream.write(content)
+def publish_in_each(
+    spark: SparkSession, path: str, name: str, write: Callable[[str], None]
+) -> None:
+    """Like :func:`publish` for the folders ``<path>/<partition>/<name>`` of a partitioned write.
+
+    Each appears by itself. Those that exist stay as they are, so a second attempt adds the rest.
+    """
+    file_system, _ = _resolve(spark, path)
+    to_path = _hadoop(spark, "fs.Path")
+    with _draft(spark, path) as draft:
+        write(draft)
+        for partition in (child for child in children(spark, draft) if "=" in child):
+            for folder in (partition, f"{partition}/{name}"):
+                if not file_system.exists(target := to_path(f"{path}/{folder}")):
+                    _move(file_system, to_path(f"{draft}/{folder}"), target)
+                    break
 
 
 def remove(spark: SparkSession, own_folder: str) -> None:
     """Delete a folder that the caller itself made earlier in this run."""
     file_system, location = _resolve(spark, own_folder)
     file_system.delete(location, True)
+    file_system.cancelDeleteOnExit(location)
+
+
+def remove_children(spark: SparkSession, own_folder: str, names: Iterable[str]) -> None:
+    """Like :func:`remove` for those of a folder's entries that have one of ``names``."""
+    file_system, location = _resolve(spark, own_folder)
+    to_path = _hadoop(spark, "fs.Path")
+    for name in set(children(spark, own_folder)).intersection(names):
+        file_system.delete(to_path(location, name), True)
 
 
 def remove_at_exit(spark: SparkSession, own_folder: str) -> None:
@@ -77,10 +126,29 @@ def remove_at_exit(spark: SparkSession, own_folder: str) -> None:
     file_system.deleteOnExit(location)
 
 
+@contextmanager
+def _draft(spark: SparkSession, parent: str) -> Iterator[str]:
+    staging = f"{parent}/_staging-{uuid.uuid4().hex}"
+    try:
+        # Two hidden levels keep the files even from readers whose pattern matches the first.
+        yield f"{staging}/_draft"
+    finally:
+        remove(spark, staging)
+
+
+def _move(file_system: JavaObject, draft: JavaObject, target: JavaObject) -> None:
+    if file_system.exists(target) or not file_system.rename(draft, target):
+        raise OSError(f"Could not publish {target.toString()}; is another job writing there?")
+
+
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = _path(spark, path)
     return location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), location
 
 
 def _path(spark: SparkSession, path: str) -> JavaObject:
-    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return _hadoop(spark, "fs.Path")(path)
+
+
+def _hadoop(spark: SparkSession, name: str) -> JavaClass:
+    return getattr(spark._jvm, f"org.apache.hadoop.{name}")

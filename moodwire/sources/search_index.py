@@ -1,19 +1,20 @@
 """The search index, one document per post id: Elasticsearch, or a table that stands in for it."""
 
 import json
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 from typing import NamedTuple, Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodwire import schemas
+from moodwire import schemas, workspace
 from moodwire.functions.text import has_any_word
 from moodwire.operators import ordering, post_json
 from moodwire.sources.tables import KeyedTable
 
 DEFAULT_NODES = "localhost:9200"
+SCORES = ("sentiment", "passion")
 
 _FINAL_VERSION = 2**63 - 1
 
@@ -31,12 +32,26 @@ class TermQuery(NamedTuple):
         return has_any_word(F.concat_ws(" ", self.field), [self.term])
 
 
+# A string is a query in the index's own language, and is handed over as it is: a URI or JSON query
+# for Elasticsearch, and a Spark SQL condition for the table.
+Query = TermQuery | str
+
+
 class SearchIndex(Protocol):
     """A store of posts by id. The first write creates it."""
 
-    def documents(self, query: TermQuery | None = None) -> DataFrame:
+    def documents(self, query: Query | None = None) -> DataFrame:
         """The stored documents as they are, or those that match ``query``."""
 
+    def scored_documents(self) -> DataFrame:
+        """All documents with their ``SCORES``, which are null until they are written."""
+
+    def load(self, posts: DataFrame) -> None:
+        """Store posts of unique ids, each replacing whatever document its id has."""
+
+    def load_and_audit(self, posts: DataFrame) -> DataFrame:
+        """Like :meth:`load`; returns all documents with what happened to them, ``action``."""
+
     def upsert(
         self, posts: DataFrame, version: Sequence[Column], batch_key: str | None = None
     ) -> None:
@@ -45,24 +60,49 @@ class SearchIndex(Protocol):
         ``version`` is the copy's time in epoch microseconds, followed by integer tie-breakers.
         """
 
+    def update_scores(self, scored: DataFrame) -> None:
+        """Write the ``SCORES`` into the documents with these ids, and change nothing else."""
+
     def remove(self, ids: DataFrame) -> None:
         """Remove the documents with these ids."""
 
 
 class TableIndex:
-    """An index kept as a stored table. A write costs only as much as the posts it brings."""
+    """An index kept as a stored table, whose Parquet writer gets the ``write_options``.
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = KeyedTable(spark, path, schemas.POST, ["id"])
+    An upsert costs only as much as the posts it brings. A load or an update of scores rewrites the
+    table, after which searching needs no shuffle.
+    """
 
-    def documents(self, query: TermQuery | None = None) -> DataFrame:
-        return self.table.read_where(query.matches()) if query else self.table.read()
+    def __init__(
+        self, spark: SparkSession, path: str, write_options: Mapping[str, str] | None = None
+    ) -> None:
+        schema = ", ".join([schemas.POST, *(f"{score} bigint" for score in SCORES)])
+        self.table = KeyedTable(spark, path, schema, ["id"], write_options)
+
+    def documents(self, query: Query | None = None) -> DataFrame:
+        if not query:
+            return self.table.read().drop(*SCORES)
+        condition = F.expr(query) if isinstance(query, str) else query.matches()
+        return self.table.read_where(condition).drop(*SCORES)
+
+    def scored_documents(self) -> DataFrame:
+        return self.table.read()
+
+    def load(self, posts: DataFrame) -> None:
+        self.table.merge(posts)
+
+    def load_and_audit(self, posts: DataFrame) -> DataFrame:
+        return self.table.merge(posts).drop(*SCORES)
 
     def upsert(
         self, posts: DataFrame, version: Sequence[Column], batch_key: str | None = None
     ) -> None:
         self.table.upsert(posts, batch_key, version)
 
+    def update_scores(self, scored: DataFrame) -> None:
+        self.table.update(scored.select("id", *SCORES))
+
     def remove(self, ids: DataFrame) -> None:
         """Remove documents for good: loading a deleted post again does not bring it back."""
         self.table.remove(ids, [F.lit(_FINAL_VERSION)])
@@ -70,7 +110,7 @@ class TableIndex:
 
 @dataclass(frozen=True)
 class ElasticsearchIndex:
-    """An Elasticsearch index. Needs the Elasticsearch connector for Spark on the class path.
+    """An Elasticsearch index. Needs its connector for Spark, which gets the ``write_options``.
 
     Versions decide only among the posts of one write. Between writes, the later one wins.
     """
@@ -78,50 +118,74 @@ class ElasticsearchIndex:
     spark: SparkSession
     name: str
     nodes: str = DEFAULT_NODES
+    write_options: Mapping[str, str] = field(default_factory=dict)
 
-    def documents(self, query: TermQuery | None = None) -> DataFrame:
-        options = {
-            "es.read.field.as.array.include": "hashtags",
-            "es.field.read.empty.as.null": "false",
-        }
-        wanted = query.matches() if query else F.lit(True)
-        if query:
-            match = {schemas.POST_MEMBERS[query.field]: query.term}
-            options["es.query"] = json.dumps({"query": {"match": match}})
-        found = self.spark.read.load(format="es", **self._connection(), **options)
-        columns = [F.col(member).alias(name) for name, member in schemas.POST_MEMBERS.items()]
-        return found.select(*columns).where(wanted)
+    def documents(self, query: Query | None = None) -> DataFrame:
+        if not isinstance(query, TermQuery):
+            return self._read(query).drop(*SCORES)
+        match = {schemas.POST_MEMBERS.get(query.field): query.term}
+        wanted = query.matches()
+        return self._read(json.dumps({"query": {"match": match}})).drop(*SCORES).where(wanted)
+
+    def scored_documents(self) -> DataFrame:
+        return self._read(None)
+
+    def load(self, posts: DataFrame) -> None:
+        members = [F.col(name).alias(member) for name, member in schemas.POST_MEMBERS.items()]
+        self._write(posts.select(*members), {"es.index.auto.create": "true"})
+
+    def load_and_audit(self, posts: DataFrame) -> DataFrame:
+        stored = self.documents().select("id", F.lit("replaced").alias("action"))
+        with workspace.temporary_table(posts) as posts:
+            actions = posts.select("id").join(stored, "id", "left").fillna({"action": "inserted"})
+            actions = workspace.materialize(actions)
+            self.load(posts)
+        return self.documents().join(actions, "id", "left").fillna({"action": "untouched"})
 
     def upsert(
         self, posts: DataFrame, version: Sequence[Column], batch_key: str | None = None
     ) -> None:
         versioned = posts.select(*schemas.POST_COLUMNS, F.array(*version).alias("version"))
-        newest = ordering.last_per_key(versioned, ["id"], ["version"])
-        members = [F.col(name).alias(member) for name, member in schemas.POST_MEMBERS.items()]
-        self._write(newest.select(*members), {"es.index.auto.create": "true"})
+        self.load(ordering.last_per_key(versioned, ["id"], ["version"]))
+
+    def update_scores(self, scored: DataFrame) -> None:
+        self._write(scored.select("id", *SCORES), {"es.write.operation": "update"})
 
     def remove(self, ids: DataFrame) -> None:
         stored = ids.select("id").join(self.documents(), "id", "left_semi")
         self._write(stored, {"es.write.operation": "delete"})
 
+    def _read(self, query: str | None) -> DataFrame:
+        options = {
+            "es.read.field.as.array.include": "hashtags",
+            "es.field.read.empty.as.null": "false",
+            **({"es.query": query} if query else {}),
+        }
+        found = self.spark.read.load(format="es", **self._connection(), **options)
+        scores = {name: F.col(name) if name in found.columns else F.lit(None) for name in SCORES}
+        return found.select(
+            *(F.col(member).alias(name) for name, member in schemas.POST_MEMBERS.items()),
+            *(score.cast("bigint").alias(name) for name, score in scores.items()),
+        )
+
     def _write(self, rows: DataFrame, options: dict[str, str]) -> None:
-        options = {**self._connection(), "es.mapping.id": "id", **options}
+        options = {**self._connection(), "es.mapping.id": "id", **options, **self.write_options}
         rows.write.save(format="es", mode="append", **options)
 
     def _connection(self) -> dict[str, str]:
         return {"es.nodes": self.nodes, "es.resource": self.name}
 
 
-def open_index(spark: SparkSession, address: str) -> SearchIndex:
+def open_index(spark: SparkSession, address: str, **write_options: str) -> SearchIndex:
     """The index at ``es://<nodes>/<name>``, or else the stand-in in the folder ``address``."""
     if not address.startswith("es://"):
-        return TableIndex(spark, address)
+        return TableIndex(spark, address, write_options)
     nodes, _, name = address.removeprefix("es://").partition("/")
     if not name:
         raise ValueError(f"Expected es://<nodes>/<index>, got {address!r}")
-    return ElasticsearchIndex(spark, name, nodes or DEFAULT_NODES)
+    return ElasticsearchIndex(spark, name, nodes or DEFAULT_NODES, write_options)
 
 
-def search(index: SearchIndex, query: TermQuery | None = None) -> DataFrame:
+def search(index: SearchIndex, query: Query | None = None) -> DataFrame:
     """The documents that are complete posts and match ``query``, if there is one."""
     return post_json.complete_posts(index.documents(query))

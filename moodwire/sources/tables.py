@@ -1,15 +1,15 @@
-"""Result tables on plain files that tolerate failed writes and replayed batches.
+"""Result tables as plain partitioned Parquet, which tolerate failed writes and replayed batches.
 
-Every write adds one numbered Parquet folder, a *part*, and never changes an earlier one. A part
-named ``<first>-<last>`` stands for all writes in that range and supersedes the parts inside it.
-Readers therefore see a table as it was before a write or after it, never in between. A table takes
-one writer at a time.
+Each batch is a partition, ``batch=<key>``, that appears whole and is never changed. So a write
+costs only its own rows, and a replay is recognised by one path lookup. Merging the small partitions
+of a long stream and expiring old rows is a job of its own, ``compact``, which writes the table's
+next edition. A table takes one writer at a time.
 """
 
-import re
 import time
-from collections.abc import Callable, Sequence
-from typing import NamedTuple
+import uuid
+from collections.abc import Callable, Mapping, Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,26 +17,17 @@ from pyspark.sql.types import StructField, StructType
 
 from moodwire import settings
 from moodwire.functions.emotion import sums
-from moodwire.operators import ordering
-from moodwire.sources import folders
+from moodwire.functions.times import micros
+from moodwire.operators import history, ordering
+from moodwire.sources import editions, folders
 
-# Every 16th append absorbs the 15 before it, every 256th the 255 before it, and so on. A long
-# stream thus leaves few parts to read, and each row is rewritten only a few times.
-MERGE_FACTOR = 16
-# How long running queries may go on reading a superseded part.
-GRACE_SECONDS = 1800
+HISTORY_PERIOD = timedelta(hours=3)
 
 Transform = Callable[[DataFrame], DataFrame]
 
 _TIME_ENCODING_SETTING = "spark.sql.parquet.outputTimestampType"
-_PART_NAME = re.compile(r"(\d+)-(\d+)(?:-(.+))?")
-
-
-class _Part(NamedTuple):
-    first: int
-    last: int
-    batch_key: str | None
-    path: str
+# The key of a micro-batch names its stream and then its number.
+_STREAM_KEY = r"\A(.+)-(\d+)\z"
 
 
 def _unchanged(rows: DataFrame) -> DataFrame:
@@ -44,88 +35,51 @@ def _unchanged(rows: DataFrame) -> DataFrame:
 
 
 class StoredTable:
-    """A table that is appended to or replaced.
+    """A table that is appended to or replaced. ``options`` are passed to the Parquet writer.
 
     ``combine`` reduces rows to fewer rows of the same schema, for example by summing them per key.
-    It must not matter how the rows are split between calls. Appending then costs only as much as
-    the new rows, and reading combines all parts.
+    It must not matter how the rows are split between calls, since reading combines all batches.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, combine: Transform = _unchanged
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        combine: Transform = _unchanged,
+        options: Mapping[str, str] | None = None,
     ) -> None:
         self._spark = spark
         self._path = path
         self._schema = schema
         self._combine = combine
-        self._own_parts: set[str] = set()
-        self._superseded_at: dict[str, float] = {}
-
-    def writes(self) -> int:
-        """How often the table has been written to."""
-        return _last_write(self._parts())
-
-    def has_batch(self, batch_key: str) -> bool:
-        """Whether the batch with this key has been appended."""
-        return any(part.batch_key == batch_key for part in self._parts())
+        self._options = options or {}
 
     def read(self, before_combining: Transform = _unchanged) -> DataFrame:
         """The rows as they are now; later writes do not show in the result."""
-        live = _live(self._parts())
-        rows = before_combining(self._load(live))
-        return self._combine(rows) if len(live) > 1 else rows
+        root = _root(self._spark, self._path)
+        rows = before_combining(_load(self._spark, self._schema, root).drop("batch"))
+        is_combined = folders.count_matches(self._spark, f"{root}/batch=*") <= 1
+        return rows if is_combined else self._combine(rows)
 
     def append(self, rows: DataFrame, batch_key: str | None = None) -> None:
         """Add rows, unless a batch with the same key was added before."""
-        parts = self._parts()
-        if batch_key and any(part.batch_key == batch_key for part in parts):
-            return
-        number, span = _last_write(parts) + 1, 1
-        while number % (span * MERGE_FACTOR) == 0:
-            span *= MERGE_FACTOR
-        absorbed = [part for part in _live(parts) if part.last > number - span]
-        if absorbed:
-            rows = self._load(absorbed).unionByName(rows)
-        first = min((part.first for part in absorbed), default=number)
-        self._add_part(self._combine(rows), first, number, batch_key)
+        folder = f"{_root(self._spark, self._path)}/batch={batch_key or uuid.uuid4().hex}"
+        folders.publish(self._spark, folder, _writer(self._combine(rows), **self._options))
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows``, exactly as given, the whole table."""
-        self._add_part(rows, 1, self.writes() + 1, None)
-
-    def superseded_folders(self) -> list[str]:
-        """Parts that new readers no longer use. Those of earlier runs are left for their owner."""
-        parts = self._parts()
-        return sorted(part.path for part in set(parts) - set(_live(parts)))
-
-    def _parts(self) -> list[_Part]:
-        names = map(_PART_NAME.fullmatch, folders.children(self._spark, self._path))
-        return [
-            _Part(int(name[1]), int(name[2]), name[3], f"{self._path}/{name[0]}")
-            for name in names
-            if name
-        ]
-
-    def _load(self, parts: Sequence[_Part]) -> DataFrame:
-        return self._spark.read.schema(self._schema).parquet(*(part.path for part in parts))
-
-    def _add_part(self, rows: DataFrame, first: int, last: int, batch_key: str | None) -> None:
-        folder = f"{self._path}/{first:010d}-{last:010d}" + (f"-{batch_key}" if batch_key else "")
-        # Spark's default encoding of times has no statistics by which readers could skip files.
-        with settings.overridden(rows.sparkSession, _TIME_ENCODING_SETTING, "TIMESTAMP_MICROS"):
-            if not folders.publish(self._spark, folder, rows.write.parquet):
-                raise FileExistsError(f"Another job is writing to {self._path}")
-        self._own_parts.add(folder)
-        if first < last:
-            self._remove_own_superseded_parts()
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Make ``rows``, exactly as given, the whole table, and return them as stored."""
+        write = _writer(rows, **self._options)
+        edition = editions.replace(self._spark, self._path, lambda to: write(f"{to}/batch=merged"))
+        return self._spark.read.schema(rows.schema).parquet(f"{edition}/batch=merged")
 
-    def _remove_own_superseded_parts(self) -> None:
-        now = time.monotonic()
-        for folder in self._own_parts.intersection(self.superseded_folders()):
-            if now - self._superseded_at.setdefault(folder, now) >= GRACE_SECONDS:
-                folders.remove(self._spark, folder)
-                self._own_parts.remove(folder)
-                del self._superseded_at[folder]
+    def compact(self) -> None:
+        """Merge the batches into one."""
+        stored = _load(self._spark, self._schema, _root(self._spark, self._path))
+        settled, replayable = _split_off_replayable(stored)
+        merged = self._combine(settled.drop("batch")).withColumn("batch", F.lit("merged"))
+        write = _writer(merged.unionByName(replayable), "batch", **self._options)
+        editions.replace(self._spark, self._path, write)
 
 
 def summing_table(spark: SparkSession, path: str, schema: str, keys: Sequence[str]) -> StoredTable:
@@ -142,16 +96,25 @@ class KeyedTable:
 
     A change may carry a *version*, a list of integer columns. The change with the highest version
     decides a key; among equal versions the later write does. Filters on the keys reach the files.
+    Columns that written rows lack are null.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        options: Mapping[str, str] | None = None,
+    ) -> None:
         self._schema = StructType.fromDDL(schema)
         self._keys = list(keys)
         self._changes = StoredTable(
             spark,
             path,
-            f"{schema}, _removed boolean, _version array<bigint>, _write_no bigint",
-            lambda changes: ordering.last_per_key(changes, keys, ["_version", "_write_no"]),
+            f"{schema}, _removed boolean, _version array<bigint>, _written_at bigint",
+            lambda changes: ordering.last_per_key(changes, keys, ["_version", "_written_at"]),
+            options,
         )
 
     def read(self) -> DataFrame:
@@ -174,52 +137,185 @@ class KeyedTable:
     def upsert(
         self, rows: DataFrame, batch_key: str | None = None, version: Sequence[Column] = ()
     ) -> None:
-        """Add ``rows``, each replacing the row of its key."""
+        """Add ``rows``, each replacing the row of its key unless that has a higher version."""
         self._changes.append(self._as_changes(rows, version), batch_key)
 
     def remove(self, keys: DataFrame, version: Sequence[Column] = ()) -> None:
         """Remove the rows with these keys, if there are any."""
-        self._changes.append(self._as_changes(keys, version, removed=True))
+        self._changes.append(self._as_changes(keys.select(self._keys), version, removed=True))
 
     def revise(self, rows: DataFrame, removed_keys: DataFrame, batch_key: str) -> None:
         """Upsert some keys and remove others in a single write."""
-        changes = self._as_changes(rows).union(self._as_changes(removed_keys, removed=True))
-        self._changes.append(changes, batch_key)
+        removals = self._as_changes(removed_keys.select(self._keys), removed=True)
+        self._changes.append(self._as_changes(rows).union(removals), batch_key)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows``, whose keys must be unique, the whole table."""
         self._changes.replace(self._as_changes(rows))
 
+    def merge(self, rows: DataFrame) -> DataFrame:
+        """Rewrite the table with ``rows`` of unique keys, which win over rows of any version.
+
+        Keys removed under a version stay removed. Returns the table as stored, with each row's
+        ``action``: ``inserted``, ``replaced`` or ``untouched``.
+        """
+        old, new = F.col("old"), F.col("new")
+        is_barred = old["_removed"] & (F.size(old["_version"]) > 0)
+        action = F.when(new.isNull(), "untouched").when(~old["_removed"], "replaced")
+        merged = (
+            self._packed(self._changes.read(), "old")
+            .join(self._packed(self._as_changes(rows), "new"), self._keys, "full")
+            .withColumn("row", F.when(is_barred, old).otherwise(F.coalesce(new, old)))
+            .select(*self._keys, "row.*", action.otherwise("inserted").alias("action"))
+        )
+        return self._rows_of(self._changes.replace(merged), "action")
+
+    def update(self, rows: DataFrame) -> None:
+        """Rewrite the table with just the columns of ``rows`` changed, under their unique keys."""
+        joined = self._changes.read().join(self._packed(rows, "new"), self._keys, "left")
+        values = {
+            name: F.when(F.isnull("new"), F.col(name)).otherwise(F.col("new")[name])
+            for name in rows.drop(*self._keys).columns
+        }
+        self._changes.replace(joined.withColumns(values).drop("new"))
+
     def compact(self) -> None:
-        """Merge all parts into one, after which reading needs no shuffle."""
-        self._changes.replace(self._changes.read())
+        """Merge the changes, so that each key is stored about once."""
+        self._changes.compact()
+
+    def _rows_of(self, changes: DataFrame, *extra: str) -> DataFrame:
+        return changes.where(~F.col("_removed")).select(*self._schema.names, *extra)
 
-    def _rows_of(self, changes: DataFrame) -> DataFrame:
-        return changes.where(~F.col("_removed")).select(*self._schema.names)
+    def _packed(self, rows: DataFrame, name: str) -> DataFrame:
+        return rows.select(*self._keys, F.struct(*rows.drop(*self._keys).columns).alias(name))
 
     def _as_changes(
         self, rows: DataFrame, version: Sequence[Column] = (), removed: bool = False
     ) -> DataFrame:
         def value(field: StructField) -> Column:
-            is_known = field.name in self._keys or not removed
-            source = F.col(field.name) if is_known else F.lit(None)
+            source = F.col(field.name) if field.name in rows.columns else F.lit(None)
             return source.cast(field.dataType).alias(field.name)
 
         return rows.select(
             *map(value, self._schema),
             F.lit(removed).alias("_removed"),
             F.array(*version).cast("array<bigint>").alias("_version"),
-            F.lit(self._changes.writes() + 1).cast("bigint").alias("_write_no"),
+            F.lit(time.time_ns()).alias("_written_at"),
         )
 
 
-def _last_write(parts: Sequence[_Part]) -> int:
-    return max((part.last for part in parts), default=0)
+class History:
+    """What a stream has seen, partitioned by the period of a time column and then by batch.
+
+    A batch lists and reads only the periods that its own rows touch, however long the past is.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, time_column: str) -> None:
+        self._spark = spark
+        self._path = path
+        self._schema = f"{schema}, period_no bigint"
+        self._columns = StructType.fromDDL(schema).names
+        self._time = time_column
+
+    def has_batch(self, batch_key: str) -> bool:
+        """Whether the batch with this key has been appended in full."""
+        return folders.exists(self._spark, f"{_root(self._spark, self._path)}/_done/{batch_key}")
+
+    def around(
+        self, batch: DataFrame, batch_key: str, margin: timedelta = timedelta()
+    ) -> DataFrame | None:
+        """Rows of other batches, at least those within ``margin`` of a row of this one.
+
+        Returns None if no such period has been written to.
+        """
+        root = _root(self._spark, self._path)
+        if not folders.exists(self._spark, root):
+            return None
+        reach = F.explode(F.sequence(self._period(-margin), self._period(margin)))
+        touched = (f"{root}/period_no={no}" for (no,) in batch.select(reach).distinct().collect())
+        present = [folder for folder in touched if folders.exists(self._spark, folder)]
+        if not present:
+            return None
+        others = _load(self._spark, self._schema, root, *present).where(F.col("batch") != batch_key)
+        return history.around(others, batch, self._time, margin).select(self._columns)
+
+    def append(self, rows: DataFrame, batch_key: str) -> None:
+        """Add a batch, or what a failed attempt left out of it."""
+        root = _root(self._spark, self._path)
+        write = self._by_period(rows.select(*self._columns, F.lit(batch_key).alias("batch")))
+        folders.publish_in_each(self._spark, root, f"batch={batch_key}", write)
+        folders.create(self._spark, f"{root}/_done/{batch_key}")
+
+    def compact(self, keep: timedelta | None = None) -> None:
+        """Merge each period's batches, and forget rows more than ``keep`` before the newest."""
+        stored = _load(self._spark, self._schema, _root(self._spark, self._path))
+        settled, replayable = _split_off_replayable(stored)
+        if keep is not None:
+            instant = F.unix_micros(self._time)
+            settled = settled.where(instant + micros(keep) >= stored.agg(F.max(instant)).first()[0])
+        rows = settled.withColumn("batch", F.lit("merged")).unionByName(replayable)
+        editions.replace(self._spark, self._path, self._by_period(rows))
+
+    def _period(self, shift: timedelta = timedelta()) -> Column:
+        return F.expr(f"(unix_micros({self._time}) + {micros(shift)}) DIV {micros(HISTORY_PERIOD)}")
+
+    def _by_period(self, rows: DataFrame) -> Callable[[str], None]:
+        """Ranges of time give each period few files, and still split a busy one among tasks."""
+        tasks = self._spark.sparkContext.defaultParallelism
+        ranged = rows.repartitionByRange(tasks, self._time, F.xxhash64(*self._columns))
+        return _writer(ranged.withColumn("period_no", self._period()), "period_no", "batch")
+
+
+class RunningTable:
+    """A summary of one stream, of which each batch writes a whole new edition."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
+        self._spark = spark
+        self._path = path
+        self._schema = schema
+
+    def read(self) -> DataFrame:
+        """The summary as of the last batch."""
+        return self._edition(_root(self._spark, self._path))
+
+    def advance(self, batch_key: str, step: Transform) -> DataFrame:
+        """Store and return what ``step`` makes of the summary before a batch, once per batch."""
+        batches_before = int(batch_key.rpartition("-")[2])
+        before, after = (editions.numbered(self._path, batches_before + n) for n in (0, 1))
+        folders.publish(self._spark, after, lambda to: _writer(step(self._edition(before)))(to))
+        return self._edition(after)
+
+    def _edition(self, folder: str) -> DataFrame:
+        return _load(self._spark, self._schema, folder).drop("batch")
+
+
+def _root(spark: SparkSession, path: str) -> str:
+    return editions.numbered(path, max(1, editions.latest_number(spark, path)))
+
+
+def _load(spark: SparkSession, schema: str, root: str, *partitions: str) -> DataFrame:
+    """The rows of some partitions, or of all, with their ``batch``."""
+    reader = spark.read.schema(f"{schema}, batch string")
+    if not folders.exists(spark, root):
+        return reader.parquet()
+    with settings.listing_in_few_tasks(spark):
+        return reader.option("basePath", root).parquet(*(partitions or [root]))
+
+
+def _writer(rows: DataFrame, *partition_by: str, **options: str) -> Callable[[str], None]:
+    def write(path: str) -> None:
+        # Spark's default encoding of times has no statistics by which readers could skip files.
+        with settings.overridden(rows.sparkSession, _TIME_ENCODING_SETTING, "TIMESTAMP_MICROS"):
+            rows.write.options(**options).partitionBy(*partition_by).parquet(path)
+
+    return write
 
 
-def _live(parts: Sequence[_Part]) -> list[_Part]:
-    live: list[_Part] = []
-    for part in sorted(parts, key=lambda part: part.last, reverse=True):
-        if not live or part.last < live[-1].first:
-            live.append(part)
-    return live
+def _split_off_replayable(stored: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each stream may replay its last batch, which must therefore keep a partition of its own."""
+    batch = F.col("batch")
+    stream, number = (F.regexp_extract(batch, _STREAM_KEY, group) for group in (1, 2))
+    keys = stored.select(batch).where(batch.rlike(_STREAM_KEY)).distinct()
+    last = keys.groupBy(stream).agg(F.max_by(batch, number.cast("bigint")))
+    is_replayable = batch.isin([key for _, key in last.collect()])
+    return stored.where(~is_replayable), stored.where(is_replayable)

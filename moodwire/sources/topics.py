@@ -4,31 +4,58 @@ Messages are read with ``partition_no``, ``msg_offset``, ``sent_at``, ``msg_key`
 and ``headers``, a map of strings. To publish, only ``msg_value`` is required.
 """
 
-from dataclasses import dataclass
-from typing import Protocol
+import json
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+from typing import Literal, Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodwire import schemas
+from moodwire import schemas, workspace
+from moodwire.operators import ordering
 from moodwire.sources import folders
 from moodwire.sources.file_streams import open_stream
 
 DEFAULT_BROKERS = "127.0.0.1:9092"
 COMPRESSION = "gzip"
+BATCH_MESSAGES_PER_CORE = 1_000_000
+
+# An offset for each partition. A partition that is left out is at its beginning.
+Offsets = Mapping[int, int]
 
 _HEADERS_TYPE = "map<string,string>"
 _STORED_MESSAGE = f"{schemas.MESSAGE}, headers {_HEADERS_TYPE}"
+_STORED_MESSAGE_BYTES = 64
+
+
+@dataclass(frozen=True)
+class Subscription:
+    """Where a new consumer starts, how many messages it takes per batch, and source ``options``.
+
+    The options reach Spark's source unchanged. A stream with a checkpoint resumes there whatever
+    its start. For that, a stand-in topic needs ``record_in``, a folder to note the latest offsets.
+    """
+
+    start: Literal["earliest", "latest"] | Offsets = "earliest"
+    batch_messages: int | None = None
+    options: Mapping[str, str] = field(default_factory=dict)
+    record_in: str | None = None
 
 
 class Topic(Protocol):
     """A log of messages. Publishing is at least once, and a failed send fails the job."""
 
-    def read(self) -> DataFrame:
-        """All messages that are in the topic now."""
+    spark: SparkSession
+
+    def end_offsets(self) -> Offsets:
+        """The offsets that the next messages will get."""
+
+    def read(self, before: Offsets | None = None) -> DataFrame:
+        """All messages that are in the topic now, or those ``before`` some offsets."""
 
-    def read_stream(self) -> DataFrame:
-        """All messages from the oldest on, as a stream."""
+    def read_stream(self, subscription: Subscription = Subscription()) -> DataFrame:
+        """The messages as a stream. A backlog is worked off in batches of bounded size."""
 
     def publish(self, messages: DataFrame) -> None:
         """Send messages. Equal keys share a partition; messages without a key are spread out."""
@@ -36,17 +63,36 @@ class Topic(Protocol):
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A Kafka topic. Needs Spark's Kafka connector on the class path."""
+    """A Kafka topic. Needs Spark's Kafka connector, which gets ``options`` on every use."""
 
     spark: SparkSession
     name: str
     brokers: str = DEFAULT_BROKERS
+    options: Mapping[str, str] = field(default_factory=dict)
 
-    def read(self) -> DataFrame:
-        return _from_kafka(self.spark.read.load(format="kafka", **self._consumer_options()))
+    def end_offsets(self) -> Offsets:
+        """Asks through a stream that starts at the end and stops at once, so reads no message."""
+        writer = self.read_stream(Subscription("latest")).writeStream.trigger(availableNow=True)
+        checkpoint = workspace.new_folder(self.spark, "offsets")
+        query = writer.start(format="noop", checkpointLocation=checkpoint)
+        query.awaitTermination()
+        folders.remove(self.spark, checkpoint)
+        (source,) = json.loads(query.lastProgress.json)["sources"]
+        return _as_offsets(source["endOffset"][self.name])
 
-    def read_stream(self) -> DataFrame:
-        return _from_kafka(self.spark.readStream.load(format="kafka", **self._consumer_options()))
+    def read(self, before: Offsets | None = None) -> DataFrame:
+        options = self._consumer_options("earliest")
+        options["endingOffsets"] = self._position("latest" if before is None else before)
+        return _from_kafka(self.spark.read.load(format="kafka", **options))
+
+    def read_stream(self, subscription: Subscription = Subscription()) -> DataFrame:
+        usual_limit = BATCH_MESSAGES_PER_CORE * self.spark.sparkContext.defaultParallelism
+        options = {
+            **self._consumer_options(subscription.start),
+            "maxOffsetsPerTrigger": str(subscription.batch_messages or usual_limit),
+            **subscription.options,
+        }
+        return _from_kafka(self.spark.readStream.load(format="kafka", **options))
 
     def publish(self, messages: DataFrame) -> None:
         headers = F.map_entries(_optional(messages, "headers", _HEADERS_TYPE))
@@ -60,60 +106,137 @@ class KafkaTopic:
             "kafka.compression.type": COMPRESSION,
             "kafka.acks": "all",
             "topic": self.name,
+            **self.options,
         }
         records.write.save(format="kafka", mode="append", **options)
 
-    def _consumer_options(self) -> dict[str, str]:
+    def _consumer_options(self, start: str | Offsets) -> dict[str, str]:
         return {
             "kafka.bootstrap.servers": self.brokers,
             "subscribe": self.name,
-            "startingOffsets": "earliest",
+            "startingOffsets": self._position(start),
             "includeHeaders": "true",
+            **self.options,
         }
 
+    def _position(self, position: str | Offsets) -> str:
+        return position if isinstance(position, str) else json.dumps({self.name: dict(position)})
+
 
 @dataclass(frozen=True)
 class TableTopic:
-    """A topic kept as a Parquet folder, for running without a broker. Its first use creates it.
+    """A topic kept as Parquet files, for running without a broker. Its first use creates it.
 
-    Offsets order the messages of one ``publish`` call, and ``sent_at`` orders the calls.
+    Each call adds a numbered segment, whole or not at all, that notes the offsets it ends at. It
+    takes one publisher at a time. Streams take whole files, so their batch size is approximate.
     """
 
     spark: SparkSession
     path: str
     partitions: int = 8
 
-    def read(self) -> DataFrame:
+    def end_offsets(self) -> Offsets:
+        return self._ends_of(self._segment_count())
+
+    def read(self, before: Offsets | None = None) -> DataFrame:
         folders.create(self.spark, self.path)
-        return self.spark.read.schema(_STORED_MESSAGE).parquet(self.path)
+        reader = self.spark.read.schema(_STORED_MESSAGE)
+        messages = reader.parquet(self.path, recursiveFileLookup=True)
+        return messages if before is None else messages.where(F.col("msg_offset") < _own(before))
 
-    def read_stream(self) -> DataFrame:
+    def read_stream(self, subscription: Subscription = Subscription()) -> DataFrame:
         folders.create(self.spark, self.path)
-        return open_stream(self.spark, self.path, _STORED_MESSAGE)
+        options = {"recursiveFileLookup": "true", **subscription.options}
+        limit = subscription.batch_messages and subscription.batch_messages * _STORED_MESSAGE_BYTES
+        messages = open_stream(self.spark, self.path, _STORED_MESSAGE, "parquet", limit, **options)
+        return messages.where(F.col("msg_offset") >= _own(start_offsets(self, subscription)))
 
     def publish(self, messages: DataFrame) -> None:
         key = _optional(messages, "msg_key", "string")
-        in_turn = F.col("msg_offset") + F.spark_partition_id()
+        in_turn = F.col("arrival") + F.spark_partition_id()
         route = F.when(key.isNull(), in_turn).otherwise(F.xxhash64(key))
-        records = messages.withColumn("msg_offset", F.monotonically_increasing_id()).select(
+        records = messages.withColumn("arrival", F.monotonically_increasing_id()).select(
             F.pmod(route, F.lit(self.partitions)).alias("partition_no"),
-            "msg_offset",
+            "arrival",
             F.current_timestamp().alias("sent_at"),
             key.alias("msg_key"),
             "msg_value",
             _optional(messages, "headers", _HEADERS_TYPE).alias("headers"),
         )
-        records.write.parquet(self.path, mode="append", compression=COMPRESSION)
+        segments = self._segment_count()
+        starts = self._ends_of(segments)
+        with workspace.cached(records):
+            counts = dict(records.groupBy("partition_no").count().collect())
+            total = sum(counts.values())
+            numbered = ordering.number_rows(records, ["arrival"], "place", ["partition_no"], total)
+            placed = numbered.withColumn("msg_offset", _own(starts) + F.col("place") - 1)
+            ends = {**starts, **{no: starts.get(no, 0) + count for no, count in counts.items()}}
+            self._add_segment(segments + 1, placed.drop("arrival", "place"), ends)
+
+    def restore(self, messages: DataFrame) -> None:
+        """Add another topic's dumped messages under their own partitions, offsets and times."""
+        segments = self._segment_count()
+        ends = dict(self._ends_of(segments))
+        for no, last in messages.groupBy("partition_no").max("msg_offset").collect():
+            ends[no] = max(ends.get(no, 0), last + 1)
+        self._add_segment(segments + 1, messages, ends)
 
+    def _add_segment(self, number: int, messages: DataFrame, ends: Offsets) -> None:
+        def write(folder: str) -> None:
+            messages.write.parquet(folder, compression=COMPRESSION)
+            _write_offsets(self.spark, f"{folder}/_ends", ends)
 
-def open_topic(spark: SparkSession, address: str) -> Topic:
+        if not folders.publish(self.spark, self._segment(number), write):
+            raise FileExistsError(f"Another job is publishing to {self.path}")
+
+    def _segment_count(self) -> int:
+        names = filter(str.isdigit, folders.children(self.spark, self.path))
+        return max(map(int, names), default=0)
+
+    def _ends_of(self, number: int) -> Offsets:
+        return _read_offsets(self.spark, f"{self._segment(number)}/_ends") if number else {}
+
+    def _segment(self, number: int) -> str:
+        return f"{self.path}/{number:010d}"
+
+
+def open_topic(spark: SparkSession, address: str, **kafka_options: str) -> Topic:
     """The topic at ``kafka://<brokers>/<name>``, or else the stand-in in the folder ``address``."""
     if not address.startswith("kafka://"):
         return TableTopic(spark, address)
     brokers, _, name = address.removeprefix("kafka://").partition("/")
     if not name:
         raise ValueError(f"Expected kafka://<brokers>/<topic>, got {address!r}")
-    return KafkaTopic(spark, name, brokers or DEFAULT_BROKERS)
+    return KafkaTopic(spark, name, brokers or DEFAULT_BROKERS, kafka_options)
+
+
+def start_offsets(topic: Topic, subscription: Subscription) -> Offsets:
+    """Where a subscription begins. Once recorded, ``latest`` keeps meaning the same offsets."""
+    if subscription.start != "latest":
+        return {} if subscription.start == "earliest" else subscription.start
+    if not subscription.record_in:
+        return topic.end_offsets()
+    spark, path = topic.spark, f"{subscription.record_in}/start_offsets.json"
+    folders.publish(spark, path, lambda draft: _write_offsets(spark, draft, topic.end_offsets()))
+    return _read_offsets(spark, path)
+
+
+def _own(offsets: Offsets) -> Column:
+    """The offset that belongs to a message's partition."""
+    by_partition = F.from_json(F.lit(json.dumps(dict(offsets))), "map<string,bigint>")
+    return F.zeroifnull(by_partition[F.col("partition_no").cast("string")])
+
+
+def _write_offsets(spark: SparkSession, path: str, offsets: Offsets) -> None:
+    folders.write_file(spark, path, json.dumps(dict(offsets)).encode())
+
+
+def _read_offsets(spark: SparkSession, path: str) -> Offsets:
+    return _as_offsets(json.loads(folders.read_file(spark, path)))
+
+
+def _as_offsets(members: Mapping[str, int]) -> Offsets:
+    return {int(partition): offset for partition, offset in members.items()}
 
 
 def _from_kafka(records: DataFrame) -> DataFrame:

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moodwire import schemas
 from moodwire.operators import lexicon, ordering
 from moodwire.sources import editions, folders
+from moodwire.sources.starter_words import WORDS_BY_SCORE
 
 
 def read_lines(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
@@ -26,14 +28,23 @@ def read_lines(spark: SparkSession, path: str, line_end: str | None = None) -> D
 
 def read(
     spark: SparkSession,
-    path: str,
+    path: str | None,
     on_invalid: lexicon.OnInvalid = "fail",
     line_end: str | None = None,
 ) -> DataFrame:
-    """The entries of a word list file."""
+    """The entries of a word list file, or of the :func:`starter` list if none is named."""
+    if path is None:
+        return starter(spark)
     return lexicon.parse_lines(read_lines(spark, path, line_end), on_invalid)
 
 
+def starter(spark: SparkSession) -> DataFrame:
+    """The entries of the small word list that comes with the library."""
+    pairs = ((word, score) for score, words in WORDS_BY_SCORE.items() for word in words.split())
+    entries = [(line_no, *pair) for line_no, pair in enumerate(pairs, 1)]
+    return spark.createDataFrame(entries, schemas.LEXICON_ENTRY)
+
+
 def write(entries: DataFrame, path: str, order: str = "word") -> None:
     """Replace the word list at ``path``. Tabs and line breaks inside words become spaces."""
     line = F.concat_ws("\t", F.translate("word", "\t\r\n", "   "), "score")

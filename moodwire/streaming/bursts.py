@@ -53,6 +53,10 @@ class HashtagBursts:
         needed = posts.select("text", "hashtags", "batch_time")
         StreamRunner(self._checkpoint).each_batch("spans", needed, add).run(schedule)
 
+    def compact(self) -> None:
+        """Merge the stopped job's stored spans."""
+        self._spans.compact()
+
 
 def merge_spans(spans: DataFrame, max_gap: timedelta) -> DataFrame:
     """Merge the spans of each tag that overlap or lie at most ``max_gap`` apart.

@@ -5,24 +5,24 @@ from dataclasses import dataclass
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodwire import schemas, workspace
 from moodwire.functions.times import floor_time
-from moodwire.operators import filters, history, ingest, joins, ordering, post_json, scoring
+from moodwire.operators import filters, ingest, joins, ordering, post_json, scoring
 from moodwire.operators.scoring import Mode, Scorer
 from moodwire.sources.search_index import SearchIndex
-from moodwire.sources.tables import StoredTable
-from moodwire.sources.topics import Topic
+from moodwire.sources.tables import History, StoredTable
+from moodwire.sources.topics import Subscription, Topic
 from moodwire.streaming import archiving
-from moodwire.streaming.runner import FOREVER, Schedule, StreamRunner
+from moodwire.streaming.runner import FOREVER, BatchHandler, Schedule, StreamRunner
 
 # In pooled mode, the copies of a post that arrive within one such period share a total.
 POOL_PERIOD = timedelta(seconds=10)
 
 _DELIVERED_POST_COLUMNS = ("delivery_id", "received_at", *schemas.POST_COLUMNS)
-_POOLED_POST = f"delivery_id bigint, received_at timestamp, {schemas.POST}, batch_time timestamp"
+_DELIVERY = "delivery_id bigint, received_at timestamp"
 _POOL = ["id", "batch_time"]
 
 
@@ -30,10 +30,10 @@ _POOL = ["id", "batch_time"]
 class FeedJob:
     """Scores the original posts that mention a keyword. Each store is optional.
 
-    With an ``input_topic`` the posts are buffered there, and all later steps read that topic.
-    ``index`` and ``archive`` receive unscored posts and are unchanged by a replayed batch.
-    ``scored_topic`` receives every scored message at least once. Up to ``show`` messages of each
-    batch are printed.
+    With an ``input_topic`` the posts are buffered there, and all later steps read that topic by
+    the ``subscription``, each delivery once. ``index`` and ``archive`` receive unscored posts and
+    are unchanged by a restart. ``scored_topic`` receives every scored message at least once, and
+    with ``show`` all of them are printed.
     """
 
     scorer: Scorer
@@ -44,7 +44,8 @@ class FeedJob:
     scored_topic: Topic | None = None
     index: SearchIndex | None = None
     archive: str | None = None
-    show: int = 10
+    show: bool = True
+    subscription: Subscription = Subscription()
 
     def run(self, deliveries: DataFrame, schedule: Schedule = Schedule()) -> None:
         """Process a stream of raw deliveries."""
@@ -55,17 +56,16 @@ class FeedJob:
 
         Besides the post columns it must have ``delivery_id`` and ``received_at``.
         """
-        pools = None
-        if scoring.is_pooled(self.mode):
-            pools = StoredTable(posts.sparkSession, f"{self.checkpoint}/pools", _POOLED_POST)
-        runner = StreamRunner(self.checkpoint)
+        spark, runner = posts.sparkSession, StreamRunner(self.checkpoint)
+        pools = _pool_history(spark, self.checkpoint) if scoring.is_pooled(self.mode) else None
+        process = partial(self._process, pools=pools)
         kept = filters.originals(posts).select(*_DELIVERED_POST_COLUMNS)
         if self.input_topic:
-            kept = buffered(runner, kept, self.input_topic)
-        process = partial(self._process, pools=pools)
+            kept = buffered(runner, kept, self.input_topic, self.subscription)
+            process = _once_per_delivery(process, _delivery_history(spark, self.checkpoint))
         runner.each_batch("score", archiving.with_batch_clock(kept), process).run(schedule)
 
-    def _process(self, batch: DataFrame, key: str, pools: StoredTable | None) -> None:
+    def _process(self, batch: DataFrame, key: str, pools: History | None) -> None:
         with workspace.cached(batch):
             if self.index:
                 self.index.upsert(batch, [F.unix_micros("received_at"), F.col("delivery_id")], key)
@@ -76,20 +76,19 @@ class FeedJob:
             else:
                 self._emit(self.scorer.per_post(batch))
 
-    def _emit_pooled(self, batch: DataFrame, key: str, pools: StoredTable) -> None:
+    def _emit_pooled(self, batch: DataFrame, key: str, pools: History) -> None:
         """Score the batch's pools. Posts of a pool begun in an earlier batch are sent again.
 
         Their new messages carry the corrected total and a higher ``pool_size`` header.
         """
         if pools.has_batch(key):
             return
-        posts = batch.select(*_DELIVERED_POST_COLUMNS, pool_time(F.col("received_at")))
-        members = posts
-        if pools.writes():
-            nearby = history.around(pools.read(), posts, "batch_time")
-            earlier = joins.salted_join(nearby, posts.select(*_POOL).distinct(), _POOL)
+        members = posts = batch.select(*_DELIVERED_POST_COLUMNS, pool_time(F.col("received_at")))
+        if (nearby := pools.around(posts, key)) is not None:
+            earlier = joins.lookup_join(nearby, posts.select(*_POOL).distinct(), _POOL)
             members = posts.unionByName(earlier)
-        self._emit(self.scorer.pooled(members, by=_POOL), "pool_size")
+        with workspace.cached(self.scorer.pools(members, _POOL)) as totals:
+            self._emit(scoring.with_pools(members, totals, _POOL), "pool_size")
         pools.append(posts, key)
 
     def _emit(self, scored: DataFrame, *extra_headers: str) -> None:
@@ -98,17 +97,26 @@ class FeedJob:
             if self.scored_topic:
                 self.scored_topic.publish(messages)
             if self.show:
-                messages.drop("headers").show(self.show, truncate=False)
+                for row in messages.select("msg_value").toLocalIterator(prefetchPartitions=True):
+                    print(row.msg_value)
+
+
+def compact_history(spark: SparkSession, checkpoint: str, keep: timedelta | None = None) -> None:
+    """Compact what a stopped :class:`FeedJob` remembers, and forget all but the last ``keep``."""
+    _delivery_history(spark, checkpoint).compact(keep)
+    _pool_history(spark, checkpoint).compact(keep)
 
 
-def buffered(runner: StreamRunner, posts: DataFrame, topic: Topic) -> DataFrame:
+def buffered(
+    runner: StreamRunner, posts: DataFrame, topic: Topic, subscription: Subscription
+) -> DataFrame:
     """Publish a stream of delivered posts to ``topic`` and return the stream read back from it."""
 
     def publish(batch: DataFrame, _key: str) -> None:
         topic.publish(post_json.to_messages(batch, _headers()))
 
     runner.each_batch("buffer", posts, publish)
-    decoded = post_json.decode(topic.read_stream(), "msg_value")
+    decoded = post_json.decode(topic.read_stream(subscription), "msg_value")
     return with_delivery(decoded).select(*_DELIVERED_POST_COLUMNS)
 
 
@@ -151,6 +159,32 @@ def view_feed(
     StreamRunner(checkpoint).each_batch("view", posts, display).run(schedule)
 
 
+def _once_per_delivery(handle: BatchHandler, delivered: History) -> BatchHandler:
+    """Hide the repeats that a restarted publisher sends. Messages of other writers all pass."""
+    delivery = ["delivery_id", "received_at"]
+
+    def handle_new(batch: DataFrame, key: str) -> None:
+        if delivered.has_batch(key):
+            return
+        with workspace.cached(batch):
+            new = batch.dropna(subset=delivery).dropDuplicates(delivery)
+            if (earlier := delivered.around(batch, key)) is not None:
+                new = new.join(earlier, delivery, "left_anti")
+            handle(new.unionByName(batch.where("delivery_id IS NULL")), key)
+            delivered.append(batch, key)
+
+    return handle_new
+
+
+def _delivery_history(spark: SparkSession, checkpoint: str) -> History:
+    return History(spark, f"{checkpoint}/deliveries", _DELIVERY, "received_at")
+
+
+def _pool_history(spark: SparkSession, checkpoint: str) -> History:
+    schema = f"{_DELIVERY}, {schemas.POST}, batch_time timestamp"
+    return History(spark, f"{checkpoint}/pools", schema, "batch_time")
+
+
 def _headers(*extra: str) -> Column:
     """Post JSON has no room for the facts of delivery, so they travel as message headers."""
     values = {"delivery_id": F.col("delivery_id"), "received_micros": F.unix_micros("received_at")}

@@ -1,12 +1,14 @@
 """The five rankings, kept current while posts stream in."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from moodwire import schemas, workspace
 from moodwire.functions import emotion
 from moodwire.operators import report
 from moodwire.operators.scoring import Scorer
-from moodwire.sources.tables import StoredTable, summing_table
+from moodwire.sources.tables import RunningTable
 from moodwire.streaming.runner import FOREVER, Schedule, StreamRunner
 
 
@@ -15,11 +17,8 @@ class LiveReport:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._checkpoint = f"{folder}/checkpoint"
-        self._states = summing_table(
-            spark, f"{folder}/states", schemas.STATE_TOTALS, ["state_code"]
-        )
-        self._leaders = StoredTable(spark, f"{folder}/leaders", schemas.REPORT, report.rank)
-        self._rankings = StoredTable(spark, f"{folder}/rankings", schemas.REPORT)
+        self._states = RunningTable(spark, f"{folder}/states", schemas.STATE_TOTALS)
+        self._rankings = RunningTable(spark, f"{folder}/rankings", schemas.REPORT)
 
     def rankings(self) -> DataFrame:
         """The report as of the last finished batch. Posts are scored by themselves."""
@@ -30,11 +29,19 @@ class LiveReport:
 
         def refresh(batch: DataFrame, key: str) -> None:
             with workspace.cached(scorer.per_post(batch)) as scored:
-                self._states.append(scored.groupBy("state_code").agg(*emotion.totals()), key)
-                self._leaders.append(report.rank(report.post_entrants(scored)), key)
-            states = self._states.read().select("*", *emotion.mean_scores())
-            state_rankings = report.rank(report.state_entrants(states))
-            self._rankings.replace(state_rankings.unionByName(self._leaders.read()))
+                states = self._states.advance(key, partial(_add_to_states, scored))
+                self._rankings.advance(key, partial(_rank_again, scored, states))
 
         needed = posts.select("id", "text", "state_code")
         StreamRunner(self._checkpoint).each_batch("refresh", needed, refresh).run(schedule)
+
+
+def _add_to_states(scored: DataFrame, states: DataFrame) -> DataFrame:
+    added = scored.groupBy("state_code").agg(*emotion.totals())
+    return states.union(added).groupBy("state_code").agg(*emotion.sums(*emotion.TOTALS))
+
+
+def _rank_again(scored: DataFrame, states: DataFrame, rankings: DataFrame) -> DataFrame:
+    leaders = rankings.where(rankings["section"].isin([s.name for s in report.POST_SECTIONS]))
+    of_states = report.state_entrants(states.select("*", *emotion.mean_scores()))
+    return report.rank(of_states.union(report.post_entrants(scored)).union(leaders.drop("rank_no")))

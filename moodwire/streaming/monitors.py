@@ -1,8 +1,9 @@
 """The analytical streaming jobs by name, each set up to run on the raw feed."""
 
 from collections.abc import Sequence
+from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodwire import schemas
@@ -75,3 +76,23 @@ def run_monitor(
             redeliveries.run(deliveries, schedule)
             return redeliveries.passed()
     raise ValueError(f"name must be one of {MONITORS}, not {name!r}")
+
+
+def compact_monitor(
+    name: str, spark: SparkSession, folder: str, keep: timedelta | None = None
+) -> None:
+    """Compact the tables of a stopped monitor. ``keep`` bounds what it remembers per post.
+
+    The live report and the mood shifts store only summaries, and need nothing.
+    """
+    match name:
+        case "hashtag-bursts":
+            HashtagBursts(spark, folder).compact()
+        case "keyword-windows":
+            TrackWindows(spark, folder).compact()
+        case "state-hours":
+            StateHours(spark, folder).compact()
+        case "reply-pairs":
+            ReplyPairs(spark, folder).compact(keep)
+        case "first-deliveries":
+            RedeliveryFilter(spark, folder).compact(keep)

@@ -9,7 +9,7 @@ from moodwire.functions import emotion
 from moodwire.functions.times import micros
 from moodwire.operators.history import TimeRange
 from moodwire.operators.scoring import Scorer
-from moodwire.sources.tables import KeyedTable
+from moodwire.sources.tables import RunningTable
 from moodwire.streaming.runner import FOREVER, Schedule, StreamRunner
 
 BASELINE = timedelta(hours=168)
@@ -39,8 +39,8 @@ class MoodShifts:
         self._checkpoint = f"{folder}/checkpoint"
         self._threshold = threshold
         self._watermark = watermark
-        self._hours = KeyedTable(spark, f"{folder}/hours", _HOURS, _KEY)
-        self._alerts = KeyedTable(spark, f"{folder}/alerts", _SHIFTS, _KEY)
+        self._hours = RunningTable(spark, f"{folder}/hours", _HOURS)
+        self._alerts = RunningTable(spark, f"{folder}/alerts", _SHIFTS)
 
     def shifts(self) -> DataFrame:
         """Every state and hour with its ``shift``, in standard errors of the baseline."""
@@ -65,13 +65,16 @@ class MoodShifts:
         runner.each_update("hours", hours, self._update).run(schedule)
 
     def _update(self, changed_hours: DataFrame, key: str) -> None:
-        self._hours.upsert(changed_hours, key)
+        def with_changes(hours: DataFrame) -> DataFrame:
+            others = hours.join(changed_hours, _KEY, "left_anti")
+            return others.union(changed_hours.select(others.columns))
+
+        hours = self._hours.advance(key, with_changes)
         changed = TimeRange(changed_hours, "hour_start")
         affected = changed.covers(after=BASELINE)
-        shifts = _shifts(self._hours.read().where(changed.covers(BASELINE, BASELINE)))
+        shifts = _shifts(hours.where(changed.covers(BASELINE, BASELINE)))
         raised = shifts.where(affected & (F.abs("shift") >= self._threshold))
-        withdrawn = self._alerts.read().where(affected).join(raised, _KEY, "left_anti")
-        self._alerts.revise(raised, withdrawn, key)
+        self._alerts.advance(key, lambda alerts: alerts.where(~affected).union(raised))
 
 
 def _shifts(hours: DataFrame) -> DataFrame:

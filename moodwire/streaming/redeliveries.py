@@ -7,15 +7,14 @@ from pyspark.sql import functions as F
 
 from moodwire import schemas, workspace
 from moodwire.functions.times import floor_time, is_later_by_more_than
-from moodwire.operators import history, ingest, ordering
-from moodwire.sources.tables import KeyedTable, StoredTable
+from moodwire.operators import ingest, ordering
+from moodwire.sources.tables import History, KeyedTable
 from moodwire.streaming.runner import FOREVER, Schedule, StreamRunner
 
 _PASSED = f"delivery_id bigint, received_at timestamp, {schemas.POST}"
 _SIGHTINGS = (
     "id string, period timestamp, delivery_id bigint, received_at timestamp, last_seen timestamp"
 )
-_SIGHTING_COLUMNS = ("id", "period", "delivery_id", "received_at", "last_seen")
 
 
 class RedeliveryFilter:
@@ -32,7 +31,7 @@ class RedeliveryFilter:
         self._checkpoint = f"{folder}/checkpoint"
         self._silence = silence
         self._passed = KeyedTable(spark, f"{folder}/passed", _PASSED, ["delivery_id"])
-        self._sightings = StoredTable(spark, f"{folder}/sightings", _SIGHTINGS, _merge_sightings)
+        self._sightings = History(spark, f"{folder}/sightings", _SIGHTINGS, "period")
 
     def passed(self) -> DataFrame:
         """The deliveries that have passed, as posts."""
@@ -45,24 +44,29 @@ class RedeliveryFilter:
         )
         StreamRunner(self._checkpoint).each_batch("filter", posts, self._filter).run(schedule)
 
+    def compact(self, keep: timedelta | None = None) -> None:
+        """Compact the stopped job's tables, and forget all but the last ``keep`` of sightings."""
+        self._passed.compact()
+        self._sightings.compact(keep)
+
     def _filter(self, batch: DataFrame, key: str) -> None:
         if self._sightings.has_batch(key):
             return
         with workspace.cached(_merge_sightings(batch)) as new:
-            if self._sightings.writes():
-                self._revise(new, key)
+            if (nearby := self._sightings.around(new, key, self._silence)) is not None:
+                self._revise(new, nearby, key)
             else:
                 self._passed.upsert(self._after_silence(new), key)
-            self._sightings.append(new.select(*_SIGHTING_COLUMNS), key)
+            self._sightings.append(new, key)
 
-    def _revise(self, new: DataFrame, key: str) -> None:
-        nearby = history.around(self._sightings.read(), new, "period", self._silence)
-        with workspace.temporary_table(nearby.join(new, "id", "left_semi")) as known:
+    def _revise(self, new: DataFrame, nearby: DataFrame, key: str) -> None:
+        of_same_ids = _merge_sightings(nearby.join(new, "id", "left_semi"))
+        with workspace.temporary_table(of_same_ids) as known:
             marked = new.withColumn("is_new", F.lit(True))
             together = marked.unionByName(known, allowMissingColumns=True)
             passing = self._after_silence(_merge_sightings(together))
             withdrawn = self._after_silence(known).join(passing, "delivery_id", "left_anti")
-            self._passed.revise(passing.where("is_new"), withdrawn.select("delivery_id"), key)
+            self._passed.revise(passing.where("is_new"), withdrawn, key)
 
     def _after_silence(self, sightings: DataFrame) -> DataFrame:
         seen_before = F.lag("last_seen").over(Window.partitionBy("id").orderBy("period"))

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from moodwire import workspace
 from moodwire.functions.times import HOUR
-from moodwire.operators import conversations, history, ingest
+from moodwire.operators import conversations, ingest
 from moodwire.operators.scoring import Scorer
-from moodwire.sources.tables import StoredTable
+from moodwire.sources.tables import History, StoredTable
 from moodwire.streaming.runner import FOREVER, Schedule, StreamRunner
 
 _SEEN = (
@@ -26,7 +26,7 @@ class ReplyPairs:
     def __init__(self, spark: SparkSession, folder: str, within: timedelta = HOUR) -> None:
         self._checkpoint = f"{folder}/checkpoint"
         self._within = within
-        self._seen = StoredTable(spark, f"{folder}/seen", _SEEN)
+        self._seen = History(spark, f"{folder}/seen", _SEEN, "received_at")
         self._pairs = StoredTable(spark, f"{folder}/pairs", _PAIRS)
 
     def pairs(self) -> DataFrame:
@@ -40,7 +40,7 @@ class ReplyPairs:
             if self._seen.has_batch(key):
                 return
             with workspace.temporary_table(scorer.per_post(batch).drop("text", "passion")) as new:
-                self._pairs.append(self._pairs_involving(new), key)
+                self._pairs.append(self._pairs_involving(new, key), key)
                 self._seen.append(new, key)
 
         statuses = ingest.statuses(deliveries).select(
@@ -48,9 +48,14 @@ class ReplyPairs:
         )
         StreamRunner(self._checkpoint).each_batch("pair", statuses, pair).run(schedule)
 
-    def _pairs_involving(self, new: DataFrame) -> DataFrame:
-        if not self._seen.writes():
+    def compact(self, keep: timedelta | None = None) -> None:
+        """Compact the stopped job's tables, and forget all but the last ``keep`` of statuses."""
+        self._pairs.compact()
+        self._seen.compact(keep)
+
+    def _pairs_involving(self, new: DataFrame, key: str) -> DataFrame:
+        earlier = self._seen.around(new, key, self._within)
+        if earlier is None:
             return conversations.reply_pairs(new, new, self._within)
-        earlier = history.around(self._seen.read(), new, "received_at", self._within)
         of_new_replies = conversations.reply_pairs(new, new.unionByName(earlier), self._within)
         return of_new_replies.union(conversations.reply_pairs(earlier, new, self._within))

@@ -52,3 +52,8 @@ class StateHours:
 
         posts = ingest.lenient_posts(deliveries, "written_at").withColumn("reason", reason)
         StreamRunner(self._checkpoint).each_batch("count", posts, count).run(schedule)
+
+    def compact(self) -> None:
+        """Merge the batches of the stopped job's tables."""
+        self._totals.compact()
+        self._set_aside.compact()

@@ -54,3 +54,7 @@ class TrackWindows:
             .withColumn("window_start", F.col("window.start"))
         )
         runner.each_update("windows", windows, self._table.upsert).run(schedule)
+
+    def compact(self) -> None:
+        """Merge the stopped job's stored updates."""
+        self._table.compact()

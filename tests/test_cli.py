@@ -9,6 +9,7 @@ from moodwire import cli
 from moodwire.jobs import exports
 from moodwire.sources import archive, editions
 from moodwire.sources.topics import TableTopic
+from moodwire.streaming.handover import TopicScores
 from tests.builders import START, place, status
 from tests.comparison import assert_rows
 
@@ -135,5 +136,19 @@ def test_archive_maintenance(spark, home, run):
     assert [run(update), run(update)] == ["Merged 1 new batches\n", "Merged 0 new batches\n"]
 
 
+def test_a_topic_can_be_followed_and_backfilled_without_naming_a_word_list(spark, home, run):
+    run("follow-topic --input-topic @/in --output @/scores --drain")
+    run("backfill-topic --input-topic @/in --output @/scores")
+    scores = TopicScores(TableTopic(spark, f"{home}/in"), f"{home}/scores").scores()
+    assert_rows(scores.select("id", "route"), [("1", "backfill"), ("2", "backfill")])
+
+
+def test_a_scored_and_compacted_index_can_be_searched_by_mood(run):
+    run("score-index --index @/index --word-list @/words.tsv --index-option compression=zstd")
+    run("compact-state --index @/index --checkpoint @/progress --keep-days 3")
+    assert "vile" in run("search --index @/index --query 'sentiment < -4'")
+    assert run("expire --batches '@/archive/batch=*' --output @/summary --keep-days 1") == ""
+
+
 def test_query_runs_a_plan_on_a_capture(odd_capture, run):
     assert "sentiment_score" in run(f"query --name states_by_sentiment --capture {odd_capture}")

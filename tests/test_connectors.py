@@ -4,13 +4,16 @@ No server is involved: Spark's ``load`` and ``save`` are replaced, and the host
 """
 
 import json
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import DataFrameReader, DataFrameWriter
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
+from moodwire.jobs import indexing
 from moodwire.sources.search_index import TermQuery, open_index
-from moodwire.sources.topics import open_topic
+from moodwire.sources.topics import Subscription, open_topic
 from tests.builders import START, at, frame, post, posts
 from tests.comparison import assert_rows
 
@@ -40,7 +43,8 @@ def serve(monkeypatch):
 
     def install(rows):
         asked = {}
-        monkeypatch.setattr(DataFrameReader, "load", lambda _, **given: asked.update(given) or rows)
+        for reader in (DataFrameReader, DataStreamReader):
+            monkeypatch.setattr(reader, "load", lambda _, **given: asked.update(given) or rows)
         return asked
 
     return install
@@ -73,6 +77,30 @@ def test_kafka_records_become_messages(spark, serve):
     assert (asked["subscribe"], asked["kafka.bootstrap.servers"]) == ("posts", "127.0.0.1:9092")
 
 
+def test_kafka_streams_are_rate_limited_and_take_a_start_and_options(spark, serve):
+    topic = open_topic(spark, "kafka:///posts", **{"kafka.security.protocol": "SSL"})
+    asked = serve(frame(spark, KAFKA_RECORD, []))
+    topic.read_stream()
+    assert asked["startingOffsets"] == "earliest" and int(asked["maxOffsetsPerTrigger"]) > 0
+    topic.read_stream(Subscription("latest", 500, {"minPartitions": "64"}))
+    wanted = {"startingOffsets": "latest", "maxOffsetsPerTrigger": "500", "minPartitions": "64"}
+    assert wanted.items() < asked.items() and asked["kafka.security.protocol"] == "SSL"
+    topic.read_stream(Subscription({0: 7, 1: 0}))
+    assert json.loads(start := asked["startingOffsets"]) == {"posts": {"0": 7, "1": 0}}
+    topic.read(before={0: 7, 1: 0})
+    assert (asked["startingOffsets"], asked["endingOffsets"]) == ("earliest", start)
+
+
+def test_kafka_end_offsets_come_from_the_progress_of_an_empty_stream(spark, serve, monkeypatch):
+    nothing = F.lit(None).cast(f"struct<{KAFKA_RECORD}>").alias("record")
+    asked = serve(spark.readStream.load(format="rate").select(nothing).select("record.*"))
+    progress = json.dumps({"sources": [{"endOffset": {"posts": {"0": 7, "1": 0}}}]})
+    query = SimpleNamespace(awaitTermination=bool, lastProgress=SimpleNamespace(json=progress))
+    monkeypatch.setattr(DataStreamWriter, "start", lambda *_, **__: query)
+    assert open_topic(spark, "kafka:///posts").end_offsets() == {0: 7, 1: 0}
+    assert asked["startingOffsets"] == "latest"
+
+
 def test_elasticsearch_gets_the_newest_copy_of_each_post_under_its_id(spark, saved):
     copies = posts(spark, [post(1, "new", batch_time=at(days=1)), post(1, "old")])
     open_index(spark, "es://search.example/posts").upsert(copies, [F.unix_micros("batch_time")])
@@ -86,3 +114,12 @@ def test_elasticsearch_is_asked_for_the_term(spark, serve):
     found = open_index(spark, "es:///posts").documents(TermQuery("state_code", "tx"))
     assert_rows(found.select("id", "state_code"), [("1", "TX")])
     assert json.loads(asked["es.query"]) == {"query": {"match": {"stateCode": "tx"}}}
+
+
+def test_elasticsearch_gets_query_and_options_unchanged(spark, scorer, serve, saved):
+    asked = serve(frame(spark, DOCUMENT, [post(1, "good bad")[:-1]]))
+    index = open_index(spark, "es:///posts", **{"es.batch.size.entries": "50"})
+    indexing.score_documents(index, scorer, "?q=text:(good OR bad) AND retweet:false")
+    assert asked["es.query"] == "?q=text:(good OR bad) AND retweet:false"
+    assert (saved["es.write.operation"], saved["es.batch.size.entries"]) == ("update", "50")
+    assert_rows(saved["rows"], [("1", 0, 6)])

@@ -1,6 +1,7 @@
 """Tables, editions, archive, topics, index and word list files."""
 
 from collections import Counter
+from datetime import date, timedelta
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -10,18 +11,21 @@ from pyspark.sql import functions as F
 
 from moodwire import schemas, workspace
 from moodwire.jobs import exports, indexing
+from moodwire.jobs.retention import ArchiveRetention
 from moodwire.jobs.state_totals import StateTotals
-from moodwire.operators import post_json
+from moodwire.operators import post_json, stores
 from moodwire.operators.scoring import Scorer
 from moodwire.plans.messages import topic_sink_unkeyed
-from moodwire.sources import archive, editions, folders, tables, word_lists
+from moodwire.sources import archive, editions, folders, word_lists
 from moodwire.sources.search_index import TableIndex, TermQuery, search
-from moodwire.sources.tables import KeyedTable, StoredTable, summing_table
-from moodwire.sources.topics import TableTopic
+from moodwire.sources.tables import History, KeyedTable, StoredTable, summing_table
+from moodwire.sources.topics import Subscription, TableTopic
+from moodwire.streaming.runner import DRAIN, StreamRunner
 from tests.builders import START, at, frame, post, post_line, posts, read_table
 from tests.comparison import assert_rows
 
 COUNTS = "key string, n bigint"
+TIMES = "time timestamp, n int"
 
 
 def archived(spark, *rows):
@@ -47,21 +51,53 @@ def test_a_failed_write_leaves_no_trace(spark, tmp_path):
         with pytest.raises(SparkRuntimeException, match="Made-up failure"):
             write(failing(rows))
     assert_rows(table.read(), [("a", 1)])
-    assert len(list(tmp_path.iterdir())) == 1
+    assert len(list(tmp_path.glob("*"))) == len(list(tmp_path.glob("*/*"))) == 1
 
 
-def test_parts_are_merged_and_only_the_writers_own_are_removed(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "MERGE_FACTOR", 2)
-    monkeypatch.setattr(tables, "GRACE_SECONDS", 0)
+def test_compaction_merges_batches_but_still_knows_a_replay(spark, tmp_path):
     rows = frame(spark, COUNTS, [("a", 1), ("a", 1)])
-    summing_table(spark, str(tmp_path), COUNTS, ["key"]).append(rows)
-    (from_earlier_run,) = tmp_path.iterdir()
     table = summing_table(spark, str(tmp_path), COUNTS, ["key"])
-    for batch in (1, 2, 3, 3, 4, 5, 5):
-        table.append(rows, f"job-{batch}")
-    assert_rows(table.read(), [("a", 12)])
-    assert table.superseded_folders() == [str(from_earlier_run)]
-    assert len(list(tmp_path.iterdir())) == 3
+    for key in (None, "job-8", "job-9", "job-10"):
+        table.append(rows, key)
+    before = set(tmp_path.rglob("*"))
+    table.compact()
+    table.append(rows, "job-10")
+    assert_rows(table.read(), [("a", 8)])
+    assert len(table.read().inputFiles()) == 2
+    assert before < set(tmp_path.rglob("*"))
+
+
+def test_a_batch_costs_no_more_after_thousands_of_earlier_ones(spark, tmp_path, monkeypatch):
+    history = History(spark, str(tmp_path), TIMES, "time")
+    history.append(frame(spark, TIMES, [(at(days=1), 0)]), "job-0")
+    (root,) = tmp_path.iterdir()
+    for number in range(5_000):
+        # Made-up batches of long ago, which would fail any reader that listed or opened them.
+        folder = root / f"period_no={number // 100}" / f"batch=old-{number}" / "deeper=1"
+        folder.mkdir(parents=True)
+        (folder / "part.parquet").write_text("broken")
+    listed, children = [], folders.children
+    monkeypatch.setattr(folders, "children", lambda *a: listed.extend(children(*a)) or children(*a))
+
+    batch = frame(spark, TIMES, [(at(days=1, minutes=-5), 1)])
+    assert not history.has_batch("job-1")
+    history.append(batch, "job-1")
+    assert history.has_batch("job-1")
+    assert_rows(history.around(batch, "job-1", timedelta(minutes=5)), [(at(days=1), 0)])
+    assert len(listed) < 10
+
+
+def test_history_completes_a_batch_that_was_cut_short_and_can_forget(spark, tmp_path):
+    history = History(spark, str(tmp_path), TIMES, "time")
+    rows = [(at(days=day), day) for day in (0, 5, 9)]
+    everything = frame(spark, TIMES, rows)
+    history.append(everything.where("n = 0"), "job-0")
+    history.append(everything.where("n < 9"), "job-0")
+    history.append(everything.where("n = 9"), "job-1")
+    assert_rows(history.around(everything, "job-2"), rows)
+    history.compact(keep=timedelta(days=4))
+    assert_rows(history.around(everything, "job-2"), rows[1:])
+    assert_rows(history.around(everything, "job-1"), rows[1:2])
 
 
 def test_keyed_table_prefers_the_higher_version_then_the_later_write(spark, tmp_path):
@@ -96,29 +132,52 @@ def test_compaction_files_a_post_under_its_first_day(spark, tmp_path):
     assert sorted(day.name for day in days) == ["post_day=2024-03-10", "post_day=2024-03-12"]
 
 
-def test_archive_reads_own_batches_bundles_and_other_writers_folders(spark, tmp_path):
-    millis = int(START.timestamp() * 1000)
-    archive.write_batch(frame(spark, "v string", [("a\r\nb",), (None,)]), str(tmp_path), millis)
-    archive.write_batch(frame(spark, "v string", [("replayed",)]), str(tmp_path), millis)
-    history = archived(spark, (at(seconds=10), "1\t2"), (at(days=1), ""))
-    archive.write_history(history, str(tmp_path))
-    foreign = tmp_path / f"posts-{millis + 20_000}"
+@pytest.mark.parametrize("is_mounted", [True, False])
+def test_archive_reads_own_and_foreign_batch_folders(spark, tmp_path, monkeypatch, is_mounted):
+    if not is_mounted:
+        monkeypatch.setattr(folders, "mounted_at", lambda *_: None)
+    root, millis = tmp_path / "archive", int(START.timestamp() * 1000)
+    history = archived(spark, (at(seconds=10), "1\né"), (at(days=1), ""))
+    archive.write_history(history, str(root))
+    archive.write_batch(frame(spark, "v string", [("a\r\nb",), (None,)]), str(root), millis)
+    archive.write_batch(frame(spark, "v string", [("replayed",)]), str(root), millis)
+    assert len(list(root.glob("batch=*"))) == 3
+    foreign = root / f"posts-{millis + 20_000}"
     foreign.mkdir()
     (foreign / "part-00000").write_text("3\t4\n")
-    assert_rows(
-        archive.read_lines(spark, f"{tmp_path}/*").select("batch_time", "line"),
-        [(START, "a  b"), (at(seconds=10), "1\t2"), (at(days=1), ""), (at(seconds=20), "3\t4")],
-    )
-
-
-def test_folders_of_seen_batches_are_not_opened(spark, tmp_path):
-    for second in (0, 10):
-        millis = int(at(seconds=second).timestamp() * 1000)
-        archive.write_batch(spark.sql(f"SELECT 'at {second}'"), str(tmp_path), millis)
-    seen = frame(spark, "batch_time timestamp", [(START,)])
-    unseen = archive.read_unseen_lines(spark, archive.all_batches(str(tmp_path)), seen)
-    assert len(unseen.inputFiles()) == 1
-    assert_rows(unseen.select("batch_time", "line"), [(at(seconds=10), "at 10")])
+    own = [(START, "a  b"), (at(seconds=10), "1\té"), (at(days=1), "")]
+    for names, lines in (("batch=*", own), ("*", [*own, (at(seconds=20), "3\t4")])):
+        assert_rows(archive.read_lines(spark, f"{root}/{names}").drop("file_name"), lines)
+
+
+def test_folders_outside_a_time_filter_or_already_seen_are_not_opened(spark, tmp_path):
+    for second in range(0, 50, 10):
+        folder = tmp_path / f"batch={int(at(seconds=second).timestamp() * 1000)}"
+        folder.mkdir()
+        # Plain text under the name of a compressed file fails any reader that opens it.
+        (folder / ("part" if second in (10, 30) else "part.gz")).write_text(f"at {second}\n")
+    pattern = archive.all_batches(str(tmp_path))
+    for lines in (archive.read_lines(spark, pattern), archive.read_lines(spark, f"{tmp_path}/*")):
+        assert_rows(lines.where(F.col("batch_time") == at(seconds=10)).select("line"), [["at 10"]])
+    seen = frame(spark, "batch_time timestamp", [[at(seconds=second)] for second in (0, 20, 40)])
+    unseen = archive.read_unseen_lines(spark, pattern, seen)
+    assert_rows(unseen.drop("file_name"), [(at(seconds=10), "at 10"), (at(seconds=30), "at 30")])
+
+
+def test_expired_batches_count_once_before_and_after_their_folders_go(spark, scorer, tmp_path):
+    texts = [(START, "good"), (at(hours=23), "grim"), (at(days=1), "bad")]
+    lines = [*((time, post_line(text=text)) for time, text in texts), (at(days=2), "[]")]
+    root = str(tmp_path / "archive")
+    archive.write_history(archived(spark, *lines), root)
+    job = ArchiveRetention(spark, archive.all_batches(root), str(tmp_path / "summary"), scorer)
+    for left in (2, 1, 0):
+        expired = [row.folder for row in job.expire(keep_days=2).collect()]
+        assert len(expired) == left
+        assert_rows(
+            job.daily_totals().drop("state_code"),
+            [(date(2024, 3, 10), "summary", 2, 1, 5), (date(2024, 3, 11), "archive", 1, -3, 3)],
+        )
+        folders.remove_children(spark, root, expired[:1])
 
 
 def test_an_unfinished_batch_is_never_read(spark, tmp_path):
@@ -160,12 +219,54 @@ def test_index_is_created_searched_and_keeps_deleted_posts_out(spark, tmp_path):
         assert_rows(search(index, query).select("id"), ids)
 
 
-def test_equal_keys_share_a_partition_across_calls(spark, tmp_path):
+def test_a_later_load_replaces_even_a_newer_document_and_says_so(spark, tmp_path):
+    index = TableIndex(spark, str(tmp_path))
+    streamed = posts(spark, [post(id, "streamed", batch_time=at(days=9)) for id in (1, 2, 4)])
+    index.upsert(streamed, [F.unix_micros("batch_time")])
+    index.remove(frame(spark, "id string", ["4"]))
+    for day, action in ((1, "inserted"), (0, "replaced")):
+        lines = archived(spark, *((at(days=day), post_line(id, f"day {day}")) for id in "134"))
+        audit = indexing.load_and_audit(post_json.decode(lines, "line"), index)
+        loaded = [("1", f"day {day}", "replaced"), ("3", f"day {day}", action)]
+        assert_rows(audit.select("id", "text", "action"), [*loaded, ("2", "streamed", "untouched")])
+        assert_rows(index.documents(), audit.drop("action").collect())
+
+
+def test_scores_go_into_the_selected_documents_and_can_be_searched(spark, scorer, tmp_path):
+    index = TableIndex(spark, str(tmp_path), {"compression": "gzip"})
+    index.load(posts(spark, [post(1, "good bad"), post(2, "grim", city=None), post(3, None)]))
+    before = index.documents().collect()
+    for _ in range(2):
+        indexing.score_documents(index, scorer, "city IS NULL OR id = '1'")
+    scores = index.scored_documents().select("id", "sentiment", "passion")
+    assert_rows(scores, [("1", 0, 6), ("2", -2, 2), ("3", None, None)])
+    assert_rows(index.documents(), before)
+    assert_rows(index.documents("sentiment < 0").select("id"), ["2"])
+    assert all(".gz." in name for name in scores.inputFiles())
+
+
+def test_a_subscription_from_the_latest_offsets_misses_nothing_across_a_stop(spark, tmp_path):
+    topic, batches = TableTopic(spark, str(tmp_path / "topic")), []
+    subscription = Subscription("latest", batch_messages=1, record_in=str(tmp_path / "job"))
+
+    def take(batch, _key):
+        batches.append([message.msg_value for message in batch.collect()])
+
+    for values in (["before"], ["while", "stopped"]):
+        for value in values:
+            topic.publish(frame(spark, "msg_value string", [[value]]))
+        runner = StreamRunner(subscription.record_in)
+        runner.each_batch("take", topic.read_stream(subscription), take).run(DRAIN)
+    assert batches == [[], ["while"], ["stopped"]]
+
+
+def test_equal_keys_share_a_partition_and_offsets_run_on_across_calls(spark, tmp_path):
     topic = TableTopic(spark, str(tmp_path))
     messages = spark.range(200).selectExpr("string(id % 40) AS msg_key", "'v' AS msg_value")
     topic.publish(messages)
     topic.publish(messages.repartition(3))
-    assert topic.read().count() == 400
+    assert topic.read().select("partition_no", "msg_offset").distinct().count() == 400
+    assert sum(topic.end_offsets().values()) == 400 and stores.offset_gaps(topic.read()).isEmpty()
     assert topic.read().select("msg_key", "partition_no").distinct().count() == 40
     assert all(".gz." in name for name in topic.read().inputFiles())
 

@@ -15,12 +15,13 @@ from moodwire.plans import feed_job as feed_plans
 from moodwire.plans import messages, search_index, streams
 from moodwire.plans import shared_sql as sql
 from moodwire.schemas import POST, POST_COLUMNS
-from moodwire.sources import archive, tables
+from moodwire.sources import archive
 from moodwire.sources.capture import TABLES, Capture
 from moodwire.sources.topics import TableTopic
 from moodwire.streaming import consumers, feed_job, post_scoring
 from moodwire.streaming.bursts import HashtagBursts
 from moodwire.streaming.feed_job import FeedJob
+from moodwire.streaming.handover import TopicScores
 from moodwire.streaming.live_report import LiveReport
 from moodwire.streaming.mood_shifts import MoodShifts
 from moodwire.streaming.redeliveries import RedeliveryFilter
@@ -29,10 +30,16 @@ from moodwire.streaming.runner import DRAIN, Schedule
 from moodwire.streaming.state_hours import StateHours
 from moodwire.streaming.track_windows import TrackWindows
 from tests import odd_rows
-from tests.builders import START, arrow_table, at, post, status
+from tests.builders import START, arrow_table, at, frame, post, post_line, status
 from tests.comparison import assert_matches_sql, assert_rows, rows_of, run_sql
 
 
+def forget_last_batch(commits):
+    last = max(int(record.name) for record in commits.glob("[0-9]*"))
+    for record in (commits / str(last), commits / f".{last}.crc"):
+        record.unlink()
+
+
 @pytest.fixture
 def capture(spark, odd_capture):
     return Capture(spark, odd_capture)
@@ -57,22 +64,22 @@ def deliver(spark, tmp_path):
 
 
 @pytest.fixture
-def rough_ride(deliver, folder, monkeypatch):
+def rough_ride(deliver, folder):
     """Yield a stream three times, each with another random third of an odd table.
 
-    After each run the job loses the record of its last batch, and so must replay it. Its tables
-    merge their parts as early as the second batch.
+    After each run the job loses the record of its last batch, and so must replay it. Before
+    the last run, its tables are compacted.
     """
-    monkeypatch.setattr(tables, "MERGE_FACTOR", 2)
 
-    def streams_of(table):
+    def streams_of(table, compact=None):
         rows = odd_rows.tables()[table]
         Random(4).shuffle(rows)
         for third in range(3):
             yield deliver(TABLES[table], rows[third::3])
             for commits in Path(folder).rglob("commits"):
-                for record in (commits / str(third), commits / f".{third}.crc"):
-                    record.unlink()
+                forget_last_batch(commits)
+            if compact and third == 1:
+                compact()
 
     return streams_of
 
@@ -101,9 +108,61 @@ def test_feed_job_replays_leave_archive_and_index_exact(spark, capture, folder,
     assert sent > due and sent.keys() == due.keys()
 
 
-def test_pools_that_span_batches_are_corrected(capture, folder, rough_ride):
+@pytest.mark.parametrize("mode, sentiments", [("per_post", "331"), ("pooled", "661")])
+@pytest.mark.parametrize("was_consumed", [False, True])
+def test_posts_that_a_restart_buffers_again_count_once(
+    spark, scorer, capture, folder, deliver, mode, sentiments, was_consumed
+):
+    class StopsAfterPublishing(TableTopic):
+        def publish(self, messages):
+            super().publish(messages)
+            raise InterruptedError("Made-up failure")
+
+    stores = {name: capture.new_topic(name) for name in ("input_topic", "scored_topic")}
+    stores |= {"index": capture.new_index(), "archive": capture.output("archive")}
+    job = FeedJob(scorer, folder, mode=mode, **stores)
+    feed = deliver(TABLES["raw_statuses"], [(1, START, status(1)), (2, START, status(1))])
+    if was_consumed:
+        job.run(feed, DRAIN)
+        forget_last_batch(Path(folder, "buffer", "commits"))
+    else:
+        stopping = replace(job, input_topic=StopsAfterPublishing(spark, job.input_topic.path))
+        with pytest.raises(StreamingQueryException, match="Made-up failure"):
+            stopping.run(feed, DRAIN)
+    job.run(deliver(TABLES["raw_statuses"], [(3, START, status(2, "fine texas"))]), DRAIN)
+
+    assert job.input_topic.read().count() == 5
+    assert_rows(archive.read_posts(spark, archive.all_batches(job.archive)).select("id"), "112")
+    assert_rows(job.index.documents().select("id"), "12")
+    assert_rows(post_json.decode_scored(job.scored_topic.read()).select("sentiment"), sentiments)
+
+
+def test_a_default_job_prints_every_scored_message(scorer, folder, deliver, capsys):
+    feed = deliver(TABLES["raw_statuses"], [(id, START, status(id)) for id in range(25)])
+    FeedJob(scorer, folder).run(feed, DRAIN)
+    assert capsys.readouterr().out.count('"sentiment":"3"') == 25
+
+
+def test_pooled_scores_do_not_depend_on_how_the_stream_is_cut(scorer, folder, deliver):
+    for rows in ([post(1, "good")], [post(1, "good"), post(1, "good", batch_time=at(seconds=10))]):
+        scored = post_scoring.score_pooled(deliver(TABLES["posts"], rows), scorer, folder, DRAIN)
+    assert_rows(scored, [("1", START, 6), ("1", START, 6), ("1", at(seconds=10), 3)])
+
+
+def test_backfill_and_stream_meet_exactly_and_use_the_starter_list(spark, capture, folder):
+    topic = capture.new_topic("posts")
+    for text in ("good", "awful", "okay"):
+        topic.publish(frame(spark, "msg_value string", [[post_line(text=text)], [None]]))
+        TopicScores(topic, folder).follow(DRAIN)
+        forget_last_batch(Path(folder, "checkpoint", "score", "commits"))
+        TopicScores(topic, folder).backfill()
+    scores = TopicScores(topic, folder).scores().select("route", "sentiment")
+    assert_rows(scores, [("backfill", 3), ("live", -4), ("live", 1)])
+
+
+def test_pools_that_span_batches_are_corrected(spark, capture, folder, rough_ride):
     job = FeedJob(capture.scorer(), folder, mode="pooled", scored_topic=capture.new_topic("out"))
-    for stream in rough_ride("raw_statuses"):
+    for stream in rough_ride("raw_statuses", lambda: feed_job.compact_history(spark, folder)):
         job.run(stream, DRAIN)
     final = feed_job.final_pooled_messages(job.scored_topic.read())
     statement = f"""
@@ -160,7 +219,7 @@ def test_topic_scoring_stops_on_malformed_json_by_default(capture, scorer, folde
 
 def test_index_consumer(capture, folder, rough_ride):
     index = capture.restore_index()
-    for stream in rough_ride("topic_messages"):
+    for stream in rough_ride("topic_messages", index.table.compact):
         consumers.index_messages(stream, index, folder, DRAIN)
     assert_matches_sql(index.documents(), search_index.INDEX_UPSERT_STREAM_SQL, capture.path)
 
@@ -197,7 +256,7 @@ def test_live_report(spark, capture, folder, rough_ride):
 
 
 def test_state_hours_count_or_set_aside_every_post(spark, capture, folder, rough_ride):
-    for stream in rough_ride("raw_statuses"):
+    for stream in rough_ride("raw_statuses", StateHours(spark, folder).compact):
         StateHours(spark, folder).run(stream, capture.scorer(), DRAIN)
     job = StateHours(spark, folder)
     assert_matches_sql(job.totals(), streams.STREAM_STATE_HOURLY_SQL, capture.path)
@@ -208,7 +267,7 @@ def test_state_hours_count_or_set_aside_every_post(spark, capture, folder, rough
 
 
 def test_track_windows(spark, capture, folder, rough_ride):
-    for stream in rough_ride("posts"):
+    for stream in rough_ride("posts", TrackWindows(spark, folder).compact):
         TrackWindows(spark, folder).run(stream, capture.scorer(), capture.track_matcher(), DRAIN)
     windows = TrackWindows(spark, folder).windows()
     assert_matches_sql(windows, streams.STREAM_TRACK_SLIDING_SQL, capture.path)
@@ -240,14 +299,14 @@ def test_late_posts_can_withdraw_an_alert(spark, scorer, folder, deliver):
 
 
 def test_hashtag_bursts(spark, capture, folder, rough_ride):
-    for stream in rough_ride("posts"):
+    for stream in rough_ride("posts", HashtagBursts(spark, folder).compact):
         HashtagBursts(spark, folder).run(stream, capture.scorer(), DRAIN)
     bursts = HashtagBursts(spark, folder).bursts()
     assert_matches_sql(bursts, streams.STREAM_HASHTAG_BURSTS_SQL, capture.path)
 
 
 def test_redeliveries(spark, capture, folder, rough_ride):
-    for stream in rough_ride("raw_statuses"):
+    for stream in rough_ride("raw_statuses", RedeliveryFilter(spark, folder).compact):
         RedeliveryFilter(spark, folder).run(stream, DRAIN)
     columns = ("delivery_id", "received_at", "id", "text", "state_code")
     passed = RedeliveryFilter(spark, folder).passed().select(*columns)
@@ -263,7 +322,7 @@ def test_a_dropped_delivery_still_prolongs_the_silence_needed(spark, folder, del
 
 
 def test_reply_pairs(spark, capture, folder, rough_ride):
-    for stream in rough_ride("raw_statuses"):
+    for stream in rough_ride("raw_statuses", ReplyPairs(spark, folder).compact):
         ReplyPairs(spark, folder).run(stream, capture.scorer(), DRAIN)
     pairs = ReplyPairs(spark, folder).pairs()
     assert_matches_sql(pairs, streams.STREAM_REPLY_PAIRS_SQL, capture.path)
