@@ -19,8 +19,11 @@ from moodwire.operators import history, joins, post_json
 from moodwire.operators.parsing import OnMalformed
 from moodwire.sources import folders
 
-_OWN_LAYOUT = re.compile(r"([^*?\[{]+)/batch=[^/]+")
+_OWN_LAYOUT = re.compile(r"(?P<root>[^*?\[{]+)/batch=(?P<batches>[^/]+)")
 _BYTES_PER_TASK = 32 * 1024 * 1024
+_TINY_FILE_BYTES = 1024 * 1024
+_WHOLE_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+_COMPRESSED = r"\.(?:bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)\z"
 
 
 def all_batches(archive: str) -> str:
@@ -29,13 +32,32 @@ def all_batches(archive: str) -> str:
 
 
 def read_lines(spark: SparkSession, pattern: str) -> DataFrame:
-    """Every ``line`` in the folders matching ``pattern``, with ``batch_time`` and ``file_name``."""
-    return _load(spark, pattern, "text", "_metadata.file_name", F.col("value").alias("line"))
+    """Every ``line`` in the folders matching ``pattern``, with ``batch_time`` and ``file_name``.
+
+    Setting Spark's line reader up takes longer than reading a quiet batch. So tiny files are taken
+    whole, many to a task, and only large or compressed ones go through that reader.
+    """
+    source = _Source(spark, pattern)
+    size, name = F.col("_metadata.file_size"), F.col("_metadata.file_name")
+    is_tiny = (size <= _TINY_FILE_BYTES) & ~name.rlike(_COMPRESSED)
+    cores = spark.sparkContext.defaultParallelism
+    files = source.whole_files()
+    sizes = files.select(F.when(is_tiny, size).alias("size")).coalesce(cores)
+    tiny_bytes, others = sizes.agg(F.sum("size"), F.count_if(F.isnull("size"))).first()
+
+    line = F.explode(_lines_of(F.col("content").cast("string"))).alias("line")
+    lines = files.where(is_tiny).select(source.batch_time, name, line)
+    lines = lines.coalesce(max(cores, (tiny_bytes or 0) // _BYTES_PER_TASK))
+    if others:
+        lines = lines.union(source.lines().where(~is_tiny).select(source.batch_time, name, "value"))
+    return lines
 
 
 def list_batches(spark: SparkSession, pattern: str) -> DataFrame:
     """The ``batch_time`` and ``folder`` name of each batch that has lines. No file is opened."""
-    return _load(spark, pattern, "binaryFile", _folder_name().alias("folder")).distinct()
+    source = _Source(spark, pattern)
+    listed = source.whole_files().select(source.batch_time, _folder_name().alias("folder"))
+    return listed.coalesce(spark.sparkContext.defaultParallelism).distinct()
 
 
 def read_batches(spark: SparkSession, pattern: str, batches: DataFrame) -> DataFrame:
@@ -109,16 +131,42 @@ def _folder_name() -> Column:
     return F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
 
 
-def _load(spark: SparkSession, pattern: str, file_format: str, *columns: Column | str) -> DataFrame:
-    """``batch_time`` and ``columns``. In this library's layout the batch is a partition column."""
-    paths = [pattern] if folders.matches_any(spark, pattern) else []
-    own_layout = _OWN_LAYOUT.fullmatch(pattern)
-    options = {"basePath": own_layout[1]} if own_layout else {"recursiveFileLookup": True}
-    with settings.listing_in_few_tasks(spark):
-        files = spark.read.load(paths, file_format, **options)
-    in_name = F.regexp_extract(_folder_name(), r"(\d+)\z", 1)
-    millis = (F.col("batch") if "batch" in files.columns else in_name).try_cast("bigint")
-    # Spark reckons 4 MB for opening a file, and would so give every 32 tiny batches a task.
-    size = int(files._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    tasks = max(spark.sparkContext.defaultParallelism, size // _BYTES_PER_TASK)
-    return files.select(F.timestamp_millis(millis).alias("batch_time"), *columns).coalesce(tasks)
+def _lines_of(content: Column) -> Column:
+    """A file's lines as Spark's reader gives them: no byte order mark, and none after the end."""
+    trimmed = F.regexp_replace(content, r"\A\uFEFF|(?:\r\n?|\n)\z", "")
+    return F.split(trimmed, r"\r\n?|\n")
+
+
+class _Source:
+    """The files under a pattern. In this library's layout their batch is a partition column."""
+
+    def __init__(self, spark: SparkSession, pattern: str) -> None:
+        self._spark = spark
+        own = _OWN_LAYOUT.fullmatch(pattern)
+        if own and own["batches"] == "*" and self._holds_only_batches(own["root"]):
+            # Spark lists one folder several times as fast as the many matches of a pattern.
+            self._paths = [own["root"]]
+        else:
+            self._paths = [pattern] if folders.matches_any(spark, pattern) else []
+        if own and self._paths:
+            self._options, self._partitions = {"basePath": own["root"]}, ", batch bigint"
+            millis = F.col("batch")
+        else:
+            self._options, self._partitions = {"recursiveFileLookup": "true"}, ""
+            millis = F.regexp_extract(_folder_name(), r"(\d+)\z", 1).try_cast("bigint")
+        self.batch_time = F.timestamp_millis(millis).alias("batch_time")
+
+    def whole_files(self) -> DataFrame:
+        return self._load("binaryFile", _WHOLE_FILE)
+
+    def lines(self) -> DataFrame:
+        return self._load("text", "value string")
+
+    def _load(self, file_format: str, schema: str) -> DataFrame:
+        with settings.listing_in_few_tasks(self._spark):
+            reader = self._spark.read.options(**self._options)
+            return reader.load(self._paths, file_format, schema + self._partitions)
+
+    def _holds_only_batches(self, root: str) -> bool:
+        names = [name for name in folders.children(self._spark, root) if name[0] not in "_."]
+        return bool(names) and all(name.startswith("batch=") for name in names)

@@ -1,5 +1,6 @@
 """Tables, editions, archive, topics, index and word list files."""
 
+import gzip
 from collections import Counter
 from datetime import date, timedelta
 from pathlib import Path
@@ -150,6 +151,18 @@ def test_archive_reads_own_and_foreign_batch_folders(spark, tmp_path, monkeypatc
         assert_rows(archive.read_lines(spark, f"{root}/{names}").drop("file_name"), lines)
 
 
+@pytest.mark.parametrize("tiny_bytes", [0, 3, 1_000])
+def test_tiny_and_other_files_give_the_same_lines(spark, tmp_path, monkeypatch, tiny_bytes):
+    monkeypatch.setattr(archive, "_TINY_FILE_BYTES", tiny_bytes)
+    folder = tmp_path / "batch=0"
+    folder.mkdir()
+    for number, content in enumerate(["", "\n", "a", "b\n\n", "\ufeffé\r\n\rc\x85\r\n"]):
+        (folder / f"part-{number}").write_bytes(content.encode())
+    (folder / "part.gz").write_bytes(gzip.compress(b"packed\n"))
+    lines = archive.read_lines(spark, archive.all_batches(str(tmp_path))).select("line")
+    assert_rows(lines, zip(["", "a", "b", "", "é", "", "c\x85", "packed"]))
+
+
 def test_folders_outside_a_time_filter_or_already_seen_are_not_opened(spark, tmp_path):
     for second in range(0, 50, 10):
         folder = tmp_path / f"batch={int(at(seconds=second).timestamp() * 1000)}"
