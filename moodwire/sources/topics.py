@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodwire import schemas, workspace
-from moodwire.operators import ordering
 from moodwire.sources import folders
 from moodwire.sources.file_streams import open_stream
 
@@ -163,15 +162,22 @@ class TableTopic:
             "msg_value",
             _optional(messages, "headers", _HEADERS_TYPE).alias("headers"),
         )
+        # Each task sorts its messages into one run per partition. Knowing the runs' sizes is then
+        # enough to give every message its offset, without a shuffle.
+        run = F.spark_partition_id() * self.partitions + F.col("partition_no")
+        records = records.sortWithinPartitions("partition_no", "arrival").drop("arrival")
+        records = records.withColumns({"run": run, "msg_offset": F.monotonically_increasing_id()})
         segments = self._segment_count()
-        starts = self._ends_of(segments)
+        ends, shifts = dict(self._ends_of(segments)), []
         with workspace.cached(records):
-            counts = dict(records.groupBy("partition_no").count().collect())
-            total = sum(counts.values())
-            numbered = ordering.number_rows(records, ["arrival"], "place", ["partition_no"], total)
-            placed = numbered.withColumn("msg_offset", _own(starts) + F.col("place") - 1)
-            ends = {**starts, **{no: starts.get(no, 0) + count for no, count in counts.items()}}
-            self._add_segment(segments + 1, placed.drop("arrival", "place"), ends)
+            runs = records.groupBy("run", "partition_no").agg(F.min("msg_offset"), F.count("*"))
+            for run_no, partition_no, first, size in sorted(runs.collect()):
+                start = ends.get(partition_no, 0)
+                shifts += [0] * (run_no - len(shifts)) + [start - first]
+                ends[partition_no] = start + size
+            shift = F.from_json(F.lit(json.dumps(shifts)), "array<bigint>")[F.col("run")]
+            placed = records.withColumn("msg_offset", F.col("msg_offset") + shift).drop("run")
+            self._add_segment(segments + 1, placed, ends)
 
     def restore(self, messages: DataFrame) -> None:
         """Add another topic's dumped messages under their own partitions, offsets and times."""
