@@ -17,7 +17,7 @@ CONSTANT = ""
 
 MAX_DIRECTLY_SOLVED_WORDS = 2_000
 MAX_MLLIB_ITERATIONS = 200
-_MLLIB_TOLERANCE = 1e-7
+_MLLIB_TOLERANCE = 2e-5
 _MAX_GRADIENT_STEPS = 2000
 # The fit is done once the loss can fall by no more than about this fraction.
 _LOSS_TOLERANCE = 0.005

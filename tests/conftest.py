@@ -20,6 +20,8 @@ def spark() -> Iterator[SparkSession]:
         # Far from UTC and off the full hour, so that any reliance on the session's zone shows.
         .config("spark.sql.session.timeZone", "Asia/Kathmandu")
         .config("spark.sql.codegen.cache.maxEntries", "2000")
+        # Lets every stream reuse the code that others have compiled.
+        .config("spark.sql.artifact.isolation.enabled", "false")
         .config("spark.sql.ui.explainMode", "simple")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
