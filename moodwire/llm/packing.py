@@ -13,7 +13,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -147,11 +147,11 @@ def _cut_ranges(
     first_places: np.ndarray, stored_type: np.dtype, length: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Cut one sorted range wherever a document or a sequence ends."""
-    done = 0
+    borders = None
     for batch in (part for whole in batches for part in workers.slices(whole)):
+        first = first_places[batch["range"][0].as_py()] if borders is None else borders[-1]
         sizes = batch["size"].to_numpy()
-        borders = first_places[batch["range"][0].as_py()] + done + offsets_of(sizes)
-        done += sizes.sum()
+        borders = first + offsets_of(sizes)
         next_sequence = borders[0] + -borders[0] % length
         cuts = np.union1d(borders, np.arange(next_sequence, borders[-1], length))
         places, lengths = cuts[:-1], np.diff(cuts)
