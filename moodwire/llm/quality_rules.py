@@ -21,7 +21,7 @@ MONOTONIC = {
     "dup_line_share": -1,
     "top_word_share": -1,
     "repeat_word_share": -1,
-    "distinct_word_share": 1,
+    "fresh_word_share": 1,
 }
 
 

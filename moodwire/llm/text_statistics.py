@@ -9,9 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodwire.llm import workers
-from moodwire.llm.texts import WHITE_SPACE, as_bytes, whole_text
+from moodwire.llm.texts import WHITE_SPACE, as_bytes, offsets_of, whole_text
 
 MAX_TRAINING_ROWS = 20_000
+# Variety is measured per stretch of this many words. Over a whole text it would fall with length.
+STRETCH_WORDS = 100
 
 _SHORT_WORD_BYTES = 3
 _CONTINUATION_BYTES = range(0x80, 0xC0)
@@ -33,7 +35,7 @@ COUNTS = (
     "n_dup_lines",
     "n_words",
     "n_short_words",
-    "n_distinct_words",
+    "n_fresh_words",
     "n_top_word",
     "n_repeat_words",
 )
@@ -50,7 +52,7 @@ FEATURES = {
     "pauses_per_word": ("n_pauses", "n_words"),
     "dup_line_share": ("n_dup_lines", "n_lines"),
     "short_word_share": ("n_short_words", "n_words"),
-    "distinct_word_share": ("n_distinct_words", "n_words"),
+    "fresh_word_share": ("n_fresh_words", "n_words"),
     "top_word_share": ("n_top_word", "n_words"),
     "repeat_word_share": ("n_repeat_words", "n_words"),
 }
@@ -62,7 +64,8 @@ def count(texts: pa.Array) -> Counts:
     """The ``COUNTS`` of each text.
 
     Lines end at ``\\n`` and count only if they have a word; a duplicate equals an earlier line.
-    ``n_repeat_words`` are the words in any three-word window that occurs more than once.
+    ``n_repeat_words`` are the words in any three-word window that occurs more than once, and
+    ``n_fresh_words`` those that are the first of their spelling in their stretch.
     """
     raw = as_bytes(texts)
     histograms = [np.bincount(np.frombuffer(text, np.uint8), minlength=256) for text in raw]
@@ -119,7 +122,7 @@ def _line_counts(text: bytes) -> tuple[int, int]:
 
 
 def _word_counts(texts: pa.Array) -> list[np.ndarray]:
-    """Per text: all words, short ones, distinct ones, uses of the commonest, and repeated ones."""
+    """Per text: all words, short ones, fresh ones, uses of the commonest, and repeated ones."""
     split = pc.ascii_split_whitespace(texts)
     words = split.flatten()
     sizes = pc.binary_length(words).to_numpy()
@@ -146,8 +149,13 @@ def _word_counts(texts: pa.Array) -> list[np.ndarray]:
     def per_text(selected: np.ndarray) -> np.ndarray:
         return np.bincount(selected, minlength=len(texts))
 
-    short = owners[sizes[is_word] <= _SHORT_WORD_BYTES]
-    return [*map(per_text, (owners, short, single_owners)), top_uses, per_text(owners[is_repeated])]
+    totals, places = per_text(owners), np.arange(len(owners))
+    stretch_starts = places - (places - np.repeat(offsets_of(totals)[:-1], totals)) % STRETCH_WORDS
+    # Sorting by stretch and spelling moves no word out of its stretch.
+    is_fresh = np.diff(np.sort(stretch_starts * radix + spellings), prepend=-1) > 0
+    is_short = sizes[is_word] <= _SHORT_WORD_BYTES
+    short, fresh, repeated = (per_text(owners[own]) for own in (is_short, is_fresh, is_repeated))
+    return [totals, short, fresh, top_uses, repeated]
 
 
 def _number(values: pa.Array | np.ndarray) -> np.ndarray:

@@ -48,11 +48,13 @@ def planted(rows, seed):
 @given(st.lists(st.text("aab#é😀  \n\n\t\r\x0b\x1c\xa0", max_size=40), min_size=1, max_size=5))
 @example(["a b", "c a b", "c", "a b c"])
 @example(["a a a a", "", "a a a"])
+@example(["a b c " * 70, "a " * 101])
 def test_counts_equal_brute_force_and_never_span_texts(batch):
     counts = text_statistics.count(pa.array(batch))
     assert list(zip(*(counts[name] for name in BASE_COUNTS))) == list(map(plain_counts, batch))
     uses = [Counter(WORD.findall(text)).values() for text in batch]
-    assert counts["n_distinct_words"].tolist() == list(map(len, uses))
+    fresh = [{(i // 100, word) for i, word in enumerate(WORD.findall(text))} for text in batch]
+    assert counts["n_fresh_words"].tolist() == list(map(len, fresh))
     assert counts["n_top_word"].tolist() == [max(each, default=0) for each in uses]
 
 
@@ -132,6 +134,12 @@ def test_the_classifier_query_is_accurate_on_held_out_labels(spark, corpus, text
         assert np.mean([row.predicted == label for row in held_out]) > 0.85
 
 
+def test_a_good_text_is_kept_however_long_it_is(spark, corpus, texts, quality):
+    good = list(dict.fromkeys(text for doc_id, text in texts.items() if quality.get(doc_id) == 1))
+    books = documents(spark, [(count, "\n".join(good[:count])) for count in (20, 100, len(good))])
+    assert quality_classifier.keep_good(books, queries.train_classifier(spark, corpus)).count() == 3
+
+
 def test_held_out_labels_do_not_reach_the_model(spark, corpus, tmp_path):
     flipped = F.when(queries.is_held_out(), 1 - F.col("quality")).otherwise(F.col("quality"))
     labels = queries.table(spark, corpus, "labels").withColumn("quality", flipped)
