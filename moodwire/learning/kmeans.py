@@ -18,7 +18,7 @@ RESTARTS = 50
 _CELL_ITERATIONS = 5
 _SEEDING_STEPS = 4
 # Refining has converged when a step lowers the cost by no more than this fraction.
-_TOLERANCE = 1e-4
+_TOLERANCE = 1e-3
 
 
 def cluster(rows: DataFrame, count: int, seed: int = 0) -> DataFrame:

@@ -51,7 +51,7 @@ def _used_alike(seeds: DataFrame, candidates: DataFrame, min_similarity: float)
     """
     # No similarity exceeds the length of either vector, so shorter ones need no comparing.
     seeds = seeds.where(F.col("length") >= min_similarity)
-    candidates = candidates.where(F.col("other_length") >= min_similarity)
+    candidates = workspace.spread(candidates.where(F.col("other_length") >= min_similarity))
     words, dimensions = candidates.agg(F.count("*"), F.max(F.size("other"))).first()
     bits = math.ceil(math.log2(max(words / WORDS_PER_BUCKET, 1)))
     shape = (HASH_TABLES if bits else 1, bits, dimensions or 0)
