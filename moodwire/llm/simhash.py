@@ -64,13 +64,15 @@ def drop_near_duplicates(
     That is the row with the least id, once, even if it is repeated or its id is null or shared.
     """
     keepers = _keepers(_fingerprint_table(docs, shingle_words), max_distance)
-    keepers = keepers.where("first = keeper").select("keeper")
-    row, copy = unused_name(docs, "_row"), unused_name(docs, "_copy")
-    rows = docs.withColumn(row, _row_key())
-    kept = rows.join(keepers, rows[row] == keepers["keeper"], "left_semi")
-    same_row = Window.partitionBy(row).orderBy(F.xxhash64(F.struct("*").cast("string")))
+    name, content, copy = (unused_name(docs, stem) for stem in ("_name", "_content", "_copy"))
+    key = [name, content]
+    keepers = keepers.where("first = keeper").select(F.xxhash64("keeper.doc_id"), "keeper.content")
+    rows = docs.withColumns({name: F.xxhash64("doc_id"), content: F.xxhash64("text")})
+    kept = rows.join(keepers.toDF(*key), key, "left_semi")
+    # The window has the keys of the join, and so needs no shuffle of its own.
+    same_row = Window.partitionBy(key).orderBy(F.xxhash64(F.struct("*").cast("string")))
     numbered = kept.withColumn(copy, F.row_number().over(same_row))
-    return numbered.where(F.col(copy) == 1).drop(row, copy)
+    return numbered.where(F.col(copy) == 1).drop(*key, copy)
 
 
 def find_links(

@@ -10,7 +10,7 @@ import xxhash
 
 from moodwire.llm import queries, simhash
 from tests.comparison import assert_rows
-from tests.llm.corpora import documents, frame, odd_rows, prose, with_columns
+from tests.llm.corpora import documents, frame, odd_rows, plan_of, prose, with_columns
 
 
 def plain_fingerprint(text):
@@ -95,5 +95,11 @@ def test_odd_rows_are_grouped_and_one_of_each_group_stays(spark):
     assert_rows(kept.select("doc_id", "text"), firsts)
 
 
+def test_dropping_shuffles_the_texts_once(spark, tiny_limits):
+    kept = simhash.drop_near_duplicates(documents(spark, [(n, "copy") for n in range(9)]))
+    assert "Exchange" not in plan_of(kept).partition("SortMergeJoin")[0]
+    assert_rows(kept.select("doc_id"), [(0,)])
+
+
 def test_no_documents_give_no_groups(spark):
     assert simhash.find_groups(documents(spark, [])).isEmpty()
