@@ -101,7 +101,8 @@ def test_odd_rows_make_the_round_trip(spark, tokenizer):
 
 def test_unknown_ids_decode_to_null(spark, tokenizer):
     lists = [None, [], [0], [0, None], [-1], [10**6]]
-    decoded = frame(spark, enumerate(lists), "n int, ids array<int>").select("n", tokenizer.decode("ids"))
+    stored = frame(spark, enumerate(lists), "n int, ids array<int>")
+    decoded = stored.select("n", tokenizer.decode("ids"))
     assert_rows(decoded, enumerate([b"", b"", vocabulary().tokens[0], None, None, None]))
 
 
