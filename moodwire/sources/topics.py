@@ -26,6 +26,7 @@ Offsets = Mapping[int, int]
 _HEADERS_TYPE = "map<string,string>"
 _STORED_MESSAGE = f"{schemas.MESSAGE}, headers {_HEADERS_TYPE}"
 _STORED_MESSAGE_BYTES = 64
+_BEFORE_ALL = -(2**63)
 
 
 @dataclass(frozen=True)
@@ -184,7 +185,7 @@ class TableTopic:
         segments = self._segment_count()
         ends = dict(self._ends_of(segments))
         for no, last in messages.groupBy("partition_no").max("msg_offset").collect():
-            ends[no] = max(ends.get(no, 0), last + 1)
+            ends[no] = max(ends.get(no, _BEFORE_ALL), last + 1)
         self._add_segment(segments + 1, messages, ends)
 
     def _add_segment(self, number: int, messages: DataFrame, ends: Offsets) -> None:
@@ -230,7 +231,7 @@ def start_offsets(topic: Topic, subscription: Subscription) -> Offsets:
 def _own(offsets: Offsets) -> Column:
     """The offset that belongs to a message's partition."""
     by_partition = F.from_json(F.lit(json.dumps(dict(offsets))), "map<string,bigint>")
-    return F.zeroifnull(by_partition[F.col("partition_no").cast("string")])
+    return F.coalesce(by_partition[F.col("partition_no").cast("string")], F.lit(_BEFORE_ALL))
 
 
 def _write_offsets(spark: SparkSession, path: str, offsets: Offsets) -> None:
