@@ -8,7 +8,8 @@ Since 2 q.x = |q|^2 + |x|^2 - |q - x|^2, the same bound caps an inner product.
 """
 
 import math
-from typing import Literal
+from collections.abc import Callable, Iterator
+from typing import Literal, NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,11 +22,16 @@ from moodwire.llm import workers
 from moodwire.operators import ordering
 
 Metric = Literal["inner_product", "squared_distance"]
+Pairs = tuple[np.ndarray, np.ndarray]
 
 BLOCK_BYTES = 32 * 1024 * 1024
 
 _SMALLEST_BLOCK_ROWS = 2_048
-_SEEDS_PER_RESULT = 4
+_TILE_QUERIES = 128
+_TILE_ROWS = 1_024
+_FIRST_TILE_ROWS = 32
+_SPARSE_SHARE = 0.03
+_GATHERED_VALUES = 65_536
 _ROUNDING_SLACK = 1e-9
 _LONG = np.iinfo(np.int64)
 
@@ -101,44 +107,46 @@ def search(
 class SegmentPyramid:
     """A block of vectors with their segment statistics at every resolution.
 
-    *Merit* is the inner product or the negated squared distance, so higher is always better.
+    *Merit* is the inner product or the negated squared distance, so higher is always better. Each
+    row of a level ends in two terms for the norms, so that the plain product of a query's row and a
+    candidate's is the highest merit that the pair can have.
     """
 
-    def __init__(self, vectors: np.ndarray, metric: Metric) -> None:
+    def __init__(self, vectors: np.ndarray, metric: Metric, are_queries: bool = False) -> None:
         self.vectors = vectors
         self._by_distance = metric == "squared_distance"
         points = vectors.astype(np.float64)
-        self._squares = np.einsum("ij,ij->i", points, points)
-        self._levels = [_segment_statistics(points, n) for n in _segment_lengths(points.shape[1])]
+        norm_term = np.einsum("ij,ij->i", points, points) * (_ROUNDING_SLACK - self._by_distance)
+        ones = np.ones(len(points))
+        ending = [norm_term, ones] if are_queries else [ones, norm_term]
+        weight = 2 if are_queries and self._by_distance else 1
+        self._levels = [
+            np.column_stack([weight * _segment_statistics(points, length), *ending])
+            for length in _segment_lengths(points.shape[1])
+        ]
 
     def survivors(
-        self, queries: "SegmentPyramid", query: int, rows: np.ndarray, k: int
-    ) -> np.ndarray:
-        """Those of ``rows`` that no bound excludes from a query's ``k`` best, ties included."""
-        bar = -math.inf
-        for level, query_level in zip(self._levels, queries._levels):
-            if len(rows) <= k:
+        self, rows: slice, queries: "SegmentPyramid", asked: slice, bars: np.ndarray
+    ) -> Pairs:
+        """The pairs of an ``asked`` query and one of ``rows`` that may reach that query's bar."""
+        levels = zip(queries._levels, self._levels)
+        alive = True
+        # While many pairs are left, one matrix product costs less than picking them out.
+        for of_queries, own in levels:
+            alive &= of_queries[asked] @ own[rows].T >= bars[asked, None]
+            if np.count_nonzero(alive) < _SPARSE_SHARE * alive.size:
                 break
-            if 2 * len(rows) > len(level):
-                # Copying most of the rows out would cost more than multiplying all of them.
-                products = (level @ query_level[query])[rows]
-            else:
-                products = level[rows] @ query_level[query]
-            squares = self._squares[rows] + queries._squares[query]
-            least_distance = squares * (1 - _ROUNDING_SLACK) - 2 * products
-            ceiling = -least_distance if self._by_distance else (squares - least_distance) / 2
-            # The most promising rows set the bar that all others must be able to reach.
-            seeds = min(len(rows), _SEEDS_PER_RESULT * k)
-            promising = rows[np.argpartition(ceiling, -seeds)[-seeds:]]
-            bar = max(bar, float(np.sort(self.merits(queries.vectors[query], promising))[-k]))
-            rows = rows[ceiling >= bar]
-        return rows
-
-    def merits(self, query: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        """The exact merits of ``rows``."""
-        vectors = self.vectors[rows]
-        terms = -((vectors - query) ** 2) if self._by_distance else vectors * query
-        return terms.sum(axis=1)
+        query, row = np.divmod(np.flatnonzero(alive), alive.shape[1])
+        query, row = query + asked.start, row + rows.start
+        for of_queries, own in levels:
+            reaches = _pairwise(_products, of_queries, own, (query, row)) >= bars[query]
+            query, row = query[reaches], row[reaches]
+        return query, row
+
+    def merits(self, queries: "SegmentPyramid", pairs: Pairs) -> np.ndarray:
+        """The exact merits of ``pairs``."""
+        measure = _negated_distances if self._by_distance else _products
+        return _pairwise(measure, queries.vectors, self.vectors, pairs)
 
 
 def _usable(rows: DataFrame, number: str) -> DataFrame:
@@ -154,40 +162,120 @@ def _measure(rows: DataFrame, block_bytes: int) -> tuple[int, int]:
 
 
 def _search_cell(cell: pa.Table, k: int, metric: Metric, skip_own_id: bool) -> pa.Table:
+    """Each query's ``k`` best in one block. The k-th best so far is the bar for further rows."""
     cell = cell.sort_by("vec_id")
     ids, is_query = cell["vec_id"].to_numpy(), cell["is_query"].to_numpy()
-    vectors = _matrix(cell["embedding"])
-    queries = SegmentPyramid(vectors[is_query], metric)
-    block, block_ids = SegmentPyramid(vectors[~is_query], metric), ids[~is_query]
-    found = {"query_id": [], "vec_id": [], "score": []}
-    for query, query_id in enumerate(ids[is_query]):
-        allowed = np.flatnonzero((block_ids != query_id) | (not skip_own_id))
-        rows = block.survivors(queries, query, allowed, k)
-        merits = block.merits(queries.vectors[query], rows)
-        best = np.argsort(-merits, kind="stable")[:k]
-        scores = merits[best] if metric == "inner_product" else -merits[best]
-        if scores.dtype == object:
-            scores = scores.clip(_LONG.min, _LONG.max)
-        found["query_id"] += [query_id] * len(best)
-        found["vec_id"] += block_ids[rows[best]].tolist()
-        found["score"] += scores.tolist()
-    types = (pa.int64(), pa.int64(), cell["embedding"].type.value_type)
-    return pa.table(found, pa.schema(zip(found, types)))
+    vectors, candidates = _matrix(cell["embedding"]), np.flatnonzero(~is_query)
+    # Equal vectors tie, so only their least ids can win; one of those may be the query's own.
+    candidates = candidates[_least_copies(vectors[candidates], ids[candidates], k + 1)]
+    vectors = vectors.astype(_exact_type(vectors), copy=False)
+    queries, query_ids = SegmentPyramid(vectors[is_query], metric, are_queries=True), ids[is_query]
+    block, block_ids = SegmentPyramid(vectors[candidates], metric), ids[candidates]
+
+    nothing = _Scored(np.empty(0, int), np.empty(0, int), np.empty(0, vectors.dtype))
+    bars, found = np.full(len(query_ids), -math.inf), [nothing]
+    for start in range(0, len(query_ids), _TILE_QUERIES):
+        asked, best = slice(start, start + _TILE_QUERIES), nothing
+        for rows in _growing_slices(len(block_ids)):
+            query, row = block.survivors(rows, queries, asked, bars)
+            merit = block.merits(queries, (query, row))
+            is_allowed = (query_ids[query] != block_ids[row]) | (not skip_own_id)
+            contends = is_allowed & (merit.astype(np.float64) >= bars[query])
+            best, ranks = _Scored.joined([best, _Scored(query, row, merit).at(contends)]).top(k)
+            last = best.at(ranks == k)
+            bars[last.query] = last.merit
+        found.append(best)
+
+    query, row, merit = _Scored.joined(found)
+    scores = merit if metric == "inner_product" else -merit
+    if scores.dtype == object:
+        scores = scores.clip(_LONG.min, _LONG.max)
+    scores = pa.array(scores, cell["embedding"].type.value_type)
+    return pa.table({"query_id": query_ids[query], "vec_id": block_ids[row], "score": scores})
+
+
+class _Scored(NamedTuple):
+    """Pairs of a query and a row, as places in their blocks, with the merit of each."""
+
+    query: np.ndarray
+    row: np.ndarray
+    merit: np.ndarray
+
+    @staticmethod
+    def joined(parts: list["_Scored"]) -> "_Scored":
+        return _Scored(*map(np.concatenate, zip(*parts)))
+
+    def at(self, places: np.ndarray) -> "_Scored":
+        return _Scored(*(column[places] for column in self))
+
+    def top(self, k: int) -> tuple["_Scored", np.ndarray]:
+        """Each query's ``k`` best pairs, with ties going to the earlier row, and their ranks."""
+        ordered = self.at(np.lexsort((self.row, -self.merit, self.query)))
+        ranks = np.arange(len(self.query)) - np.searchsorted(ordered.query, ordered.query) + 1
+        return ordered.at(ranks <= k), ranks[ranks <= k]
+
+
+def _growing_slices(rows: int) -> Iterator[slice]:
+    """Slices that double up to ``_TILE_ROWS``, so that few rows meet a bar that is still low."""
+    start = 0
+    while start < rows:
+        stop = start + min(max(start, _FIRST_TILE_ROWS), _TILE_ROWS)
+        yield slice(start, stop)
+        start = stop
+
+
+def _least_copies(vectors: np.ndarray, ascending_ids: np.ndarray, count: int) -> np.ndarray:
+    """The places, in order, of the rows with one of the ``count`` least ids of their vector."""
+    as_bytes = vectors.view(f"V{vectors.shape[1] * vectors.itemsize}").ravel()
+    groups = np.unique(as_bytes, return_inverse=True)[1]
+    order = np.argsort(groups, kind="stable")
+    groups, ids = groups[order], ascending_ids[order]
+    id_changes = np.cumsum(ids != np.roll(ids, 1))
+    return np.sort(order[id_changes - id_changes[np.searchsorted(groups, groups)] < count])
+
+
+def _pairwise(
+    measure: Callable[[np.ndarray, np.ndarray], np.ndarray],
+    ones: np.ndarray,
+    others: np.ndarray,
+    pairs: Pairs,
+) -> np.ndarray:
+    """``measure`` of paired rows, of which only as many are copied at once as fit the cache."""
+    step = max(1, _GATHERED_VALUES // ones.shape[1])
+    results = np.empty(len(pairs[0]), ones.dtype)
+    for start in range(0, len(results), step):
+        part = slice(start, start + step)
+        results[part] = measure(ones.take(pairs[0][part], 0), others.take(pairs[1][part], 0))
+    return results
+
+
+def _products(ones: np.ndarray, others: np.ndarray) -> np.ndarray:
+    return np.einsum("ij,ij->i", ones, others)
+
+
+def _negated_distances(ones: np.ndarray, others: np.ndarray) -> np.ndarray:
+    differences = ones - others
+    return -_products(differences, differences)
 
 
 def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
-    """Vectors as zero-padded rows; of unbounded integers if 64 bits might not hold a score."""
+    """Vectors as zero-padded rows."""
     sizes, values = pc.list_value_length(vectors).to_numpy(), pc.list_flatten(vectors).to_numpy()
     width = max(1, int(sizes.max()))
     matrix = np.zeros((len(sizes), width), values.dtype)
     matrix[np.arange(width) < sizes[:, None]] = values
-    if matrix.dtype.kind == "i":
-        largest = max(int(matrix.max()), -int(matrix.min()))
-        if width * (2 * largest) ** 2 > _LONG.max:
-            return matrix.astype(object)
     return matrix
 
 
+def _exact_type(vectors: np.ndarray) -> type:
+    """The narrowest type that holds every score of these vectors, at worst unbounded integers."""
+    if vectors.dtype.kind != "i":
+        return np.float64
+    largest = max(int(vectors.max()), -int(vectors.min()))
+    highest = vectors.shape[1] * (2 * largest) ** 2
+    return next((kind for kind in (np.int32, np.int64) if highest <= np.iinfo(kind).max), object)
+
+
 def _segment_lengths(width: int) -> list[int]:
     """From the whole vector down to pairs of components, a quarter as long at each step."""
     lengths = [width]

@@ -1,6 +1,7 @@
 """Exact top-k search against brute force."""
 
 import math
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -70,8 +71,26 @@ def test_an_empty_side_gives_nothing(spark):
 @pytest.mark.parametrize("metric", ["inner_product", "squared_distance"])
 def test_bounds_prune_nearly_all_smooth_vectors_but_never_the_best(metric):
     walks = np.random.default_rng(1).integers(-5, 6, (2_000, 100)).cumsum(axis=1)
-    block, everyone = SegmentPyramid(walks, metric), np.arange(len(walks))
-    for query in range(20):
-        survivors = block.survivors(block, query, everyone, 5)
-        assert set(np.argsort(-block.merits(walks[query], everyone))[:5]) <= set(survivors)
-        assert len(survivors) < 20
+    block, asked = SegmentPyramid(walks, metric), SegmentPyramid(walks[:20], metric, True)
+    merits = block.merits(asked, np.divmod(np.arange(40_000), 2_000)).reshape(20, 2_000)
+    bars = np.sort(merits)[:, -5].astype(float)
+    survivors = set(zip(*block.survivors(slice(0, 2_000), asked, slice(0, 20), bars)))
+    assert set(zip(*np.nonzero(merits >= bars[:, None]))) <= survivors
+    assert max(Counter(query for query, _ in survivors).values()) < 20
+
+
+@pytest.mark.parametrize("metric", ["inner_product", "squared_distance"])
+@pytest.mark.parametrize("scale", [1, 10**6])
+def test_a_block_of_many_tiles(spark, metric, scale):
+    walks = np.random.default_rng(2).integers(-5, 6, (1_500, 9)).cumsum(axis=1) * scale
+    rows = list(enumerate(walks.tolist()))
+    asked, stored = frame(spark, rows[::10], INTEGERS), frame(spark, rows, INTEGERS)
+    result = vector_search.search(asked, stored, 40, metric)
+    assert_rows(result, brute_force(rows[::10], rows, 40, metric))
+
+
+def test_copies_under_the_querys_own_id_leave_room_for_the_others(spark):
+    rows = [(0, [3, 4])] * 5 + [(n, [3, 4]) for n in range(1, 9)]
+    stored = frame(spark, rows, INTEGERS)
+    result = vector_search.search(stored.where("vec_id = 0"), stored, 3)
+    assert_rows(result, [(0, 1, 1, 25), (0, 2, 2, 25), (0, 3, 3, 25)])
