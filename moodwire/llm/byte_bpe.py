@@ -19,6 +19,20 @@ from moodwire.llm.word_cache import WordCache
 # Contractions, then letters, numbers or other signs with one leading space, then white space.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
+# Letters and numbers that came after Unicode 16. To tiktoken, which defines the ids of a rank
+# file, they are still "other signs".
+_NEWER_CHARACTERS = """
+    0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D
+    107BB-107BF 10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F
+    12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA
+    18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24
+    1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED
+    1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
+_NEWER_CLASS = "[{}]".format(
+    regex.sub(r"\s*(\w+)\s*", lambda code: rf"\U{code[1]:0>8}", _NEWER_CHARACTERS)
+)
+
 
 class BytePairTokenizer:
     """Encodes each match of ``pattern`` on its own. No string is treated as a special token.
@@ -84,16 +98,18 @@ class _Encoder:
 
     def __init__(self, vocabulary: Vocabulary, pattern: str) -> None:
         self._vocabulary, self._pattern = vocabulary, regex.compile(pattern)
+        narrowed = regex.sub(r"\\p\{[LN]\}", lambda old: f"[{old[0]}--{_NEWER_CLASS}]", pattern)
+        self._unicode_16_pattern = regex.compile(narrowed, regex.VERSION1)
 
     @cached_property
     def cache(self) -> WordCache:
         return WordCache(self._encode_texts, by_words=self._pattern.pattern == SPLIT_PATTERN)
 
     def reencode(self, old_ids: list[int], text: str) -> list[int]:
-        matches = self._pattern.findall(text)
+        matches = self._split(text)
         try:
             tokens = [self._vocabulary.tokens[token] for token in old_ids]
-            old_matches = self._pattern.findall(b"".join(tokens).decode())
+            old_matches = self._split(b"".join(tokens).decode())
         except (KeyError, UnicodeDecodeError):
             return self._encode_matches(matches)
         head, head_bytes = _shared_start(matches, old_matches)
@@ -103,8 +119,11 @@ class _Encoder:
         changed = self._encode_matches(matches[head : len(matches) - tail])
         return old_ids[:first] + changed + old_ids[last:]
 
+    def _split(self, text: str) -> list[str]:
+        return (self._pattern if text.isascii() else self._unicode_16_pattern).findall(text)
+
     def _encode_texts(self, texts: Iterable[str]) -> Iterable[list[int]]:
-        return map(self._encode_matches, map(self._pattern.findall, texts))
+        return map(self._encode_matches, map(self._split, texts))
 
     def _encode_matches(self, matches: list[str]) -> list[int]:
         ids = []

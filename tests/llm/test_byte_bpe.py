@@ -1,7 +1,10 @@
 """Byte-level BPE against the tiktoken library."""
 
 import random
+import sys
+import unicodedata
 from functools import cache
+from itertools import batched
 
 import pyarrow as pa
 import pytest
@@ -99,6 +102,15 @@ def test_odd_rows_make_the_round_trip(spark, tokenizer):
     assert documents(spark, []).select(tokenizer.encode("text")).isEmpty()
 
 
+def test_recent_letters_and_numbers_split_as_in_the_library(spark, tokenizer):
+    unassigned = (c for c in map(chr, range(sys.maxunicode)) if unicodedata.category(c) == "Cn")
+    recent = regex.findall(r"[\p{L}\p{N}]", "".join(unassigned))
+    # After any other sign, an apostrophe starts no contraction.
+    texts = ["'s ".join(some) + "'s" for some in batched(recent, 500)]
+    encoded = documents(spark, enumerate(texts)).select("doc_id", tokenizer.encode("text"))
+    assert_rows(encoded, enumerate(map(library(vocabulary()), texts)))
+
+
 def test_unknown_ids_decode_to_null(spark, tokenizer):
     lists = [None, [], [0], [0, None], [-1], [10**6]]
     stored = frame(spark, enumerate(lists), "n int, ids array<int>")
