@@ -13,7 +13,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -26,6 +26,7 @@ SEQUENCE_LENGTH = 2048
 TOKENS_PER_RANGE = 64 * 1024 * 1024
 
 _ID = np.dtype("<u4")
+_MARKS_PER_RANGE = 256
 _TIE_BITS = 63 - curve.DIMENSIONS * curve.BITS_PER_DIMENSION
 _PIECE = ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset")
 # Has every kind of place at which the word cache cuts, to see whether a tokenizer minds.
@@ -63,12 +64,11 @@ def pack(
         .withColumn("key", F.shiftleft("key", _TIE_BITS) + tie)
     )
 
-    first_keys, first_places = _ranges(stored.select("key", "size"), tokens_per_range)
-    cut = partial(_cut_ranges, first_places, encoder.stored_type, sequence_length)
-    range_starts = F.from_json(F.lit(str(first_keys)), "array<bigint>")
+    range_no, tokens = curve_ranges(stored.select("key", "size"), tokens_per_range)
+    cut = partial(_cut_ranges, offsets_of(tokens), encoder.stored_type, sequence_length)
     return (
-        stored.withColumn("range", bisection.floor_index(range_starts, F.col("key")))
-        .repartitionById(len(first_places), "range")
+        stored.withColumn("range", range_no)
+        .repartitionById(len(tokens), "range")
         .sortWithinPartitions("key", "doc_id", "ids")
         .mapInArrow(cut, ", ".join([*(f"{name} bigint" for name in _PIECE), "ids binary"]))
     )
@@ -96,6 +96,33 @@ def assemble(pieces: DataFrame, pad_id: int, sequence_length: int = SEQUENCE_LEN
     )
 
 
+def curve_ranges(sizes: DataFrame, tokens_per_range: int) -> tuple[Column, np.ndarray]:
+    """Divide rows of ``key`` and ``size`` into ranges of keys with about equally many tokens.
+
+    Returns the expression that numbers a row's range, and the exact tokens of each range. Borders
+    are drawn among marks that documents get in proportion to their size, so a stretch of long
+    documents is divided more finely than one of short ones.
+    """
+    total = sizes.agg(F.sum("size")).first()[0]
+    if not total:
+        return F.lit(0), np.zeros(1, np.int64)
+    tasks = int(sizes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    count = max(tasks, math.ceil(total / tokens_per_range))
+    rounding = F.xxhash64("key") / 2.0**64 + 0.5
+    marks = (F.col("size") * (count * _MARKS_PER_RANGE / total) + rounding).cast("int")
+    borders = (
+        sizes.select(F.explode(F.array_repeat("key", marks)).alias("key"))
+        .repartitionByRange(count, "key")
+        .groupBy(F.spark_partition_id())
+        .min("key")
+    )
+    first_keys = sorted(key for _, key in borders.collect()) or [0]
+    listed = F.from_json(F.lit(str(first_keys)), "array<bigint>")
+    range_no = bisection.floor_index(listed, F.col("key"))
+    tokens = dict(sizes.groupBy(range_no.alias("range")).sum("size").collect())
+    return range_no, np.array([tokens[number] for number in range(len(first_keys))])
+
+
 class _DocumentEncoder:
     """Gives texts their curve key and their ids, in the narrowest type that holds every id."""
 
@@ -128,21 +155,6 @@ class _DocumentEncoder:
         return WordCache(encode, by_words)
 
 
-def _ranges(sizes: DataFrame, tokens_per_range: int) -> tuple[list[int], np.ndarray]:
-    """The first key of each range of the curve, and the exact number of tokens before it."""
-    tasks = int(sizes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    total = sizes.agg(F.sum("size")).first()[0]
-    if not total:
-        return [0], offsets_of([])
-    ranges = (
-        sizes.repartitionByRange(max(tasks, math.ceil(total / tokens_per_range)), "key")
-        .groupBy(F.spark_partition_id())
-        .agg(F.min("key").alias("key"), F.sum("size").alias("size"))
-    )
-    first_keys, tokens = zip(*sorted(ranges.select("key", "size").collect()))
-    return list(first_keys), offsets_of(tokens)[:-1]
-
-
 def _cut_ranges(
     first_places: np.ndarray, stored_type: np.dtype, length: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:

@@ -90,3 +90,10 @@ def test_a_short_sequence_is_padded_unless_at_a_power_of_two(spark, word_tokeniz
     [expected] = library_ids(word_tokenizer, ["a " * words])
     assert sum(ids, []) == expected + [7] * (sum(lengths) - len(expected))
     assert sequences[1][2:] == (words - 7, [5], [words - 7])
+
+
+def test_ranges_hold_about_equally_many_tokens_where_long_documents_are_neighbours(spark):
+    sizes = spark.range(20_000).selectExpr("id AS key", "if(id < 500, 4000L, 10L) AS size")
+    _, tokens = packing.curve_ranges(sizes, tokens_per_range=200_000)
+    assert tokens.sum() == 500 * 4_000 + 19_500 * 10
+    assert tokens.max() < 300_000
