@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from moodwire import workspace
 from moodwire.llm import workers
 from moodwire.operators import ordering
 
@@ -71,7 +72,8 @@ def search(
         raise ValueError(f"Cannot search for {k} results by {metric}")
     kinds = [side.schema["embedding"].dataType.elementType for side in (queries, candidates)]
     number = "bigint" if all(isinstance(kind, IntegralType) for kind in kinds) else "double"
-    queries, candidates = _usable(queries, number), _usable(candidates, number)
+    asked = _usable(queries, number).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
+    queries, candidates = workspace.materialize(asked), _usable(candidates, number)
 
     spark = candidates.sparkSession
     _, query_blocks = _measure(queries, block_bytes)
@@ -91,7 +93,6 @@ def search(
         return _search_cell(cell, k, metric, skip_own_id)
 
     workers.ship_package(spark)
-    queries = queries.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
     finalists = (
         dealt(queries, "query", query_blocks, "candidate", candidate_blocks)
         .union(dealt(candidates, "candidate", candidate_blocks, "query", query_blocks))
