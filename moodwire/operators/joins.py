@@ -5,6 +5,7 @@ out over several salts, and the other side's rows for that key are repeated once
 hot keys that is a plain join.
 """
 
+import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from itertools import starmap
@@ -54,20 +55,27 @@ def summary_join(rows: DataFrame, summary: DataFrame, on: Sequence[str], size: s
     """
     if fits_broadcast(summary):
         return _broadcast_join(rows, summary, on)
-    return _Salting(summary.select(*on, F.col(size).alias("count"))).join(rows, summary, "inner")
+    return salted_join(rows, summary, on, counts=summary.select(*on, F.col(size).alias("count")))
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    counts: DataFrame | None = None,
 ) -> DataFrame:
-    """An inner, left, semi or anti join in which ``rows`` may have hot keys."""
-    return _Salting(rows.groupBy(*on).count()).join(rows, lookup, how)
+    """An inner, left, semi or anti join in which ``rows`` may have hot keys.
+
+    The rows are counted by key, unless ``counts`` has the frequent keys with their ``count``.
+    """
+    return _Salting(rows.groupBy(*on).count() if counts is None else counts).join(rows, lookup, how)
 
 
 def doubly_salted_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     """An inner join in which either side may have hot keys."""
-    of_left = _Salting(left.groupBy(*on).count(), "_left_salt")
-    of_right = _Salting(right.groupBy(*on).count(), "_right_salt")
+    of_left = _Salting(left.groupBy(*on).count())
+    of_right = _Salting(right.groupBy(*on).count())
     left, right = of_right.repeat(of_left.deal(left)), of_left.repeat(of_right.deal(right))
     salts = [*of_left.columns, *of_right.columns]
     return left.join(right, [*on, *salts]).drop(*salts)
@@ -112,17 +120,19 @@ class _Salting:
     ``columns`` are what :meth:`deal` and :meth:`repeat` add: the salt, or nothing if no key is hot.
     """
 
-    def __init__(self, counts: DataFrame, salt: str = "_salt") -> None:
-        self._on, self._salt = counts.drop("count").columns, salt
+    def __init__(self, counts: DataFrame) -> None:
+        self._on = counts.drop("count").columns
+        # These names clash neither with the caller's columns nor with those of another salting.
+        self._salt, self._salts = (f"{stem}_{uuid.uuid4().hex}" for stem in ("_salt", "_salts"))
         salts = F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(MAX_SALTS))
         hot = (
             counts.where(F.col("count") > ROWS_PER_SALT)
             .orderBy(F.desc("count"), *self._on)
             .limit(MAX_HOT_KEYS)
-            .select(*self._on, salts.cast("int").alias("_salts"))
+            .select(*self._on, salts.cast("int").alias(self._salts))
             .toArrow()
         )
-        self.columns = [salt] if len(hot) else []
+        self.columns = [self._salt] if len(hot) else []
         self._hot = counts.sparkSession.createDataFrame(hot) if len(hot) else None
 
     def join(self, rows: DataFrame, lookup: DataFrame, how: str) -> DataFrame:
@@ -138,13 +148,15 @@ class _Salting:
             return rows
         turn = F.monotonically_increasing_id() + F.spark_partition_id()
         ordered = self._with_salts(rows).sortWithinPartitions(_row_hash(rows))
-        return ordered.withColumn(self._salt, F.pmod(turn, "_salts").cast("int")).drop("_salts")
+        salt = F.pmod(turn, self._salts).cast("int")
+        return ordered.withColumn(self._salt, salt).drop(self._salts)
 
     def repeat(self, rows: DataFrame) -> DataFrame:
         if not self.columns:
             return rows
-        every_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
-        return self._with_salts(rows).withColumn(self._salt, every_salt).drop("_salts")
+        every_salt = F.explode(F.sequence(F.lit(0), F.col(self._salts) - 1))
+        return self._with_salts(rows).withColumn(self._salt, every_salt).drop(self._salts)
 
     def _with_salts(self, rows: DataFrame) -> DataFrame:
-        return _broadcast_join(rows, self._hot, self._on, "left").fillna({"_salts": 1})
+        marked = _broadcast_join(rows, self._hot, self._on, "left")
+        return marked.withColumn(self._salts, F.coalesce(self._salts, F.lit(1)))
