@@ -62,14 +62,22 @@ def drop_near_duplicates(
     """Keep exactly one row, with all its columns, of each group of :func:`find_groups`.
 
     That is the row with the least id, once, even if it is repeated or its id is null or shared.
+    Texts are shuffled once. Only if one row is repeated so often that it must be salted are those
+    that stay shuffled again, after each task has reduced the repeats to one.
     """
-    keepers = _keepers(_fingerprint_table(docs, shingle_words), max_distance)
     name, content, copy = (unused_name(docs, stem) for stem in ("_name", "_content", "_copy"))
     key = [name, content]
-    keepers = keepers.where("first = keeper").select(F.xxhash64("keeper.doc_id"), "keeper.content")
+
+    def keys_of(table: DataFrame, row: str) -> DataFrame:
+        return table.select(F.xxhash64(f"{row}.doc_id"), f"{row}.content").toDF(*key)
+
+    prints = _fingerprint_table(docs, shingle_words)
+    repeats = workspace.materialize(keys_of(prints, "row").groupBy(key).count().where("count > 1"))
+    keepers = keys_of(_keepers(prints, max_distance).where("first = keeper"), "keeper")
     rows = docs.withColumns({name: F.xxhash64("doc_id"), content: F.xxhash64("text")})
-    kept = rows.join(keepers.toDF(*key), key, "left_semi")
-    # The window has the keys of the join, and so needs no shuffle of its own.
+    kept = joins.salted_join(rows, keepers, key, "left_semi", counts=repeats)
+    if repeats.isEmpty():
+        return kept.drop(*key)
     same_row = Window.partitionBy(key).orderBy(F.xxhash64(F.struct("*").cast("string")))
     numbered = kept.withColumn(copy, F.row_number().over(same_row))
     return numbered.where(F.col(copy) == 1).drop(*key, copy)

@@ -101,5 +101,15 @@ def test_dropping_shuffles_the_texts_once(spark, tiny_limits):
     assert_rows(kept.select("doc_id"), [(0,)])
 
 
+def test_a_row_repeated_very_often_is_salted_and_stays_once(spark, tiny_limits):
+    rows = [*[(None, "no id")] * 40, *[(1, "stays")] * 40, *[(2, "stays")] * 40, (3, prose(3))]
+    docs = with_columns(documents(spark, rows), "_salt", "_salts")
+    kept = simhash.drop_near_duplicates(docs)
+    assert re.search(r"SortMergeJoin \[[^]]*_salt_", plan_of(kept))
+    assert re.search(r"WindowGroupLimit .*Partial", plan_of(kept))
+    assert kept.columns == docs.columns
+    assert_rows(kept, docs.where("doc_id IS DISTINCT FROM 2").distinct().collect())
+
+
 def test_no_documents_give_no_groups(spark):
     assert simhash.find_groups(documents(spark, [])).isEmpty()
