@@ -30,6 +30,9 @@ KINDS = (
     "street_address",
     "url_login",
     "secret",
+    "access_key",
+    "bearer_token",
+    "private_key",
     "iban",
     "ssn",
     "account",
@@ -50,7 +53,13 @@ _ANCHORS = {
     ],
     parsers.url_login: ["://"],
     parsers.secret: "password passwd secret secret_key token api_key apikey access_key".split(),
-    parsers.iban: ["iban"],
+    parsers.access_key: [prefix.lower() for prefix in parsers.KEY_SHAPES],
+    parsers.bearer_token: ["bearer "],
+    parsers.private_key: ["-----begin "],
+    parsers.iban: [
+        "iban",
+        *(country.lower() + digit for country in parsers.IBAN_LENGTHS for digit in string.digits),
+    ],
     parsers.ssn: ["ssn", "social security"],
     parsers.account: ["account", "acct"],
     parsers.passport: ["passport"],

@@ -29,6 +29,27 @@ class Span(NamedTuple):
 
 Parser = Callable[[str, Anchor], Iterator[Span]]
 
+# The prefixes by which widely used services mark their access keys, and the shape of the rest.
+KEY_SHAPES = {
+    "AIza": r"[\w-]{35}",
+    "AKIA": r"[A-Z0-9]{16}",
+    "gho_": r"[A-Za-z0-9]{36}",
+    "ghp_": r"[A-Za-z0-9]{36}",
+    "ghs_": r"[A-Za-z0-9]{36}",
+    "github_pat_": r"\w{82}",
+    "glpat-": r"[\w-]{20,}+",
+    "sk_live_": r"[A-Za-z0-9]{24,}+",
+    "xoxb-": r"[\w-]{20,}+",
+    "xoxp-": r"[\w-]{20,}+",
+}
+
+# The length of an IBAN in European countries, whose accounts are thus found without a cue.
+_IBAN_COUNTRIES = """
+    AT:20 BE:16 BG:22 CH:21 CY:28 CZ:24 DE:22 DK:18 EE:20 ES:24 FI:18 FR:27 GB:22 GR:27 HR:21 HU:28
+    IE:22 IS:26 IT:27 LI:21 LT:20 LU:20 LV:21 MT:31 NL:18 NO:15 PL:28 PT:25 RO:24 SE:24 SI:19 SK:24
+"""
+IBAN_LENGTHS = {entry[:2]: int(entry[3:]) for entry in _IBAN_COUNTRIES.split()}
+
 _ALPHANUMERIC = string.ascii_letters + string.digits
 _MAILBOX = frozenset(_ALPHANUMERIC + "._%+-")
 _DIGITS = frozenset(string.digits)
@@ -46,6 +67,13 @@ _NATIONAL_PHONE = r"(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9
 _PHONE_IN_RUN = re.compile(rf"\+[0-9]{{1,3}}[ .-]?{_NATIONAL_PHONE}")
 _URL_LOGIN = re.compile(r"[^\s/:@]++:[^\s/@]++(?=@)")
 _ASSIGNED = re.compile(r"""["']? {0,3}[:=] {0,3}(["']?)([^\s"',;&]++)""")
+_ACCESS_KEY = re.compile(rf"(?a)(?:{'|'.join(map(''.join, KEY_SHAPES.items()))})(?![\w-])")
+_BEARER_TOKEN = re.compile(r"(?a)[\w~+/-]++(?:\.[\w~+/-]++)*+=*+")
+_KEY_LABEL = r"[A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----"
+_WHOLE_KEY = rf"(?:[^-]++|-(?!----))*+-----END {_KEY_LABEL}"
+_CUT_OFF_KEY = r"(?:\s*+[A-Za-z0-9+/=]{40,}+)++"
+_PRIVATE_KEY = re.compile(rf"-----BEGIN {_KEY_LABEL}(?:{_WHOLE_KEY}|{_CUT_OFF_KEY})")
+_BARE_IBAN = re.compile(r"([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30})(?![A-Za-z0-9])")
 _HOUSE = re.compile(r"(?<![\w.-])[0-9]{1,5}[A-Za-z]?(?: (?:[A-Z][a-z]+|[0-9]+[a-z]{2})){1,3}\Z")
 _AFTER_CUE = r"(?ai)(?: ?(?:number|no|nr|id)\b)?[ .:#=]{0,4}(?:is )?"
 
@@ -123,6 +151,25 @@ def secret(text: str, anchor: Anchor) -> Iterator[Span]:
         yield Span("secret" if is_valid else None, *assigned.span(2))
 
 
+def access_key(text: str, anchor: Anchor) -> Iterator[Span]:
+    """From a prefix in ``KEY_SHAPES``: a free-standing key of that shape."""
+    if _is_word_start(text, anchor.start) and (key := _ACCESS_KEY.match(text, anchor.start)):
+        yield Span("access_key", *key.span())
+
+
+def bearer_token(text: str, anchor: Anchor) -> Iterator[Span]:
+    """From the scheme of an HTTP authorization: a long token that is mixed with digits."""
+    if token := _BEARER_TOKEN.match(text, anchor.end):
+        is_valid = len(token[0]) >= 20 and not _DIGITS.isdisjoint(token[0])
+        yield Span("bearer_token" if is_valid else None, *token.span())
+
+
+def private_key(text: str, anchor: Anchor) -> Iterator[Span]:
+    """From its opening line: a PEM block up to its closing line, or else its lines of Base64."""
+    if block := _PRIVATE_KEY.match(text, anchor.start):
+        yield Span("private_key", *block.span())
+
+
 def street_address(text: str, anchor: Anchor) -> Iterator[Span]:
     """From a word such as ``Street``: the capitalised name and the house number before it."""
     if text[anchor.start + 1].isupper() and not text[anchor.end : anchor.end + 1].isalnum():
@@ -132,11 +179,13 @@ def street_address(text: str, anchor: Anchor) -> Iterator[Span]:
 
 
 def iban(text: str, anchor: Anchor) -> Iterator[Span]:
-    """From the cue: the longest run of groups that leaves a remainder of 1 modulo 97."""
-    if _is_word_start(text, anchor.start) and (found := _IBAN.match(text, anchor.end)):
+    """From the cue, or from a country and a digit: the longest run of groups that is valid."""
+    is_bare = text[anchor.end - 1] in _DIGITS
+    found = _BARE_IBAN.match(text, anchor.start) if is_bare else _IBAN.match(text, anchor.end)
+    if found and _is_word_start(text, anchor.start):
         groups = found[1].split(" ")
         while len(code := "".join(groups)) >= 15:
-            if int("".join(str(int(symbol, 36)) for symbol in code[4:] + code[:4])) % 97 == 1:
+            if _is_iban(code.upper()):
                 yield Span("iban", found.start(1), found.start(1) + len(" ".join(groups)))
                 return
             groups.pop()
@@ -177,6 +226,12 @@ def _passes_luhn(digits: str) -> bool:
     return (sum(map(int, digits[::-2])) + sum(doubled)) % 10 == 0
 
 
+def _is_iban(code: str) -> bool:
+    if len(code) != IBAN_LENGTHS.get(code[:2], len(code)):
+        return False
+    return int("".join(str(int(symbol, 36)) for symbol in code[4:] + code[:4])) % 97 == 1
+
+
 def _is_ipv6(address: str) -> bool:
     try:
         ipaddress.IPv6Address(address)

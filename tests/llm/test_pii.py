@@ -39,6 +39,7 @@ def plain_scan(text):
     return sorted(spans, key=lambda span: span[1])
 
 
+KEY_START, KEY_END = (f"-----{end} RSA PRIVATE KEY-----" for end in ("BEGIN", "END"))
 SCRAPS = [*"@.+- ()_%a0İ😀٣\n:", "1.2", "255.", "256", "007.", "a@b.c", "+1", "4111", "1111 1111"]
 
 
@@ -60,6 +61,13 @@ def test_anchors_find_what_a_plain_scan_finds(text):
         ("url_login", "postgres://«admin:hunter2»@localhost/db"),
         ("secret", 'API_KEY = "«0123456789abcdef»"'),
         ("iban", "IBAN: «GB82 WEST 1234 5698 7654 32» and so on"),
+        ("iban", "pay to «GB82WEST12345698765432» BY MONDAY"),
+        ("iban", "(«GB82 WEST 1234 5698 7654 32» 12 EUR)"),
+        ("access_key", f"id «AKIA{'X' * 16}», region none"),
+        ("access_key", f"clone with «ghp_{'x' * 36}»."),
+        ("bearer_token", "Authorization: Bearer «made1up.made2up.made3up»."),
+        ("private_key", f"a «{KEY_START}\nProc-Type: none\n\n{'x' * 64}\nxx==\n{KEY_END}» b"),
+        ("private_key", f"«{KEY_START}\n{'x' * 64}\n{'y' * 64}»\nThe paste ends here."),
         ("ssn", "my social security number is «078-05-1120»."),
         ("account", "Account no. «1234-5678-90»"),
         ("passport", "passport number: «X1234567»"),
@@ -76,6 +84,9 @@ def test_cues_add_spans(kind, marked):
         "meet @noon at 12:30:45, see std::vector and version 1.2.3 or 1.2.3.456",
         "IBAN: GB83 WEST 1234 5698 7654 32, SSN 000-12-3456, card 4111111111111112",
         "the token: something plain; take account of 3 roads, 2 Broad Streets and a hotel. 1234567",
+        "GB83WEST12345698765432 fails its check, and DE36000000000000000 is too short",
+        f"the bearer of news, a bearer nonchalantly-overconfident, SLOVAKIA{'X' * 16}, ghp_short",
+        f"a key opens with {KEY_START} on a line; -----BEGIN PUBLIC KEY-----\n{'x' * 64}",
         "https://example.org:8080/a and a saxophone 1234567",
     ],
 )
@@ -83,7 +94,10 @@ def test_lookalikes_are_left_alone(text):
     assert pii.find_spans(text) == []
 
 
-@pytest.mark.parametrize("unit", ["a", "1", "1.", "a@", "+1", "f:", "token=", "://a:", "[at]a"])
+HOSTILE_UNITS = ["a", "1", "1.", "a@", "+1", "f:", "token=", "://a:", "[at]a", "xoxb-", "sk_live_"]
+
+
+@pytest.mark.parametrize("unit", [*HOSTILE_UNITS, "bearer ", "DE11 ", KEY_START])
 def test_time_is_linear_on_hostile_text(unit):
     started = time.process_time()
     pii.find_spans(unit * 100_000 + "@")
