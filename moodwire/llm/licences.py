@@ -66,42 +66,26 @@ def digest(text: Column | str) -> Column:
 def scan(docs: DataFrame, known: DataFrame) -> DataFrame:
     """Look each document up in a :func:`catalogue`, which may hold further texts of your own.
 
-    The entire text is looked up, and so is each entire paragraph and line, which finds a notice
-    within other content. Returns ``doc_id``, the text's ``digest``, the sorted ``licences``, the
-    strictest ``category`` among them, and the widest ``scope`` that matched. A match of the whole
-    text overrules those of its parts. Categories that are not in ``CATEGORIES`` count as strictest.
+    The entire text is looked up, and so is each entire paragraph and line. That finds a licence
+    within other content, such as the header of a source file, if all its paragraphs stand in a row.
+
+    Returns ``doc_id``, the text's ``digest``, the sorted ``licences``, the strictest ``category``
+    among them, and the widest ``scope`` that matched. A match of the whole text overrules those of
+    its parts. Categories that are not in ``CATEGORIES`` count as strictest.
 
     Without a match there are no licences, and category and scope are null. A null text is empty,
     and nothing empty matches. Repeated rows give one row, null ids are reported as they are, and
     other columns are ignored. No documents give no rows.
     """
-    strictness = F.coalesce(
-        F.nullif(F.array_position(F.lit(list(CATEGORIES)), F.col("category")), F.lit(0)),
-        F.lit(len(CATEGORIES) + 1),
-    )
-    entry = F.struct(strictness.alias("strictness"), "category", "licence")
-    digests = known.select(digest("text").alias("digest"), entry.alias("entry")).distinct()
-    digests = workspace.materialize(digests).where(F.col("digest") != _digest(F.lit("")))
-
-    # Canonical text has no spaces of its own, so they can separate the stretches of a scope.
-    lines = F.col("lines")
-    by_scope = F.array(
-        _replaced(lines, {"\n": ""}),
-        _replaced(lines, {"\n\n": " ", "\n": ""}),
-        _replaced(lines, {"\n": " "}),
-    )
-    stretches = (
-        docs.select("doc_id", _canonical_lines("text").alias("lines"))
-        .select("doc_id", F.xxhash64(lines).alias("content"), by_scope.alias("by_scope"))
-        .select("doc_id", "content", F.posexplode_outer("by_scope").alias("scope", "stretches"))
-        .select("doc_id", "content", "scope", F.explode(F.split("stretches", " ")).alias("stretch"))
-        .select("doc_id", "content", "scope", _digest(F.col("stretch")).alias("digest"))
-    )
-
+    digests = workspace.materialize(_known_digests(known))
     is_whole, is_match = F.col("scope") == 0, F.col("entry").isNotNull()
+    start = (F.col("position") - F.col("part_no")).alias("start")
     found = (
-        joins.lookup_join(stretches, digests, ["digest"], "left")
+        joins.lookup_join(_stretch_digests(docs), digests, ["digest"], "left")
         .where(is_whole | is_match)
+        .groupBy("doc_id", "content", "scope", "entry", "wording", "n_parts", start)
+        .agg(F.max("digest").alias("digest"), F.collect_set("part_no").alias("parts"))
+        .withColumn("entry", F.when(F.size("parts") == F.col("n_parts"), F.col("entry")))
         .groupBy("doc_id", "content")
         .agg(
             F.max(F.when(is_whole, F.col("digest"))).alias("digest"),
@@ -120,6 +104,53 @@ def scan(docs: DataFrame, known: DataFrame) -> DataFrame:
     )
 
 
+def _known_digests(known: DataFrame) -> DataFrame:
+    """The digest of each part of each ``wording``, which is a text in one part or in paragraphs."""
+    strictness = F.coalesce(
+        F.nullif(F.array_position(F.lit(list(CATEGORIES)), F.col("category")), F.lit(0)),
+        F.lit(len(CATEGORIES) + 1),
+    )
+    entry = F.struct(strictness.alias("strictness"), "category", "licence")
+    whole, paragraphs, _ = _by_scope(F.col("lines"))
+    wording = [F.xxhash64("parts").alias("wording"), F.size("parts").alias("n_parts")]
+    return (
+        known.select(entry.alias("entry"), _canonical_lines("text").alias("lines"))
+        .select("entry", F.explode(F.array(whole, paragraphs)).alias("spaced"))
+        .select("entry", _stretches("spaced").alias("parts"))
+        .distinct()
+        .select("entry", *wording, F.posexplode("parts").alias("part_no", "part"))
+        .select("entry", "wording", "n_parts", "part_no", _digest(F.col("part")).alias("digest"))
+    )
+
+
+def _stretch_digests(docs: DataFrame) -> DataFrame:
+    """The digest of each stretch, with its ``position`` among those of its ``scope``."""
+    lines = F.col("lines")
+    content, by_scope = F.xxhash64(lines).alias("content"), F.array(*_by_scope(lines))
+    stretches = F.posexplode_outer(_stretches("spaced")).alias("position", "stretch")
+    return (
+        docs.select("doc_id", _canonical_lines("text").alias("lines"))
+        .select("doc_id", content, by_scope.alias("by_scope"))
+        .select("doc_id", "content", F.posexplode_outer("by_scope").alias("scope", "spaced"))
+        .select("doc_id", "content", "scope", stretches)
+        .withColumn("digest", _digest(F.coalesce("stretch", F.lit(""))))
+        .drop("stretch")
+    )
+
+
+def _by_scope(lines: Column) -> list[Column]:
+    """Canonical text has no spaces of its own, so they can separate the stretches of a scope."""
+    return [
+        _replaced(lines, {"\n": ""}),
+        _replaced(lines, {"\n\n": " ", "\n": ""}),
+        _replaced(lines, {"\n": " "}),
+    ]
+
+
+def _stretches(spaced: str) -> Column:
+    return F.array_remove(F.split(spaced, " "), "")
+
+
 def _canonical_lines(text: Column | str) -> Column:
     """The canonical form of a text, but for its line breaks and equivalent phrases."""
     ignored = f"{_LINE_START}(?:{_COPYRIGHT}{_RESERVATION}|{_LIST_MARK})"

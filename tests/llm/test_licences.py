@@ -48,6 +48,24 @@ def test_layout_copyright_and_spelling_do_not_matter_but_words_do(spark, known):
     assert_rows(result.select("doc_id", "licences", "scope"), expected)
 
 
+def test_a_licence_within_other_content_needs_all_its_paragraphs_in_a_row(spark, known):
+    mit, bsd = TEXTS["MIT"], TEXTS["BSD-3-Clause"]
+    grant, condition, disclaimer = mit.split("\n\n")
+    comment = re.sub("(?m)^", " * ", f"Copyright 2031 Jo Doe\n\n{mit}")
+    unwrapped = "\n".join(" ".join(part.split()) for part in (grant, condition, disclaimer))
+    cases = [
+        (f"/*\n{comment}\n */\nint x;", ["MIT"], "paragraph"),
+        (f"Bundled:\n\n{bsd}\n\nAnd:\n\n{mit}\n\n{mit}", ["BSD-3-Clause", "MIT"], "paragraph"),
+        (f"About\n{unwrapped}\nContact", ["MIT"], "line"),
+        (f"{grant}\n\nNot for military use.\n\n{condition}\n\n{disclaimer}", [], None),
+        (f"{condition}\n\n{grant}\n\n{disclaimer}", [], None),
+        (grant, [], None),
+    ]
+    docs = documents(spark, [(n, case[0]) for n, case in enumerate(cases)] * 3)
+    expected = [(n, *case[1:]) for n, case in enumerate(cases)]
+    assert_rows(licences.scan(docs, known).select("doc_id", "licences", "scope"), expected)
+
+
 def test_no_wording_stands_for_two_licences(known):
     owners = known.groupBy(licences.digest("text")).agg(F.count_distinct("licence").alias("n"))
     assert owners.where("n > 1").isEmpty()
