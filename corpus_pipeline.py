@@ -3,13 +3,18 @@
 Each stage takes a session, the documents that the stage before it kept, and the corpus folder. All
 but the last return the columns that they were given, whatever those are named. Any stage accepts
 nulls, empty and very long texts, repeated rows and no rows at all.
+
+Run it as ``spark-submit corpus_pipeline.py CORPUS OUTPUT``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodwire import workspace
 from moodwire.llm import boilerplate, packing, pii, quality_classifier, queries, simhash
+from moodwire.sources import folders
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,3 +68,32 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = store.save(stage(spark, docs, sf_dir))
     return docs
+
+
+def write_stages(spark: SparkSession, corpus: str, output: str) -> dict[str, DataFrame]:
+    """Like :func:`run`, but keep each stage's result as ``<output>/<stage>`` and return them all.
+
+    A result appears whole or not at all, and one that is there already is not computed again. So
+    a job that was stopped resumes after its last finished stage. Use a new folder for a new corpus.
+    """
+    docs, results = queries.table(spark, corpus, "documents"), {}
+    for name, stage in STAGES:
+        path = f"{output}/{name}"
+        folders.publish(spark, path, lambda draft: stage(spark, docs, corpus).write.parquet(draft))
+        docs = results[name] = spark.read.parquet(path)
+    return results
+
+
+def main(arguments: list[str] | None = None) -> None:
+    """Run or resume the pipeline, and print how many rows each stage left."""
+    parser = argparse.ArgumentParser(description="From raw documents to packed training data.")
+    parser.add_argument("corpus", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="folder for the result of each stage")
+    options = parser.parse_args(arguments)
+    spark = SparkSession.builder.getOrCreate()
+    for name, result in write_stages(spark, options.corpus, options.output).items():
+        print(f"{name}: {result.count()} rows")
+
+
+if __name__ == "__main__":
+    main()
