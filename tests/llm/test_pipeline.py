@@ -71,3 +71,22 @@ def test_a_run_packs_most_good_documents_and_no_text_twice(spark, corpus, qualit
     assert len(set(ids.values())) == len(packed)
     good, bad = ({i for i, label in quality.items() if label == wanted} for wanted in (1, 0))
     assert len(good & packed) > 0.8 * len(good) and len(bad & packed) < 0.1 * len(bad)
+
+
+def test_a_stopped_job_resumes_after_its_last_finished_stage(
+    spark, corpus, texts, tmp_path, monkeypatch, capsys
+):
+    def stage(condition):
+        return lambda spark, docs, corpus: docs.where(condition)
+
+    even, failing = stage("doc_id % 2 = 0"), stage("assert_true(doc_id < 0, 'stopped') IS NULL")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", even), ("second", failing)])
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.main([corpus, str(tmp_path)])
+    assert not (tmp_path / "second").exists()
+
+    mended = [("first", failing), ("second", stage("doc_id % 3 = 0"))]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", mended)
+    corpus_pipeline.main([corpus, str(tmp_path)])
+    first, second = (sum(doc_id % step == 0 for doc_id in texts) for step in (2, 6))
+    assert capsys.readouterr().out == f"first: {first} rows\nsecond: {second} rows\n"
