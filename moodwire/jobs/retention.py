@@ -39,21 +39,24 @@ class ArchiveRetention:
         """
         if keep_days < 1:
             raise ValueError("At least the newest day must be kept")
-        batches = workspace.checkpoint(archive.list_batches(self._spark, self._pattern))
+        listing = archive.Listing(self._spark, self._pattern)
+        batches = workspace.checkpoint(listing.batches())
         day = utc_date("batch_time")
         (newest,) = batches.agg(F.max(day)).first()
         expired = batches.where(day <= (newest and newest - timedelta(days=keep_days)))
         new = workspace.checkpoint(self._not_folded(expired))
         if not new.isEmpty():
-            self._summary.append(new.unionByName(self._totals_of(new), allowMissingColumns=True))
+            totals = self._totals_of(listing.lines_in(new))
+            self._summary.append(new.unionByName(totals, allowMissingColumns=True))
         return expired.select("folder")
 
     def daily_totals(self) -> DataFrame:
         """The whole history, with where each day is ``kept_in``: ``summary`` or ``archive``."""
-        batches = archive.list_batches(self._spark, self._pattern)
+        listing = archive.Listing(self._spark, self._pattern)
+        unfolded = workspace.checkpoint(self._not_folded(listing.batches()))
         stores = {
             "summary": self._summary.read().dropna(subset="post_day"),
-            "archive": self._totals_of(workspace.checkpoint(self._not_folded(batches))),
+            "archive": self._totals_of(listing.lines_in(unfolded)),
         }
         folded, kept = (
             totals.select(*_KEY, F.lit(store).alias("kept_in"), *emotion.TOTALS)
@@ -64,8 +67,7 @@ class ArchiveRetention:
     def _not_folded(self, batches: DataFrame) -> DataFrame:
         return batches.select("batch_time").subtract(self._summary.read().select("batch_time"))
 
-    def _totals_of(self, batches: DataFrame) -> DataFrame:
-        lines = archive.read_batches(self._spark, self._pattern, batches)
+    def _totals_of(self, lines: DataFrame) -> DataFrame:
         scored = self._scorer.per_post(post_json.decode(lines, "line", on_malformed="drop"))
         day = utc_date("batch_time").alias("post_day")
         return scored.groupBy(day, "state_code").agg(*emotion.totals())

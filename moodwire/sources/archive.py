@@ -31,47 +31,83 @@ def all_batches(archive: str) -> str:
     return f"{archive}/batch=*"
 
 
-def read_lines(spark: SparkSession, pattern: str) -> DataFrame:
-    """Every ``line`` in the folders matching ``pattern``, with ``batch_time`` and ``file_name``.
+class Listing:
+    """The files in the folders that match ``pattern``, listed once for all the reads of a job.
 
-    Setting Spark's line reader up takes longer than reading a quiet batch. So tiny files are taken
-    whole, many to a task, and only large or compressed ones go through that reader.
+    In this library's layout their batch is a partition column.
     """
-    source = _Source(spark, pattern)
-    size, name = F.col("_metadata.file_size"), F.col("_metadata.file_name")
-    is_tiny = (size <= _TINY_FILE_BYTES) & ~name.rlike(_COMPRESSED)
-    cores = spark.sparkContext.defaultParallelism
-    files = source.whole_files()
-    sizes = files.select(F.when(is_tiny, size).alias("size")).coalesce(cores)
-    tiny_bytes, others = sizes.agg(F.sum("size"), F.count_if(F.isnull("size"))).first()
 
-    line = F.explode(_lines_of(F.col("content").cast("string"))).alias("line")
-    lines = files.where(is_tiny).select(source.batch_time, name, line)
-    lines = lines.coalesce(max(cores, (tiny_bytes or 0) // _BYTES_PER_TASK))
-    if others:
-        lines = lines.union(source.lines().where(~is_tiny).select(source.batch_time, name, "value"))
-    return lines
+    def __init__(self, spark: SparkSession, pattern: str) -> None:
+        self._spark = spark
+        self._cores = spark.sparkContext.defaultParallelism
+        own = _OWN_LAYOUT.fullmatch(pattern)
+        if own and own["batches"] == "*" and self._holds_only_batches(own["root"]):
+            # Spark lists one folder several times as fast as the many matches of a pattern.
+            self._paths = [own["root"]]
+        else:
+            self._paths = [pattern] if folders.matches_any(spark, pattern) else []
+        if own and self._paths:
+            self._options, self._partitions = {"basePath": own["root"]}, ", batch bigint"
+            millis = F.col("batch")
+        else:
+            self._options, self._partitions = {"recursiveFileLookup": "true"}, ""
+            millis = F.regexp_extract(_folder_name(), r"(\d+)\z", 1).try_cast("bigint")
+        self._batch_time = F.timestamp_millis(millis).alias("batch_time")
+        self._files = self._load("binaryFile", _WHOLE_FILE)
+
+    def batches(self) -> DataFrame:
+        """The ``batch_time`` and ``folder`` name of each batch with lines. No file is opened."""
+        return self._files.select("batch_time", "folder").coalesce(self._cores).distinct()
+
+    def lines(self, when: Column | str = "true") -> DataFrame:
+        """Each ``line``, with ``batch_time`` and ``file_name``, of the batches that meet ``when``.
+
+        Setting Spark's line reader up takes longer than reading a quiet batch. So tiny files are
+        taken whole, many to a task, and only large or compressed ones go through that reader.
+        """
+        size, name = F.col("file_size"), F.col("file_name")
+        is_tiny = (size <= _TINY_FILE_BYTES) & ~name.rlike(_COMPRESSED)
+        files = self._files.where(when)
+        sizes = files.select(F.when(is_tiny, size).alias("size")).coalesce(self._cores)
+        tiny_bytes, others = sizes.agg(F.sum("size"), F.count_if(F.isnull("size"))).first()
+
+        line = F.explode(_lines_of(F.col("content").cast("string"))).alias("line")
+        lines = files.where(is_tiny).select("batch_time", name, line)
+        lines = lines.coalesce(max(self._cores, (tiny_bytes or 0) // _BYTES_PER_TASK))
+        if others:
+            by_reader = self._load("text", "value string").where(when).where(~is_tiny)
+            lines = lines.union(by_reader.select("batch_time", name, "value"))
+        return lines
+
+    def lines_in(self, batches: DataFrame) -> DataFrame:
+        """Like :meth:`lines`, opening only the folders whose ``batch_time`` is in ``batches``."""
+        # The span prunes when planning. On the listed side it also lets Spark prune inside it.
+        in_span = history.TimeRange(batches, "batch_time").covers()
+        wanted = batches.where(in_span)
+        return joins.lookup_join(self.lines(in_span), wanted, ["batch_time"], "left_semi")
 
+    def _load(self, file_format: str, schema: str) -> DataFrame:
+        with settings.listing_in_few_tasks(self._spark):
+            reader = self._spark.read.options(**self._options)
+            rows = reader.load(self._paths, file_format, schema + self._partitions)
+        origin = [_folder_name().alias("folder"), "_metadata.file_name", "_metadata.file_size"]
+        return rows.select("*", self._batch_time, *origin)
 
-def list_batches(spark: SparkSession, pattern: str) -> DataFrame:
-    """The ``batch_time`` and ``folder`` name of each batch that has lines. No file is opened."""
-    source = _Source(spark, pattern)
-    listed = source.whole_files().select(source.batch_time, _folder_name().alias("folder"))
-    return listed.coalesce(spark.sparkContext.defaultParallelism).distinct()
+    def _holds_only_batches(self, root: str) -> bool:
+        names = [name for name in folders.children(self._spark, root) if name[0] not in "_."]
+        return bool(names) and all(name.startswith("batch=") for name in names)
 
 
-def read_batches(spark: SparkSession, pattern: str, batches: DataFrame) -> DataFrame:
-    """Like :func:`read_lines`, opening only the folders whose ``batch_time`` is in ``batches``."""
-    # The span prunes when planning. On the listed side it also lets Spark prune inside the span.
-    in_span = history.TimeRange(batches, "batch_time").covers()
-    lines = read_lines(spark, pattern).where(in_span)
-    return joins.lookup_join(lines, batches.where(in_span), ["batch_time"], "left_semi")
+def read_lines(spark: SparkSession, pattern: str) -> DataFrame:
+    """Every ``line`` in the folders matching ``pattern``, with ``batch_time`` and ``file_name``."""
+    return Listing(spark, pattern).lines()
 
 
 def read_unseen_lines(spark: SparkSession, pattern: str, seen: DataFrame) -> DataFrame:
-    """Like :func:`read_batches` for the batches whose ``batch_time`` is not in ``seen``."""
-    unseen = list_batches(spark, pattern).select("batch_time").subtract(seen.select("batch_time"))
-    return read_batches(spark, pattern, workspace.checkpoint(unseen))
+    """Like :func:`read_lines`, opening no folder whose ``batch_time`` is in ``seen``."""
+    listing = Listing(spark, pattern)
+    unseen = listing.batches().select("batch_time").subtract(seen.select("batch_time"))
+    return listing.lines_in(workspace.checkpoint(unseen))
 
 
 def read_posts(spark: SparkSession, pattern: str, on_malformed: OnMalformed = "fail") -> DataFrame:
@@ -135,38 +171,3 @@ def _lines_of(content: Column) -> Column:
     """A file's lines as Spark's reader gives them: no byte order mark, and none after the end."""
     trimmed = F.regexp_replace(content, r"\A\uFEFF|(?:\r\n?|\n)\z", "")
     return F.split(trimmed, r"\r\n?|\n")
-
-
-class _Source:
-    """The files under a pattern. In this library's layout their batch is a partition column."""
-
-    def __init__(self, spark: SparkSession, pattern: str) -> None:
-        self._spark = spark
-        own = _OWN_LAYOUT.fullmatch(pattern)
-        if own and own["batches"] == "*" and self._holds_only_batches(own["root"]):
-            # Spark lists one folder several times as fast as the many matches of a pattern.
-            self._paths = [own["root"]]
-        else:
-            self._paths = [pattern] if folders.matches_any(spark, pattern) else []
-        if own and self._paths:
-            self._options, self._partitions = {"basePath": own["root"]}, ", batch bigint"
-            millis = F.col("batch")
-        else:
-            self._options, self._partitions = {"recursiveFileLookup": "true"}, ""
-            millis = F.regexp_extract(_folder_name(), r"(\d+)\z", 1).try_cast("bigint")
-        self.batch_time = F.timestamp_millis(millis).alias("batch_time")
-
-    def whole_files(self) -> DataFrame:
-        return self._load("binaryFile", _WHOLE_FILE)
-
-    def lines(self) -> DataFrame:
-        return self._load("text", "value string")
-
-    def _load(self, file_format: str, schema: str) -> DataFrame:
-        with settings.listing_in_few_tasks(self._spark):
-            reader = self._spark.read.options(**self._options)
-            return reader.load(self._paths, file_format, schema + self._partitions)
-
-    def _holds_only_batches(self, root: str) -> bool:
-        names = [name for name in folders.children(self._spark, root) if name[0] not in "_."]
-        return bool(names) and all(name.startswith("batch=") for name in names)

@@ -177,6 +177,19 @@ def test_folders_outside_a_time_filter_or_already_seen_are_not_opened(spark, tmp
     assert_rows(unseen.drop("file_name"), [(at(seconds=10), "at 10"), (at(seconds=30), "at 30")])
 
 
+def test_a_listing_serves_several_reads_without_looking_again(spark, tmp_path):
+    def add(second):
+        folder = tmp_path / f"batch={int(at(seconds=second).timestamp() * 1000)}"
+        folder.mkdir()
+        (folder / "part").write_text(f"at {second}\n")
+
+    add(0)
+    listing = archive.Listing(spark, archive.all_batches(str(tmp_path)))
+    add(10)
+    assert_rows(listing.batches().select("batch_time"), [[START]])
+    assert_rows(listing.lines().select("line"), [["at 0"]])
+
+
 def test_expired_batches_count_once_before_and_after_their_folders_go(spark, scorer, tmp_path):
     texts = [(START, "good"), (at(hours=23), "grim"), (at(days=1), "bad")]
     lines = [*((time, post_line(text=text)) for time, text in texts), (at(days=2), "[]")]
