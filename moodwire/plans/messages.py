@@ -29,7 +29,7 @@ def _messages_sql(rows: str, extra_members: str = "") -> str:
 
 def encode_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posts as JSON messages keyed by id."""
-    return post_json.to_messages(Capture(spark, data_dir).table("posts"))
+    return post_json.to_messages(Capture(spark, data_dir).texts("posts"))
 
 
 ENCODE_POSTS_SQL = _messages_sql("posts")
