@@ -96,6 +96,9 @@ class FeedJob:
         with workspace.cached(messages):
             if self.scored_topic:
                 self.scored_topic.publish(messages)
+            elif self.show:
+                # Fills the cache in parallel; the iterator would compute a partition at a time.
+                messages.count()
             if self.show:
                 for row in messages.select("msg_value").toLocalIterator(prefetchPartitions=True):
                     print(row.msg_value)
