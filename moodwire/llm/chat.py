@@ -11,7 +11,9 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from moodwire import workspace
 from moodwire.llm.texts import whole_text
+from moodwire.operators import joins, ordering
 
 TURNS_PER_PART = 1024
 
@@ -106,7 +108,7 @@ def format_parts(
 ) -> DataFrame:
     """Format rows of ``conv_id``, ``turn``, ``role`` and ``text``; other columns are ignored.
 
-    A part is a conversation's rows within a range of ``turns_per_part`` turn numbers. Returns per
+    A part is a run of at most ``turns_per_part`` consecutive rows of one conversation. Returns per
     part ``conv_id``, ``part_no`` from 0, ``n_parts``, ``n_turns`` and ``segments``, each with a
     ``text`` and a ``loss`` flag. ``valid`` and ``problem`` give the verdict of ``order`` on the
     whole conversation. Invalid ones are formatted too, with ``mask_invalid`` under no loss.
@@ -114,15 +116,7 @@ def format_parts(
     A null text or role is empty, a null turn comes last, and null ids form one conversation. Rows
     of equal turn go by role and text; repeated rows all stay. No rows give no parts.
     """
-    turn = F.coalesce(F.col("turn").cast("bigint"), F.lit(_LAST_TURN))
-    first_turn = turn - F.pmod(turn, F.lit(turns_per_part))
-    rows = turns.select(
-        # As a struct, the key joins on null ids too without a partitioning of its own.
-        F.struct("conv_id", first_turn.alias("first_turn")).alias("part"),
-        turn.alias("turn"),
-        whole_text("role").alias("role"),
-        whole_text("text").alias("text"),
-    )
+    rows = _in_parts(turns, turns_per_part)
     parts = rows.groupBy("part").agg(_in_order("turn", "role", "text").alias("turns"))
 
     is_valid = F.col("problem").isNull()
@@ -187,6 +181,36 @@ def trained_text(segments: Column | str, template: Template = INSTRUCT) -> Colum
     return _unescape(F.array_join(trained["text"], ""), template)
 
 
+def _in_parts(turns: DataFrame, size: int) -> DataFrame:
+    """Give each row its ``part``, which is a range of ``size`` turn numbers of its conversation.
+
+    Where numbers repeat or are missing, a range can hold any number of rows. Such a crowded range
+    is sorted across tasks and cut into slices of ``size`` rows.
+    """
+    turn = F.coalesce(F.col("turn").cast("bigint"), F.lit(_LAST_TURN))
+    first_turn = (turn - F.pmod(turn, F.lit(size))).alias("first_turn")
+    rows = turns.select(
+        # As a struct, the key joins on null ids too without a partitioning of its own.
+        F.struct("conv_id", first_turn, F.lit(0).cast("bigint").alias("slice_no")).alias("part"),
+        turn.alias("turn"),
+        whole_text("role").alias("role"),
+        whole_text("text").alias("text"),
+    )
+    crowded = workspace.materialize(rows.groupBy("part").count().where(F.col("count") > size))
+    (crowd_size,) = crowded.agg(F.sum("count")).first()
+    if not crowd_size:
+        return rows
+
+    join = joins.choose_join(crowded)
+    crowd, others = (join(rows, crowded, ["part"], how) for how in ("left_semi", "left_anti"))
+    # Exact copies are interchangeable, so any stored number will do to part them among tasks.
+    crowd = workspace.materialize(crowd.withColumn("copy", F.monotonically_increasing_id()))
+    order = ["turn", "role", "text", "copy"]
+    numbered = ordering.number_rows(crowd, order, "place", ["part"], at_most=crowd_size)
+    sliced = F.col("part").withField("slice_no", F.expr(f"(place - 1) DIV {size}"))
+    return others.union(numbered.withColumn("part", sliced).select(rows.columns))
+
+
 def _verdicts(rows: DataFrame, order: TurnOrder) -> DataFrame:
     """Each part's place in its conversation, and that conversation's ``problem``, from roles alone.
 

@@ -7,6 +7,7 @@ from dataclasses import replace
 
 import pytest
 
+from moodwire import workspace
 from moodwire.llm import chat
 from tests.llm.corpora import ODD_TEXTS, frame, plan_of, with_columns
 
@@ -70,6 +71,20 @@ def test_nulls_ties_and_repeats_have_a_fixed_order(spark):
     assert read_back(frame(spark, [], TURN)) == {}
 
 
+def test_rows_that_share_a_turn_number_are_cut_into_parts_too(spark, any_limits):
+    unnumbered = [(None, None, "user", str(n // 9)) for n in range(30)]
+    exchange = [(1, 0, "user", "q"), (1, 1, "assistant", "a"), *[(1, 2, "tool", "t")] * 11]
+    exchange += [(1, 3, "assistant", "b"), (1, 4, "user", "r"), (1, 5, "assistant", "c")]
+    parts = chat.format_parts(frame(spark, (unnumbered + exchange)[::-1], TURN), turns_per_part=4)
+    parts = workspace.materialize(parts)
+    assert max(part.n_turns for part in parts.collect()) == 4
+    whole = chat.join_parts(parts).select("conv_id", "valid", chat.parse("text")).collect()
+    assert {conv_id: (valid, turns) for conv_id, valid, turns in whole} == {
+        None: (False, [row[2:] for row in unnumbered]),
+        1: (True, [row[2:] for row in exchange]),
+    }
+
+
 def test_another_template_can_train_the_end_marker(spark):
     tagged = chat.Template(
         begin="",
