@@ -23,7 +23,7 @@ from moodwire.sources.tables import History, KeyedTable, StoredTable, summing_ta
 from moodwire.sources.topics import Subscription, TableTopic
 from moodwire.streaming.runner import DRAIN, StreamRunner
 from tests.builders import START, at, frame, post, post_line, posts, read_table
-from tests.comparison import assert_rows
+from tests.comparison import assert_rows, rows_of
 
 COUNTS = "key string, n bigint"
 TIMES = "time timestamp, n int"
@@ -190,6 +190,35 @@ def test_a_listing_serves_several_reads_without_looking_again(spark, tmp_path):
     assert_rows(listing.lines().select("line"), [["at 0"]])
 
 
+def test_quiet_batches_are_restored_as_one_file_and_a_busy_one_as_several(spark, tmp_path):
+    lines = spark.range(4_000).selectExpr(
+        "timestamp_seconds(if(id < 2000, id DIV 4, 999)) AS batch_time",
+        "concat('part-', id % 4) AS file_name",
+        "string(id) AS line",
+    )
+    archive.write_history(workspace.materialize(lines.repartition(8)), str(root := tmp_path / "a"))
+    files = Counter(file.parent.name for file in root.glob("*/*"))
+    assert len(files) == 501 and files.total() < 750 and files["batch=999000"] > 1
+    restored = archive.read_lines(spark, archive.all_batches(str(root)))
+    assert_rows(restored.drop("file_name"), rows_of(lines.drop("file_name")))
+
+
+@pytest.mark.parametrize("named_files", [0, 10])
+def test_tasks_find_the_same_lines_in_a_mounted_archive(spark, tmp_path, monkeypatch, named_files):
+    monkeypatch.setattr(archive, "_TINY_FILE_BYTES", 15)
+    monkeypatch.setattr(archive, "_MAX_NAMED_FILES", named_files)
+    shown = ["batch=-1/a", "batch=0/a", "batch=0/in/b", "batch=1/large [1] 50%"]
+    for name in (*shown, "batch=0/_a", "batch=0/.a", "batch=2/a._COPYING_", "_draft/batch=3/a"):
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text(name)
+    pattern = archive.all_batches(str(tmp_path))
+    listing = archive.Listing(spark, pattern)
+    assert not any(str(tmp_path) in name for name in listing.batches().inputFiles())
+    assert_rows(listing.lines().select("line"), zip(shown))
+    monkeypatch.setattr(folders, "mounted_at", lambda *_: None)
+    assert_rows(listing.lines(), rows_of(archive.read_lines(spark, pattern)))
+
+
 def test_expired_batches_count_once_before_and_after_their_folders_go(spark, scorer, tmp_path):
     texts = [(START, "good"), (at(hours=23), "grim"), (at(days=1), "bad")]
     lines = [*((time, post_line(text=text)) for time, text in texts), (at(days=2), "[]")]
