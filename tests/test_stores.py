@@ -235,6 +235,14 @@ def test_expired_batches_count_once_before_and_after_their_folders_go(spark, sco
         folders.remove_children(spark, root, expired[:1])
 
 
+def test_tasks_remove_only_the_named_subfolders(spark, tmp_path, monkeypatch):
+    for name in ("own/old/deeper", "own/new", "outside"):
+        (tmp_path / name).mkdir(parents=True)
+    monkeypatch.setattr(folders, "children", None)
+    folders.remove_children(spark, str(tmp_path / "own"), ["old", "gone", "../outside", ""])
+    assert sorted(path.name for path in tmp_path.rglob("*")) == ["new", "outside", "own"]
+
+
 def test_an_unfinished_batch_is_never_read(spark, tmp_path):
     def write(draft):
         spark.sql("SELECT 'line'").write.text(draft)
