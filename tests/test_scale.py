@@ -8,9 +8,10 @@ from moodwire import workspace
 from moodwire.operators import history, joins, ordering
 from moodwire.operators.scoring import Scorer
 from moodwire.plans.catalog import all_plans
+from moodwire.sources import archive
 from moodwire.sources.tables import KeyedTable
 from tests.builders import WORD_LIST, at, entries, frame, post, posts
-from tests.comparison import assert_rows, rows_of
+from tests.comparison import assert_matches_sql, assert_rows, rows_of
 
 
 @pytest.fixture
@@ -73,6 +74,18 @@ def test_groups_are_trimmed_before_the_shuffle(physical_plan, name):
     assert ", Partial\n" in physical_plan(name)
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "archive_scan",
+    ],
+)
+def test_tiny_archive_files_need_no_central_listing(spark, odd_capture, monkeypatch, name):
+    monkeypatch.setattr(archive.Listing, "_load", None)
+    plan = all_plans()[name]
+    assert_matches_sql(plan.run(spark, odd_capture), plan.sql, odd_capture)
+
+
 def test_history_is_pruned_by_time_in_the_files(spark, tmp_path, capsys):
     table = KeyedTable(spark, str(tmp_path), "time timestamp, n int", ["time"])
     for day in (0, 5):
