@@ -80,6 +80,7 @@ def test_groups_are_trimmed_before_the_shuffle(physical_plan, name):
         "archive_scan",
         "batch_report",
         "batch_report_indexed",
+        "scored_export",
     ],
 )
 def test_tiny_archive_files_need_no_central_listing(spark, odd_capture, monkeypatch, name):
