@@ -81,6 +81,7 @@ def test_groups_are_trimmed_before_the_shuffle(physical_plan, name):
         "batch_report",
         "batch_report_indexed",
         "scored_export",
+        "index_search_report",
     ],
 )
 def test_tiny_archive_files_need_no_central_listing(spark, odd_capture, monkeypatch, name):
