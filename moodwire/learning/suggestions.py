@@ -1,10 +1,11 @@
 """Suggesting new keywords and word list entries from how words are used and spelled."""
 
-import json
 import math
+from collections.abc import Callable, Iterator
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from moodwire import workspace
@@ -13,7 +14,10 @@ from moodwire.operators import joins, ordering
 
 WORDS_PER_BUCKET = 64
 HASH_TABLES = 16
+# A task holds about so many seeds and so many candidates at once.
+WORDS_PER_TILE = 20_000
 
+_SEEDS_PER_PRODUCT = 64
 # Most words shorter than this are one letter away from some unrelated word.
 _DISTINCTIVE_LENGTH = 7
 _MIN_SHORT_WORD_COSINE = 0.6
@@ -35,7 +39,8 @@ def suggest(
     seeds = workspace.checkpoint(sources.select("word").distinct().join(vectors, "word", "left"))
     unknown = vectors.join(sources, "word", "left_anti")
     candidates = workspace.checkpoint(unknown.toDF("suggestion", "other", "other_length"))
-    by_usage = _used_alike(seeds, candidates, min_similarity).withColumn("kind", F.lit("usage"))
+    nearest = _used_alike(seeds, candidates, count, min_similarity)
+    by_usage = nearest.withColumn("kind", F.lit("usage"))
     by_spelling = _spelled_alike(seeds, candidates).withColumn("kind", F.lit("spelling"))
     matches, order = by_usage.union(by_spelling).distinct(), [F.desc("similarity"), "suggestion"]
     best = ordering.top_per_group(matches, ["word", "kind"], order, count)
@@ -44,38 +49,82 @@ def suggest(
     )
 
 
-def _used_alike(seeds: DataFrame, candidates: DataFrame, min_similarity: float) -> DataFrame:
+def _used_alike(
+    seeds: DataFrame, candidates: DataFrame, count: int, min_similarity: float
+) -> DataFrame:
     """Similar pairs among the words that lie on the same side of some table's random hyperplanes.
 
-    A larger vocabulary gets more planes, so a seed meets about as many candidates at any size.
+    A larger vocabulary gets more planes, but words of one theme crowd into few buckets all the
+    same. So both sides are cut into tiles, and only a seed's best ``count`` per bucket become rows.
     """
     # No similarity exceeds the length of either vector, so shorter ones need no comparing.
     seeds = seeds.where(F.col("length") >= min_similarity)
-    candidates = workspace.spread(candidates.where(F.col("other_length") >= min_similarity))
+    candidates = candidates.where(F.col("other_length") >= min_similarity)
     words, dimensions = candidates.agg(F.count("*"), F.max(F.size("other"))).first()
     bits = math.ceil(math.log2(max(words / WORDS_PER_BUCKET, 1)))
     shape = (HASH_TABLES if bits else 1, bits, dimensions or 0)
-    normals = json.dumps(np.random.default_rng(0).normal(size=shape).tolist())
-    tables = F.from_json(F.lit(normals), "array<array<array<double>>>")
-
-    def in_buckets(rows: DataFrame, vector: str) -> DataFrame:
-        def add_side(sides: Column, plane: Column) -> Column:
-            return 2 * sides + (dot(vector, plane) > 0).cast("int")
-
-        def bucket(planes: Column, table_no: Column) -> Column:
-            return F.aggregate(planes, table_no.cast("bigint"), add_side)
+    search = _tile_search(np.random.default_rng(0).normal(size=shape), count)
+    slices = {"word": seeds.count(), "suggestion": words}
+    slices = {side: 1 + size // WORDS_PER_TILE for side, size in slices.items()}
+    tile = [f"{side}_slice" for side in slices]
+    tasks = math.prod(slices.values())
+
+    def in_tiles(rows: DataFrame, own: str, other: str) -> GroupedData:
+        sliced = rows.withColumn(f"{own}_slice", F.pmod(F.hash(own), F.lit(slices[own])))
+        every_slice = F.explode(F.sequence(F.lit(0), F.lit(slices[other] - 1)))
+        tiled = sliced.withColumn(f"{other}_slice", every_slice)
+        return tiled.repartition(tasks, *tile).groupBy(*tile)
 
-        return rows.withColumn("bucket", F.explode(F.transform(tables, bucket)))
-
-    offered, wanted = in_buckets(candidates, "other"), in_buckets(seeds, "vector")
-    products = (f"vector[{axis}] * other[{axis}]" for axis in range(dimensions or 1))
     return (
-        joins.lookup_join(offered, wanted, ["bucket"])
-        .select("word", "suggestion", F.expr(" + ".join(products)).alias("similarity"))
+        in_tiles(seeds.select("word", "vector"), "word", "suggestion")
+        .cogroup(in_tiles(candidates.select("suggestion", "other"), "suggestion", "word"))
+        .applyInArrow(search, "word string, suggestion string, similarity double")
         .where(F.col("similarity") >= min_similarity)
     )
 
 
+def _tile_search(tables: np.ndarray, count: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """A search for each seed's ``count`` nearest candidates in its bucket of each table."""
+
+    def matrix(vectors: pa.ChunkedArray) -> np.ndarray:
+        return vectors.combine_chunks().flatten().to_numpy().reshape(len(vectors), -1)
+
+    def buckets(vectors: np.ndarray, planes: np.ndarray) -> dict[int, np.ndarray]:
+        sides = (vectors @ planes.T > 0) @ (1 << np.arange(len(planes)))
+        order = np.argsort(sides, kind="stable")
+        keys, starts = np.unique(sides[order], return_index=True)
+        return dict(zip(keys.tolist(), np.split(order, starts[1:])))
+
+    def best_pairs(wanted: np.ndarray, offered: np.ndarray) -> Iterator[np.ndarray]:
+        for planes in tables:
+            of_wanted, of_offered = buckets(wanted, planes), buckets(offered, planes)
+            for key in of_wanted.keys() & of_offered.keys():
+                columns = of_offered[key]
+                others = offered[columns].T
+                for first in range(0, len(of_wanted[key]), _SEEDS_PER_PRODUCT):
+                    rows = of_wanted[key][first : first + _SEEDS_PER_PRODUCT]
+                    # Rounded, so that equal vectors tie and the first of them wins.
+                    products = (wanted[rows] @ others).round(12)
+                    for _ in range(min(count, len(columns))):
+                        best = products.argmax(axis=1)
+                        products[np.arange(len(rows)), best] = -np.inf
+                        yield rows * len(offered) + columns[best]
+
+    def search(seeds: pa.Table, candidates: pa.Table) -> pa.Table:
+        candidates = candidates.sort_by("suggestion")
+        rows = columns = np.zeros(0, np.int64)
+        similarity = np.zeros(0)
+        if len(seeds) and len(candidates):
+            wanted, offered = matrix(seeds["vector"]), matrix(candidates["other"])
+            pairs = np.unique(np.concatenate([rows, *best_pairs(wanted, offered)]))
+            rows, columns = np.divmod(pairs, len(offered))
+            similarity = sum(own[rows] * other[columns] for own, other in zip(wanted.T, offered.T))
+        found = [seeds["word"].take(rows), candidates["suggestion"].take(columns), similarity]
+        return pa.table(found, ["word", "suggestion", "similarity"])
+
+    return search
+
+
 def _spelled_alike(seeds: DataFrame, candidates: DataFrame) -> DataFrame:
     """Pairs that become equal when letter runs are squeezed and each loses at most one letter.
 

@@ -3,9 +3,13 @@
 Every word starts as a random vector and is repeatedly replaced by the mean of the other words in
 its posts. This is a random projection of the co-occurrence matrix, as in Chen et al., "Fast and
 Accurate Network Embeddings via Very Sparse Random Projection" (2019). It needs one sum per post
-and never forms pairs of words.
+and never forms pairs of words. Posts are summed in blocks, so a word's vector travels once to each
+block that uses the word rather than once to each post, whatever the size of the vocabulary.
 """
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +18,9 @@ from moodwire.functions import emotion
 from moodwire.functions.text import words
 from moodwire.learning import bags
 
+# About so many word occurrences are in a task's memory at once.
+WORDS_PER_BLOCK = 2_000_000
+
 # Links, mentions and HTML entities, which say nothing about a post's subject.
 _MARKUP = r"https?://\S+|@\w+|&\w+;"
 # Every word gets this many imagined posts at the origin, which keeps rare words from standing out.
@@ -42,14 +49,17 @@ def learn(
     axes = [f"axis_{number}" for number in range(dimensions)]
     store = workspace.IterationStore()
     with bags.stored(posts.select(content_words().alias("words")).distinct()) as texts:
-        start = {axis: _random_coordinate(axis, seed) for axis in axes}
-        counted = bags.per_word(texts, F.count("*").alias("posts"))
-        coordinates = store.save(counted.withColumns(start))
-        if word_scores is not None:
-            coordinates = store.save(_with_scores_on(axes[0], coordinates, word_scores))
-        with bags.repeated_sums(texts, coordinates) as sum_up:
+        blocks = _in_blocks(texts)
+        occurrences = blocks.select("block", F.explode("words").alias("word"))
+        with workspace.temporary_table(occurrences.groupBy("block", "word").count()) as uses:
+            start = {axis: _random_coordinate(axis, seed) for axis in axes}
+            counted = uses.groupBy("word").agg(F.sum("count").alias("posts"))
+            coordinates = store.save(counted.withColumns(start))
+            if word_scores is not None:
+                coordinates = store.save(_with_scores_on(axes[0], coordinates, word_scores))
             for _ in range(_PASSES):
-                coordinates = store.save(_mean_context(_centred(coordinates, axes), sum_up, axes))
+                centred = _centred(coordinates, axes)
+                coordinates = store.save(_mean_context(centred, blocks, uses, axes))
     return workspace.checkpoint(
         _centred(coordinates, axes)
         .select("word", "posts", "noise", F.array(*axes).alias("vector"))
@@ -66,6 +76,13 @@ def dot(one: Column | str, other: Column | str) -> Column:
     return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
 
 
+def _in_blocks(texts: DataFrame) -> DataFrame:
+    """The ``words`` of the texts that have any, with a ``block`` that neighbouring texts share."""
+    (mean_size,) = texts.agg(F.avg(F.size("words"))).first()
+    per_block = max(int(WORDS_PER_BLOCK / max(mean_size or 1, 1)), 1)
+    return texts.where(F.size("words") > 0).selectExpr(f"bag_no DIV {per_block} AS block", "words")
+
+
 def _random_coordinate(axis: str, seed: int) -> Column:
     return F.expr(f"signum(xxhash64(word, '{axis}', {seed})) / sqrt(posts + {_SHRINKAGE_POSTS})")
 
@@ -84,20 +101,46 @@ def _centred(coordinates: DataFrame, axes: list[str]) -> DataFrame:
     return coordinates.withColumns({axis: F.col(axis) - mean for axis, mean in zip(axes, centre)})
 
 
-def _mean_context(coordinates: DataFrame, sum_up: bags.BagSums, axes: list[str]) -> DataFrame:
+def _mean_context(
+    coordinates: DataFrame, blocks: DataFrame, uses: DataFrame, axes: list[str]
+) -> DataFrame:
     """Add up the sums of a word's posts, and then take the word's own part out of them again.
 
     ``noise`` is the squared length to expect if those posts had nothing in common.
     """
-    part = 1 / F.greatest(F.col("known") - 1, F.lit(1))
-    shared = sum_up(coordinates.select("word", *axes)).withColumn("part", part)
-    squared_length = " + ".join(f"{axis} * {axis}" for axis in axes)
-    contexts = bags.per_word(
-        shared.withColumn("squares", F.expr(f"({squared_length}) * part * part")),
-        *emotion.sums("part", "squares"),
-        *(F.expr(f"sum({axis} * part) AS total_{axis}") for axis in axes),
-    )
+    needed = uses.join(coordinates, "word").select("block", "word", *axes)
+    by_block = _context_sums(blocks, needed, axes)
+    contexts = by_block.groupBy("word").agg(*emotion.sums(*by_block.drop("word").columns))
     weight = f"(posts + {_SHRINKAGE_POSTS})"
     means = (f"(total_{axis} - part * {axis}) / {weight} AS {axis}" for axis in axes)
     noise = f"squares / pow({weight}, 2) AS noise"
     return coordinates.join(contexts, "word").selectExpr("word", "posts", noise, *means)
+
+
+def _context_sums(blocks: DataFrame, coordinates: DataFrame, axes: list[str]) -> DataFrame:
+    """Per block and ``word``, the total of its posts' sums, each divided among the other words.
+
+    ``part`` adds up those fractions, and ``squares`` the squared lengths of the divided sums.
+    """
+
+    def sum_block(texts: pa.Table, vectors: pa.Table) -> pa.Table:
+        sizes = pc.list_value_length(texts["words"]).to_numpy().astype(np.intp)
+        starts = np.cumsum(sizes) - sizes
+        places = pc.index_in(pc.list_flatten(texts["words"]), vectors["word"].combine_chunks())
+        places = places.to_numpy().astype(np.intp)
+
+        def per_word(per_post: np.ndarray) -> np.ndarray:
+            return np.bincount(places, per_post.repeat(sizes), len(vectors))
+
+        part, squares, totals = 1 / np.maximum(sizes - 1, 1), np.zeros(len(sizes)), []
+        for axis in axes:
+            shared = np.add.reduceat(vectors[axis].to_numpy()[places], starts) * part
+            squares += shared * shared
+            totals.append(per_word(shared))
+        columns = [vectors["word"], per_word(part), per_word(squares), *totals]
+        return pa.table(columns, ["word", *names])
+
+    names = ["part", "squares", *(f"total_{axis}" for axis in axes)]
+    schema = ", ".join(["word string", *(f"{name} double" for name in names)])
+    together = blocks.groupBy("block").cogroup(coordinates.groupBy("block"))
+    return together.applyInArrow(sum_block, schema)
