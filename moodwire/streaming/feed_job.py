@@ -15,7 +15,7 @@ from moodwire.operators.scoring import Mode, Scorer
 from moodwire.sources.search_index import SearchIndex
 from moodwire.sources.tables import History, StoredTable
 from moodwire.sources.topics import Subscription, Topic
-from moodwire.streaming import archiving
+from moodwire.streaming import archiving, console
 from moodwire.streaming.runner import FOREVER, BatchHandler, Schedule, StreamRunner
 
 # In pooled mode, the copies of a post that arrive within one such period share a total.
@@ -96,12 +96,8 @@ class FeedJob:
         with workspace.cached(messages):
             if self.scored_topic:
                 self.scored_topic.publish(messages)
-            elif self.show:
-                # Fills the cache in parallel; the iterator would compute a partition at a time.
-                messages.count()
             if self.show:
-                for row in messages.select("msg_value").toLocalIterator(prefetchPartitions=True):
-                    print(row.msg_value)
+                console.print_lines(messages.select("msg_value"))
 
 
 def compact_history(spark: SparkSession, checkpoint: str, keep: timedelta | None = None) -> None:

@@ -143,6 +143,22 @@ def test_a_default_job_prints_every_scored_message(scorer, folder, deliver, caps
     assert capsys.readouterr().out.count('"sentiment":"3"') == 25
 
 
+def test_printed_messages_are_fetched_compressed(scorer, folder, deliver, capsys, monkeypatch):
+    feed = deliver(TABLES["raw_statuses"], [(id, START, status(id)) for id in range(500)])
+    fetched, iterate = [], type(feed).toLocalIterator
+
+    def record(rows, **options):
+        for row in iterate(rows, **options):
+            fetched.append(len(row[0]))
+            yield row
+
+    monkeypatch.setattr(type(feed), "toLocalIterator", record)
+    FeedJob(scorer, folder).run(feed, DRAIN)
+    printed = capsys.readouterr().out
+    assert len(set(printed.splitlines())) == printed.count('"sentiment":"3"}\n') == 500
+    assert 0 < sum(fetched) < len(printed) / 3
+
+
 def test_pooled_scores_do_not_depend_on_how_the_stream_is_cut(scorer, folder, deliver):
     for rows in ([post(1, "good")], [post(1, "good"), post(1, "good", batch_time=at(seconds=10))]):
         scored = post_scoring.score_pooled(deliver(TABLES["posts"], rows), scorer, folder, DRAIN)
