@@ -2,6 +2,7 @@
 
 import math
 
+import numpy as np
 import pyarrow as pa
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.regression import LinearRegression
@@ -9,13 +10,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodwire import workspace
-from moodwire.learning import bags
+from moodwire.learning import bags, word_counts
 from moodwire.operators import joins
 
 # No text contains the empty word, so it can stand for a model's constant term.
 CONSTANT = ""
 
 MAX_DIRECTLY_SOLVED_WORDS = 2_000
+# MLlib fetches a whole model in each iteration, and needs more of them the more words there are.
+MAX_MLLIB_WORDS = 5_000
 MAX_MLLIB_ITERATIONS = 200
 _MLLIB_TOLERANCE = 2e-5
 _MAX_GRADIENT_STEPS = 2000
@@ -37,8 +40,8 @@ def fit(examples: DataFrame, min_examples: int, penalty: float) -> DataFrame:
 def _solve(examples: DataFrame, min_examples: int, penalty: float) -> DataFrame:
     """Run conjugate gradients, which keep the model in a DataFrame, until they converge.
 
-    A model small enough to send to every task gets a first guess from MLlib. That is much quicker
-    and usually passes the same test of convergence at once.
+    A model small enough to send to every task gets a first guess that way, from MLlib if it is
+    tiny. That is much quicker and usually passes the same test of convergence at once.
     """
     vocabulary = workspace.checkpoint(
         bags.per_word(_without_repeats(examples), F.count("*").alias("ratings")).where(
@@ -52,8 +55,11 @@ def _solve(examples: DataFrame, min_examples: int, penalty: float) -> DataFrame:
         return vocabulary.withColumn("weight", weight)
     start = vocabulary.withColumn("weight", F.lit(0.0))
     if joins.fits_broadcast(vocabulary):
-        # MLlib averages the errors and divides the penalty by the label's standard deviation.
-        guess = _fit_with_mllib(examples, word_count, reg_param=penalty * spread / count)
+        if word_count <= MAX_MLLIB_WORDS:
+            # MLlib averages the errors and divides the penalty by the label's standard deviation.
+            guess = _fit_with_mllib(examples, word_count, reg_param=penalty * spread / count)
+        else:
+            guess = _fit_by_broadcasts(examples, vocabulary, penalty)
         start = workspace.checkpoint(vocabulary.join(guess, "word"))
     return _fit_by_conjugate_gradients(examples, start, penalty)
 
@@ -80,6 +86,28 @@ def _fit_with_mllib(examples: DataFrame, word_count: int, reg_param: float) -> D
     return examples.sparkSession.createDataFrame(pa.table(weights))
 
 
+def _fit_by_broadcasts(examples: DataFrame, vocabulary: DataFrame, penalty: float) -> DataFrame:
+    """Like :func:`_fit_by_conjugate_gradients`, with the model as a vector sent to the tasks."""
+    totals = bags.per_word(examples, F.sum("rating").cast("double").alias("residual"))
+    model = totals.join(vocabulary, "word").toArrow().sort_by("word")
+    ridge = np.where(model["word"].to_numpy() == CONSTANT, 0.0, penalty)
+    scale, residual = model["ratings"].to_numpy() + ridge, model["residual"].to_numpy()
+    weight = direction = np.zeros(len(model))
+    (loss,), last_descent = _totals(examples, F.col("rating") ** 2), math.inf
+    with word_counts.repeated_products(examples, model["word"].combine_chunks()) as multiply:
+        for _ in range(_MAX_GRADIENT_STEPS):
+            if residual @ residual <= _LOSS_TOLERANCE * penalty * loss:
+                break
+            descent = residual @ (residual / scale)
+            direction = residual / scale + descent / last_descent * direction
+            response = multiply(direction) + ridge * direction
+            step = descent / (direction @ response)
+            weight, residual = weight + step * direction, residual - step * response
+            loss, last_descent = loss - step * descent, descent
+    weights = pa.table({"word": model["word"], "weight": weight})
+    return examples.sparkSession.createDataFrame(weights)
+
+
 def _fit_by_conjugate_gradients(examples: DataFrame, start: DataFrame, penalty: float) -> DataFrame:
     """Solve the normal equations, preconditioned by word frequency, in one pass per step.
 

@@ -104,6 +104,20 @@ def test_ridge_recovers_when_a_very_long_text_stalls_mllib(spark, monkeypatch):
     assert_nearly_optimal_ridge(RatingModel.fit(ratings(spark, rated)).weights, rated)
 
 
+def test_ridge_for_a_vocabulary_too_large_for_mllib(spark, monkeypatch):
+    monkeypatch.setattr(ridge, "MAX_MLLIB_WORDS", 10)
+    monkeypatch.setattr(ridge.word_counts, "_WORDS_PER_SLICE", 8)
+    monkeypatch.setattr(ridge, "LinearRegression", None)
+    table_steps, respond = [], ridge._with_response
+    monkeypatch.setattr(ridge, "_with_response", lambda *a: table_steps.append(1) or respond(*a))
+    random = Random(3)
+    texts = [[random.randrange(30) for _ in range(number % 7)] for number in range(300)]
+    rated = [(" ".join(map(str, text)), sum(word % 3 - 1 for word in text)) for text in texts]
+    rated += [("rare", 3), (None, 1), ("1 2", None)]
+    assert_nearly_optimal_ridge(RatingModel.fit(ratings(spark, rated)).weights, rated)
+    assert len(table_steps) == 1
+
+
 def test_learned_word_list_has_whole_scores_on_the_rating_scale(spark, tmp_path):
     rated = [("superb", 5)] * 50 + [("", -5)] * 50 + [("okay", -3)] * 50
     training.learn_word_list(ratings(spark, rated), str(tmp_path))
