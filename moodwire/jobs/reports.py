@@ -38,7 +38,7 @@ class ReportJob:
         posts = archive.read_posts(spark, self.archive_pattern, self.on_malformed)
         with ExitStack() as stack:
             if self.index and not self.search:
-                stack.enter_context(workspace.cached(posts))
+                posts = stack.enter_context(workspace.temporary_table(posts.drop("file_name")))
             if self.index:
                 indexing.load(posts, self.index)
             if self.search:

@@ -55,8 +55,9 @@ def build(
     The mode affects only the most positive and most negative posts.
     """
     pooled = scoring.is_pooled(mode)
-    needed = ["id", "text", "state_code", "sentiment", "passion", "pool_share"]
-    with workspace.temporary_table(scorer.in_detail(posts).select(*needed)) as scored:
+    texts = posts.select("id", "text", "state_code")
+    scores = scorer.in_detail(texts).drop("repeated_entry") if pooled else scorer.per_post(texts)
+    with workspace.temporary_table(scores) as scored:
         states = state_entrants(regions.emotion_by_state(scored))
         entrants = states.union(post_entrants(scored, post_count, pooled))
         return workspace.checkpoint(rank(entrants, state_count, post_count))

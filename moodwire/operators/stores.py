@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodwire.functions.times import utc_date
-from moodwire.operators import ordering, post_json
+from moodwire.operators import post_json
 from moodwire.schemas import POST_COLUMNS
 
 MESSAGE_ORDER = ("sent_at", "partition_no", "msg_offset")
@@ -20,14 +20,13 @@ def newest_archived(archived: DataFrame) -> DataFrame:
 
     Within one batch the greatest line wins, which makes the choice repeatable.
     """
-    order = ["batch_time", "line"]
-    return ordering.last_per_key(
-        archived.select(*POST_COLUMNS, *order),
-        ["id"],
-        order,
+    copy = F.struct(*(name for name in POST_COLUMNS if name != "id"), "batch_time")
+    by_id = archived.groupBy("id").agg(
+        F.max_by(copy, F.struct("batch_time", "line")).alias("newest"),
         utc_date(F.min("batch_time")).alias("post_day"),
         F.count("*").alias("copies"),
-    ).drop("line")
+    )
+    return by_id.select("id", "newest.*", "post_day", "copies")
 
 
 def topic_snapshot(messages: DataFrame) -> DataFrame:
