@@ -19,11 +19,14 @@ def compute_once(rows: DataFrame, columns: dict[str, Column]) -> DataFrame:
     return _emit(rows, F.struct(*(column.alias(name) for name, column in columns.items())))
 
 
-def with_document(rows: DataFrame, source: str, on_malformed: OnMalformed = "drop") -> DataFrame:
+def with_document(
+    rows: DataFrame, source: str, on_malformed: OnMalformed = "drop", only: Column | None = None
+) -> DataFrame:
     """Parse the JSON in ``source``, so that the readers in ``json_values`` can be applied.
 
     Malformed JSON fails the job under ``"fail"``. Under ``"drop"`` its document is null, so every
-    check of a member rejects it. A null source is a missing record and never an error.
+    check of a member rejects it. A null source is a missing record and never an error. Given the
+    condition ``only``, rows that do not meet it are not parsed, and their document is null too.
     """
     if on_malformed not in ("fail", "drop"):
         raise ValueError(f"on_malformed must be 'fail' or 'drop', not {on_malformed!r}")
@@ -33,7 +36,7 @@ def with_document(rows: DataFrame, source: str, on_malformed: OnMalformed = "dro
     if on_malformed == "fail":
         failure = F.raise_error(F.concat(F.lit(f"Malformed JSON in {source}: "), text))
         document = F.when(text.isNotNull(), F.coalesce(document, failure))
-    return _emit(rows, document)
+    return _emit(rows, document if only is None else F.when(only, document))
 
 
 def without_document(rows: DataFrame) -> DataFrame:

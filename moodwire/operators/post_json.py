@@ -13,6 +13,21 @@ from moodwire.schemas import POST_COLUMNS, POST_MEMBERS
 MemberReader = Callable[[str], Column]
 
 _NON_STRING_READERS = {"hashtags": json_values.strings, "retweet": json_values.boolean}
+_READERS = {
+    member: _NON_STRING_READERS.get(name, json_values.string)
+    for name, member in POST_MEMBERS.items()
+}
+
+# Possessive repeats, so that matching takes linear time and no stack however long a text is.
+_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
+# For each reader: the type that it returns, and a pattern of compact JSON that it surely accepts.
+_COMPACT_FORMS = {
+    json_values.string: ("string", _STRING),
+    json_values.strings: ("array<string>", rf"\[(?:{_STRING}(?:,{_STRING})*+)?\]"),
+    json_values.boolean: ("boolean", "(?:true|false)"),
+    json_values.integer: ("bigint", "(?:0|-?[1-9][0-9]{0,17})"),
+}
+_COMPACT = "_compact"
 
 
 def to_json(*extra_members: Column) -> Column:
@@ -45,10 +60,18 @@ def decode(
 
     All seven members must be present with the right type. Well-formed JSON of any other shape is
     dropped. ``extra_members`` maps optional members to their readers in ``json_values``.
+
+    JSON that is laid out as :func:`to_json` writes it goes straight into typed columns. Only the
+    rest is parsed as a document whose members are checked one by one, which costs much more.
     """
-    extras = {name: read(name) for name, read in (extra_members or {}).items()}
-    typed = compute_once(with_document(rows, source, on_malformed), _members() | extras)
-    return complete_posts(without_document(typed))
+    extras = extra_members or {}
+    readers = {**_READERS, **extras}
+    compact = F.col(_COMPACT)
+    tried = compute_once(rows, {_COMPACT: _parse_compact(source, readers)})
+    parsed = with_document(tried, source, on_malformed, only=compact.isNull())
+    checked = F.struct(*(read(member).alias(member) for member, read in readers.items()))
+    members = F.inline(F.array(F.coalesce(compact, checked))).alias(*POST_MEMBERS, *extras)
+    return complete_posts(without_document(parsed.select("*", members)).drop(_COMPACT))
 
 
 def decode_scored(messages: DataFrame, *carried: Column | str) -> DataFrame:
@@ -83,10 +106,20 @@ def rejects(rows: DataFrame, source: str) -> DataFrame:
 
 
 def _members() -> dict[str, Column]:
-    return {
-        name: _NON_STRING_READERS.get(name, json_values.string)(member)
-        for name, member in POST_MEMBERS.items()
-    }
+    return {name: _READERS[member](member) for name, member in POST_MEMBERS.items()}
+
+
+def _parse_compact(source: str, readers: Mapping[str, MemberReader]) -> Column:
+    """A struct of the members if ``source`` has just these, in order and unpadded; else null.
+
+    The pattern proves the type of every member, which leaves ``from_json`` nothing to coerce.
+    """
+    if not all(name.isidentifier() and read in _COMPACT_FORMS for name, read in readers.items()):
+        return F.lit(None)
+    forms = [(name, *_COMPACT_FORMS[read]) for name, read in readers.items()]
+    layout = ",".join(f'"{name}":{pattern}' for name, _, pattern in forms)
+    schema = ", ".join(f"`{name}` {sql_type}" for name, sql_type, _ in forms)
+    return F.when(F.col(source).rlike(rf"\A\{{{layout}\}}\z"), F.from_json(source, schema))
 
 
 def _is_faulty(name: str) -> Column:
